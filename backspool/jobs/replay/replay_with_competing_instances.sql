@@ -1,0 +1,3 @@
+SELECT interval_start, interval_end, true AS processed, count(event_id) AS n_events,
+    count(DISTINCT batch_no) AS n_batches, 1::BIGINT AS n_claims
+FROM hourly LEFT JOIN batched_events USING (interval_start, interval_end) GROUP BY ALL

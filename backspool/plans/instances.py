@@ -1,0 +1,79 @@
+"""Several instances of one replay job sharing a ledger.
+
+Instances do not talk to each other: the ledger refuses a write whose keys have changed since its
+writer read them. They may be separate Spark applications or threads of one.
+"""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from dataclasses import dataclass, field
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.util import inheritable_thread_target
+
+from backspool.plans.passes import PassReport
+from backspool.plans.replay import Replay
+from backspool.sources.revisions import InsertRefused, UpdateRefused
+
+logger = logging.getLogger(__name__)
+
+
+@dataclass
+class InstanceReport:
+    """What one instance got done. ``refused`` tells that it stopped on a refused update."""
+
+    passes: list[PassReport] = field(default_factory=list)
+    n_picked_again: int = 0
+    refused: bool = False
+
+
+def run_instance(
+    replay: Replay, records: DataFrame, as_of: datetime, *, max_intervals: int, lease: timedelta
+) -> InstanceReport:
+    """Claim and deliver ``max_intervals`` at a time, until none is left or the instance must stop.
+
+    A refused insert means that a rival registered the same new intervals first, so the instance
+    picks again. A refused update means that a rival has taken over intervals that this instance
+    held or wanted, so it stops. Intervals claimed within ``lease`` are left to their claimant.
+    The instance also stops if the processor fails or changes.
+    """
+    report = InstanceReport()
+    while True:
+        try:
+            last = replay.run_pass(records, as_of, max_intervals=max_intervals, lease=lease)
+        except InsertRefused:
+            report.n_picked_again += 1
+            continue
+        except UpdateRefused as conflict:
+            logger.warning("instance stops: %s", conflict)
+            report.refused = True
+            return report
+        report.passes.append(last)
+        if last.n_intervals < max_intervals or last.error or last.new_identity:
+            return report
+
+
+def run_instances(
+    replays: Sequence[Replay],
+    records: DataFrame,
+    as_of: datetime,
+    *,
+    max_intervals: int,
+    lease: timedelta,
+) -> list[InstanceReport]:
+    """Run :func:`run_instance` for each of ``replays`` at the same time, in this application."""
+
+    def run(replay: Replay) -> InstanceReport:
+        return run_instance(replay, records, as_of, max_intervals=max_intervals, lease=lease)
+
+    with ThreadPoolExecutor(len(replays)) as pool:
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(replay.spark)(run), replay)
+            for replay in replays
+        ]
+        return [future.result() for future in futures]
