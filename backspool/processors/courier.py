@@ -113,7 +113,7 @@ class Courier:
                 entry["handshake_required"] = True
                 entry["new_name"], entry["new_version"] = processor.connect(batch.job_name)
             elif position is not None:
-                entry["acked"] = {name: batch.records[name][position] for name in self.order}
+                entry["acked"] = {n: batch.records[n][position].as_py() for n in self.order}
         except Exception as error:
             entry["error"] = f"{type(error).__name__}: {error}"
         return entry
