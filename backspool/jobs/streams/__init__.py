@@ -93,8 +93,7 @@ def stream_closed_windows(
 ) -> DataFrame:
     """Publish each interval's totals per session once, when its lag has passed."""
     messages = Store(spark, data_dir).stream("stored_messages")
-    job = closed_windows(messages, MESSAGES, grid, lag, ["session_alias"], output_folder(spark, output))
-    return job.drain().withColumnRenamed("n_records", "n_messages")
+    return closed_windows(messages, grid, lag, output_folder(spark, output)).drain()
 
 
 def stream_late_records(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

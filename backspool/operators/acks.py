@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from backspool.functions.ordering import id_pieces
 from backspool.model import PASS_KEY, RecordKind
 from backspool.operators.batching import running_counts
+from backspool.operators.rows import union_all
+from backspool.sources.scratch import lookup_table
 
+_BATCH = [*PASS_KEY, "batch_no", "n_records"]
 _ROLES = ("first_id", "ack_id", "last_id")
 
 
@@ -22,42 +25,51 @@ def resolve_acks(responses: DataFrame, records: DataFrame, kind: RecordKind) ->
     All three ids of a response are looked up in one join, so the store's keys are read once.
     """
     to_check = "ack_id IS NOT NULL AND handshake_required IS NOT TRUE"
-    columns = [*PASS_KEY, "batch_no", "handshake_required", *_ROLES]
     mentions = responses.selectExpr(
-        *columns, f"posexplode_outer(if({to_check}, array({', '.join(_ROLES)}), NULL)) AS (role, id)"
-    ).select(*columns, "role", *id_pieces(kind, F.col("id")))
-    stored = records.select(*kind.order).distinct()
-    timed = (
-        mentions.where("role IS NOT NULL")
-        .join(stored, list(kind.ids), "left")
+        *_BATCH,
+        """CASE WHEN handshake_required THEN 'HANDSHAKE'
+                WHEN ack_id IS NULL THEN 'NO_ACK' END AS unchecked""",
+        f"posexplode_outer(if({to_check}, array({', '.join(_ROLES)}), NULL)) AS (role, id)",
+    ).select(*_BATCH, "unchecked", "role", *id_pieces(kind, F.col("id")))
+    named = mentions.where("role IS NOT NULL")
+    places = (
+        named.join(lookup_table(_locate(named, records, kind), "located"), list(kind.ids), "left")
         .unionByName(mentions.where("role IS NULL"), allowMissingColumns=True)
-        .groupBy(*columns)
+        .groupBy(*_BATCH, "unchecked")
         .agg(
             *(
-                F.expr(f"max(if(role = {i}, {kind.time}, NULL)) AS {role}_time")
+                F.expr(
+                    f"first(struct({', '.join(kind.order)})) "
+                    f"FILTER (WHERE role = {i} AND {kind.time} IS NOT NULL) AS {role}"
+                )
                 for i, role in enumerate(_ROLES)
             )
         )
     )
-    first, ack, last = (
-        F.struct(F.col(f"{role}_time").alias(kind.time), *id_pieces(kind, F.col(role)))
-        for role in _ROLES
+    holds = "ack_id BETWEEN first_id AND last_id"
+    return places.selectExpr(
+        *_BATCH,
+        f"coalesce(unchecked, if({holds}, 'RESOLVED', 'IGNORED')) AS status",
+        f"if({holds}, ack_id, NULL) AS acked",
     )
-    all_stored = F.expr(" AND ".join(f"{role}_time IS NOT NULL" for role in _ROLES))
-    return timed.withColumn("acked", F.when(all_stored & ack.between(first, last), ack)).selectExpr(
-        *PASS_KEY,
-        "batch_no",
-        """CASE WHEN handshake_required THEN 'HANDSHAKE' WHEN ack_id IS NULL THEN 'NO_ACK'
-                WHEN acked IS NULL THEN 'IGNORED' ELSE 'RESOLVED' END AS status""",
-        "acked",
+
+
+def _locate(wanted: DataFrame, records: DataFrame, kind: RecordKind) -> DataFrame:
+    """The time of each wanted id that is stored.
+
+    One aggregation over both tables stands in for a join, so that an id that is mentioned or
+    copied very often shrinks before the shuffle.
+    """
+    rows = union_all([records.select(*kind.order), wanted.selectExpr(*kind.ids, "true AS wanted")])
+    return (
+        rows.groupBy(*kind.ids)
+        .agg(F.min(kind.time).alias(kind.time), F.max("wanted").alias("wanted"))
+        .dropna()
+        .drop("wanted")
     )
 
 
 def logged_batches(responses: DataFrame, records: DataFrame, kind: RecordKind) -> DataFrame:
-    """The batches of a delivery log whose acks resolve, in the form that checkpoints are made of."""
-    batch = [*PASS_KEY, "batch_no"]
-    counts = running_counts(responses.select(*batch, "n_records").distinct(), PASS_KEY)
-    acks = resolve_acks(responses, records, kind).where("acked IS NOT NULL")
-    return acks.join(counts, batch).select(
-        *batch, F.lit(kind.data_type).alias("data_type"), "acked", "running_count"
-    )
+    """A delivery log with resolved acks and running counts, which checkpoints are made of."""
+    batches = running_counts(resolve_acks(responses, records, kind), PASS_KEY, sized_like=responses)
+    return batches.withColumn("data_type", F.lit(kind.data_type))

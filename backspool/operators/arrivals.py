@@ -9,15 +9,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from backspool.functions import sequences
 from backspool.functions.grid import Grid
 from backspool.functions.time import HOUR, floor_to, micros, micros_between
 from backspool.model import MESSAGES, RecordKind
 from backspool.operators.intervals import assign_interval
 from backspool.operators.rows import union_all
 from backspool.operators.running import with_preceding
-from backspool.operators.scans import record_keys, record_times
+from backspool.operators.scans import record_times
 from backspool.operators.sizing import QUANTILE_ACCURACY
-from backspool.sources.scratch import broadcast_if_small, materialize
+from backspool.sources.scratch import broadcast_if_small, lookup_table, materialize
 
 
 def delay_quantiles(tables: Mapping[RecordKind, DataFrame], percents: Sequence[int]) -> DataFrame:
@@ -68,22 +69,33 @@ def losses_by_lag(
 
 
 def sequence_gaps(messages: DataFrame) -> DataFrame:
-    """Per session and direction, the neighbouring messages with sequence numbers missing between."""
+    """Per session and direction, the neighbouring messages with sequence numbers missing between.
+
+    The holes are found in bitmaps of the sequences, and only their edges are looked up for times.
+    """
     session = ["session_alias", "direction"]
-    paired = with_preceding(
-        record_keys(messages, MESSAGES),
-        session,
-        "sequence",
-        F.shiftright("sequence", 16),
-        maxima={"previous": "struct(sequence, ts)"},
+    words = messages.groupBy(*session, F.expr(sequences.WORD)).agg(F.expr(sequences.BITS))
+    listed = materialize(words.selectExpr("*", f"{sequences.MEMBERS} AS members"), "words").read()
+    edges = (
+        with_preceding(
+            listed, session, "word", F.shiftright("word", 12), maxima={"last": "array_max(members)"}
+        )
+        .selectExpr(*session, "inline(arrays_zip(array_prepend(members, last), members)) AS (lo, hi)")
+        .where("try_add(lo, 1) < hi")
+        .selectExpr("*", "explode(array(lo, hi)) AS sequence")
     )
-    return paired.where("previous.sequence + 1 < sequence").selectExpr(
-        *session,
-        "previous.sequence AS after_sequence",
-        "sequence AS before_sequence",
-        "sequence - 1 - previous.sequence AS n_missing",
-        "previous.ts AS after_ts",
-        "ts AS before_ts",
+    return (
+        messages.join(lookup_table(edges, "edges"), list(MESSAGES.ids))
+        .groupBy(*session, "lo", "hi")
+        .agg(F.expr("min_by(ts, sequence) AS after_ts"), F.expr("max_by(ts, sequence) AS before_ts"))
+        .selectExpr(
+            *session,
+            "lo AS after_sequence",
+            "hi AS before_sequence",
+            "hi - 1 - lo AS n_missing",
+            "after_ts",
+            "before_ts",
+        )
     )
 
 

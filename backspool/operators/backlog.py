@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backspool.functions.ordering import next_string
-from backspool.functions.time import SECOND, add_micros, floor_to, instant, micros
+from backspool.functions.time import instant
 from backspool.model import BOUNDS, CONSUMER_KEY, MESSAGES, PROCESSOR_KEY, RecordKind
 from backspool.operators.coverage import consumer_ranges
 from backspool.operators.owed import count_stored
 from backspool.operators.ranking import count_between
 from backspool.operators.rows import union_all
 from backspool.operators.scans import record_keys
-from backspool.sources.scratch import lookup_table
+from backspool.sources.scratch import lookup_table, materialize
 
 
 def consumer_backlog(
@@ -69,11 +69,12 @@ def session_lag(ledger: DataFrame, messages: DataFrame) -> DataFrame:
     )
     alias = F.col("session_alias")
     behind = count_between(
-        record_keys(messages, MESSAGES),
-        ["session_alias", "ts"],
-        checkpoints,
-        [alias, add_micros(floor_to("checkpoint_ts", SECOND), micros(SECOND))],
-        [next_string(alias), F.lit(None).cast("timestamp")],
+        record_keys(messages, MESSAGES).selectExpr(
+            "session_alias AS alias", "unix_seconds(ts) AS second", "hash(sequence) AS spread"
+        ),
+        materialize(checkpoints, "checkpoints").read(),
+        {"alias": alias, "second": F.unix_seconds("checkpoint_ts") + 1},
+        {"alias": alias, "second": F.lit(sys.maxsize)},
         "n_behind",
     )
     newest = messages.groupBy("session_alias").agg(F.max("ts").alias("newest_ts"))

@@ -61,9 +61,16 @@ def pack_batches(batched: DataFrame, job_name: str) -> DataFrame:
     )
 
 
-def running_counts(batches: DataFrame, key: Sequence[str]) -> DataFrame:
+def running_counts(
+    batches: DataFrame, key: Sequence[str], sized_like: DataFrame | None = None
+) -> DataFrame:
     """Add ``running_count``: the sum of ``n_records`` through each ``batch_no`` of a pass."""
     counted = with_preceding(
-        batches, key, "batch_no", F.shiftright("batch_no", 16), sums={"n_earlier": "n_records"}
+        batches,
+        key,
+        "batch_no",
+        F.shiftright("batch_no", 12),
+        sums={"n_earlier": "n_records"},
+        sized_like=sized_like,
     )
     return counted.withColumn("running_count", F.expr("n_earlier + n_records")).drop("n_earlier")

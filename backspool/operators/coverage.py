@@ -103,6 +103,7 @@ def version_coverage(ledger: DataFrame) -> DataFrame:
         slot("time", MINUTE),
         sums={"n_open": "step"},
         maxima={"previous": "time", "longest": "piece"},
+        sized_like=ledger,
     ).where("n_open > 0")
     stretch = "unix_micros(time) - unix_micros(previous)"
     shares = union_all(

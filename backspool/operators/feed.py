@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +11,7 @@ from pyspark.sql import functions as F
 
 from backspool.functions.wire import wire_nanos, wire_timestamp
 from backspool.model import EVENTS, MESSAGES, RecordKind
-from backspool.operators.rows import first_per_key
-from backspool.operators.scans import drop_copies
+from backspool.operators.rows import first_per_key, union_all
 
 # Events straight from the feed are ordered by their nanoseconds before their ids.
 WIRE_EVENTS = replace(EVENTS, fine_time=("nanos",))
@@ -36,7 +37,7 @@ def _wire_time(kind: RecordKind) -> Column:
     return F.col(f"{_FIELDS[kind]}.{kind.time}")
 
 
-def _all_filled(pieces) -> str:
+def _all_filled(pieces: Iterable[str]) -> str:
     return " AND ".join(f"coalesce(string({piece}), '') != ''" for piece in pieces)
 
 
@@ -57,12 +58,15 @@ def unwrap_envelopes(envelopes: DataFrame, kind: RecordKind) -> DataFrame:
     )
 
 
+def valid_records(envelopes: DataFrame, kind: RecordKind) -> DataFrame:
+    """The records with a whole id and a valid time, which can be ordered and acked."""
+    usable = f"{_all_filled(kind.ids)} AND {kind.time} IS NOT NULL"
+    return unwrap_envelopes(envelopes, kind).where(usable)
+
+
 def first_valid_records(envelopes: DataFrame, kind: RecordKind) -> DataFrame:
-    """Of the records with a whole id and a valid time, each id's earliest in the feed."""
-    valid = unwrap_envelopes(envelopes, kind).where(
-        f"{_all_filled(kind.ids)} AND {kind.time} IS NOT NULL"
-    )
-    return first_per_key(valid, kind.ids, "envelope_id")
+    """Each id's earliest valid record in the feed."""
+    return first_per_key(valid_records(envelopes, kind), kind.ids[::-1], "envelope_id")
 
 
 def inspect_envelopes(envelopes: DataFrame) -> DataFrame:
@@ -82,10 +86,11 @@ def inspect_envelopes(envelopes: DataFrame) -> DataFrame:
 
 def merge_feed_into_store(stored: DataFrame, envelopes: DataFrame, kind: RecordKind) -> DataFrame:
     """The stored records and those of the feed that are not stored yet, with their ``origin``."""
-    new = (
-        first_valid_records(envelopes, kind)
-        .join(stored.select(*kind.ids).distinct(), list(kind.ids), "left_anti")
-        .selectExpr("*", "received_at AS stored_at", "'FEED' AS origin")
-    )
-    kept = drop_copies(stored, kind).withColumn("origin", F.lit("STORE"))
-    return kept.unionByName(new, allowMissingColumns=True).select(*kept.columns)
+    rows = union_all(
+        [
+            stored.selectExpr("*", "'STORE' AS origin"),
+            valid_records(envelopes, kind).selectExpr("*", "received_at AS stored_at", "'FEED' AS origin"),
+        ]
+    ).selectExpr(*stored.columns, "origin", f"coalesce(envelope_id, {-sys.maxsize}) AS turn")
+    # The last piece of an id is the most varied one, and so the cheapest to sort by first.
+    return first_per_key(rows, kind.ids[::-1], "turn").drop("turn")

@@ -102,30 +102,27 @@ def count_stored(
     With ``after_cursor``, events count only if they follow the row's ``last_event``. The cost is
     one sort of the record keys, however many consumers' spans cover the same time.
     """
+    data_types = F.lit([kind.data_type for kind in tables])
 
-    def points_of(kind: RecordKind, records: DataFrame) -> DataFrame:
-        by_id = after_cursor and kind.resumable
-        return record_keys(records, kind).select(
-            F.lit(kind.data_type).alias("data_type"),
-            F.col(kind.time).alias("time"),
-            (id_text(kind) if by_id else F.lit(None).cast("string")).alias("id"),
+    def on_axis(data_type: Column, time: Column | str) -> Column:
+        # Each data type has its own stretch of one numeric axis, which sorts much faster than text.
+        return F.array_position(data_types, data_type) * 2**60 + F.unix_micros(time)
+
+    points = union_all(
+        record_keys(records, kind).select(
+            on_axis(F.lit(kind.data_type), kind.time).alias("axis"),
+            (id_text(kind) if after_cursor and kind.resumable else F.lit("")).alias("id"),
             F.hash(*kind.ids).alias("spread"),
         )
-
-    no_id = F.lit(None).cast("string")
-    lower = F.struct(F.col(start).alias("time"), no_id.alias("id"))
+        for kind, records in tables.items()
+    )
+    first = F.expr(f"struct({start} AS time, '' AS id)")
     if after_cursor:
         past_cursor = F.struct(
             F.col("last_event.start_ts").alias("time"),
             next_string(F.col("last_event.event_id")).alias("id"),
         )
-        resumes = F.expr(HAS_CURSOR) & (F.col("data_type") == EVENTS.data_type)
-        lower = F.greatest(lower, F.when(resumes, past_cursor))
-    return count_between(
-        union_all(points_of(kind, records) for kind, records in tables.items()),
-        ["data_type", "time", "id"],
-        spans,
-        [F.col("data_type"), lower["time"], lower["id"]],
-        [F.col("data_type"), F.col(end), no_id],
-        "n_records",
-    )
+        first = F.greatest(first, F.when(F.expr(f"data_type = 'EVENTS' AND {HAS_CURSOR}"), past_cursor))
+    lower = {"axis": on_axis(F.col("data_type"), first["time"]), "id": first["id"]}
+    upper = {"axis": on_axis(F.col("data_type"), end), "id": F.lit("")}
+    return count_between(points, spans, lower, upper, "n_records")

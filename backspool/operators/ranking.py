@@ -7,14 +7,14 @@ its slice plus the sizes of the slices before it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backspool.operators.rows import union_all
 from backspool.sources.parquet import write_table
-from backspool.sources.scratch import lookup_table, new_folder
+from backspool.sources.scratch import lookup_table, materialize, new_folder
 
 
 def _lay_out(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -49,54 +49,56 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
     )
 
 
-def count_between(
-    points: DataFrame,
-    order: Sequence[str],
-    spans: DataFrame,
-    lower: Sequence[Column],
-    upper: Sequence[Column],
-    name: str,
-) -> DataFrame:
-    """Add to each span the number of points with ``lower <= order key < upper``, as ``name``.
-
-    Spans may overlap freely: no point is ever paired with a span. Both bounds of every span are
-    sorted in among the points, and the count is the difference of their two positions.
+def count_before(points: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Add to each of the distinct ``bounds`` the number of points that sort strictly before it.
 
-    The rows of ``spans`` must be distinct. Null pieces of a bound sort first, and a reversed span
-    holds nothing. Columns of ``points`` beyond ``order`` only help to spread ties over slices.
+    The columns of ``bounds`` are the sort key. ``points`` has these and ``spread``, any non-null
+    hash that lets tied points fall into different slices. The count is named ``n_before``.
     """
-    extra = [column for column in points.columns if column not in order]
-
-    def bound(values: Sequence[Column], sign: int) -> Column:
-        return F.struct(*map(Column.alias, values, order), F.lit(sign).alias("_sign"))
-
-    bounds = spans.select(
-        F.inline(F.array(bound(lower, -1), bound(upper, 1))),
-        F.lit(False).alias("_is_point"),
-        F.struct(*spans.columns).alias("_span"),
-    )
-    marks = union_all([points.withColumn("_is_point", F.lit(True)), bounds])
-    # A slice's points fold into one row here; each bound stays a row of its own.
-    folded = write_table(
-        _lay_out(marks, [*order, "_is_point", *extra, "_span", "_sign"])
-        .groupBy("_slice", "_span", "_sign")
-        .agg(F.min("_place").alias("_place"), F.count_if("_is_point").alias("n_points")),
-        new_folder(points.sparkSession, "bounds"),
-    )
+    key = bounds.columns
+    # A slice's points fold into one row here, so only the bounds are written one by one.
+    folded = materialize(
+        _lay_out(union_all([points, bounds]), [*key, "spread"])
+        .groupBy("_slice", *(F.expr(f"if(spread IS NULL, {name}, NULL) AS {name}") for name in key))
+        .agg(F.expr("min(_place) AS _place"), F.expr("count(spread) AS n_points")),
+        "bounds",
+    ).read()
     # One row per shuffle partition, whatever the size of the data.
     shifts = (
         folded.groupBy("_slice")
-        .agg(F.sum("n_points").alias("n_points"), F.min("_place").alias("first_place"))
+        .agg(F.expr("sum(n_points) AS n_points"), F.expr("min(_place) AS first_place"))
         .selectExpr(
             "_slice", "sum(n_points) OVER (ORDER BY _slice) - n_points - first_place AS _shift"
         )
     )
     n_earlier_bounds = "(row_number() OVER (PARTITION BY _slice ORDER BY _place) - 1)"
     return (
-        folded.where("_sign IS NOT NULL")
-        .selectExpr("_slice", "_span", "_sign", f"_place - {n_earlier_bounds} AS _place")
+        folded.where("n_points = 0")
+        .selectExpr("_slice", *key, f"_place - {n_earlier_bounds} AS _place")
         .join(F.broadcast(shifts), "_slice")
-        .groupBy("_span")
-        .agg(F.expr("greatest(sum(_sign * (_place + _shift)), 0)").alias(name))
-        .select("_span.*", name)
+        .selectExpr(*key, "_place + _shift AS n_before")
+    )
+
+
+def count_between(
+    points: DataFrame,
+    spans: DataFrame,
+    lower: Mapping[str, Column],
+    upper: Mapping[str, Column],
+    name: str,
+) -> DataFrame:
+    """Add to each span the number of ``points`` with ``lower <= sort key < upper``, as ``name``.
+
+    The bounds map the key's columns to non-null expressions over ``spans``. Spans may overlap
+    freely: a count is the difference of two results of :func:`count_before`, so no point is ever
+    paired with a span. A reversed span holds nothing.
+    """
+    lows, highs = ([f"_{side}_{column}" for column in lower] for side in ("low", "high"))
+    keyed = spans.withColumns(dict(zip([*lows, *highs], [*lower.values(), *upper.values()])))
+    bounds = keyed.selectExpr(f"stack(2, {', '.join([*lows, *highs])})").toDF(*lower).distinct()
+    counts = lookup_table(count_before(points, bounds), "counts")
+    return (
+        keyed.join(counts.toDF(*lows, "_below"), lows)
+        .join(counts.toDF(*highs, "_through"), highs)
+        .selectExpr(*spans.columns, f"greatest(_through - _below, 0) AS {name}")
     )

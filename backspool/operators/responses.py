@@ -11,6 +11,7 @@ from backspool.model import CONSUMER_KEY, LEDGER_KEY, PASS_KEY, RecordKind
 from backspool.operators.owed import count_stored
 from backspool.operators.rows import union_all
 from backspool.operators.running import with_preceding
+from backspool.sources.scratch import materialize
 
 # How a pass ends after a handshake request, by the identity that the processor then reports.
 HANDSHAKE_OUTCOME = """
@@ -76,6 +77,7 @@ def finished_intervals(
 
 def response_profile(calls: DataFrame) -> DataFrame:
     """Per consumer: volume, acks, handshakes, missing answers and exact response times."""
+    calls = materialize(calls, "calls").read()
     totals = calls.groupBy(*CONSUMER_KEY).agg(
         F.expr("count(DISTINCT interval_start) AS n_passes"),
         F.expr("count(*) AS n_batches"),
@@ -93,6 +95,7 @@ def response_profile(calls: DataFrame) -> DataFrame:
         "response_micros",
         F.shiftright("response_micros", 16),
         sums={"n_faster": "count"},
+        sized_like=calls,
     )
     # The k-th smallest time is the greatest one with fewer than k = ceil(0.95 m) below it.
     below_rank = "n_faster * 100 < (n_batches - n_unanswered) * 95"

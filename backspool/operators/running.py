@@ -1,4 +1,4 @@
-"""Running aggregates in two levels, so that a hot group is not sorted by a single task."""
+"""Running aggregates that do not leave a hot group to be sorted by a single task."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The largest group that a plain window may handle.
+MAX_WINDOW_ROWS = 100_000
+
 
 def with_preceding(
     rows: DataFrame,
@@ -16,37 +19,45 @@ def with_preceding(
     *,
     sums: Mapping[str, str] | None = None,
     maxima: Mapping[str, str] | None = None,
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add sums and maxima over each row's strictly earlier rows of its group.
 
     ``sums`` and ``maxima`` map new column names to SQL expressions; without earlier rows they are
     0 and null. Group columns must not be null. ``order`` must be unique within a group, and
-    ``block`` must cut it into consecutive stretches. One window then runs within each block and
-    another over the blocks' totals, so neither sees a whole group.
+    ``block`` must cut it into consecutive stretches.
+
+    The groups are counted first, in ``sized_like`` if ``rows`` is costly to compute. If all are
+    small, one window does. Otherwise one runs within each block and another over the blocks'
+    totals, so that neither sees a whole group.
     """
     sums, maxima = sums or {}, maxima or {}
     functions = {**dict.fromkeys(sums, "sum"), **dict.fromkeys(maxima, "max")}
-    calls = {name: f"{functions[name]}({sql})" for name, sql in {**sums, **maxima}.items()}
+    inputs = {**sums, **maxima}
 
-    def earlier(partition: Sequence[str], by: str) -> str:
-        return (
-            f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {by} "
+    def earlier(name: str, value: str, partition: Sequence[str], by: str) -> str:
+        total = (
+            f"{functions[name]}({value}) OVER (PARTITION BY {', '.join(partition)} ORDER BY {by} "
             "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         )
+        return f"coalesce({total}, 0)" if name in sums else total
+
+    sizes = (rows if sized_like is None else sized_like).groupBy(*group).count()
+    if sizes.where(f"count > {MAX_WINDOW_ROWS}").isEmpty():
+        return rows.selectExpr(
+            "*", *(f"{earlier(name, sql, group, order)} AS {name}" for name, sql in inputs.items())
+        )
 
     block_key = [*group, "_block"]
     blocked = rows.withColumn("_block", block)
     carried = (
         blocked.groupBy(*block_key)
-        .agg(*(F.expr(f"{call} AS {name}") for name, call in calls.items()))
-        .selectExpr(
-            *block_key,
-            *(f"{f}({name}) {earlier(group, '_block')} AS _{name}" for name, f in functions.items()),
-        )
+        .agg(*(F.expr(f"{functions[name]}({sql}) AS {name}") for name, sql in inputs.items()))
+        .selectExpr(*block_key, *(f"{earlier(n, n, group, '_block')} AS _{n}" for n in inputs))
     )
-    local = {name: f"{call} {earlier(block_key, order)}" for name, call in calls.items()}
+    local = {name: earlier(name, sql, block_key, order) for name, sql in inputs.items()}
     return blocked.join(carried, block_key).selectExpr(
         *rows.columns,
-        *(f"coalesce({local[name]}, 0) + coalesce(_{name}, 0) AS {name}" for name in sums),
+        *(f"{local[name]} + _{name} AS {name}" for name in sums),
         *(f"greatest({local[name]}, _{name}) AS {name}" for name in maxima),
     )

@@ -8,16 +8,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.util import inheritable_thread_target
 
 from backspool.plans.passes import PassReport
 from backspool.plans.replay import Replay
+from backspool.session import map_concurrently
 from backspool.sources.revisions import InsertRefused, UpdateRefused
 
 logger = logging.getLogger(__name__)
@@ -71,9 +69,4 @@ def run_instances(
     def run(replay: Replay) -> InstanceReport:
         return run_instance(replay, records, as_of, max_intervals=max_intervals, lease=lease)
 
-    with ThreadPoolExecutor(len(replays)) as pool:
-        futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(replay.spark)(run), replay)
-            for replay in replays
-        ]
-        return [future.result() for future in futures]
+    return map_concurrently(records.sparkSession, run, replays)

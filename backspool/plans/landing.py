@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from backspool.model import EVENTS, MESSAGES, RecordKind
 from backspool.operators.feed import first_valid_records, inspect_envelopes, unwrap_envelopes
 from backspool.operators.rows import union_all
+from backspool.session import map_concurrently
 from backspool.sources.parquet import append_missing, empty_table, read_if_present
 from backspool.sources.schemas import FEED_ENVELOPES
 
@@ -27,14 +28,16 @@ class LandingZone:
     def land(self, envelopes: DataFrame) -> None:
         """Append the records not landed before, and set aside those that can never be replayed."""
         holders = {EVENTS: envelopes, MESSAGES: envelopes.where("event IS NULL")}
-        for kind, path in self._tables.items():
-            append_missing(first_valid_records(holders[kind], kind), path, kind.ids)
         faulty = (
             inspect_envelopes(envelopes)
             .where("fault IS NOT NULL")
             .selectExpr(*envelopes.columns, "fault AS reason")
         )
-        append_missing(faulty.distinct(), self._quarantine, ["envelope_id"])
+        loads = [
+            *((first_valid_records(holders[k], k), path, k.ids) for k, path in self._tables.items()),
+            (faulty.distinct(), self._quarantine, ["envelope_id"]),
+        ]
+        map_concurrently(self.spark, lambda load: append_missing(*load), loads)
 
     def records(self, kind: RecordKind) -> DataFrame:
         schema = unwrap_envelopes(empty_table(self.spark, FEED_ENVELOPES), kind).schema
@@ -48,7 +51,7 @@ class LandingZone:
         seen = inspect_envelopes(envelopes).select("envelope_id", "kind", "fault", "record_ts")
         landed = union_all(self.records(kind).select("envelope_id") for kind in self._tables)
         return (
-            seen.dropDuplicates(["envelope_id"])
+            seen.distinct()
             .join(landed.withColumn("landed", F.lit(True)), "envelope_id", "left")
             .selectExpr(
                 "envelope_id",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -20,8 +21,9 @@ from backspool.operators.responses import HANDSHAKE_OUTCOME
 from backspool.operators.rows import union_all
 from backspool.processors import Identity
 from backspool.processors.courier import Route
+from backspool.session import map_concurrently
 from backspool.sources.parquet import Written, empty_table
-from backspool.sources.revisions import Commit, KeyedTable
+from backspool.sources.revisions import KeyedTable
 from backspool.sources.schemas import LEDGER
 from backspool.sources.scratch import scratch_scope
 
@@ -110,10 +112,10 @@ def run_pass(
     claim = ledger.commit(work, based_on, _CLAIM_METRICS)
     extent = Extent.from_metrics(claim.written.metrics)
 
-    def settle_waves(kind: RecordKind, records: DataFrame) -> Iterator[Commit]:
-        claimed = claim.written.read().where(F.col("data_type") == kind.data_type)
+    def deliver_and_settle(kind: RecordKind) -> list[Written]:
+        claimed = claim.written.read().where(f"data_type = '{kind.data_type}'")
         waves = deliver(
-            records,
+            tables[kind],
             kind,
             claimed.selectExpr("*", "action != 'NEW' AS redelivery"),
             routes,
@@ -122,24 +124,21 @@ def run_pass(
             leg_records=leg_records,
         )
         if kind.resumable and claim.written.metrics["n_cursors"]:
-            running = with_count_behind_cursor(claimed, WORK_KEY, records, kind, extent)
+            running = with_count_behind_cursor(claimed, WORK_KEY, tables[kind], kind, extent)
         else:
             running = claimed.selectExpr("*", "0L AS n_before")
-        commit = claim
+        commit, settled = claim, []
         for wave in waves:
-            settled = _settle(running, wave, kind, as_of)
-            commit = ledger.commit(settled, commit.revision, _SETTLE_METRICS)
-            yield commit
-            if wave.continuing is not None:
-                running = commit.written.read().where("outcome = 'RUNNING'").select(*running.columns)
-
+            if settled:
+                running = settled[-1].read().where("outcome = 'RUNNING'").select(*running.columns)
+            rows = _settle(running, wave, kind, as_of)
+            commit = ledger.commit(rows, commit.revision, _SETTLE_METRICS)
+            settled.append(commit.written)
+        return settled
+
+    kinds = [kind for kind in tables if kind.data_type in claim.written.metrics["data_types"]]
     with scratch_scope(ledger.spark):
-        written = [
-            commit.written
-            for kind, records in tables.items()
-            if kind.data_type in claim.written.metrics["data_types"]
-            for commit in settle_waves(kind, records)
-        ]
+        written = list(itertools.chain(*map_concurrently(ledger.spark, deliver_and_settle, kinds)))
     ledger.compact_if_long()
     return PassReport(ledger.spark, claim.revision, extent, written)
 

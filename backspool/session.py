@@ -1,10 +1,17 @@
-"""A Spark session with the settings that suit this library's jobs."""
+"""Building a Spark session, and running independent Spark jobs side by side in it."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
+from pyspark.util import inheritable_thread_target
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 # No result depends on these; they only make the jobs cheaper or their output easier to read.
 RECOMMENDED_CONF = {
@@ -24,3 +31,17 @@ def build_session(app_name: str = "backspool", conf: Mapping[str, str] | None =
     """Get or create a session with the recommended settings, overridden by ``conf``."""
     settings = {**RECOMMENDED_CONF, **(conf or {})}
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+
+
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
+) -> list[Result]:
+    """Apply ``action`` to a few items at once, in threads that share the caller's job group."""
+    if len(items) < 2:
+        return [action(item) for item in items]
+    with ThreadPoolExecutor(len(items)) as pool:
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
+    return [future.result() for future in futures]

@@ -13,11 +13,12 @@ from backspool.operators.acks import resolve_acks
 from backspool.operators.checkpoints import event_checkpoints, session_checkpoints
 from backspool.operators.rows import last_per_key
 from backspool.operators.updates import NEWEST_WRITE
-from backspool.sources.parquet import empty_table
 from backspool.sources.revisions import KeyedTable
-from backspool.sources.schemas import LEDGER
+from backspool.sources.schemas import CURSOR, LEDGER
 from backspool.streaming.runner import StreamJob, upsert_job
 
+_PASS = "processor_name STRING, processor_version STRING, interval_start TIMESTAMP"
+
 
 def live_checkpoints(
     responses: DataFrame, records: DataFrame, kind: RecordKind, folder: str
@@ -30,10 +31,12 @@ def live_checkpoints(
             return event_checkpoints(acks, PASS_KEY, kind=kind)
         return session_checkpoints(acks, PASS_KEY)
 
-    spark = responses.sparkSession
-    schema = checkpoints(empty_table(spark, responses.schema)).schema
-    key = PASS_KEY if kind.resumable else [*PASS_KEY, "session_alias"]
-    table = KeyedTable(spark, f"{folder}/table", schema, key, precedence="batch_no")
+    if kind.resumable:
+        key, schema = PASS_KEY, f"{_PASS}, batch_no BIGINT, cursor {CURSOR}"
+    else:
+        entry = "session_alias STRING, direction STRING, sequence BIGINT, ts TIMESTAMP"
+        key, schema = [*PASS_KEY, "session_alias"], f"{_PASS}, {entry}, batch_no BIGINT"
+    table = KeyedTable(responses.sparkSession, f"{folder}/table", schema, key, "batch_no")
     return upsert_job(responses, table, folder, checkpoints)
 
 

@@ -8,9 +8,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from backspool.functions import sequences
 from backspool.functions.grid import Grid
 from backspool.functions.time import add_micros, micros
-from backspool.model import BOUNDS, PROCESSOR_KEY, RecordKind
+from backspool.model import BOUNDS, MESSAGES, PROCESSOR_KEY, RecordKind
 from backspool.operators.intervals import assign_interval
 from backspool.operators.owed import STORED_LATE
 from backspool.operators.range_join import join_intervals
@@ -33,38 +34,38 @@ def live_windows(stream: DataFrame, kind: RecordKind, grid: Grid, folder: str) -
     return live_table_job(totals, ["interval_start"], folder)
 
 
-def closed_windows(
-    stream: DataFrame, kind: RecordKind, grid: Grid, lag: timedelta, by: Sequence[str], folder: str
-) -> StreamJob:
-    """Append each interval's ``n_records`` and ``last_ts`` per ``by`` columns, once and for all.
+def closed_windows(messages: DataFrame, grid: Grid, lag: timedelta, folder: str) -> StreamJob:
+    """Append each interval's ``n_messages`` and ``last_ts`` per session, once and for all.
 
-    An interval's deadline is its end plus ``lag``. It counts the records stored by then, and it
-    closes when any row stored later has been seen. Its state is dropped when it closes.
+    An interval's deadline is its end plus ``lag``. It counts the messages stored by then, and it
+    closes when any row stored later has been seen. Until then its state is bitmaps of the sequences
+    seen, in which a copy changes nothing.
 
-    Arrival time thus drives the watermark while record time picks the window. To join the two
+    Arrival time thus drives the watermark while message time picks the window. To join the two
     exactly (watermarks only have milliseconds), the stream runs on a clock that ticks one second
     per deadline passed, on which interval ``n`` closes at second ``n + 1``. A session window
-    stretches each record from its arrival to that second, and drops it if that is already past.
+    stretches each message from its arrival to that second, and drops it if that is already past.
     """
     n_closed = F.greatest(grid.number_of(add_micros("stored_at", -micros(lag) - 1)), F.lit(0))
     number = F.col("interval_no")
     time_left = F.make_interval(secs=number + 1 - F.unix_seconds("arrival"))
-    columns = ["interval_no", *dict.fromkeys([*kind.order, *by])]
+    window = ["closing", "interval_no", "session_alias"]
     totals = (
-        stream.withColumns(
-            {"interval_no": grid.number_of(kind.time), "arrival": F.timestamp_seconds(n_closed)}
+        messages.withColumns(
+            {"interval_no": grid.number_of("ts"), "arrival": F.timestamp_seconds(n_closed)}
         )
-        .select(*columns, "arrival")
+        .select("interval_no", *MESSAGES.order, "arrival")
         .withWatermark("arrival", "0 seconds")
-        .select(*columns, F.session_window("arrival", time_left))
-        .select(*columns, F.window_time("session_window").alias("closing"))
-        .dropDuplicates()
-        .groupBy("closing", "interval_no", *by)
-        .agg(F.count("*").alias("n_records"), F.max(kind.time).alias("last_ts"))
+        .select("interval_no", *MESSAGES.order, F.session_window("arrival", time_left))
+        .select("interval_no", *MESSAGES.order, F.window_time("session_window").alias("closing"))
+        .groupBy(*window, "direction", F.expr(sequences.WORD))
+        .agg(F.expr(sequences.BITS), F.expr("max(ts) AS last_ts"))
+        .groupBy(*window)
+        .agg(F.expr("sum(bit_count(bits)) AS n_messages"), F.expr("max(last_ts) AS last_ts"))
         .withColumns(grid.bounds_of(number))
-        .select(*BOUNDS, *by, "n_records", "last_ts")
+        .select(*BOUNDS, "session_alias", "n_messages", "last_ts")
     )
-    spark, path = stream.sparkSession, f"{folder}/table"
+    spark, path = messages.sparkSession, f"{folder}/table"
     writer = totals.writeStream.outputMode("append").format("parquet").option("path", path)
     return StreamJob(spark, writer, folder, lambda: read_if_present(spark, path, totals.schema))
 
