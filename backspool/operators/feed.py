@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterable
 from dataclasses import replace
 
@@ -41,6 +40,11 @@ def _all_filled(pieces: Iterable[str]) -> str:
     return " AND ".join(f"coalesce(string({piece}), '') != ''" for piece in pieces)
 
 
+def _earliest(records: DataFrame, kind: RecordKind, by: str) -> DataFrame:
+    # The last piece of an id is the most varied one, and so the cheapest to sort by first.
+    return first_per_key(records, kind.ids[::-1], by)
+
+
 def unwrap_envelopes(envelopes: DataFrame, kind: RecordKind) -> DataFrame:
     """The envelopes that hold a record of ``kind``, flattened; the others are dropped.
 
@@ -66,7 +70,7 @@ def valid_records(envelopes: DataFrame, kind: RecordKind) -> DataFrame:
 
 def first_valid_records(envelopes: DataFrame, kind: RecordKind) -> DataFrame:
     """Each id's earliest valid record in the feed."""
-    return first_per_key(valid_records(envelopes, kind), kind.ids[::-1], "envelope_id")
+    return _earliest(valid_records(envelopes, kind), kind, "envelope_id")
 
 
 def inspect_envelopes(envelopes: DataFrame) -> DataFrame:
@@ -91,6 +95,5 @@ def merge_feed_into_store(stored: DataFrame, envelopes: DataFrame, kind: RecordK
             stored.selectExpr("*", "'STORE' AS origin"),
             valid_records(envelopes, kind).selectExpr("*", "received_at AS stored_at", "'FEED' AS origin"),
         ]
-    ).selectExpr(*stored.columns, "origin", f"coalesce(envelope_id, {-sys.maxsize}) AS turn")
-    # The last piece of an id is the most varied one, and so the cheapest to sort by first.
-    return first_per_key(rows, kind.ids[::-1], "turn").drop("turn")
+    ).select(*stored.columns, "origin", "envelope_id")
+    return _earliest(rows, kind, "struct(origin = 'FEED', envelope_id)").drop("envelope_id")

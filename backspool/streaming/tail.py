@@ -8,15 +8,16 @@ import uuid
 from collections.abc import Callable
 from datetime import UTC, datetime
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backspool.functions.time import add_micros, from_micros, instant, micros
 from backspool.model import RecordKind
-from backspool.plans.replay import Replay, with_call_totals
+from backspool.plans.replay import Replay, ReplayFailed, with_call_totals
 from backspool.processors import Identity, Processor
 from backspool.settings import ReplaySettings, SettingsError
-from backspool.sources.revisions import RevisionLog
+from backspool.sources.revisions import RevisionLog, WriteConflict
 from backspool.streaming.runner import StreamJob
 
 
@@ -48,6 +49,7 @@ class Tail:
         self.replay = Replay(spark, settings, processor, folder, kind=kind)
         self.new_identity: Identity | None = None
         self._clock = clock
+        self._failure: Exception | None = None
         self._next_deadline = settings.start + settings.length + settings.lag
 
         self._consumer = self.replay.consumer()
@@ -61,8 +63,12 @@ class Tail:
 
     def catch_up(self) -> None:
         """Read all that has arrived, deliver every interval whose deadline has come, and stop."""
-        now = self._clock()
-        self._job.start().awaitTermination()
+        now, self._failure = self._clock(), None
+        try:
+            self._job.start().awaitTermination()
+        except StreamingQueryException as wrapped:
+            # Spark keeps only the text of an exception that is raised inside a micro-batch.
+            raise self._failure or wrapped from None
         self._deliver(now)
 
     def follow(self, stop: threading.Event | None = None) -> None:
@@ -81,9 +87,14 @@ class Tail:
 
     def _take(self, records: DataFrame, batch_id: int) -> None:
         held = self._held.commit(records, metrics={"newest": "unix_micros(max(stored_at))"}).written
-        if held.n_rows:
+        if not held.n_rows:
+            return
+        try:
             # More records with the newest stored_at may follow in the next micro-batch.
             self._deliver(min(from_micros(held.metrics["newest"] - 1), self._clock()))
+        except (ReplayFailed, WriteConflict) as failure:
+            self._failure = failure
+            raise
 
     def _deliver(self, as_of: datetime) -> None:
         if as_of < self._next_deadline or self.new_identity is not None:
