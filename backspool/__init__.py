@@ -1,6 +1,7 @@
 """Resumable replay of time-stamped records to processors, on Spark."""
 
 from backspool.model import EVENTS, MESSAGES, Consumer, RecordKind
+from backspool.plans.any_table import replay_table
 from backspool.plans.replay import Replay, ReplayFailed
 from backspool.processors import Batch, FunctionProcessor, Identity, Processor, Response
 from backspool.settings import ReplaySettings, SettingsError
@@ -21,4 +22,5 @@ __all__ = [
     "Response",
     "SettingsError",
     "Tail",
+    "replay_table",
 ]

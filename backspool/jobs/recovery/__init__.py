@@ -140,8 +140,8 @@ def retry_messages_after_handshake(
     replay = Replay(spark, settings, processor, output_folder(spark, output), kind=MESSAGES)
     report = replay.run(Store(spark, data_dir).records(MESSAGES), as_of)
     return (
-        with_report(report.responses(), "sessions MAP<STRING, BIGINT>")
-        .selectExpr("interval_start", "pass_no", "explode(sessions) AS (session_alias, n)")
+        with_report(report.responses(), "aliases ARRAY<STRING>, counts ARRAY<BIGINT>")
+        .selectExpr("interval_start", "pass_no", "inline(arrays_zip(aliases, counts)) AS (session_alias, n)")
         .groupBy("interval_start", "session_alias", "pass_no")
         .agg(F.sum("n").alias("n"))
         .groupBy("interval_start", "session_alias")
@@ -192,8 +192,8 @@ def recover_after_failure(
         first = failure.report
     second = Replay(spark, settings, repaired, folder).run(events, as_of)
     accepted = (
-        with_report(first.responses().union(second.responses()), "receipts MAP<STRING, BIGINT>")
-        .selectExpr("interval_start", "explode(receipts) AS (event_id, body_bytes)")
+        with_report(first.responses().union(second.responses()), "event_ids ARRAY<STRING>, sizes ARRAY<BIGINT>")
+        .selectExpr("interval_start", "inline(arrays_zip(event_ids, sizes)) AS (event_id, body_bytes)")
         .distinct()
         .groupBy("interval_start")
         .agg(F.count("*").alias("n_accepted"), F.sum("body_bytes").alias("accepted_bytes"))

@@ -18,11 +18,11 @@ from backspool.functions.time import HOUR
 from backspool.jobs.defaults import AS_OF, EVENT_BACKFILL, MESSAGE_BACKFILL, START, output_folder
 from backspool.model import BOUNDS, EVENTS, KINDS, LEDGER_KEY, MESSAGES, RecordKind
 from backspool.operators import job_settings
-from backspool.operators.admission import admit_rows
 from backspool.operators.delivery import with_report
 from backspool.operators.feed import WIRE_EVENTS, first_valid_records
 from backspool.operators.rows import union_all
 from backspool.operators.sizing import split_heavy_intervals
+from backspool.plans.any_table import replay_table
 from backspool.plans.deployment import run_deployment
 from backspool.plans.instances import run_instances
 from backspool.plans.replay import Replay
@@ -218,11 +218,8 @@ def replay_any_table(
 
     Rows that cannot be ordered or acked are written to a ``quarantine`` instead.
     """
-    folder = output_folder(spark, output)
-    kind = RecordKind("EVENTS", time_column, tuple(id_columns))
-    accepted, rejected = admit_rows(Store(spark, data_dir).table(table), kind)
-    write_table(rejected, f"{folder}/quarantine/as_of={as_of:%Y%m%dT%H%M%S}")
-    report = Replay(spark, settings, processor, folder, kind=kind).run(accepted, as_of)
+    rows = Store(spark, data_dir).table(table)
+    report = replay_table(rows, time_column, id_columns, settings, processor, output_folder(spark, output), as_of)
     calls = report.responses().join(report.ledger().select(*BOUNDS), "interval_start")
     return calls.selectExpr(
         *BOUNDS,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -120,26 +120,29 @@ class RiskModel:
     def fit(
         cls, rows: DataFrame, features: Sequence[str], label: str, prior_weight: float = 30
     ) -> RiskModel:
-        """Learn in one aggregation; the parent's estimate weighs as ``prior_weight`` rows."""
+        """Learn from one aggregation of the rows. A parent's estimate weighs as ``prior_weight`` rows.
+
+        A further feature is used only if its groups differ from their parents by more than chance:
+        their chi-squared statistic must lie three standard deviations above its expectation.
+        """
         cells = materialize(
             rows.groupBy(*features).agg(F.count("*").alias("n"), F.count_if(label).alias("n_true")),
             "risk",
             {"overall": "coalesce(sum(n_true) / sum(n), 0D)"},
         )
-        overall = cells.metrics["overall"]
-        levels: list[DataFrame] = []
+        model = cls(features, cells.metrics["overall"], [])
         for depth in range(1, len(features) + 1):
-            groups = (
-                cells.read()
-                .groupBy(*features[:depth])
-                .agg(F.sum("n").alias("n"), F.sum("n_true").alias("n_true"))
-            )
-            level = cls(features, overall, levels).score(groups, "prior").selectExpr(
+            totals = cells.read().groupBy(*features[:depth]).agg(*(F.sum(n).alias(n) for n in ("n", "n_true")))
+            groups = model.score(totals, "prior")
+            chi_squared = "sum(try_divide(pow(n_true - n * prior, 2), n * prior * (1 - prior)))"
+            if depth > 1 and not groups.selectExpr(f"{chi_squared} > count(*) + 3 * sqrt(2 * count(*))").first()[0]:
+                break
+            level = groups.selectExpr(
                 *(f"{name} AS _value_{i}" for i, name in enumerate(features[:depth])),
                 f"(n_true + {prior_weight} * prior) / (n + {prior_weight}) AS _estimate",
             )
-            levels = [*levels, broadcast_if_small(level, cells.n_rows)]
-        return cls(features, overall, levels)
+            model = replace(model, levels=[*model.levels, broadcast_if_small(level, cells.n_rows)])
+        return model
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the estimate of each row's finest known group, as column ``name``."""

@@ -2,41 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import heapq
+import itertools
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backspool.functions.time import within
+from backspool.functions.time import HOUR, micros, within
 from backspool.model import RecordKind
 from backspool.sources import scratch
 
 _MIN_BINS = 4096
+_MAX_GAPS = 8
 _SALTS = 16
 
 
 @dataclass(frozen=True)
 class Extent:
-    """How many intervals there are, and where and how long they are in microseconds."""
+    """How many intervals there are, and where and how long they are in microseconds.
+
+    ``hours`` holds the distinct pairs of clock hours in which an interval starts and ends, so its
+    size is bounded by the calendar and not by the number of intervals.
+    """
 
     n_intervals: int
     first_start: int
     last_end: int
     total_length: int
+    hours: Sequence[Sequence[int]] = ()
 
     METRICS: ClassVar[dict[str, str]] = {
         "n_intervals": "count(*)",
         "first_start": "unix_micros(min(interval_start))",
         "last_end": "unix_micros(max(interval_end))",
         "total_length": "sum(greatest(unix_micros(interval_end) - unix_micros(interval_start), 0D))",
+        "hours": "collect_set(array(unix_seconds(interval_start) div 3600, unix_seconds(interval_end) div 3600))",
     }
 
     @classmethod
     def from_metrics(cls, measured: Mapping) -> Extent:
         """Build from :attr:`METRICS` observed while the intervals were written."""
-        return cls(*(int(measured[name] or 0) for name in cls.METRICS))
+        *numbers, hours = (measured[name] for name in cls.METRICS)
+        return cls(*(int(number or 0) for number in numbers), hours)
 
     @classmethod
     def measure(cls, intervals: DataFrame) -> Extent:
@@ -53,6 +63,16 @@ class Extent:
         """A bound on the (interval, bin) pairs: an interval has at most two partial bins."""
         return self.total_length // self.bin_width + 2 * self.n_intervals
 
+    def may_hold(self, time: str) -> Column:
+        """A filter for scans: within the outer bounds, and in none of the longest gaps between intervals."""
+        spans = sorted((first, max(first, last)) for first, last in self.hours)
+        reaches = itertools.accumulate((last for _, last in spans), max)
+        gaps = [(reach + 1, first) for reach, (first, _) in zip(reaches, spans[1:]) if first > reach + 1 > 0]
+        condition = within(time, self.first_start, self.last_end)
+        for start, end in heapq.nlargest(_MAX_GAPS, gaps, key=lambda gap: gap[1] - gap[0]):
+            condition &= ~within(time, start * micros(HOUR), end * micros(HOUR))
+        return condition
+
 
 def join_intervals(
     records: DataFrame, kind: RecordKind, intervals: DataFrame, extent: Extent | None = None
@@ -74,7 +94,7 @@ def join_intervals(
     bins = intervals.where("interval_start < interval_end").selectExpr(
         "*", f"explode(sequence({first_bin}, {last_bin})) AS _bin"
     )
-    binned = records.where(within(kind.time, extent.first_start, extent.last_end)).selectExpr(
+    binned = records.where(extent.may_hold(kind.time)).selectExpr(
         "*", f"{bin_of(f'unix_micros({kind.time})')} AS _bin"
     )
     if extent.max_bins <= scratch.BROADCAST_ROWS:

@@ -22,7 +22,7 @@ from backspool.plans.work import Scope, plan_work
 from backspool.processors import Identity, Processor
 from backspool.processors.courier import Route
 from backspool.settings import ReplaySettings, SettingsError
-from backspool.sources.parquet import read_if_present
+from backspool.sources.parquet import empty_table, read_if_present
 from backspool.sources.revisions import KeyedTable
 from backspool.sources.schemas import LEDGER
 
@@ -127,10 +127,16 @@ class Replay:
         """The consumer's current ledger rows in the job's range."""
         return scan_ledger(self.ledger.read(), consumer, self.settings.start, self.settings.end)
 
-    def responses(self, record_schema: StructType) -> DataFrame:
-        """The folder's delivery log for this data type; ``revision`` tells the passes apart."""
+    def responses(self, record_schema: StructType, revisions: Sequence[int] | None = None) -> DataFrame:
+        """The folder's delivery log for this data type, or that of the passes with given ``revisions``."""
         schema = response_schema(self.kind, record_schema).add("revision", "long").add("wave", "long")
-        return read_if_present(self.spark, f"{self._log_folder}/{self.kind.data_type}", schema)
+        folder = f"{self._log_folder}/{self.kind.data_type}"
+        if revisions is None:
+            return read_if_present(self.spark, folder, schema)
+        if not revisions:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", folder)
+        return reader.parquet(*(f"{folder}/revision={revision}" for revision in revisions))
 
     def _connect(self) -> Route:
         return open_route(self.processor, self.settings.job_name, self.settings.batch_size)
@@ -200,11 +206,7 @@ class RunReport:
         """The calls of this run, with their ``pass_no``."""
         revisions = [report.revision for report in self.passes if report.n_intervals]
         pass_no = F.array_position(F.lit(revisions).cast("array<long>"), F.col("revision"))
-        return (
-            self.replay.responses(self.record_schema)
-            .where(F.col("revision").isin(revisions))
-            .withColumn("pass_no", pass_no.cast("int"))
-        )
+        return self.replay.responses(self.record_schema, revisions).withColumn("pass_no", pass_no.cast("int"))
 
     def ledger(self) -> DataFrame:
         """The job's ledger rows, also those that this run did not touch."""

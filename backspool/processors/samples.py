@@ -19,6 +19,10 @@ def _total(values: pa.ChunkedArray) -> int:
     return pc.sum(values).as_py() or 0
 
 
+def _as_list(values: pa.Array | pa.ChunkedArray) -> list:
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def _holds_restart(batch: Batch) -> bool:
     column = "event_type" if "event_type" in batch.records.column_names else "message_type"
     return pc.index(batch.records[column], "Restart").as_py() >= 0
@@ -63,17 +67,16 @@ def ack_half_and_restart_once(batch: Batch) -> Response:
 
 
 def tally_sessions_and_restart_once(batch: Batch) -> Response:
-    """Report messages per alias as ``sessions``; ask for a handshake on the first attempt only."""
+    """Report ``aliases`` and their ``counts``; on a first attempt, ask for a handshake at a restart."""
     aliases, counts = pc.value_counts(batch.records["session_alias"]).flatten()
-    report = {"sessions": dict(zip(aliases.to_numpy(False), counts.to_numpy().tolist()))}
+    report = {"aliases": _as_list(aliases), "counts": _as_list(counts)}
     return Response(batch.id_at(-1), not batch.redelivery and _holds_restart(batch), report)
 
 
 def issue_receipts(batch: Batch) -> Response:
-    """Report ``receipts``: each accepted event's id with the size of its body."""
-    ids = batch.records["event_id"].to_numpy()
-    sizes = _body_bytes(batch).fill_null(0).to_numpy().tolist()
-    return Response(batch.id_at(-1), report={"receipts": dict(zip(ids, sizes))})
+    """Report the accepted ``event_ids`` and the ``sizes`` of their bodies."""
+    report = {"event_ids": _as_list(batch.records["event_id"]), "sizes": _as_list(_body_bytes(batch).fill_null(0))}
+    return Response(batch.id_at(-1), report=report)
 
 
 def issue_receipts_or_crash(batch: Batch) -> Response:

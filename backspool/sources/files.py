@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    hadoop_path = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -19,43 +23,57 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in ``folder``; none if it does not exist."""
+def list_partitions(spark: SparkSession, folder: str, column: str) -> list[int]:
+    """The numbers N of the entries ``column=N`` in ``folder``; none if it does not exist."""
     file_system, hadoop_path = _locate(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
-    entries = file_system.listStatus(hadoop_path)
-    return [entries[i].getPath().getName() for i in range(len(entries))]
-
-
-@contextmanager
-def private_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A fresh path under ``parent``. Whatever is still there when the block ends is removed."""
-    path = f"{parent}/{uuid.uuid4().hex}"
-    try:
-        yield path
-    finally:
-        file_system, hadoop_path = _locate(spark, path)
-        file_system.delete(hadoop_path, True)
+    # Fetched as one text, because each entry of a Java array would cost several calls from Python.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(hadoop_path))
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(int(number) for number in re.findall(rf"/{column}=(\d+)[,}}]", listing))
 
 
-def publish(spark: SparkSession, staged: str, target: str) -> bool:
-    """Rename the folder ``staged`` to ``target`` unless that exists. Of rivals, one succeeds.
+class OwnFolder:
+    """A folder with a fresh name, which this process makes and which it alone may remove.
 
-    Hadoop moves a folder *into* a target that has appeared meanwhile. The folder travels under
-    a name that Spark's readers ignore, so that a loser can take it back unseen.
+    As a context manager it is removed at the end of the block, unless it has been published.
     """
-    file_system, source = _locate(spark, staged)
-    _, destination = _locate(spark, target)
-    if file_system.exists(destination):
-        return False
-    parent, name = staged.rsplit("/", 1)
-    _, hidden = _locate(spark, f"{parent}/_{name}")
-    _, nested = _locate(spark, f"{target}/_{name}")
-    file_system.mkdirs(destination.getParent())
-    if not (file_system.rename(source, hidden) and file_system.rename(hidden, destination)):
-        raise OSError(f"could not rename {staged} to {target}")
-    if not file_system.exists(nested):
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.spark = spark
+        self.path = f"{parent}/{uuid.uuid4().hex}"
+        self._published = False
+
+    def __enter__(self) -> OwnFolder:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        if not self._published:
+            self.remove()
+
+    def remove(self) -> None:
+        file_system, hadoop_path = _locate(self.spark, self.path)
+        file_system.delete(hadoop_path, True)
+
+    def publish(self, target: str) -> bool:
+        """Rename the folder to ``target`` unless that exists. Of rivals, exactly one succeeds.
+
+        Hadoop moves a folder *into* a target that has appeared meanwhile. The folder travels
+        under a name that Spark's readers ignore, so that a loser can take it back unseen.
+        """
+        file_system, source = _locate(self.spark, self.path)
+        _, destination = _locate(self.spark, target)
+        if file_system.exists(destination):
+            return False
+        parent, name = self.path.rsplit("/", 1)
+        _, hidden = _locate(self.spark, f"{parent}/_{name}")
+        _, nested = _locate(self.spark, f"{target}/_{name}")
+        file_system.mkdirs(destination.getParent())
+        if not (file_system.rename(source, hidden) and file_system.rename(hidden, destination)):
+            raise OSError(f"could not rename {self.path} to {target}")
+        if file_system.exists(nested):
+            file_system.rename(nested, source)
+            return False
+        self.path, self._published = target, True
         return True
-    file_system.rename(nested, source)
-    return False

@@ -63,10 +63,8 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType | str) ->
     return spark.read.schema(schema).parquet(path)
 
 
-def append_missing(rows: DataFrame, path: str, key: Sequence[str]) -> None:
-    """Append the rows whose key the table lacks, so that a repeated write adds nothing."""
-    spark = rows.sparkSession
-    if exists(spark, path):
-        present = spark.read.schema(rows.schema).parquet(path).select(*key)
-        rows = rows.join(present, list(key), "left_anti").select(*rows.columns)
-    rows.write.parquet(path, mode="append")
+def append_missing(rows: DataFrame, path: str, key: Sequence[str] | None = None) -> None:
+    """Append the rows that the table lacks, by ``key`` or else whole, so that a repeat adds nothing."""
+    present = read_if_present(rows.sparkSession, path, rows.schema)
+    missing = rows.subtract(present) if key is None else rows.join(present, list(key), "left_anti")
+    missing.to(rows.schema).write.parquet(path, mode="append")

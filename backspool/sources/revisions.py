@@ -2,7 +2,8 @@
 
 ``changes/revision=N`` holds the rows of the N-th write, and ``snapshots/revision=N`` the whole
 table as of that write. Readers take the newest snapshot and the changes after it. A revision
-appears by one folder rename, so the file system must rename atomically.
+appears by one folder rename, so the file system must rename atomically. Folders older than the
+newest snapshot are only history, and may be archived once no running job is based on them.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from backspool.sources.files import list_names, private_folder, publish
+from backspool.sources.files import OwnFolder, list_partitions
 from backspool.sources.parquet import Written, empty_table, write_measured
 
 COMPACT_AFTER_REVISIONS = 32
@@ -47,6 +48,7 @@ class RevisionLog:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._published: list[OwnFolder] = []
 
     def latest_revision(self) -> int:
         return max([0, *self._revisions("changes"), *self._revisions("snapshots")])
@@ -80,30 +82,37 @@ class RevisionLog:
         ``based_on`` is the revision that the rows were computed from, for tables that check it.
         Columns beyond the table's schema stay in the revision's files as an audit trail.
         """
-        with private_folder(self.spark, f"{self.path}/staging") as folder:
-            staged = write_measured(rows, folder, metrics)
+        with OwnFolder(self.spark, f"{self.path}/staging") as folder:
+            staged = write_measured(rows, folder.path, metrics)
             while True:
                 latest = self.latest_revision()
                 if not staged.n_rows:
                     return Commit(latest, staged)
                 if based_on is not None and latest > based_on:
                     self._check_conflicts(staged.read(), based_on, latest)
-                target = self._folder("changes", latest + 1)
-                if publish(self.spark, folder, target):
-                    return Commit(latest + 1, replace(staged, path=target))
-
-    def compact(self, keep: Column | None = None) -> None:
-        """Write a snapshot, optionally only of the rows to ``keep``, for readers to start from."""
-        revision = self.latest_revision()
-        if revision and revision not in self._revisions("snapshots"):
-            rows = self.read(revision)
-            self._snapshot(rows if keep is None else rows.where(keep), revision)
+                if folder.publish(self._folder("changes", latest + 1)):
+                    self._published.append(folder)
+                    return Commit(latest + 1, replace(staged, path=folder.path))
 
     def compact_if_long(self) -> None:
-        """Keep the cost of a read from growing with the number of writes."""
-        snapshot = max([0, *self._revisions("snapshots")])
-        if len(self._revisions("changes", after=snapshot)) >= COMPACT_AFTER_REVISIONS:
-            self.compact()
+        """Write a snapshot now and then, so that reads do not slow down with every write."""
+        changes = self._revisions("changes", after=max([0, *self._revisions("snapshots")]))
+        if len(changes) >= COMPACT_AFTER_REVISIONS:
+            self._snapshot(self._clustered(self.read(changes[-1])), changes[-1])
+
+    def retain(self, keep: Column) -> None:
+        """Drop all rows but those to ``keep``. Only for a table that nobody else reads or writes.
+
+        The folders that this object wrote before are removed; those of earlier runs stay.
+        """
+        revision, outdated = self.latest_revision(), self._published
+        self._published = []
+        self._snapshot(self.read(revision).where(keep), revision + 1)
+        for folder in outdated:
+            folder.remove()
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         return rows.drop("revision")
@@ -112,17 +121,17 @@ class RevisionLog:
         """Appends never conflict."""
 
     def _snapshot(self, rows: DataFrame, revision: int) -> None:
-        with private_folder(self.spark, f"{self.path}/staging") as folder:
-            rows.write.parquet(folder)
-            publish(self.spark, folder, self._folder("snapshots", revision))
+        with OwnFolder(self.spark, f"{self.path}/staging") as folder:
+            rows.write.parquet(folder.path)
+            if folder.publish(self._folder("snapshots", revision)):
+                self._published.append(folder)
 
     def _folder(self, area: str, revision: int) -> str:
         return f"{self.path}/{area}/revision={revision}"
 
     def _revisions(self, area: str, after: int = -1, up_to: int | None = None) -> list[int]:
-        names = list_names(self.spark, f"{self.path}/{area}")
-        numbers = (int(name.split("=")[1]) for name in names if name.startswith("revision="))
-        return sorted(n for n in numbers if n > after and (up_to is None or n <= up_to))
+        numbers = list_partitions(self.spark, f"{self.path}/{area}", "revision")
+        return [n for n in numbers if n > after and (up_to is None or n <= up_to)]
 
     def _scan(self, area: str, revisions: Sequence[int]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/{area}")
@@ -149,6 +158,10 @@ class KeyedTable(RevisionLog):
         self.key = list(key)
         self.precedence = precedence
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """In key order, so that a reader of a few keys skips most of a snapshot."""
+        return rows.orderBy(*self.key)
+
     def _merge(self, rows: DataFrame) -> DataFrame:
         columns = [name for name in rows.columns if name != "revision"]
         values = ", ".join(name for name in columns if name not in self.key)

@@ -15,7 +15,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backspool.sources.files import private_folder
+from backspool.sources.files import OwnFolder
 from backspool.sources.parquet import Written, write_measured
 
 # The most rows of a narrow table (keys and bounds, no payload) that may be broadcast.
@@ -51,8 +51,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     Outside a scope they stay, because a lazy result may still read them.
     """
-    with private_folder(spark, _scope.get() or scratch_root(spark)) as folder:
-        token = _scope.set(folder)
+    with OwnFolder(spark, _scope.get() or scratch_root(spark)) as folder:
+        token = _scope.set(folder.path)
         try:
             yield
         finally:

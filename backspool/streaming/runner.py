@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -12,8 +13,31 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from backspool.functions.time import micros
 from backspool.sources.revisions import KeyedTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State per record id outgrows the heap, so it is kept in RocksDB and checkpointed by changelog.
+_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the settings that it has not set itself, for a starting query to copy."""
+    defaults = dict(_STATE_CONF)
+    if spark.sparkContext.master.startswith("local"):
+        # Stateful queries never coalesce partitions, and 200 stores only weigh on one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 @dataclass(frozen=True)
@@ -29,22 +53,13 @@ class StreamJob:
     read: Callable[[], DataFrame]
 
     def start(self, every: timedelta | None = None) -> StreamingQuery:
-        """Trigger at the given pace or, without one, stop after the input that is there now.
-
-        State per record id outgrows the heap, so it is kept in RocksDB unless the session has
-        chosen a state store.
-        """
+        """Trigger at the given pace or, without one, stop after the input that is there now."""
         if every is None:
             writer = self.writer.trigger(availableNow=True)
         else:
             writer = self.writer.trigger(processingTime=f"{micros(every) // 1000} milliseconds")
-        chosen = self.spark.conf.get(_STATE_STORE, None)
-        self.spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
-        try:
+        with _state_defaults(self.spark):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
-        finally:
-            if chosen is None:
-                self.spark.conf.unset(_STATE_STORE)
 
     def drain(self) -> DataFrame:
         """Process the input that is there now, stop, and return the result so far."""

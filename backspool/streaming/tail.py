@@ -104,4 +104,4 @@ class Tail:
         if self.new_identity is None and report.last_end is not None:
             settings = self.replay.settings
             self._next_deadline = report.last_end + settings.length + settings.lag
-            self._held.compact(keep=F.col(self.replay.kind.time) >= instant(report.last_end))
+            self._held.retain(F.col(self.replay.kind.time) >= instant(report.last_end))

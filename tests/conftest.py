@@ -18,7 +18,8 @@ def spark() -> SparkSession:
     session = build_session(
         "backspool-tests",
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a failed task is tried again.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             # Half an hour off UTC and with summer time, to expose any dependence on the zone.

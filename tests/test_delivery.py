@@ -1,6 +1,7 @@
 """Delivery of heavy intervals in waves, and the cutting of Arrow chunks into batches."""
 
 import itertools
+import os
 import random
 from dataclasses import replace
 from pathlib import Path
@@ -12,15 +13,14 @@ from hypothesis import strategies as st
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType, TimestampType
 
-from backspool import EVENTS, FunctionProcessor, Replay, Response
+from backspool import EVENTS, MESSAGES, FunctionProcessor, Replay, Response
 from backspool.functions.time import MINUTE
+from backspool.jobs.defaults import AS_OF, MESSAGE_BACKFILL
 from backspool.operators import delivery
 from backspool.operators.delivery import open_route, response_schema, with_report
 from backspool.processors.courier import Courier
 from backspool.sources.scratch import scratch_root
 from backspool.sources.store import Store
-from backspool.jobs.defaults import AS_OF, MESSAGE_BACKFILL
-from backspool.model import MESSAGES
 from tests.builders import EVENING, SETTINGS, acknowledging, at, table, values
 
 SMALL_BATCHES = replace(SETTINGS, batch_size=4)
@@ -92,6 +92,20 @@ def test_a_crash_between_waves_loses_no_finished_leg(spark, folder, lopsided, mo
     assert values(restarted.ledger(), "processed", "n_events") == [(True, 2), (True, 12), (True, 30)]
 
 
+def test_a_lost_worker_repeats_calls_but_not_counts(spark, tmp_path, folder, lopsided):
+    marker = tmp_path / "died"
+
+    def die_once(batch):
+        if batch.batch_no == 5 and not marker.exists():
+            marker.touch()
+            os._exit(1)
+        return Response(batch.id_at(-1))
+
+    report = Replay(spark, SMALL_BATCHES, FunctionProcessor("audit", "1.0", die_once), folder).run(lopsided, EVENING)
+    assert marker.exists()
+    assert values(report.summary(), "n_events", "n_sent", "processed") == [(n, n, True) for n in (2, 12, 30)]
+
+
 def test_waves_leave_the_same_session_checkpoints(spark, tmp_path, awkward_dir):
     def ledger_with(leg_records: int) -> list:
         folder = str(tmp_path / str(leg_records))

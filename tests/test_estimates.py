@@ -94,15 +94,17 @@ def test_late_risk_ranks_held_out_messages_as_well_as_their_type_does(spark, dat
     assert scored.late_probability.between(0, 1).all()
     by_type = scored.message_type.map(training.groupby("message_type").late.mean())
     baseline = area_under_roc(by_type.fillna(training.late.mean()), scored.late)
-    # The awkward tables have no signal and few late rows, so there both areas are mere noise.
-    if scored.late.sum() >= 200:
-        assert area_under_roc(scored.late_probability, scored.late) >= baseline
+    assert area_under_roc(scored.late_probability, scored.late) >= baseline
 
 
-def test_risk_model_falls_back_to_coarser_groups(spark):
-    training = [(None, "IN", True)] * 3 + [("Quote", "IN", False)] * 6
+@pytest.mark.parametrize(
+    ("n_late_in", "n_late_out", "expected"),
+    [(20, 0, [0.75, 0.5, 0.5]), (11, 9, [0.5, 0.5, 0.5])],
+    ids=["direction matters", "direction is noise"],
+)
+def test_risk_model_uses_the_finest_group_that_is_known_and_telling(spark, n_late_in, n_late_out, expected):
+    training = [(None, way, i < n) for way, n in [("IN", n_late_in), ("OUT", n_late_out)] for i in range(20)]
     rows = table(spark, "kind STRING, way STRING, late BOOLEAN", training)
-    model = RiskModel.fit(rows, ["kind", "way"], "late", prior_weight=3)
-    unseen = table(spark, "kind STRING, way STRING", [(None, "IN"), (None, "OUT"), ("New", "IN")])
-    estimates = [row[-1] for row in values(model.score(unseen, "risk"))]
-    assert estimates == pytest.approx([5 / 6, 2 / 3, 1 / 3])
+    model = RiskModel.fit(rows, ["kind", "way"], "late", prior_weight=20)
+    unseen = table(spark, "kind STRING, way STRING", [(None, "IN"), (None, "SIDEWAYS"), ("New", "IN")])
+    assert [row[-1] for row in values(model.score(unseen, "risk"))] == pytest.approx(expected)

@@ -48,6 +48,11 @@ def test_range_joins_are_hash_joins_that_read_no_bodies(plan_of, job):
     assert not any("body" in scan for scan in record_scans(plan))
 
 
+def test_long_gaps_between_intervals_are_skipped_by_the_scan(plan_of):
+    for scan in record_scans(plan_of(recovery.resume_events)):
+        assert re.search(r"PushedFilters:.*Or\(LessThan\(start_ts,", scan)
+
+
 def test_many_intervals_are_not_broadcast(plan_of, as_if_large):
     plan = plan_of(intervals.join_intervals)
     assert "_salt" in plan and "Broadcast" not in plan

@@ -1,5 +1,6 @@
 """Revisioned tables, and instances that compete for one."""
 
+from operator import methodcaller
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from backspool.functions.time import HOUR, MINUTE
 from backspool.plans.instances import run_instance
 from backspool.session import map_concurrently
 from backspool.sources import revisions
-from backspool.sources.files import publish
+from backspool.sources.files import OwnFolder
 from backspool.sources.revisions import InsertRefused, KeyedTable, UpdateRefused
 from tests.builders import EVENING, SETTINGS, acknowledging, at, events, table, values
 
@@ -53,15 +54,16 @@ def test_only_writes_to_the_same_keys_conflict(spark, accounts):
 
 def test_of_racing_publishers_one_wins_and_the_others_keep_their_files(spark, tmp_path):
     for race in range(20):
-        staged = [tmp_path / f"staged-{race}-{n}" for n in range(6)]
-        for path in staged:
-            path.mkdir()
-            (path / path.name).touch()
+        folders = [OwnFolder(spark, str(tmp_path)) for _ in range(6)]
+        for n, folder in enumerate(folders):
+            Path(folder.path).mkdir()
+            Path(folder.path, f"file-{n}").touch()
         target = tmp_path / f"target-{race}"
-        won = map_concurrently(spark, lambda path: publish(spark, str(path), str(target)), staged)
+        won = map_concurrently(spark, methodcaller("publish", str(target)), folders)
 
-        assert [file.name for file in target.iterdir()] == [p.name for p, w in zip(staged, won) if w]
-        assert [(path / path.name).exists() for path in staged] == [not w for w in won]
+        assert sum(won) == 1
+        assert [file.name for file in target.iterdir()] == [f"file-{won.index(True)}"]
+        assert all(Path(folder.path, f"file-{n}").exists() for n, folder in enumerate(folders))
 
 
 def let_rival_in(replay: Replay, before_commit: int, rival) -> None:
