@@ -34,10 +34,6 @@ def floor_div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend - F.pmod(dividend, divisor), divisor)
 
 
-def ceil_div(dividend: Column, divisor: Column | int) -> Column:
-    return -floor_div(-dividend, divisor)
-
-
 def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 

@@ -12,6 +12,7 @@ from backspool.operators import backlog, coverage
 from backspool.operators.arrivals import sequence_gaps
 from backspool.operators.ledger import deployed_intervals
 from backspool.operators.owed import STORED_LATE, count_stored, records_behind_cursor
+from backspool.sources.scratch import materialize
 from backspool.sources.store import Store
 
 
@@ -35,7 +36,7 @@ def ledger_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_gaps_and_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches that a consumer's ledger skips or covers twice, and count their records."""
     store = Store(spark, data_dir)
-    spans = coverage.gaps_and_overlaps(store.ledger())
+    spans = materialize(coverage.gaps_and_overlaps(store.ledger()), "spans").read()
     return count_stored(spans, store.all_records(), "span_start", "span_end")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from backspool.functions.sessions import count_aliases
 from backspool.functions.time import HOUR
 from backspool.jobs.defaults import AS_OF, EVENT_BACKFILL, MESSAGE_BACKFILL, START, output_folder
-from backspool.model import BOUNDS, EVENTS, KINDS, LEDGER_KEY, MESSAGES, RecordKind
+from backspool.model import BOUNDS, EVENTS, KINDS, LEDGER_KEY, MESSAGES
 from backspool.operators import job_settings
 from backspool.operators.delivery import with_report
 from backspool.operators.feed import WIRE_EVENTS, first_valid_records
@@ -28,11 +28,13 @@ from backspool.plans.instances import run_instances
 from backspool.plans.replay import Replay
 from backspool.processors import FunctionProcessor, Identity, Processor, sample_program, samples
 from backspool.processors.external import PYTHON, ExternalProcessor
+from backspool.session import map_concurrently
 from backspool.settings import ReplaySettings
-from backspool.sources.parquet import write_table
 from backspool.sources.scratch import materialize
 from backspool.sources.store import Store
 
+_BODY_BYTES = "bigint(get_json_object(report, '$.body_bytes'))"
+
 
 def _acknowledging(identity: Identity) -> Processor:
     return FunctionProcessor(*identity, samples.ack_last)
@@ -62,7 +64,7 @@ def replay_events_bounded(
     """Backfill a range of events to a processor; list the ledger with each interval's calls."""
     replay = Replay(spark, settings, processor, output_folder(spark, output), kind=EVENTS)
     report = replay.run(Store(spark, data_dir).records(EVENTS), as_of)
-    return report.summary(heaviest="max(bigint(get_json_object(report, '$.body_bytes')))").selectExpr(
+    return report.summary(heaviest=f"max({_BODY_BYTES})").selectExpr(
         *BOUNDS,
         "processed",
         "last_update",
@@ -296,17 +298,11 @@ def replay_to_remote_processor(
     """
     command = command or [PYTHON, "-c", inspect.getsource(sample_program), "audit", "1.0"]
     store, folder = Store(spark, data_dir), output_folder(spark, output)
-
-    def run(kind: RecordKind) -> DataFrame:
-        of_kind = replace(settings, data_type=kind.data_type)
-        replay = Replay(spark, of_kind, ExternalProcessor(command), folder)
-        replay.ledger.seed(store.ledger())
-        return replay.run(store.records(kind), as_of).summary(
-            n_acked="count(acked)", body_bytes="sum(bigint(get_json_object(report, '$.body_bytes')))"
-        )
-
+    replays = [Replay(spark, replace(settings, data_type=name), ExternalProcessor(command), folder) for name in KINDS]
+    replays[0].ledger.seed(store.ledger())
+    reports = map_concurrently(spark, lambda replay: replay.run(store.records(replay.kind), as_of), replays)
     return (
-        union_all(map(run, KINDS.values()))
+        union_all(report.summary(n_acked="count(acked)", body_bytes=f"sum({_BODY_BYTES})") for report in reports)
         .fillna(0, ["n_acked", "body_bytes"])
         .withColumn("n_sessions", count_aliases("last_messages"))
         .select(

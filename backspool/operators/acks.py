@@ -9,7 +9,7 @@ from backspool.functions.ordering import id_pieces
 from backspool.model import PASS_KEY, RecordKind
 from backspool.operators.batching import running_counts
 from backspool.operators.rows import union_all
-from backspool.sources.scratch import lookup_table
+from backspool.sources.scratch import is_small, lookup_table
 
 _BATCH = [*PASS_KEY, "batch_no", "n_records"]
 _ROLES = ("first_id", "ack_id", "last_id")
@@ -32,6 +32,9 @@ def resolve_acks(responses: DataFrame, records: DataFrame, kind: RecordKind) ->
         f"posexplode_outer(if({to_check}, array({', '.join(_ROLES)}), NULL)) AS (role, id)",
     ).select(*_BATCH, "unchecked", "role", *id_pieces(kind, F.col("id")))
     named = mentions.where("role IS NOT NULL")
+    if is_small(len(_ROLES) * responses.count()):
+        # A short log, such as a micro-batch, filters the store's keys instead of having them shuffled.
+        records = records.join(F.broadcast(named.select(*kind.ids)), list(kind.ids), "left_semi")
     places = (
         named.join(lookup_table(_locate(named, records, kind), "located"), list(kind.ids), "left")
         .unionByName(mentions.where("role IS NULL"), allowMissingColumns=True)

@@ -25,6 +25,7 @@ from pyspark.sql.types import (
 )
 
 from backspool.model import WORK_KEY, RecordKind
+from backspool.operators.lanes import Lanes
 from backspool.operators.owed import owed_records
 from backspool.operators.range_join import Extent
 from backspool.operators.ranking import number_rows
@@ -38,7 +39,7 @@ from backspool.sources.scratch import lookup_table, new_folder, scratch_scope
 
 LEG_RECORDS = 1_000_000
 
-INTERRUPTS = "handshake_required OR error IS NOT NULL"
+_INTERRUPTS = "handshake_required OR error IS NOT NULL"
 
 
 @dataclass(frozen=True)
@@ -113,23 +114,23 @@ def deliver(
     are written under ``log_folder`` before it is yielded, so reading them calls no processor.
     """
     neutral, neutral_kind = with_neutral_names(records, kind)
-    intervals = work.select(*WORK_KEY, "interval_end", "last_event", "redelivery")
-    owed = owed_records(neutral, neutral_kind, intervals, extent).selectExpr(
+    owed = owed_records(neutral, neutral_kind, work, extent).selectExpr(
         *WORK_KEY, "redelivery", "0L AS n_earlier", *neutral.columns
     )
+    sizes = owed.groupBy(*WORK_KEY).count()
+    lanes = Lanes.plan(sizes, leg_records)
     schema = response_schema(kind, records.schema)
     courier = Courier(routes, records.columns, kind.ids, kind.order, to_arrow_schema(schema))
 
     def send(rows: DataFrame, wave_no: int) -> DataFrame:
-        ordered = rows.repartition(*WORK_KEY).sortWithinPartitions(*WORK_KEY, *neutral_kind.order)
+        ordered = lanes.shuffle(rows).sortWithinPartitions(*WORK_KEY, *neutral_kind.order)
         return write_table(ordered.mapInArrow(courier, schema), f"{log_folder}/wave={wave_no}")
 
-    heavy = owed.groupBy(*WORK_KEY).count().where(f"count > {leg_records}").select(*WORK_KEY)
-    if heavy.isEmpty():
+    if lanes.largest <= leg_records:
         yield Wave(send(owed, 0), None)
         return
 
-    heavy = lookup_table(heavy, "heavy")
+    heavy = lookup_table(sizes.where(f"count > {leg_records}"), "heavy")
     legs = _cut_legs(owed.join(heavy, WORK_KEY, "left_semi"), neutral_kind, routes, leg_records)
 
     def leg(number: int) -> DataFrame:
@@ -137,11 +138,9 @@ def deliver(
 
     responses = send(leg(0).unionByName(owed.join(heavy, WORK_KEY, "left_anti")), 0)
     for number in range(1, legs.metrics["n_legs"]):
-        unbroken = responses.groupBy(*WORK_KEY).agg(F.expr(f"bool_or({INTERRUPTS}) AS broken"))
+        unbroken = responses.groupBy(*WORK_KEY).agg(F.expr(f"bool_or({_INTERRUPTS}) AS broken")).where("NOT broken")
         starting = leg(number).select(*WORK_KEY).distinct()
-        continuing = lookup_table(
-            starting.join(unbroken.where("NOT broken"), WORK_KEY, "left_semi"), "continuing"
-        )
+        continuing = lookup_table(starting.join(unbroken, WORK_KEY, "left_semi"), "continuing")
         if continuing.isEmpty():
             break
         yield Wave(responses, continuing)

@@ -40,7 +40,10 @@ def cut_ranges(ranges: DataFrame, start: Column, end: Column, length_micros: Col
             {"_from": F.unix_micros(start), "_to": F.unix_micros(end), "_length": length_micros}
         )
         .where("_from < _to")
-        .selectExpr("*", "explode(sequence(0L, (_to - _from - 1) div _length)) AS interval_no")
+        .selectExpr("*", "(_to - _from - 1) div _length AS _last")
+        # In two steps, so that a very long range needs no very long array.
+        .selectExpr("*", "explode(sequence(0L, _last, 4096)) AS _first")
+        .selectExpr("*", "explode(sequence(_first, least(_first + 4095, _last))) AS interval_no")
         .selectExpr(
             *ranges.columns,
             "interval_no",

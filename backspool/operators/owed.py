@@ -13,7 +13,7 @@ from backspool.operators.range_join import Extent, join_intervals
 from backspool.operators.ranking import count_between, number_rows
 from backspool.operators.rows import union_all
 from backspool.operators.scans import record_keys, with_neutral_names
-from backspool.sources.scratch import broadcast_if_small
+from backspool.sources.scratch import broadcast_if_small, materialize
 
 STORED_LATE = "stored_at > last_update"
 
@@ -72,20 +72,24 @@ def redeliver(
     """
     replaced = identities.where("new_name != processor_name OR new_version != processor_version")
     retried = ledger.where("NOT processed").join(replaced, LEDGER_KEY, "left_anti")
-    retried = retried.select(*CONSUMER_KEY, *BOUNDS, "last_event")
-    extent = Extent.measure(retried)
+    # While the records are shuffled and sorted, a number stands in for the long ledger key.
+    written = materialize(
+        retried.selectExpr(*CONSUMER_KEY, *BOUNDS, "last_event", "monotonically_increasing_id() AS row_id"),
+        "retried",
+        Extent.METRICS,
+    )
+    rows, extent = written.read(), Extent.from_metrics(written.metrics)
     owed = union_all(
-        owed_records(records, kind, retried.where(F.col("data_type") == kind.data_type), extent)
-        .select(*LEDGER_KEY, *kind.order)
-        .distinct()
-        .withColumn("record_id", id_text(kind))
-        .withColumnRenamed(kind.time, "record_ts")
+        owed_records(records, kind, rows.where(F.col("data_type") == kind.data_type), extent).selectExpr(
+            "row_id", f"{kind.time} AS record_ts", *kind.tie_breakers
+        )
         for kind, records in tables.items()
-    )
-    tie_breakers = [name for kind in tables for name in kind.tie_breakers]
-    order = ["interval_start", *CONSUMER_KEY, "record_ts", *tie_breakers]
-    return number_rows(owed, LEDGER_KEY, order).select(
-        *LEDGER_KEY, "row_no", "record_id", "record_ts"
+    ).distinct()
+    record_id = F.concat_ws(":", *(name for kind in tables for name in kind.ids))
+    return (
+        number_rows(owed, ["row_id"], owed.columns)
+        .join(broadcast_if_small(rows, written.n_rows), "row_id")
+        .select(*LEDGER_KEY, "row_no", record_id.alias("record_id"), "record_ts")
     )
 
 

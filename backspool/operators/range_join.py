@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from backspool.functions.time import HOUR, micros, within
 from backspool.model import RecordKind
-from backspool.sources import scratch
+from backspool.sources.scratch import is_small
 
 _MIN_BINS = 4096
 _MAX_GAPS = 8
@@ -97,7 +97,7 @@ def join_intervals(
     binned = records.where(extent.may_hold(kind.time)).selectExpr(
         "*", f"{bin_of(f'unix_micros({kind.time})')} AS _bin"
     )
-    if extent.max_bins <= scratch.BROADCAST_ROWS:
+    if is_small(extent.max_bins):
         joined = binned.join(F.broadcast(bins), "_bin")
     else:
         salted = binned.withColumn("_salt", F.pmod(F.hash(*kind.order), F.lit(_SALTS)))

@@ -7,6 +7,7 @@ its slice plus the sizes of the slices before it.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,16 +19,15 @@ from backspool.sources.scratch import lookup_table, materialize, new_folder
 
 
 def _lay_out(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``_slice`` and ``_place``, which counts up by one along each slice.
+    """Add ``_slice`` and ``_place``, the row's position in it from 0.
 
     Slice bounds are sampled anew by every evaluation, so the result must be written before it is
-    used twice.
+    used twice. Within one evaluation they are fixed, and a task that is run again finds the same places.
     """
-    return (
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _place")
-    )
+    # The low 33 bits of this id count the rows of a partition.
+    place = f"monotonically_increasing_id() & {2**33 - 1}"
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.selectExpr("*", "spark_partition_id() AS _slice", f"{place} AS _place")
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -62,22 +62,15 @@ def count_before(points: DataFrame, bounds: DataFrame) -> DataFrame:
         .groupBy("_slice", *(F.expr(f"if(spread IS NULL, {name}, NULL) AS {name}") for name in key))
         .agg(F.expr("min(_place) AS _place"), F.expr("count(spread) AS n_points")),
         "bounds",
-    ).read()
-    # One row per shuffle partition, whatever the size of the data.
-    shifts = (
-        folded.groupBy("_slice")
-        .agg(F.expr("sum(n_points) AS n_points"), F.expr("min(_place) AS first_place"))
-        .selectExpr(
-            "_slice", "sum(n_points) OVER (ORDER BY _slice) - n_points - first_place AS _shift"
-        )
-    )
-    n_earlier_bounds = "(row_number() OVER (PARTITION BY _slice ORDER BY _place) - 1)"
-    return (
-        folded.where("n_points = 0")
-        .selectExpr("_slice", *key, f"_place - {n_earlier_bounds} AS _place")
-        .join(F.broadcast(shifts), "_slice")
-        .selectExpr(*key, "_place + _shift AS n_before")
+        {"slice_sizes": "collect_list(if(n_points > 0, array(_slice, n_points), NULL))"},
     )
+    # One number per shuffle partition, whatever the size of the data.
+    sizes = dict(folded.metrics["slice_sizes"])
+    n_slices = max(sizes, default=-1) + 1
+    offsets = itertools.accumulate((sizes.get(number, 0) for number in range(n_slices)), initial=0)
+    in_earlier_slices = f"array({', '.join(f'{offset}L' for offset in offsets)})[least(_slice, {n_slices})]"
+    in_own_slice = "_place - (row_number() OVER (PARTITION BY _slice ORDER BY _place) - 1)"
+    return folded.read().where("n_points = 0").selectExpr(*key, f"{in_earlier_slices} + {in_own_slice} AS n_before")
 
 
 def count_between(

@@ -14,6 +14,7 @@ from backspool.functions.time import instant, micros
 from backspool.model import BOUNDS, CONSUMER_KEY, Consumer
 from backspool.operators.intervals import extend_grid
 from backspool.operators.ledger import blank_state, due_reason, first_due_intervals, may_belong_to
+from backspool.operators.rows import union_all
 from backspool.settings import ReplaySettings
 
 _SCOPES = pa.schema(
@@ -91,9 +92,10 @@ def plan_work(
         "job_id", "if(processed, 'REOPENED', 'RESUMED') AS action", *ledger.columns
     ).withColumns({"processed": F.expr("false"), "last_update": instant(as_of)})
 
-    ends = known.groupBy("job_id").agg(F.expr("max(interval_end) AS last_end"))
-    frontiers = jobs.join(ends, "job_id", "left").selectExpr(
-        "*", "coalesce(last_end, range_start) AS frontier"
+    frontiers = (
+        union_all([jobs, known.select(*_SCOPES.names, "interval_end")])
+        .groupBy(*_SCOPES.names)
+        .agg(F.expr("coalesce(max(interval_end), range_start) AS frontier"))
     )
     new = (
         extend_grid(frontiers)

@@ -24,6 +24,8 @@ RECOMMENDED_CONF = {
     # Every pass runs the same small plans, which are then compiled only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Metrics observed during a write come back as listener events, which must not be dropped.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -66,5 +66,10 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType | str) ->
 def append_missing(rows: DataFrame, path: str, key: Sequence[str] | None = None) -> None:
     """Append the rows that the table lacks, by ``key`` or else whole, so that a repeat adds nothing."""
     present = read_if_present(rows.sparkSession, path, rows.schema)
-    missing = rows.subtract(present) if key is None else rows.join(present, list(key), "left_anti")
+    if key is None:
+        missing = rows.subtract(present)
+    else:
+        # Spark can broadcast a small load in the semi-join, and then the table is only scanned.
+        known = present.join(rows, list(key), "left_semi")
+        missing = rows.join(known, list(key), "left_anti")
     missing.to(rows.schema).write.parquet(path, mode="append")

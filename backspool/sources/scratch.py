@@ -64,9 +64,13 @@ def materialize(rows: DataFrame, label: str, metrics: Mapping[str, str] | None =
     return write_measured(rows, new_folder(rows.sparkSession, label), metrics)
 
 
+def is_small(n_rows: int) -> bool:
+    return n_rows <= BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     """Hint a broadcast if the counted size allows it; otherwise the join shuffles."""
-    return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if is_small(n_rows) else rows
 
 
 def lookup_table(rows: DataFrame, label: str) -> DataFrame:
