@@ -12,7 +12,7 @@ from backspool.model import CONSUMER_KEY, LEDGER_KEY
 from backspool.operators.intervals import cut_ranges
 from backspool.operators.rows import union_all
 from backspool.operators.running import with_preceding
-from backspool.sources.scratch import materialize
+from backspool.sources.scratch import lookup_table, materialize
 
 _FAMILY = ["processor_name", "data_type"]
 _COVERS = "processed AND interval_start < interval_end"
@@ -123,7 +123,7 @@ def version_coverage(ledger: DataFrame) -> DataFrame:
     )
     totals = materialize(totals, "coverage").read()
     families = totals.groupBy(*_FAMILY).agg(F.expr("sum(of_family) AS family_covered"))
-    return totals.join(families, _FAMILY).selectExpr(
+    return totals.join(lookup_table(families, "families"), _FAMILY).selectExpr(
         *CONSUMER_KEY,
         "covered AS covered_micros",
         "family_covered - covered AS missing_micros",

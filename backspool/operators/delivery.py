@@ -29,7 +29,6 @@ from backspool.operators.lanes import Lanes
 from backspool.operators.owed import owed_records
 from backspool.operators.range_join import Extent
 from backspool.operators.ranking import number_rows
-from backspool.operators.rows import union_all
 from backspool.operators.scans import with_neutral_names
 from backspool.processors import Identity, Processor
 from backspool.processors.courier import HEADER, Courier, Route
@@ -113,12 +112,13 @@ def deliver(
     ``work`` has ``job_id``, the bounds, ``last_event`` and ``redelivery``. Each wave's responses
     are written under ``log_folder`` before it is yielded, so reading them calls no processor.
     """
+    extent = extent or Extent.measure(work)
     neutral, neutral_kind = with_neutral_names(records, kind)
     owed = owed_records(neutral, neutral_kind, work, extent).selectExpr(
         *WORK_KEY, "redelivery", "0L AS n_earlier", *neutral.columns
     )
     sizes = owed.groupBy(*WORK_KEY).count()
-    lanes = Lanes.plan(sizes, leg_records)
+    lanes = Lanes.plan(sizes, extent.n_intervals, leg_records)
     schema = response_schema(kind, records.schema)
     courier = Courier(routes, records.columns, kind.ids, kind.order, to_arrow_schema(schema))
 
@@ -183,5 +183,5 @@ def process_batches(
         "*", "0L AS job_id", f"CAST(NULL AS {CURSOR}) AS last_event", "false AS redelivery"
     )
     with scratch_scope(records.sparkSession):
-        waves = deliver(records, kind, work, {0: route}, log_folder, leg_records=leg_records)
-        return union_all(wave.responses for wave in waves)
+        *_, last = deliver(records, kind, work, {0: route}, log_folder, leg_records=leg_records)
+    return records.sparkSession.read.schema(last.responses.schema).parquet(log_folder)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import math
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -30,13 +31,20 @@ class Lanes:
     placed: pa.Table
 
     @classmethod
-    def plan(cls, sizes: DataFrame, leg_records: int) -> Lanes:
-        """Give each interval, from the greatest ``count`` down, to the lane with the least load so far."""
+    def plan(cls, sizes: DataFrame, n_intervals: int, leg_records: int) -> Lanes:
+        """Give each interval, from the greatest ``count`` down, to the lane with the least load so far.
+
+        There are as many lanes as shuffle partitions: fewer for a small load, and more where a
+        lane would otherwise carry more than ``leg_records``.
+        """
         top = sizes.orderBy(F.desc("count")).limit(MAX_PLACED).toArrow()
         counts = top["count"].to_pylist()
         legs = [min(count, leg_records) for count in counts]
+        n_hashed = n_intervals - len(legs) if len(legs) == MAX_PLACED else 0
+        most_load = sum(legs) + n_hashed * min(legs, default=0)
         n_partitions = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_lanes = max(1, min(n_partitions, len(legs), sum(legs) // MIN_LANE_RECORDS))
+        wanted = max(min(n_partitions, most_load // MIN_LANE_RECORDS), math.ceil(most_load / leg_records))
+        n_lanes = max(1, min(wanted, len(legs) + n_hashed))
         loads, chosen = [(0, lane) for lane in range(n_lanes)], []
         for leg in legs:
             load, lane = loads[0]

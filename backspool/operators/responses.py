@@ -11,7 +11,7 @@ from backspool.model import CONSUMER_KEY, LEDGER_KEY, PASS_KEY, RecordKind
 from backspool.operators.owed import count_stored
 from backspool.operators.rows import union_all
 from backspool.operators.running import with_preceding
-from backspool.sources.scratch import materialize
+from backspool.sources.scratch import lookup_table, materialize
 
 # How a pass ends after a handshake request, by the identity that the processor then reports.
 HANDSHAKE_OUTCOME = """
@@ -97,14 +97,15 @@ def response_profile(calls: DataFrame) -> DataFrame:
         sums={"n_faster": "count"},
         sized_like=calls,
     )
+    answered = histogram.groupBy(*CONSUMER_KEY).agg(F.expr("sum(count) AS n_answered"))
     # The k-th smallest time is the greatest one with fewer than k = ceil(0.95 m) below it.
-    below_rank = "n_faster * 100 < (n_batches - n_unanswered) * 95"
-    profile = (
-        totals.join(ranked, CONSUMER_KEY, "left")
-        .groupBy(*totals.columns)
-        .agg(F.expr(f"max(response_micros) FILTER (WHERE {below_rank}) / 1000 AS p95_ms"))
+    percentiles = (
+        ranked.join(lookup_table(answered, "answered"), CONSUMER_KEY)
+        .where("n_faster * 100 < n_answered * 95")
+        .groupBy(*CONSUMER_KEY)
+        .agg(F.expr("max(response_micros) / 1000 AS p95_ms"))
     )
-    return profile.select(*totals.columns[:-1], "p95_ms", "max_ms")
+    return totals.join(percentiles, CONSUMER_KEY, "left").select(*totals.columns[:-1], "p95_ms", "max_ms")
 
 
 def fit_delivery_time(calls: DataFrame, batch_size: int) -> DataFrame:

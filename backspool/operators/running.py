@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from backspool.sources.scratch import materialize
+
 # The largest group that a plain window may handle.
 MAX_WINDOW_ROWS = 100_000
 
@@ -24,40 +26,42 @@ def with_preceding(
     """Add sums and maxima over each row's strictly earlier rows of its group.
 
     ``sums`` and ``maxima`` map new column names to SQL expressions; without earlier rows they are
-    0 and null. Group columns must not be null. ``order`` must be unique within a group, and
-    ``block`` must cut it into consecutive stretches.
+    0 and null. Group columns must not be null. ``order`` must be unique within a group, and the
+    integer ``block`` must cut it into consecutive stretches.
 
     The groups are counted first, in ``sized_like`` if ``rows`` is costly to compute. If all are
-    small, one window does. Otherwise one runs within each block and another over the blocks'
-    totals, so that neither sees a whole group.
+    small, one window does. Otherwise a window runs within each block, and what precedes the block
+    comes from applying this same function to the blocks' totals.
     """
     sums, maxima = sums or {}, maxima or {}
-    functions = {**dict.fromkeys(sums, "sum"), **dict.fromkeys(maxima, "max")}
-    inputs = {**sums, **maxima}
+    calls = {name: f"sum({sql})" for name, sql in sums.items()} | {name: f"max({sql})" for name, sql in maxima.items()}
 
-    def earlier(name: str, value: str, partition: Sequence[str], by: str) -> str:
+    def earlier(name: str, partition: Sequence[str]) -> str:
         total = (
-            f"{functions[name]}({value}) OVER (PARTITION BY {', '.join(partition)} ORDER BY {by} "
+            f"{calls[name]} OVER (PARTITION BY {', '.join(partition)} ORDER BY {order} "
             "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         )
         return f"coalesce({total}, 0)" if name in sums else total
 
     sizes = (rows if sized_like is None else sized_like).groupBy(*group).count()
     if sizes.where(f"count > {MAX_WINDOW_ROWS}").isEmpty():
-        return rows.selectExpr(
-            "*", *(f"{earlier(name, sql, group, order)} AS {name}" for name, sql in inputs.items())
-        )
+        return rows.selectExpr("*", *(f"{earlier(name, group)} AS {name}" for name in calls))
 
     block_key = [*group, "_block"]
     blocked = rows.withColumn("_block", block)
-    carried = (
-        blocked.groupBy(*block_key)
-        .agg(*(F.expr(f"{functions[name]}({sql}) AS {name}") for name, sql in inputs.items()))
-        .selectExpr(*block_key, *(f"{earlier(n, n, group, '_block')} AS _{n}" for n in inputs))
+    totals = blocked.groupBy(*group, F.col("_block").alias("_number")).agg(
+        *(F.expr(f"{call} AS _total_{name}") for name, call in calls.items())
     )
-    local = {name: earlier(name, sql, block_key, order) for name, sql in inputs.items()}
+    carried = with_preceding(
+        materialize(totals, "blocks").read(),
+        group,
+        "_number",
+        F.shiftright("_number", 16),
+        sums={name: f"_total_{name}" for name in sums},
+        maxima={name: f"_total_{name}" for name in maxima},
+    ).selectExpr(*group, "_number AS _block", *(f"{name} AS _carried_{name}" for name in calls))
     return blocked.join(carried, block_key).selectExpr(
         *rows.columns,
-        *(f"{local[name]} + _{name} AS {name}" for name in sums),
-        *(f"greatest({local[name]}, _{name}) AS {name}" for name in maxima),
+        *(f"{earlier(name, block_key)} + _carried_{name} AS {name}" for name in sums),
+        *(f"greatest({earlier(name, block_key)}, _carried_{name}) AS {name}" for name in maxima),
     )

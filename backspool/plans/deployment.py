@@ -15,6 +15,7 @@ from backspool.model import LEDGER_KEY, Consumer, RecordKind
 from backspool.operators.delivery import open_route
 from backspool.operators.job_settings import validate_job_settings
 from backspool.operators.rows import union_all
+from backspool.operators.updates import merge_updates
 from backspool.plans.passes import PassReport, run_pass
 from backspool.plans.work import Scope, plan_work
 from backspool.processors import Identity, Processor
@@ -37,6 +38,10 @@ class DeploymentReport:
     delivery: PassReport
     ledger: KeyedTable
 
+    def merged_into(self, ledger: DataFrame) -> DataFrame:
+        """The ledger for the next run. Where jobs share an interval, the highest ``job_id`` wins."""
+        return merge_updates(ledger, self.ledger.read().withColumnRenamed("job_id", "update_id")).drop("update_id")
+
     def totals(self) -> DataFrame:
         """Per accepted job: ``n_due``, ``n_new``, ``n_batches`` and ``n_sent``."""
         accepted = self.settings.where("error IS NULL").selectExpr(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ _STATE_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
@@ -58,7 +61,7 @@ class StreamJob:
             writer = self.writer.trigger(availableNow=True)
         else:
             writer = self.writer.trigger(processingTime=f"{micros(every) // 1000} milliseconds")
-        with _state_defaults(self.spark):
+        with _starting, _state_defaults(self.spark):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def drain(self) -> DataFrame:

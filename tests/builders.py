@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from backspool import Batch, FunctionProcessor, ReplaySettings, Response
 from backspool.processors import samples
@@ -50,7 +53,9 @@ def messages(spark: SparkSession) -> DataFrame:
 
 def table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     """A DataFrame held by the JVM, so that reading it starts no Python workers."""
-    return spark.createDataFrame(spark.createDataFrame(rows, schema).coalesce(1).toArrow(), schema)
+    fields = StructType.fromDDL(schema)
+    named = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
 
 
 def values(frame: DataFrame, *expressions: str) -> list:

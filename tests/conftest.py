@@ -76,7 +76,7 @@ def set_conf(spark: SparkSession) -> Iterator:
 def as_if_large(set_conf, monkeypatch: pytest.MonkeyPatch) -> None:
     """Make small tables take the paths of large ones: many slices, hot groups, no broadcasts."""
     monkeypatch.setattr(scratch, "BROADCAST_ROWS", -1)
-    monkeypatch.setattr(running, "MAX_WINDOW_ROWS", 0)
+    monkeypatch.setattr(running, "MAX_WINDOW_ROWS", 2)
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "7")

@@ -7,9 +7,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from backspool.jobs.catalog import JobFunction, expected_sql
 from backspool.sources.schemas import TABLES
+from backspool.sources.scratch import scratch_scope
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -48,3 +50,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_table(result.toArrow(), connect(data_dir).sql(sql).to_arrow_table())
+
+
+def assert_job_matches_sql(spark: SparkSession, job: JobFunction, data_dir: str) -> None:
+    with scratch_scope(spark):
+        assert_matches_sql(job(spark, data_dir), expected_sql(job), data_dir)

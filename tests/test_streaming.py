@@ -114,6 +114,14 @@ def test_a_tail_delivers_at_the_deadline_without_new_records_and_only_once(spark
     assert delivered_by("15:00") == [(at("12:00"), 1, 1), (at("13:00"), 2, 2)]
 
 
+def test_a_tail_holds_only_what_it_has_yet_to_deliver(spark, tmp_path, folder):
+    inbox = Inbox(spark, tmp_path / "inbox", EVENT_SCHEMA)
+    inbox.add(("delivered", at("12:10"), at("12:11")), ("waiting", at("13:10"), at("13:11")))
+    Tail(inbox.stream, OPEN, acknowledging(), folder, clock=lambda: at("14:30")).catch_up()
+    held = map(str, Path(folder).glob("streams/*/held/**/*.parquet"))
+    assert values(spark.read.parquet(*held), "event_id") == ["waiting"]
+
+
 def test_a_tail_reports_a_processor_error_and_recovers_from_it(spark, tmp_path, folder):
     inbox = Inbox(spark, tmp_path / "inbox", EVENT_SCHEMA)
     inbox.add(*((name, at("12:10"), at("12:11")) for name in "abc"), ("d", at("14:30"), at("14:31")))

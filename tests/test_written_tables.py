@@ -5,13 +5,17 @@ from datetime import UTC, datetime
 
 import pytest
 
-from backspool import RecordKind
+from backspool import FunctionProcessor, RecordKind, Replay
 from backspool.jobs import batches, feed, intervals, ledger, recovery, replay
-from backspool.jobs.defaults import AUDIT, RECON
+from backspool.jobs.defaults import AS_OF, AUDIT, MESSAGE_BACKFILL, RECON
 from backspool.model import EVENTS, LEDGER_KEY, MESSAGES
+from backspool.operators.acks import resolve_acks
 from backspool.operators.admission import admit_rows
 from backspool.operators.ledger import belongs_to
+from backspool.operators.responses import all_calls, response_profile
+from backspool.plans.deployment import run_deployment
 from backspool.plans.landing import LandingZone
+from backspool.processors import samples
 from backspool.sources.revisions import KeyedTable
 from backspool.sources.schemas import LEDGER
 from backspool.sources.store import Store
@@ -110,6 +114,28 @@ def test_a_deployment_keeps_the_rows_of_each_job_apart(spark, awkward_dir, folde
     assert "is rejected: LENGTH" in caplog.text
 
 
+def test_a_deployment_on_its_own_merged_ledger_sends_nothing(spark, sample_dir, tmp_path):
+    store = Store(spark, sample_dir)
+
+    def deploy(rows, name):
+        settings, tables = store.table("job_settings"), store.all_records()
+        return run_deployment(
+            settings, rows, tables, lambda who: FunctionProcessor(*who, samples.ack_last), str(tmp_path / name), AS_OF
+        )
+
+    first = deploy(store.ledger(), "first")
+    assert first.delivery.n_completed == first.delivery.n_intervals > 0
+    assert deploy(first.merged_into(store.ledger()), "second").delivery.n_intervals == 0
+
+
+def test_the_log_analyses_read_the_log_that_a_replay_writes(spark, awkward_dir, folder):
+    messages = Store(spark, awkward_dir).records(MESSAGES)
+    processor = FunctionProcessor("recon", "1.0", samples.ack_half_and_restart_once)
+    log = Replay(spark, MESSAGE_BACKFILL, processor, folder).run(messages, AS_OF).responses().where("pass_no = 1")
+    assert_same_rows(resolve_acks(log, messages, MESSAGES).drop("status"), log)
+    assert values(response_profile(all_calls({MESSAGES: log})), "n_batches") == [log.count()]
+
+
 def test_rows_that_cannot_be_ordered_or_acked_are_rejected(spark):
     # This wall-clock time does not exist in the tests' session time zone.
     time = datetime(2024, 3, 10, 2, 30, 0, 1)
