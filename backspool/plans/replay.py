@@ -62,23 +62,33 @@ class Replay:
         self.ledger = KeyedTable(spark, f"{folder}/ledger", LEDGER, LEDGER_KEY)
         self._log_folder = f"{folder}/responses"
 
+    def connect(self) -> Route:
+        """Ask the processor for its identity."""
+        return open_route(self.processor, self.settings.job_name, self.settings.batch_size)
+
     def run(
-        self, records: DataFrame, as_of: datetime | None = None, *, max_intervals: int | None = None
+        self,
+        records: DataFrame,
+        as_of: datetime | None = None,
+        *,
+        max_intervals: int | None = None,
+        route: Route | None = None,
     ) -> RunReport:
         """Run passes until nothing is owed at the clock ``as_of``, by default now.
 
         Intervals interrupted by a handshake are resumed from the written ledger. If the processor
         comes back under another identity, the run ends early and reports it; the next run then
-        replays everything to the new one. ``max_intervals`` caps each pass, not the run.
+        replays everything to the new one. ``max_intervals`` caps each pass, not the run. A caller
+        that has just checked the identity with :meth:`connect` passes that ``route`` on.
 
         Raises:
             ReplayFailed: The processor raised an error, or keeps asking for handshakes.
             WriteConflict: Another instance wrote the same intervals first.
         """
         as_of = as_of or datetime.now(UTC)
-        route = self._connect()
+        route = route or self.connect()
         passes: list[PassReport] = []
-        report = RunReport(self, self._consumer(route), records.schema, passes)
+        report = RunReport(self, route.identity, records.schema, passes)
         fruitless = 0
         while fruitless < MAX_FRUITLESS_PASSES:
             last = self._run_pass(route, records, as_of, max_intervals, None)
@@ -102,18 +112,15 @@ class Replay:
         lease: timedelta | None = None,
     ) -> PassReport:
         """Run a single pass and leave it to the caller to act on interruptions and errors."""
-        return self._run_pass(self._connect(), records, as_of, max_intervals, lease)
-
-    def consumer(self) -> Consumer:
-        """Ask the processor whose progress it is at present."""
-        return self._consumer(self._connect())
+        return self._run_pass(self.connect(), records, as_of, max_intervals, lease)
 
     def register(self, intervals: DataFrame, as_of: datetime) -> None:
         """Plan the replay on the given bounds instead of the regular grid.
 
         Intervals that are empty, within the lag or in the ledger already are left out.
         """
-        owner = (F.lit(value).alias(name) for name, value in zip(CONSUMER_KEY, self.consumer()))
+        consumer = self._consumer(self.connect().identity)
+        owner = (F.lit(value).alias(name) for name, value in zip(CONSUMER_KEY, consumer))
         revision = self.ledger.latest_revision()
         missing = (
             mature_intervals(intervals, as_of, self.settings.lag)
@@ -123,9 +130,9 @@ class Replay:
         )
         self.ledger.commit(missing.withColumns(blank_state(as_of)), revision)
 
-    def intervals_of(self, consumer: Consumer) -> DataFrame:
-        """The consumer's current ledger rows in the job's range."""
-        return scan_ledger(self.ledger.read(), consumer, self.settings.start, self.settings.end)
+    def intervals_of(self, identity: Identity) -> DataFrame:
+        """The current ledger rows of one processor identity in the job's range."""
+        return scan_ledger(self.ledger.read(), self._consumer(identity), self.settings.start, self.settings.end)
 
     def responses(self, record_schema: StructType, revisions: Sequence[int] | None = None) -> DataFrame:
         """The folder's delivery log for this data type, or that of the passes with given ``revisions``."""
@@ -138,11 +145,8 @@ class Replay:
         reader = self.spark.read.schema(schema).option("basePath", folder)
         return reader.parquet(*(f"{folder}/revision={revision}" for revision in revisions))
 
-    def _connect(self) -> Route:
-        return open_route(self.processor, self.settings.job_name, self.settings.batch_size)
-
-    def _consumer(self, route: Route) -> Consumer:
-        return Consumer(*route.identity, self.kind.data_type)
+    def _consumer(self, identity: Identity) -> Consumer:
+        return Consumer(*identity, self.kind.data_type)
 
     def _run_pass(
         self,
@@ -154,7 +158,7 @@ class Replay:
     ) -> PassReport:
         if max_intervals is not None and max_intervals <= 0:
             raise SettingsError(f"max_intervals must be positive, not {max_intervals}")
-        scope = Scope.of(self._consumer(route), self.settings, as_of)
+        scope = Scope.of(self._consumer(route.identity), self.settings, as_of)
         revision = self.ledger.latest_revision()
         work = plan_work(
             self.ledger.read(revision), [scope], as_of, max_intervals=max_intervals, lease=lease
@@ -177,10 +181,10 @@ class Replay:
 
 @dataclass(frozen=True)
 class RunReport:
-    """The passes of one run, and readers of what they wrote."""
+    """The passes of one run under one processor ``identity``, and readers of what they wrote."""
 
     replay: Replay
-    consumer: Consumer
+    identity: Identity
     record_schema: StructType
     passes: Sequence[PassReport]
 
@@ -210,7 +214,7 @@ class RunReport:
 
     def ledger(self) -> DataFrame:
         """The job's ledger rows, also those that this run did not touch."""
-        return self.replay.intervals_of(self.consumer)
+        return self.replay.intervals_of(self.identity)
 
     def summary(self, **aggregates: str) -> DataFrame:
         """:meth:`ledger` with the totals of this run's calls; see :func:`with_call_totals`."""

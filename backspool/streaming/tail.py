@@ -27,7 +27,8 @@ class Tail:
     The stream must come in ``stored_at`` order. Records stored by their interval's deadline wait
     in a holding table, and later ones are dropped, so neither the cuts between micro-batches nor a
     restart changes what is delivered. While records arrive, their ``stored_at`` is the time; once
-    the stream has run dry, ``clock`` is.
+    the stream has run dry, ``clock`` is. Deadlines follow the settings' grid, so any ledger rows
+    that the tail starts from must be finished and end on that grid.
 
     Each processor identity reads the stream with a checkpoint of its own. A tail that is built
     again after the processor has changed therefore starts from the beginning.
@@ -47,13 +48,14 @@ class Tail:
             raise SettingsError("a tail is open-ended; use Replay for a bounded range")
         spark = stream.sparkSession
         self.replay = Replay(spark, settings, processor, folder, kind=kind)
+        self.identity = self.replay.connect().identity
         self.new_identity: Identity | None = None
         self._clock = clock
         self._failure: Exception | None = None
         self._next_deadline = settings.start + settings.length + settings.lag
 
-        self._consumer = self.replay.consumer()
-        own_folder = f"{folder}/streams/{uuid.uuid5(uuid.NAMESPACE_OID, json.dumps(self._consumer))}"
+        # A name or version may hold characters that a path cannot.
+        own_folder = f"{folder}/streams/{uuid.uuid5(uuid.NAMESPACE_OID, json.dumps(self.identity))}"
         self._held = RevisionLog(spark, f"{own_folder}/held", stream.schema)
         grid, time = settings.grid, self.replay.kind.time
         deadline = add_micros(grid.end_of(grid.number_of(time)), micros(settings.lag))
@@ -82,7 +84,7 @@ class Tail:
 
     def summary(self, **aggregates: str) -> DataFrame:
         """The ledger rows with the totals of all their calls; see :func:`with_call_totals`."""
-        intervals = self.replay.intervals_of(self._consumer)
+        intervals = self.replay.intervals_of(self.identity)
         return with_call_totals(intervals, self.replay.responses(self._held.schema), **aggregates)
 
     def _take(self, records: DataFrame, batch_id: int) -> None:
@@ -99,7 +101,12 @@ class Tail:
     def _deliver(self, as_of: datetime) -> None:
         if as_of < self._next_deadline or self.new_identity is not None:
             return
-        report = self.replay.run(self._held.read(), as_of)
+        route = self.replay.connect()
+        if route.identity != self.identity:
+            # The holding table no longer has the history that a new identity is owed.
+            self.new_identity = route.identity
+            return
+        report = self.replay.run(self._held.read(), as_of, route=route)
         self.new_identity = report.new_identity
         if self.new_identity is None and report.last_end is not None:
             settings = self.replay.settings

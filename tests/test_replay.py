@@ -86,7 +86,7 @@ def test_a_new_version_is_owed_everything_and_the_old_rows_stay(spark, folder):
     records = events(spark).selectExpr("*", "if(event_id = 'e03', 'Restart', NULL) AS event_type")
     old = Replay(spark, SETTINGS, samples.UpgradedOnRestart("audit", "1.0", "2.0"), folder)
     stopped = old.run(records, EVENING)
-    assert (stopped.consumer.processor_version, stopped.new_identity) == ("1.0", Identity("audit", "2.0"))
+    assert (stopped.identity, stopped.new_identity) == (Identity("audit", "1.0"), Identity("audit", "2.0"))
 
     restarted = Replay(spark, SETTINGS, acknowledging("2.0"), folder).run(records, EVENING)
     assert len(sent(restarted)) == 4

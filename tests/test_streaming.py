@@ -144,3 +144,13 @@ def test_a_tail_ends_on_a_new_version_whose_own_tail_gets_the_whole_history(spar
     new.catch_up()
     assert values(new.summary(), "processed", "n_events") == [(True, 1), (True, 1)]
     assert values(old.summary(), "processed", "n_events") == [(False, 0), (True, 1)]
+
+
+def test_a_tail_does_not_serve_a_processor_that_changed_without_a_handshake(spark, tmp_path, folder):
+    inbox = Inbox(spark, tmp_path / "inbox", EVENT_SCHEMA)
+    processor = acknowledging("1")
+    tail = Tail(inbox.stream, OPEN, processor, folder, clock=lambda: EVENING)
+    processor.identity = Identity("audit", "2")
+    tail.follow()
+    assert tail.new_identity == processor.identity
+    assert tail.replay.ledger.read().isEmpty()
