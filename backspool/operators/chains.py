@@ -5,12 +5,49 @@ Each node has at most one link, as an event has one parent. Chains may merge and
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backspool.sources.scratch import broadcast_if_small, lookup_table, materialize
+from backspool.operators.rows import union_all
+from backspool.sources.scratch import broadcast_if_small, is_small, lookup_table, materialize
+
+
+def chain_ends(nodes: DataFrame) -> DataFrame:
+    """For each row of ``nodes(node, target)``: the last listed node of its chain, if there is one.
+
+    Gives ``node``, that ``end``, the ``steps`` to it, the end's own ``target``, which is null or
+    not listed, and ``ended``, which is false where the chain runs into a cycle.
+
+    Each open node takes over what its target knows, which doubles its reach. While any open chain
+    has an end, the open node nearest to that end finds it, so a step that settles none is the last.
+    """
+    start = nodes.selectExpr("node", "node AS end", "0L AS steps", "target", "target IS NULL AS ended")
+    settled, unsettled, n_unsettled = [start.where("ended")], start.where("NOT ended"), math.inf
+    while True:
+        known = union_all([*settled, unsettled]).selectExpr(
+            "node AS target", "struct(end, steps, target, ended) AS onward"
+        )
+        if is_small(n_unsettled):
+            known = known.join(F.broadcast(unsettled), "target", "left_semi")
+        step = materialize(
+            unsettled.join(known, "target", "left").selectExpr(
+                "node",
+                "coalesce(onward.end, end) AS end",
+                "steps + coalesce(onward.steps + 1, 0) AS steps",
+                "if(onward IS NULL, target, onward.target) AS target",
+                "onward.ended IS NOT FALSE AS ended",
+            ),
+            "ends",
+            {"n_unsettled": "count_if(NOT ended)"},
+        )
+        n_unsettled = step.metrics["n_unsettled"]
+        if n_unsettled in (0, step.n_rows):
+            return union_all([*settled, step.read()])
+        settled.append(step.read().where("ended"))
+        unsettled = step.read().where("NOT ended")
 
 
 def _doubled(jumps: DataFrame) -> DataFrame:
@@ -30,21 +67,6 @@ class Ladder:
         while not self._reaches_everywhere():
             self._rungs.append(materialize(_doubled(self._rungs[-1].read()), "jumps"))
 
-    def endless(self) -> DataFrame:
-        """The nodes whose chain never ends, each with a ``target`` on its cycle."""
-        return _doubled(self._rungs[-1].read())
-
-    def walk(self, starts: DataFrame) -> DataFrame:
-        """For each ``node``: the ``end`` of its chain, if it has one, and the ``steps`` to it."""
-        walkers = starts.selectExpr("node", "node AS end", "0L AS steps")
-        for length, jumps in self._longest_first():
-            walkers = walkers.join(jumps.withColumnRenamed("node", "end"), "end", "left").selectExpr(
-                "node",
-                "coalesce(target, end) AS end",
-                f"steps + if(target IS NULL, 0, {length}) AS steps",
-            )
-        return walkers
-
     def spread(self, sources: DataFrame) -> DataFrame:
         """Every node that the rows of ``sources(node, stamp)`` reach in zero or more steps.
 
@@ -52,7 +74,8 @@ class Ladder:
         Totals travel instead of sources, so no (source, node) pair is ever listed.
         """
         reached = self._flow(sources)
-        endless = self.endless()
+        # Only endless chains outlast the longest jump twice, and that leaves them on their cycle.
+        endless = _doubled(self._rungs[-1].read())
         if endless.isEmpty():
             return reached
         # Sources have lapped the cycles several times, so they are counted anew there: a

@@ -36,7 +36,8 @@ from backspool.sources.parquet import Written, write_measured, write_table
 from backspool.sources.schemas import CURSOR
 from backspool.sources.scratch import lookup_table, new_folder, scratch_scope
 
-LEG_RECORDS = 1_000_000
+# About a gigabyte of typical records: an ordinary amount for one task to sort.
+LEG_RECORDS = 4_000_000
 
 _INTERRUPTS = "handshake_required OR error IS NOT NULL"
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from backspool.operators.chains import Ladder
+from backspool.operators.chains import Ladder, chain_ends
 from backspool.sources.scratch import materialize
 
 
@@ -21,25 +21,18 @@ def trace_roots(events: DataFrame) -> DataFrame:
     ``status`` is ``ROOTED`` if that event has no parent, ``ORPHANED`` if its parent is not stored,
     and ``CYCLIC``, with neither top nor depth, if there is no last one.
     """
-    parents = _parents(events).toDF("node", "target")
-    ladder = Ladder(parents.join(parents.selectExpr("node AS target"), "target", "left_semi"))
-    traced = (
-        ladder.walk(parents)
-        .join(parents.selectExpr("node AS end", "target AS beyond"), "end")
-        .join(ladder.endless().selectExpr("node", "true AS cyclic"), "node", "left")
-        .withColumnRenamed("node", "parent_event_id")
-    )
+    traced = chain_ends(_parents(events).toDF("node", "target")).withColumnRenamed("node", "parent_event_id")
     return (
         events.select("event_id", "parent_event_id")
         .distinct()
         .join(traced, "parent_event_id", "left")
         .selectExpr(
             "event_id",
-            """CASE WHEN cyclic THEN 'CYCLIC'
-                    WHEN if(end IS NULL, parent_event_id, beyond) IS NULL THEN 'ROOTED'
+            """CASE WHEN NOT ended THEN 'CYCLIC'
+                    WHEN if(ended, target, parent_event_id) IS NULL THEN 'ROOTED'
                     ELSE 'ORPHANED' END AS status""",
-            "if(cyclic, NULL, coalesce(end, event_id)) AS top_event_id",
-            "if(cyclic, NULL, int(coalesce(steps + 1, 0))) AS depth",
+            "if(NOT ended, NULL, coalesce(end, event_id)) AS top_event_id",
+            "if(NOT ended, NULL, int(coalesce(steps + 1, 0))) AS depth",
         )
     )
 

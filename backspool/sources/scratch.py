@@ -64,7 +64,7 @@ def materialize(rows: DataFrame, label: str, metrics: Mapping[str, str] | None =
     return write_measured(rows, new_folder(rows.sparkSession, label), metrics)
 
 
-def is_small(n_rows: int) -> bool:
+def is_small(n_rows: float) -> bool:
     return n_rows <= BROADCAST_ROWS
 
 

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from backspool.model import LEDGER_KEY
-from backspool.operators.chains import Ladder
+from backspool.operators.chains import Ladder, chain_ends
 from backspool.operators.updates import apply_verdicts, arbitrate_updates
 from backspool.sources.scratch import materialize
 from backspool.sources.store import Store
@@ -28,6 +28,18 @@ def path_from(node: int, links: dict) -> list[int]:
     return path
 
 
+@pytest.mark.parametrize("shape", SHAPES)
+def test_chain_ends_agree_with_walking(spark, shape):
+    links = {4: None, 67: None, **SHAPES[shape]}
+    listed = {node: target for node, target in links.items() if target in links}
+    paths = [path_from(node, listed) for node in sorted(links)]
+    ends = chain_ends(table(spark, "node INT, target INT", list(links.items())))
+    assert values(ends.where("NOT ended"), "node") == [path[0] for path in paths if path[-1] in listed]
+    assert values(ends.where("ended"), "node", "end", "steps", "target") == [
+        (path[0], path[-1], len(path) - 1, links[path[-1]]) for path in paths if path[-1] not in listed
+    ]
+
+
 @pytest.mark.parametrize("shape", SHAPES)
 def test_ladder_agrees_with_walking(spark, shape):
     links = SHAPES[shape]
@@ -35,10 +47,6 @@ def test_ladder_agrees_with_walking(spark, shape):
     ladder = Ladder(table(spark, "node INT, target INT", list(links.items())))
     starts = table(spark, "node INT, stamp INT", [(node, -node) for node in paths])
 
-    ended = ladder.walk(starts).join(ladder.endless(), "node", "left_anti")
-    assert values(ended, "node", "end", "steps") == [
-        (node, path[-1], len(path) - 1) for node, path in paths.items() if path[-1] not in links
-    ]
     visits = {}
     for source, path in paths.items():
         for distance, node in enumerate(path):
