@@ -8,6 +8,5 @@ from backspool.processors.protocol import Batch, FunctionProcessor, Identity, Pr
 
 __all__ = ["Batch", "FunctionProcessor", "Identity", "Processor", "Response"]
 
-# This is the only package whose code runs on executors. It travels with the tasks, so that
-# executors need no installation of the library.
+# This package's code travels with the tasks, so that executors need no installation of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +20,27 @@ from backspool.sources.parquet import read_if_present
 from backspool.streaming.runner import StreamJob, live_table_job
 
 
+def _without_copies(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, however far apart its copies arrive.
+
+    A streaming ``dropDuplicates`` has no step before its shuffle, so a row with very many copies
+    would send them all to one task. They are thinned out within each Arrow chunk first.
+    """
+
+    def thin_out(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            yield from pa.table(chunk).group_by(chunk.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+
+
 def live_windows(stream: DataFrame, kind: RecordKind, grid: Grid, folder: str) -> StreamJob:
     """Keep ``n_records`` and the ``last`` record's order key of every interval current.
 
     No record is too late to count, so the ids seen are remembered for good. Where that is too
     much state, use :func:`closed_windows`.
     """
-    distinct = stream.where(grid.covers(kind.time)).select(*kind.order).dropDuplicates()
+    distinct = _without_copies(stream.where(grid.covers(kind.time)).select(*kind.order))
     totals = (
         assign_interval(distinct, kind.time, grid)
         .groupBy(*BOUNDS)
@@ -75,11 +91,9 @@ def late_records(stream: DataFrame, kind: RecordKind, finished: DataFrame, folde
     Only late records enter the state.
     """
     row = [*PROCESSOR_KEY, *BOUNDS]
+    late = join_intervals(stream, kind, finished.select(*row, "last_update")).where(STORED_LATE)
     totals = (
-        join_intervals(stream, kind, finished.select(*row, "last_update"))
-        .where(STORED_LATE)
-        .select(*row, *kind.order, "stored_at")
-        .dropDuplicates()
+        _without_copies(late.select(*row, *kind.order, "stored_at"))
         .groupBy(*row)
         .agg(
             F.count("*").alias("n_late"),

@@ -73,7 +73,7 @@ class Generator:
 
     def _events(self) -> list[dict]:
         ids = [f"{self.pick('chk-', 'Chk-', 'a,b', *ALIASES[-2:])}{n}" for n in range(2600)]
-        ids[:2] = ["", "chk-8"]
+        ids[0], ids[8] = "", "chk-8"
         parents = [self.pick(None, "gone", ids[n // 2], ids[n // 3], ids[0]) for n in range(len(ids))]
         parents[100:170] = [None, *ids[100:169]]
         parents[200:207] = [*ids[201:207], ids[200]]
