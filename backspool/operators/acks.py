@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from backspool.functions.ordering import id_pieces
 from backspool.model import PASS_KEY, RecordKind
 from backspool.operators.batching import running_counts
-from backspool.operators.rows import union_all
-from backspool.sources.scratch import is_small, lookup_table
+from backspool.operators.scans import locate
+from backspool.sources.scratch import lookup_table
 
 _BATCH = [*PASS_KEY, "batch_no", "n_records"]
 _ROLES = ("first_id", "ack_id", "last_id")
@@ -24,51 +24,36 @@ def resolve_acks(responses: DataFrame, records: DataFrame, kind: RecordKind) ->
 
     All three ids of a response are looked up in one join, so the store's keys are read once.
     """
-    to_check = "ack_id IS NOT NULL AND handshake_required IS NOT TRUE"
-    mentions = responses.selectExpr(
-        *_BATCH,
-        """CASE WHEN handshake_required THEN 'HANDSHAKE'
-                WHEN ack_id IS NULL THEN 'NO_ACK' END AS unchecked""",
-        f"posexplode_outer(if({to_check}, array({', '.join(_ROLES)}), NULL)) AS (role, id)",
-    ).select(*_BATCH, "unchecked", "role", *id_pieces(kind, F.col("id")))
-    named = mentions.where("role IS NOT NULL")
-    if is_small(len(_ROLES) * responses.count()):
-        # A short log, such as a micro-batch, filters the store's keys instead of having them shuffled.
-        records = records.join(F.broadcast(named.select(*kind.ids)), list(kind.ids), "left_semi")
-    places = (
-        named.join(lookup_table(_locate(named, records, kind), "located"), list(kind.ids), "left")
+    located = locate(records, kind, _mentions(responses, kind), len(_ROLES) * responses.count())
+    mentions = _mentions(responses.select(*_BATCH, *_ROLES, "handshake_required").distinct(), kind)
+    position = f"struct({', '.join(kind.order)})"
+    positions = (
+        mentions.where("role IS NOT NULL")
+        .join(lookup_table(located, "located"), list(kind.ids), "left")
         .unionByName(mentions.where("role IS NULL"), allowMissingColumns=True)
         .groupBy(*_BATCH, "unchecked")
         .agg(
             *(
-                F.expr(
-                    f"first(struct({', '.join(kind.order)})) "
-                    f"FILTER (WHERE role = {i} AND {kind.time} IS NOT NULL) AS {role}"
-                )
+                F.expr(f"first({position}) FILTER (WHERE role = {i} AND {kind.time} IS NOT NULL) AS {role}")
                 for i, role in enumerate(_ROLES)
             )
         )
     )
     holds = "ack_id BETWEEN first_id AND last_id"
-    return places.selectExpr(
+    return positions.selectExpr(
         *_BATCH,
         f"coalesce(unchecked, if({holds}, 'RESOLVED', 'IGNORED')) AS status",
         f"if({holds}, ack_id, NULL) AS acked",
     )
 
 
-def _locate(wanted: DataFrame, records: DataFrame, kind: RecordKind) -> DataFrame:
-    """The time of each wanted id that is stored.
-
-    One aggregation over both tables stands in for a join, so that an id that is mentioned or
-    copied very often shrinks before the shuffle.
-    """
-    rows = union_all([records.select(*kind.order), wanted.selectExpr(*kind.ids, "true AS wanted")])
+def _mentions(responses: DataFrame, kind: RecordKind) -> DataFrame:
+    """A row per id of a response, with its ``role``; or one row that says why it is ``unchecked``."""
+    unchecked = "CASE WHEN handshake_required THEN 'HANDSHAKE' WHEN ack_id IS NULL THEN 'NO_ACK' END"
     return (
-        rows.groupBy(*kind.ids)
-        .agg(F.min(kind.time).alias(kind.time), F.max("wanted").alias("wanted"))
-        .dropna()
-        .drop("wanted")
+        responses.selectExpr("*", f"{unchecked} AS unchecked")
+        .selectExpr("*", f"posexplode_outer(if(unchecked IS NULL, array({', '.join(_ROLES)}), NULL)) AS (role, id)")
+        .select(*_BATCH, "unchecked", "role", *id_pieces(kind, F.col("id")))
     )
 
 

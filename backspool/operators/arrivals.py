@@ -16,9 +16,9 @@ from backspool.model import MESSAGES, RecordKind
 from backspool.operators.intervals import assign_interval
 from backspool.operators.rows import union_all
 from backspool.operators.running import with_preceding
-from backspool.operators.scans import record_times
+from backspool.operators.scans import locate, record_times
 from backspool.operators.sizing import QUANTILE_ACCURACY
-from backspool.sources.scratch import broadcast_if_small, lookup_table, materialize
+from backspool.sources.scratch import broadcast_if_small, materialize
 
 
 def delay_quantiles(tables: Mapping[RecordKind, DataFrame], percents: Sequence[int]) -> DataFrame:
@@ -76,16 +76,16 @@ def sequence_gaps(messages: DataFrame) -> DataFrame:
     session = ["session_alias", "direction"]
     words = messages.groupBy(*session, F.expr(sequences.WORD)).agg(F.expr(sequences.BITS))
     listed = materialize(words.selectExpr("*", f"{sequences.MEMBERS} AS members"), "words").read()
-    edges = (
-        with_preceding(
-            listed, session, "word", F.shiftright("word", 12), maxima={"last": "array_max(members)"}
-        )
+    edges = materialize(
+        with_preceding(listed, session, "word", F.shiftright("word", 12), maxima={"last": "array_max(members)"})
         .selectExpr(*session, "inline(arrays_zip(array_prepend(members, last), members)) AS (lo, hi)")
         .where("try_add(lo, 1) < hi")
-        .selectExpr("*", "explode(array(lo, hi)) AS sequence")
+        .selectExpr("*", "explode(array(lo, hi)) AS sequence"),
+        "edges",
     )
     return (
-        messages.join(lookup_table(edges, "edges"), list(MESSAGES.ids))
+        locate(messages, MESSAGES, edges.read(), edges.n_rows)
+        .join(edges.read(), list(MESSAGES.ids))
         .groupBy(*session, "lo", "hi")
         .agg(F.expr("min_by(ts, sequence) AS after_ts"), F.expr("max_by(ts, sequence) AS before_ts"))
         .selectExpr(

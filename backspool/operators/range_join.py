@@ -100,7 +100,8 @@ def join_intervals(
     if is_small(extent.max_bins):
         joined = binned.join(F.broadcast(bins), "_bin")
     else:
-        salted = binned.withColumn("_salt", F.pmod(F.hash(*kind.order), F.lit(_SALTS)))
+        # The partition number also spreads the copies of one record.
+        salted = binned.withColumn("_salt", F.pmod(F.hash(*kind.order, F.spark_partition_id()), _SALTS))
         copies = bins.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
         joined = salted.join(copies.hint("merge"), ["_bin", "_salt"])
     inside = f"interval_start <= {kind.time} AND {kind.time} < interval_end"

@@ -12,6 +12,7 @@ from backspool.functions.ordering import comes_after
 from backspool.functions.time import from_micros, instant, within
 from backspool.model import RecordKind
 from backspool.operators.rows import union_all
+from backspool.sources.scratch import is_small
 
 # How many rows per wanted record a page looks at to find where it ends.
 _PAGE_LOOKAHEAD = 4
@@ -50,6 +51,24 @@ def scan_records(
     return drop_copies(records.where(within(kind.time, start, end)), kind)
 
 
+def locate(records: DataFrame, kind: RecordKind, wanted: DataFrame, n_wanted: int) -> DataFrame:
+    """The id and time of each stored record that ``wanted``, of at most ``n_wanted`` rows, names.
+
+    One aggregation over both tables stands in for a join, so that an id that is named or copied
+    very often shrinks before the shuffle. A short list also filters the records first.
+    """
+    wanted = wanted.select(*kind.ids)
+    if is_small(n_wanted):
+        records = records.join(F.broadcast(wanted), list(kind.ids), "left_semi")
+    return (
+        union_all([records.select(*kind.ids, kind.time), wanted.selectExpr("*", "true AS wanted")])
+        .groupBy(*kind.ids)
+        .agg(F.min(kind.time).alias(kind.time), F.max("wanted").alias("wanted"))
+        .dropna()
+        .drop("wanted")
+    )
+
+
 def find_position(candidates: DataFrame, kind: RecordKind, by: str) -> tuple | None:
     """The order key of the candidate with the greatest ``by``, or ``None`` if there is none."""
     found = (

@@ -94,7 +94,7 @@ def apply_verdicts(ledger: DataFrame, updates: DataFrame, verdicts: DataFrame) -
         .groupBy(*LEDGER_KEY)
         .agg(F.max("update_id").alias("update_id"))
     )
-    accepted = updates.join(last_accepted, "update_id", "left_semi")
+    accepted = updates.distinct().join(last_accepted, "update_id", "left_semi")
     rows = union_all([ledger, accepted.select(*ledger.columns, "update_id")])
     return last_per_key(rows, LEDGER_KEY, "update_id IS NOT NULL").drop("update_id")
 
