@@ -106,17 +106,16 @@ def _step_through(bids: DataFrame) -> DataFrame:
         state = None
         for chunk in chunks:
             names = ("update_id", "first_id", "initial", "expected", "offered")
+            columns = (chunk[name].to_numpy().tolist() for name in names)
             found = []
-            for update_id, first_id, initial, expected, offered in zip(
-                *(chunk[name].to_numpy().tolist() for name in names)
-            ):
+            for update_id, first_id, initial, expected, offered in zip(*columns):
                 found.append(initial if update_id == first_id else state)
                 state = offered if expected == found[-1] else found[-1]
             yield chunk.append_column("found", pa.array(found, pa.int64()))
 
     # A key's first update_id is a compact name for the key.
     ordered = bids.repartition("first_id").sortWithinPartitions("first_id", "update_id")
-    return ordered.mapInArrow(scan, bids.selectExpr("*", "initial + offered AS found").schema)
+    return ordered.mapInArrow(scan, f"{bids.schema.toDDL()}, found BIGINT")
 
 
 def _follow_winners(bids: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from backspool.functions.time import from_micros
+from backspool.functions.time import from_micros, instant
 from backspool.model import BOUNDS, CONSUMER_KEY, KINDS, LEDGER_KEY, PASS_KEY, Consumer, RecordKind
 from backspool.operators.delivery import LEG_RECORDS, open_route, response_schema
 from backspool.operators.intervals import mature_intervals
@@ -115,20 +115,20 @@ class Replay:
         return self._run_pass(self.connect(), records, as_of, max_intervals, lease)
 
     def register(self, intervals: DataFrame, as_of: datetime) -> None:
-        """Plan the replay on the given bounds instead of the regular grid.
+        """Continue the ledger with the given contiguous bounds instead of the regular grid.
 
-        Intervals that are empty, within the lag or in the ledger already are left out.
+        Time that the ledger already reaches is cut off, and intervals within the lag are left out.
         """
-        consumer = self._consumer(self.connect().identity)
-        owner = (F.lit(value).alias(name) for name, value in zip(CONSUMER_KEY, consumer))
-        revision = self.ledger.latest_revision()
-        missing = (
-            mature_intervals(intervals, as_of, self.settings.lag)
+        identity, revision = self.connect().identity, self.ledger.latest_revision()
+        frontier = self.intervals_of(identity).selectExpr("unix_micros(max(interval_end))").first()[0]
+        start = F.greatest("interval_start", instant(self.settings.start if frontier is None else frontier))
+        owner = (F.lit(value).alias(name) for name, value in zip(CONSUMER_KEY, self._consumer(identity)))
+        new = (
+            mature_intervals(intervals.withColumn("interval_start", start), as_of, self.settings.lag)
             .where("mature AND interval_start < interval_end")
             .select(*owner, *BOUNDS)
-            .join(self.ledger.read(revision), LEDGER_KEY, "left_anti")
         )
-        self.ledger.commit(missing.withColumns(blank_state(as_of)), revision)
+        self.ledger.commit(new.withColumns(blank_state(as_of)), revision)
 
     def intervals_of(self, identity: Identity) -> DataFrame:
         """The current ledger rows of one processor identity in the job's range."""

@@ -1,5 +1,6 @@
 """The life of a replay, on records few enough to follow by hand."""
 
+import itertools
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -154,6 +155,19 @@ def test_a_later_end_continues_from_the_clipped_interval(spark, folder):
     ]
 
 
+def test_planned_bounds_continue_the_ledger_without_overlap(spark, folder):
+    replay = Replay(spark, SETTINGS, acknowledging(), folder)
+    for cuts in (["12:00", "12:20"], ["12:00", "12:10", "12:40"]):
+        bounds = list(itertools.pairwise(map(at, cuts)))
+        replay.register(table(spark, "interval_start TIMESTAMP, interval_end TIMESTAMP", bounds), EVENING)
+    assert values(replay.run(events(spark), EVENING).ledger(), "interval_end", "n_events") == [
+        (at("12:20"), 3),
+        (at("12:40"), 1),
+        (at("13:40"), 1),
+        (at("14:30"), 2),
+    ]
+
+
 @pytest.mark.parametrize("ids", [("job_id",), ("a name.with dots", "job_id", "seen")])
 def test_other_tables_resume_by_their_own_ids(spark, folder, ids):
     rows = [(at("12:05"), number, "x", at("12:00:00.000001")) for number in (9, 10, 11, 100, 1000)]
