@@ -35,9 +35,9 @@ logger = logging.getLogger(__name__)
 class Replay:
     """A replay job whose ``ledger`` and delivery log live under ``folder``.
 
-    Any number of jobs and processor versions may share a folder. ``kind`` names the time and id
-    columns of a table other than the platform's events and messages; ``leg_records`` bounds the
-    records of one interval that a single task delivers.
+    Any number of jobs and processor versions that read the same tables may share a folder. ``kind``
+    names the time and id columns of a table other than the platform's events and messages;
+    ``leg_records`` bounds the records of one interval that a single task delivers.
     """
 
     def __init__(
@@ -55,6 +55,8 @@ class Replay:
             raise SettingsError(f"the job replays {settings.data_type}, not {self.kind.data_type}")
         if settings.stale_after < timedelta(0):
             raise SettingsError("with a negative stale_after, no interval would ever stay finished")
+        if leg_records <= 0:
+            raise SettingsError(f"leg_records must be positive, not {leg_records}")
         self.spark = spark
         self.settings = settings
         self.processor = processor

@@ -24,7 +24,7 @@ class Batch(NamedTuple):
     """Consecutive whole records of one interval, in order; never empty.
 
     ``batch_no`` counts from 0 in each attempt at the interval. ``redelivery`` tells that the
-    interval has been attempted before, so the processor may have seen these records already.
+    interval was in the ledger before this pass, so the processor may have seen its records already.
     """
 
     job_name: str

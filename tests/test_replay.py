@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from backspool import (
+    MESSAGES,
     FunctionProcessor,
     Identity,
     RecordKind,
@@ -55,6 +56,15 @@ def test_bad_settings_are_rejected(change):
         replace(SETTINGS, **change)
 
 
+@pytest.mark.parametrize(
+    ("settings", "options"),
+    [(replace(SETTINGS, stale_after=-HOUR), {}), (SETTINGS, {"leg_records": 0}), (SETTINGS, {"kind": MESSAGES})],
+)
+def test_a_replay_that_could_not_work_is_rejected(spark, folder, settings, options):
+    with pytest.raises(SettingsError):
+        Replay(spark, settings, acknowledging(), folder, **options)
+
+
 def test_intervals_complete_without_acks_and_a_second_run_does_nothing(spark, folder):
     def describe(batch):
         return Response(report={"job": batch.job_name, "bodies": batch.records["body"].to_pylist()})
