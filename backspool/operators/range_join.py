@@ -15,8 +15,11 @@ from backspool.functions.time import HOUR, micros, within
 from backspool.model import RecordKind
 from backspool.sources.scratch import is_small
 
+# Even a few intervals get this many bins, so that a record meets few that do not hold it.
 _MIN_BINS = 4096
+# The scan filter names only the longest gaps; records in the others are dropped by the join.
 _MAX_GAPS = 8
+# A shuffled bin is split this many ways, and adaptive execution splits it further if need be.
 _SALTS = 16
 
 
