@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backspool.llm import decontamination, katz, language, mixing, near_duplicates, sharding
+from backspool.llm import decontamination, katz, language, main_text, mixing, near_duplicates, sharding, toxicity
 from backspool.llm.columns import text_or_empty
 from backspool.sources.scratch import new_folder
 from backspool.sources.store import Store
@@ -75,3 +75,17 @@ def plan_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     planned = mixing.plan_mix(docs, mixing.repeating_weights(SOURCE_WEIGHTS), budget=MIX_BUDGET, max_copies=MAX_COPIES)
     taken = F.col("size") * F.col("copies")
     return planned.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model of the labels in three quarters of the documents."""
+    store, held_out = Store(spark, data_dir), in_fold(2, 4)
+    docs = store.table("documents")
+    model = toxicity.fit_toxicity(toxicity.labelled_sample(docs, store.table("labels").where(~held_out)))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce every page to the text of its article."""
+    extracted = main_text.extract_main_text(Store(spark, data_dir).table("pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
