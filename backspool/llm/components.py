@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from backspool.sources.scratch import lookup_table, materialize
 
+_N_MOVED = {"n_moved": "count_if(moved)"}
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From two columns of linked nodes: ``node`` and ``root``, the least node of its component.
@@ -15,22 +17,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour and moves all other edges to those neighbours (Liu and Tarjan, 2019), so long chains
     halve and a node with many edges is only ever aggregated or looked up.
     """
-    current = materialize(_downhill(edges, *map(F.col, edges.columns)), "edges").read()
-    while True:
-        parents = lookup_table(current.groupBy("node").agg(F.min("root")), "parents")
-        joined = current.join(parents.toDF("node", "parent"), "node").join(parents.toDF("root", "above"), "root", "left")
+    current = materialize(_downhill(edges, *map(F.col, edges.columns), F.lit(True)), "edges", _N_MOVED)
+    while current.metrics["n_moved"]:
+        parents = lookup_table(current.read().groupBy("node").agg(F.min("root")), "parents")
+        joined = current.read().join(parents.toDF("node", "parent"), "node")
+        joined = joined.join(parents.toDF("root", "above"), "root", "left")
         to_parent = F.col("root") == F.col("parent")
-        moved = joined.select(
-            F.when(to_parent, F.col("node")).otherwise(F.col("parent")).alias("one"),
-            F.coalesce("above", "root").alias("other"),
-            (~to_parent | F.col("above").isNotNull()).alias("moved"),
-        )
-        written = materialize(moved, "edges", {"n_moved": "count_if(moved)"})
-        if not written.metrics["n_moved"]:
-            return written.read().select(F.col("one").alias("node"), F.col("other").alias("root"))
-        current = materialize(_downhill(written.read(), F.col("one"), F.col("other")), "edges").read()
-
-
-def _downhill(edges: DataFrame, one: Column, other: Column) -> DataFrame:
+        one, other = F.when(to_parent, F.col("node")).otherwise(F.col("parent")), F.coalesce("above", "root")
+        moved = ~to_parent | F.col("above").isNotNull()
+        current = materialize(_downhill(joined, one, other, moved), "edges", _N_MOVED)
+    return current.read().drop("moved")
+
+
+def _downhill(edges: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
+    """Each edge once, from its greater end to its lesser; loops are dropped."""
     ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
-    return edges.where(one != other).select(*ends).distinct()
+    return edges.where(one != other).groupBy(*ends).agg(F.bool_or(moved).alias("moved"))
