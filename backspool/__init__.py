@@ -2,6 +2,7 @@
 
 from backspool.model import EVENTS, MESSAGES, Consumer, RecordKind
 from backspool.plans.any_table import replay_table
+from backspool.plans.findings import FindingsTable
 from backspool.plans.replay import Replay, ReplayFailed
 from backspool.processors import Batch, FunctionProcessor, Identity, Processor, Response
 from backspool.settings import ReplaySettings, SettingsError
@@ -12,6 +13,7 @@ __all__ = [
     "MESSAGES",
     "Batch",
     "Consumer",
+    "FindingsTable",
     "FunctionProcessor",
     "Identity",
     "Processor",

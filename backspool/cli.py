@@ -16,12 +16,12 @@ from pyspark.sql import SparkSession
 
 from backspool.jobs.catalog import JobFunction, all_jobs
 from backspool.model import KINDS
+from backspool.plans.deployment import DeploymentFailed
 from backspool.plans.replay import Replay, ReplayFailed
 from backspool.processors import Processor
 from backspool.processors.external import ExternalProcessor
 from backspool.session import build_session
 from backspool.settings import ReplaySettings, SettingsError
-from backspool.sources.revisions import WriteConflict
 from backspool.sources.scratch import scratch_scope
 from backspool.sources.store import RECORD_TABLES, Store
 from backspool.streaming.tail import Tail
@@ -30,7 +30,7 @@ logger = logging.getLogger(__name__)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. Yielding to another instance or to a new processor version is not a failure."""
+    """Run a command. Yielding to a new processor version is not a failure."""
     parser = _parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -39,9 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         args.run(SparkSession.getActiveSession() or build_session(), args)
     except SettingsError as error:
         parser.error(str(error))
-    except WriteConflict as conflict:
-        logger.warning("another instance has taken over: %s", conflict)
-    except ReplayFailed as failure:
+    except (ReplayFailed, DeploymentFailed) as failure:
         logger.error("%s", failure)
         return 1
     return 0
@@ -80,6 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_replay_options(tail)
     tail.add_argument("--delay", type=duration, help="pause between looks at the store")
     tail.add_argument("--once", action="store_true", help="catch up and end")
+    tail.add_argument("--since", type=instant, help="when a backfill was turned into this tail")
     tail.set_defaults(run=_tail)
 
     jobs = commands.add_parser("job", help="run a ready-made job").add_subparsers(
@@ -143,7 +142,7 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
 def _tail(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = _settings(args)
     stream = Store(spark, args.data).stream(RECORD_TABLES[KINDS[settings.data_type]])
-    tail = Tail(stream, settings, _processor(args), args.state)
+    tail = Tail(stream, settings, _processor(args), args.state, since=args.since)
     if args.once:
         tail.catch_up()
     else:

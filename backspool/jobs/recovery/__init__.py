@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backspool.functions.time import HOUR
+from backspool.functions.time import HOUR, MINUTE, instant
 from backspool.jobs.defaults import (
     AS_OF,
     AUDIT,
     EVENT_BACKFILL,
     MESSAGE_BACKFILL,
     RECON,
+    START,
     output_folder,
     write_ledger,
 )
@@ -23,10 +26,13 @@ from backspool.model import BOUNDS, EVENTS, MESSAGES, Consumer
 from backspool.operators import ledger, owed
 from backspool.operators.delivery import with_report
 from backspool.operators.range_join import join_intervals
-from backspool.plans.replay import Replay, ReplayFailed
+from backspool.plans.replay import Replay, ReplayFailed, RunReport
 from backspool.plans.work import Scope, plan_work
 from backspool.processors import FunctionProcessor, Processor, samples
+from backspool.processors.shared_folder import SharedFolder
 from backspool.settings import ReplaySettings
+from backspool.sources.files import full_uri
+from backspool.sources.parquet import read_if_present
 from backspool.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -101,7 +107,7 @@ def retry_events_after_handshake(
     spark: SparkSession,
     data_dir: str,
     *,
-    settings: ReplaySettings = EVENT_BACKFILL,
+    settings: ReplaySettings = replace(EVENT_BACKFILL, delay=timedelta(0)),
     processor: Processor = FunctionProcessor("audit", "1.0", samples.ack_half_and_restart_once),
     as_of: datetime = AS_OF,
     output: str | None = None,
@@ -128,7 +134,7 @@ def retry_messages_after_handshake(
     spark: SparkSession,
     data_dir: str,
     *,
-    settings: ReplaySettings = MESSAGE_BACKFILL,
+    settings: ReplaySettings = replace(MESSAGE_BACKFILL, delay=timedelta(0)),
     as_of: datetime = AS_OF,
     output: str | None = None,
 ) -> DataFrame:
@@ -200,3 +206,46 @@ def recover_after_failure(
     )
     rows = second.ledger().select(*BOUNDS, "processed", "n_events")
     return rows.join(accepted, "interval_start", "left").fillna(0)
+
+
+def replay_with_durable_acks(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: ReplaySettings = EVENT_BACKFILL,
+    dies_before: datetime = START + 13 * HOUR + 45 * MINUTE,
+    as_of: datetime = AS_OF,
+    output: str | None = None,
+) -> DataFrame:
+    """Let a replay die without any closing write, restart it, and count what the processor got twice.
+
+    The first run dies on receiving the last event before ``dies_before``. The second has only the
+    acks that tasks saved on the way, and ``resumed_at_id`` is where it took up that event's interval.
+    """
+    events, folder = Store(spark, data_dir).records(EVENTS), output_folder(spark, output)
+    doomed = events.where(settings.grid.covers("start_ts") & (F.col("start_ts") < instant(dies_before)))
+    fatal_id = doomed.selectExpr("max_by(event_id, struct(start_ts, event_id))").first()[0]
+
+    def run(number: int, dies_at: str | None) -> RunReport:
+        receipts = SharedFolder(full_uri(spark, f"{folder}/receipts/run={number}"))
+        return Replay(spark, settings, samples.KeepsReceipts("audit", "1.0", receipts, dies_at), folder).run(events, as_of)
+
+    try:
+        run(1, fatal_id)
+    except PythonException:
+        logger.warning("the first run died and is restarted")
+    rows = run(2, None).ledger().select(*BOUNDS, "processed", "n_events")
+    schema = "interval_start TIMESTAMP, event_id STRING, start_ts TIMESTAMP, run INT"
+    first_again = F.min_by("event_id", F.when(F.col("again"), F.struct(*EVENTS.order)))
+    received = (
+        read_if_present(spark, f"{folder}/receipts", schema)
+        .groupBy("interval_start", *EVENTS.order)
+        .agg(F.expr("bool_or(run = 1) AS before"), F.expr("bool_or(run = 2) AS again"))
+        .groupBy("interval_start")
+        .agg(
+            F.count("*").alias("n_received"),
+            F.when(F.bool_or(F.col("event_id") == fatal_id), first_again).alias("resumed_at_id"),
+            F.expr("count_if(before AND again) AS n_repeated"),
+        )
+    )
+    return rows.join(received, "interval_start", "left").fillna(0)

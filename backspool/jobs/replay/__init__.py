@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backspool.functions.sessions import count_aliases
-from backspool.functions.time import HOUR
+from backspool.functions.time import HOUR, instant
 from backspool.jobs.defaults import AS_OF, EVENT_BACKFILL, MESSAGE_BACKFILL, START, output_folder
-from backspool.model import BOUNDS, EVENTS, KINDS, LEDGER_KEY, MESSAGES
+from backspool.model import BOUNDS, EVENTS, KINDS, LEDGER_KEY, MESSAGES, PROCESSOR_KEY
 from backspool.operators import job_settings
 from backspool.operators.delivery import with_report
 from backspool.operators.feed import WIRE_EVENTS, first_valid_records
@@ -24,12 +24,15 @@ from backspool.operators.rows import union_all
 from backspool.operators.sizing import split_heavy_intervals
 from backspool.plans.any_table import replay_table
 from backspool.plans.deployment import run_deployment
-from backspool.plans.instances import run_instances
+from backspool.plans.findings import FindingsTable
 from backspool.plans.replay import Replay
+from backspool.plans.sync import Destination, sync_table
 from backspool.processors import FunctionProcessor, Identity, Processor, sample_program, samples
 from backspool.processors.external import PYTHON, ExternalProcessor
 from backspool.session import map_concurrently
 from backspool.settings import ReplaySettings
+from backspool.sources.revisions import KeyedTable
+from backspool.sources.schemas import LEDGER
 from backspool.sources.scratch import materialize
 from backspool.sources.store import Store
 
@@ -186,7 +189,10 @@ def run_configured_jobs(
     as_of: datetime = AS_OF,
     output: str | None = None,
 ) -> DataFrame:
-    """Run one pass of every valid deployed job from its own settings, and total what each sent."""
+    """Run one pass of every valid deployed job from its own settings, and total what each sent.
+
+    A failing processor stops no other job, but raises ``DeploymentFailed`` once they have finished.
+    """
     store = Store(spark, data_dir)
     return run_deployment(
         store.table("job_settings"),
@@ -251,35 +257,50 @@ def replay_from_feed(
     )
 
 
-def replay_with_competing_instances(
+def collect_processor_findings(
     spark: SparkSession,
     data_dir: str,
     *,
-    settings: ReplaySettings = EVENT_BACKFILL,
-    processor: Processor = _acknowledging(Identity("audit", "3.0")),
-    n_instances: int = 3,
-    max_intervals: int = 16,
-    lease: timedelta = HOUR,
+    settings: ReplaySettings = MESSAGE_BACKFILL,
+    processor: Processor = samples.SequenceChecker("sequence-check", "1.0"),
+    columns: str = samples.SequenceChecker.FINDINGS,
+    key: Sequence[str] = MESSAGES.ids,
     as_of: datetime = AS_OF,
     output: str | None = None,
 ) -> DataFrame:
-    """Let several instances of one job race for its intervals in a shared ledger.
+    """Run a checker that remembers what an interval has sent so far, and list the ``findings`` it stored.
 
-    Who wins which interval is open. ``n_claims`` shows that each was given to exactly one.
+    The default one finds the messages that come out of sequence. Another's findings have ``columns``,
+    and are the same finding if they agree in ``key``.
     """
-    store, folder = Store(spark, data_dir), output_folder(spark, output)
-    replays = [Replay(spark, settings, processor, folder, kind=EVENTS) for _ in range(n_instances)]
-    replays[0].ledger.seed(store.ledger())
-    instances = run_instances(
-        replays, store.records(EVENTS), as_of, max_intervals=max_intervals, lease=lease
-    )
-    claims = (
-        union_all(report.intervals() for instance in instances for report in instance.passes)
-        .groupBy(*LEDGER_KEY)
-        .agg(F.sum("n_batches").alias("n_batches"), F.count("*").alias("n_claims"))
-    )
-    rows = replays[0].ledger.read().join(claims, LEDGER_KEY)
-    return rows.select(*BOUNDS, "processed", "n_events", "n_batches", "n_claims")
+    folder = output_folder(spark, output)
+    findings = FindingsTable(f"{folder}/findings", columns, key)
+    replay = Replay(spark, settings, processor, folder, findings=findings)
+    replay.run(Store(spark, data_dir).records(replay.kind), as_of)
+    rows = findings.read(spark).drop(*PROCESSOR_KEY)
+    record = [name for name in (*replay.kind.ids, replay.kind.time) if name in rows.columns]
+    return rows.select(*record, *rows.drop(*record).columns)
+
+
+def sync_table_on_schedule(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: ReplaySettings = replace(MESSAGE_BACKFILL, job_name="message-sync"),
+    clocks: Sequence[datetime] = (START + 15 * HOUR, START + 16 * HOUR, START + 34 * HOUR, AS_OF),
+    output: str | None = None,
+) -> DataFrame:
+    """Copy the store to a ``destination`` in one run per clock, each seeing what was stored by then.
+
+    Lists the copied records with the run that first brought each and the number of runs that did.
+    """
+    records, folder = Store(spark, data_dir).records(KINDS[settings.data_type]), output_folder(spark, output)
+    ledger, destination = KeyedTable(spark, f"{folder}/ledger", LEDGER, LEDGER_KEY), Destination(f"{folder}/destination")
+    for clock in clocks:
+        sync_table(records.where(F.col("stored_at") <= instant(clock)), settings, clock, ledger, destination)
+    first_run = F.array_position(F.array(*map(instant, clocks)), F.col("synced_at")).cast("int")
+    payload = records.drop("stored_at").columns
+    return destination.read(records).select(*payload, "interval_start", first_run.alias("first_run"), "n_deliveries")
 
 
 def replay_to_remote_processor(

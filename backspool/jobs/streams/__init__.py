@@ -6,7 +6,7 @@ output, it carries on with the files that have been added since.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from backspool.functions.grid import Grid
 from backspool.functions.sessions import count_aliases
 from backspool.functions.time import HOUR, MINUTE
 from backspool.jobs.defaults import AS_OF, OPEN_HOURS, START, output_folder
-from backspool.model import BOUNDS, EVENTS, MESSAGES, PASS_KEY
+from backspool.model import BOUNDS, EVENTS, LEDGER_KEY, MESSAGES, PASS_KEY
 from backspool.operators.ledger import deployed_intervals
 from backspool.operators.updates import consumer_progress
 from backspool.processors import FunctionProcessor, Processor, samples
@@ -72,6 +72,36 @@ def tail_messages(
     )
 
 
+def tail_from_stored_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: ReplaySettings = ReplaySettings("audit-tail", START, length=45 * MINUTE, lag=5 * MINUTE),
+    processor: Processor = FunctionProcessor("audit", "2.0", samples.ack_last),
+    since: datetime = datetime(2024, 3, 4, 18, tzinfo=UTC),
+    as_of: datetime = AS_OF,
+    output: str | None = None,
+) -> DataFrame:
+    """Turn a half-done backfill into a tail at the time ``since``, and list the intervals that it delivered.
+
+    The stored ledger's unfinished intervals are ``RESUMED``, and ``NEW`` ones follow its last end.
+    """
+    store, folder = Store(spark, data_dir), output_folder(spark, output)
+    events = store.stream("stored_events")
+    tail = Tail(events, settings, processor, folder, ledger=store.ledger(), since=since, clock=lambda: as_of)
+    tail.catch_up()
+    before = store.ledger().select(*LEDGER_KEY, F.col("processed").alias("was_processed"))
+    rows = tail.summary(first_sent_id="min_by(first_id, struct(revision, batch_no))").join(before, LEDGER_KEY, "left")
+    return rows.where("processed AND was_processed IS NOT TRUE").select(
+        *BOUNDS,
+        F.expr("if(was_processed IS NULL, 'NEW', 'RESUMED') AS action"),
+        tail.deadline.alias("deadline"),
+        "n_sent",
+        "n_batches",
+        "first_sent_id",
+    )
+
+
 def stream_windows(
     spark: SparkSession, data_dir: str, *, grid: Grid = OPEN_HOURS, output: str | None = None
 ) -> DataFrame:

@@ -29,13 +29,15 @@ class RecordKind:
     """Names the columns that place and identify a record; all other columns are payload.
 
     Rows with equal ``ids`` are copies of one record. ``fine_time`` columns order records
-    within a microsecond, before their ids do.
+    within a microsecond, before their ids do. ``arrival`` tells when a record was stored; if it is
+    named, an interval takes only the records stored by its ``deadline``.
     """
 
     data_type: str
     time: str
     ids: tuple[str, ...]
     fine_time: tuple[str, ...] = ()
+    arrival: str | None = None
 
     @property
     def tie_breakers(self) -> tuple[str, ...]:
@@ -56,6 +58,7 @@ class RecordKind:
             names[self.time],
             tuple(names[name] for name in self.ids),
             tuple(names[name] for name in self.fine_time),
+            self.arrival and names[self.arrival],
         )
 
 

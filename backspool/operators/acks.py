@@ -24,8 +24,8 @@ def resolve_acks(responses: DataFrame, records: DataFrame, kind: RecordKind) ->
 
     All three ids of a response are looked up in one join, so the store's keys are read once.
     """
-    located = locate(records, kind, _mentions(responses, kind), len(_ROLES) * responses.count())
-    mentions = _mentions(responses.select(*_BATCH, *_ROLES, "handshake_required").distinct(), kind)
+    located = locate(records, kind, mentioned_ids(responses, kind), len(_ROLES) * responses.count())
+    mentions = mentioned_ids(responses.select(*_BATCH, *_ROLES, "handshake_required").distinct(), kind)
     position = f"struct({', '.join(kind.order)})"
     positions = (
         mentions.where("role IS NOT NULL")
@@ -47,7 +47,7 @@ def resolve_acks(responses: DataFrame, records: DataFrame, kind: RecordKind) ->
     )
 
 
-def _mentions(responses: DataFrame, kind: RecordKind) -> DataFrame:
+def mentioned_ids(responses: DataFrame, kind: RecordKind) -> DataFrame:
     """A row per id of a response, with its ``role``; or one row that says why it is ``unchecked``."""
     unchecked = "CASE WHEN handshake_required THEN 'HANDSHAKE' WHEN ack_id IS NULL THEN 'NO_ACK' END"
     return (

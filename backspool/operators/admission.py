@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, TimestampNTZType, TimestampType
 
+from backspool.functions.equality import comparable_row
 from backspool.functions.time import utc_from_wall_clock
 from backspool.model import RecordKind
 from backspool.operators.scans import with_neutral_names
@@ -20,7 +21,8 @@ def admit_rows(table: DataFrame, kind: RecordKind) -> tuple[DataFrame, DataFrame
 
     Rows equal in all columns count once. Rows are rejected for ``NO_TIME`` or ``NO_ID``, and then
     all remaining rows of an id that still has several for ``AMBIGUOUS_ID``. A time without a zone
-    is read as UTC.
+    is read as UTC. Other columns may be of any type, maps and variants included. If the table has a
+    ``rejection_reason`` of its own, the new column gets underscores in front until its name is free.
 
     Raises:
         ValueError: A named column is missing or has a type that cannot serve.
@@ -37,7 +39,7 @@ def admit_rows(table: DataFrame, kind: RecordKind) -> tuple[DataFrame, DataFrame
     time, ids = neutral.time, list(neutral.ids)
     if isinstance(types[kind.time], TimestampNTZType):
         rows = rows.withColumn(time, utc_from_wall_clock(F.col(time)))
-    rows = write_table(rows.distinct(), new_folder(table.sparkSession, "distinct"))
+    rows = write_table(_distinct(rows), new_folder(table.sparkSession, "distinct"))
 
     no_id = " OR ".join(f"{name} IS NULL" for name in neutral.tie_breakers)
     fault = f"CASE WHEN {time} IS NULL THEN 'NO_TIME' WHEN {no_id} THEN 'NO_ID' END"
@@ -48,9 +50,17 @@ def admit_rows(table: DataFrame, kind: RecordKind) -> tuple[DataFrame, DataFrame
         .where("count > 1")
         .selectExpr(*ids, "'AMBIGUOUS_ID' AS clash")
     )
-    checked = (
-        rows.join(lookup_table(ambiguous, "ambiguous"), ids, "left")
-        .selectExpr(*rows.columns, f"coalesce({fault}, clash)")
-        .toDF(*table.columns, REASON)
+    checked = rows.join(lookup_table(ambiguous, "ambiguous"), ids, "left").selectExpr(
+        *rows.columns, f"coalesce({fault}, clash) AS reason"
     )
-    return checked.where(f"{REASON} IS NULL").drop(REASON), checked.where(f"{REASON} IS NOT NULL")
+    reason = REASON
+    while reason in map(str.lower, table.columns):
+        reason = f"_{reason}"
+    accepted, rejected = checked.where("reason IS NULL").drop("reason"), checked.where("reason IS NOT NULL")
+    return accepted.toDF(*table.columns), rejected.toDF(*table.columns, reason)
+
+
+def _distinct(rows: DataFrame) -> DataFrame:
+    if not any(name in rows.schema.simpleString() for name in ("map<", "variant")):
+        return rows.distinct()
+    return rows.withColumn("content", comparable_row(rows)).dropDuplicates(["content"]).drop("content")

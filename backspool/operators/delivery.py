@@ -1,20 +1,23 @@
 """Handing records to processors on the executors, in order within each interval.
 
-Order makes one interval's calls sequential, but no task has to hold that interval. A heavy one is
-numbered and cut into *legs* by the whole cluster, and its legs then go out one *wave* after
-another. So a task's work is bounded, a lost executor repeats one leg at most, and progress can be
-saved between waves. Light intervals all go in the first wave, for the price of a single shuffle.
+Order makes one interval's calls sequential, but no task has to hold that interval. The keys of a
+heavy one are numbered by the whole cluster to cut it into *legs*, which then go out one *wave* after
+another. Each wave reads only its legs' stretches of time, and the processor is handed from leg to
+leg with all that it remembers. So a task's work is bounded, a lost executor repeats one leg at
+most, and every record is shuffled once. Light intervals all go in the first wave.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
     BooleanType,
     IntegerType,
     LongType,
@@ -24,30 +27,29 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from backspool.model import WORK_KEY, RecordKind
+from backspool.functions.equality import row_bytes
+from backspool.functions.time import add_micros
+from backspool.model import BOUNDS, WORK_KEY, RecordKind
 from backspool.operators.lanes import Lanes
 from backspool.operators.owed import owed_records
 from backspool.operators.range_join import Extent
 from backspool.operators.ranking import number_rows
+from backspool.operators.rows import union_all
+from backspool.operators.running import with_preceding
 from backspool.operators.scans import with_neutral_names
 from backspool.processors import Identity, Processor
-from backspool.processors.courier import HEADER, Courier, Route
-from backspool.sources.parquet import Written, write_measured, write_table
+from backspool.processors.courier import HANDOVER, HEADER, Courier, Route
+from backspool.processors.shared_folder import SharedFolder
+from backspool.sources.parquet import Written, write_measured
 from backspool.sources.schemas import CURSOR
-from backspool.sources.scratch import lookup_table, new_folder, scratch_scope
+from backspool.sources.scratch import broadcast_if_small, materialize, scratch_scope
 
-# About a gigabyte of typical records: an ordinary amount for one task to sort.
-LEG_RECORDS = 4_000_000
 
-_INTERRUPTS = "handshake_required OR error IS NOT NULL"
+class LegSize(NamedTuple):
+    """The most of one interval that a single task delivers, give or take a batch."""
 
-
-@dataclass(frozen=True)
-class Wave:
-    """The written responses of one wave, and the intervals that go on in the next, if any."""
-
-    responses: DataFrame
-    continuing: DataFrame | None
+    records: int = 4_000_000
+    bytes: int = 1 << 30
 
 
 def open_route(processor: Processor, job_name: str, batch_size: int) -> Route:
@@ -58,11 +60,13 @@ def open_route(processor: Processor, job_name: str, batch_size: int) -> Route:
         processor.close()
 
 
-def response_schema(kind: RecordKind, record_schema: StructType) -> StructType:
+def response_schema(kind: RecordKind, record_schema: StructType, findings: str | None = None) -> StructType:
     """The delivery log's schema: that of the platform's response tables, and then some.
 
     ``running_count`` is the attempt's records through the batch, ``acked`` the order key of the
     acked record if the ack counts, and ``new_name`` and ``new_version`` answer a handshake.
+    ``handover`` is the processor on its way to the interval's next leg. Given the columns of
+    ``findings``, the log has a list of them too.
     """
 
     def struct_of(names: tuple[str, ...]) -> StructType:
@@ -88,7 +92,10 @@ def response_schema(kind: RecordKind, record_schema: StructType) -> StructType:
         "new_version": StringType(),
         "error": StringType(),
         "report": StringType(),
+        HANDOVER: BinaryType(),
     }
+    if findings:
+        types["findings"] = ArrayType(StructType.fromDDL(findings))
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
@@ -106,69 +113,88 @@ def deliver(
     log_folder: str,
     *,
     extent: Extent | None = None,
-    leg_records: int = LEG_RECORDS,
-) -> Iterator[Wave]:
+    leg_size: LegSize = LegSize(),
+    acks: SharedFolder | None = None,
+    findings: str | None = None,
+) -> Iterator[DataFrame]:
     """Send each interval of ``work`` the records it owes, until a handshake request or an error.
 
     ``work`` has ``job_id``, the bounds, ``last_event`` and ``redelivery``. Each wave's responses
-    are written under ``log_folder`` before it is yielded, so reading them calls no processor.
+    are written under ``log_folder`` before they are yielded, so reading them calls no processor.
     """
     extent = extent or Extent.measure(work)
     neutral, neutral_kind = with_neutral_names(records, kind)
-    owed = owed_records(neutral, neutral_kind, work, extent).selectExpr(
-        *WORK_KEY, "redelivery", "0L AS n_earlier", *neutral.columns
-    )
-    sizes = owed.groupBy(*WORK_KEY).count()
-    lanes = Lanes.plan(sizes, extent.n_intervals, leg_records)
-    schema = response_schema(kind, records.schema)
-    courier = Courier(routes, records.columns, kind.ids, kind.order, to_arrow_schema(schema))
-
-    def send(rows: DataFrame, wave_no: int) -> DataFrame:
-        ordered = lanes.shuffle(rows).sortWithinPartitions(*WORK_KEY, *neutral_kind.order)
-        return write_table(ordered.mapInArrow(courier, schema), f"{log_folder}/wave={wave_no}")
-
-    if lanes.largest <= leg_records:
-        yield Wave(send(owed, 0), None)
+    schema = response_schema(kind, records.schema, findings)
+    courier = Courier(routes, records.columns, kind.ids, kind.order, to_arrow_schema(schema), acks)
+    owed = owed_records(neutral, neutral_kind, work, extent).withColumn("n_bytes", row_bytes(neutral))
+    # An interval counts as so many records as would fill the same share of a leg.
+    by_bytes = F.ceil(F.sum("n_bytes") / leg_size.bytes * leg_size.records)
+    sizes = owed.groupBy(*WORK_KEY).agg(F.greatest(F.count("*"), by_bytes).alias("count"))
+    lanes = Lanes.plan(sizes, extent.n_intervals, leg_size.records)
+
+    def send(wave_no: int, *parts: DataFrame) -> Written:
+        rows = union_all(parts)
+        handover = F.col(HANDOVER) if wave_no else F.lit(None).cast("binary").alias(HANDOVER)
+        ordered = lanes.shuffle(rows.select(*HEADER, handover, *neutral.columns))
+        log = ordered.sortWithinPartitions(*WORK_KEY, *neutral_kind.order).mapInArrow(courier, schema)
+        return write_measured(log, f"{log_folder}/wave={wave_no}", {"n_continuing": f"count({HANDOVER})"})
+
+    whole = owed.selectExpr("*", "0L AS n_earlier", "false AS more_legs")
+    if lanes.largest <= leg_size.records:
+        yield send(0, whole).read()
         return
 
-    heavy = lookup_table(sizes.where(f"count > {leg_records}"), "heavy")
-    legs = _cut_legs(owed.join(heavy, WORK_KEY, "left_semi"), neutral_kind, routes, leg_records)
-
-    def leg(number: int) -> DataFrame:
-        return owed.sparkSession.read.schema(owed.schema).parquet(f"{legs.path}/leg={number}")
-
-    responses = send(leg(0).unionByName(owed.join(heavy, WORK_KEY, "left_anti")), 0)
-    for number in range(1, legs.metrics["n_legs"]):
-        unbroken = responses.groupBy(*WORK_KEY).agg(F.expr(f"bool_or({_INTERRUPTS}) AS broken")).where("NOT broken")
-        starting = leg(number).select(*WORK_KEY).distinct()
-        continuing = lookup_table(starting.join(unbroken, WORK_KEY, "left_semi"), "continuing")
-        if continuing.isEmpty():
+    heavy = lanes.above(sizes, leg_size.records)
+    legs = _cut_legs(owed.join(heavy, WORK_KEY, "left_semi"), neutral_kind, work, routes, leg_size)
+    extents = Extent.measure_each(legs, "leg")
+    first_legs = _records_of(legs.where("leg = 0"), neutral, neutral_kind, extents[0])
+    wave = send(0, whole.join(heavy, WORK_KEY, "left_anti"), first_legs)
+    for number in range(1, len(extents)):
+        if not wave.metrics["n_continuing"]:
             break
-        yield Wave(responses, continuing)
-        responses = send(leg(number).join(continuing, WORK_KEY, "left_semi"), number)
-    yield Wave(responses, None)
+        yield wave.read()
+        handed = wave.read().selectExpr("interval_start AS origin", "job_id", HANDOVER).dropna()
+        due = broadcast_if_small(legs.where(f"leg = {number}"), extents[number].n_intervals)
+        continuing = handed.join(due, ["origin", "job_id"])
+        openers = continuing.withColumn("interval_start", F.col("origin"))
+        wave = send(number, openers, _records_of(continuing.drop(HANDOVER), neutral, neutral_kind, extents[number]))
+    yield wave.read()
 
 
 def _cut_legs(
-    owed: DataFrame, kind: RecordKind, routes: Mapping[int, Route], leg_records: int
-) -> Written:
-    """Stage the records in one folder per leg number. A leg is a whole number of batches."""
-    leg_size = F.create_map(
-        *(
-            F.lit(value).cast("long")
-            for job_id, route in routes.items()
-            for value in (job_id, max(1, leg_records // route.batch_size) * route.batch_size)
-        )
-    )[F.col("job_id")]
-    distinct = owed.dropDuplicates([*kind.order, *HEADER])
+    owed: DataFrame, kind: RecordKind, work: DataFrame, routes: Mapping[int, Route], leg_size: LegSize
+) -> DataFrame:
+    """The rows of ``work`` once per ``leg`` of whole batches, from its ``first_key`` to its ``last_key``.
+
+    Their bounds are the leg's stretch of time, and ``origin`` is the start of the interval.
+    """
+    batch_sizes = (F.lit(number).cast("long") for job_id, route in routes.items() for number in (job_id, route.batch_size))
+    batch_size, key = F.create_map(*batch_sizes)[F.col("job_id")], F.struct(*kind.order)
+    keys = owed.groupBy(*WORK_KEY, *kind.order).agg(F.max("n_bytes").alias("n_bytes"))
+    batches = (
+        number_rows(keys, WORK_KEY, [*WORK_KEY, *kind.order])
+        .groupBy(*WORK_KEY, F.call_function("div", F.col("row_no") - 1, batch_size).alias("batch_no"))
+        .agg(F.min(key).alias("first_key"), F.max(key).alias("last_key"), F.sum("n_bytes").alias("n_bytes"))
+    )
+    # A batch takes up one place in a leg, or more if it is bulky, but never more than the whole leg.
+    places = F.greatest(F.floor(leg_size.records / batch_size), F.lit(1))
+    taken = F.least(F.greatest(F.ceil(F.col("n_bytes") / leg_size.bytes * places), F.lit(1)), places)
+    batches = materialize(batches.withColumn("taken", taken), "batches").read()
     legs = (
-        number_rows(distinct, WORK_KEY, [*WORK_KEY, *kind.order])
-        .withColumn("leg", F.call_function("div", F.col("row_no") - 1, leg_size))
-        .withColumn("n_earlier", F.col("leg") * leg_size)
-        .drop("row_no")
+        with_preceding(batches, WORK_KEY, "batch_no", F.shiftright("batch_no", 16), sums={"before": "taken"})
+        .groupBy(*WORK_KEY, F.call_function("div", F.col("before"), places).alias("leg"))
+        .agg(*(F.min(name).alias(name) for name in ("batch_no", "first_key")), F.max("last_key").alias("last_key"))
+        .withColumn("more_legs", F.col("leg") < F.max("leg").over(Window.partitionBy(*WORK_KEY)))
+        .withColumn("n_earlier", F.col("batch_no") * batch_size)
     )
-    folder = new_folder(owed.sparkSession, "legs")
-    return write_measured(legs, folder, {"n_legs": "max(leg) + 1"}, partition_by=["leg"])
+    stretch = F.col("first_key")[kind.time], add_micros(F.col("last_key")[kind.time], 1)
+    placed = legs.join(work, WORK_KEY).withColumns({"origin": F.col("interval_start"), **dict(zip(BOUNDS, stretch))})
+    return materialize(placed, "legs").read()
+
+
+def _records_of(legs: DataFrame, records: DataFrame, kind: RecordKind, extent: Extent) -> DataFrame:
+    in_leg = F.struct(*kind.order).between(F.col("first_key"), F.col("last_key"))
+    return owed_records(records, kind, legs, extent).where(in_leg).withColumn("interval_start", F.col("origin"))
 
 
 def process_batches(
@@ -177,12 +203,12 @@ def process_batches(
     intervals: DataFrame,
     route: Route,
     log_folder: str,
-    leg_records: int = LEG_RECORDS,
+    leg_size: LegSize = LegSize(),
 ) -> DataFrame:
     """Run a processor once over the given intervals, without a ledger; returns the written log."""
     work = intervals.selectExpr(
         "*", "0L AS job_id", f"CAST(NULL AS {CURSOR}) AS last_event", "false AS redelivery"
     )
     with scratch_scope(records.sparkSession):
-        *_, last = deliver(records, kind, work, {0: route}, log_folder, leg_records=leg_records)
-    return records.sparkSession.read.schema(last.responses.schema).parquet(log_folder)
+        *_, last = deliver(records, kind, work, {0: route}, log_folder, leg_size=leg_size)
+    return records.sparkSession.read.schema(last.schema).parquet(log_folder)

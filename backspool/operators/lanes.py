@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backspool.model import WORK_KEY
+from backspool.sources.scratch import lookup_table
 
 # Only this many of the largest intervals are placed one by one; the others are placed by hash.
 MAX_PLACED = 10_000
@@ -23,7 +24,7 @@ class Lanes:
     """A shuffle partition, its *lane*, for each interval.
 
     A delivery lasts as long as its fullest task, and hashing a few large intervals would put some
-    of them into the same one.
+    of them into the same one. ``placed`` lists the largest intervals with their ``count`` and ``lane``.
     """
 
     n_lanes: int
@@ -50,11 +51,18 @@ class Lanes:
             load, lane = loads[0]
             heapq.heapreplace(loads, (load + leg, lane))
             chosen.append(lane)
-        placed = top.select(WORK_KEY).append_column("lane", pa.array(chosen, pa.int32()))
+        placed = top.select([*WORK_KEY, "count"]).append_column("lane", pa.array(chosen, pa.int32()))
         return cls(n_lanes, max(counts, default=0), placed)
 
+    def above(self, sizes: DataFrame, limit: int) -> DataFrame:
+        """The intervals of ``sizes`` whose count is above ``limit``, without measuring again if all were placed."""
+        complete = self.placed.num_rows < MAX_PLACED or self.placed["count"][-1].as_py() <= limit
+        known = sizes.sparkSession.createDataFrame(self.placed) if complete else sizes
+        heavy = known.where(F.col("count") > limit).select(*WORK_KEY)
+        return F.broadcast(heavy) if complete else lookup_table(heavy, "heavy")
+
     def shuffle(self, rows: DataFrame) -> DataFrame:
         """Move each row to the lane of its interval."""
-        placed = F.broadcast(rows.sparkSession.createDataFrame(self.placed))
+        placed = F.broadcast(rows.sparkSession.createDataFrame(self.placed.drop_columns("count")))
         lane = F.coalesce("lane", F.pmod(F.hash(*WORK_KEY), self.n_lanes))
         return rows.join(placed, WORK_KEY, "left").repartitionById(self.n_lanes, lane).select(*rows.columns)

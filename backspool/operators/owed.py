@@ -30,7 +30,8 @@ def owed_records(
     records: DataFrame, kind: RecordKind, intervals: DataFrame, extent: Extent | None = None
 ) -> DataFrame:
     """Per interval, its events after the cursor, or all its messages whatever was acked."""
-    return join_intervals(records, kind, intervals, extent).where(is_owed(records, kind))
+    owed = join_intervals(records, kind, intervals, extent).where(is_owed(records, kind))
+    return owed.where(F.col(kind.arrival) <= F.col("deadline")) if kind.arrival else owed
 
 
 def records_behind_cursor(
@@ -104,8 +105,10 @@ def count_stored(
     """Add ``n_records``: the distinct records of the row's ``data_type`` in ``[start, end)``.
 
     With ``after_cursor``, events count only if they follow the row's ``last_event``. The cost is
-    one sort of the record keys, however many consumers' spans cover the same time.
+    one sort of the record keys within the spans' extent, however many spans cover the same time.
     """
+    bounds = spans.selectExpr("data_type", f"{start} AS interval_start", f"{end} AS interval_end")
+    extents = Extent.measure_each(bounds, "data_type")
     data_types = F.lit([kind.data_type for kind in tables])
 
     def on_axis(data_type: Column, time: Column | str) -> Column:
@@ -113,7 +116,7 @@ def count_stored(
         return F.array_position(data_types, data_type) * 2**60 + F.unix_micros(time)
 
     points = union_all(
-        record_keys(records, kind).select(
+        record_keys(records.where(extents[kind.data_type].may_hold(kind.time)), kind).select(
             on_axis(F.lit(kind.data_type), kind.time).alias("axis"),
             (id_text(kind) if after_cursor and kind.resumable else F.lit("")).alias("id"),
             F.hash(*kind.ids).alias("spread"),

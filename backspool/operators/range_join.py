@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import heapq
 import itertools
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import Any, ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,12 @@ from backspool.functions.time import HOUR, micros, within
 from backspool.model import RecordKind
 from backspool.sources.scratch import is_small
 
-# Even a few intervals get this many bins, so that a record meets few that do not hold it.
-_MIN_BINS = 4096
+_LENGTH = "greatest(unix_micros(interval_end) - unix_micros(interval_start), 0)"
+# An interval's length class: its bins are 2 ** class microseconds wide, which is at most its own
+# length and more than a sixteenth of it.
+_CLASS = f"int(log2({_LENGTH})) div 4 * 4"
+# Up to this many bins in all, long intervals may as well use the narrow bins of the shortest.
+_FEW_BINS = 50_000
 # The scan filter names only the longest gaps; records in the others are dropped by the join.
 _MAX_GAPS = 8
 # A shuffled bin is split this many ways, and adaptive execution splits it further if need be.
@@ -28,43 +33,51 @@ class Extent:
     """How many intervals there are, and where and how long they are in microseconds.
 
     ``hours`` holds the distinct pairs of clock hours in which an interval starts and ends, so its
-    size is bounded by the calendar and not by the number of intervals.
+    size is bounded by the calendar and not by the number of intervals. ``n_bins`` is the number of
+    whole bins that the intervals cover, each in its own one of ``length_classes``.
     """
 
-    n_intervals: int
-    first_start: int
-    last_end: int
-    total_length: int
+    n_intervals: int = 0
+    first_start: int = 0
+    last_end: int = 0
+    total_length: int = 0
+    n_bins: int = 0
+    length_classes: Sequence[int] = ()
     hours: Sequence[Sequence[int]] = ()
 
     METRICS: ClassVar[dict[str, str]] = {
         "n_intervals": "count(*)",
         "first_start": "unix_micros(min(interval_start))",
         "last_end": "unix_micros(max(interval_end))",
-        "total_length": "sum(greatest(unix_micros(interval_end) - unix_micros(interval_start), 0D))",
+        "total_length": f"sum(double({_LENGTH}))",
+        "n_bins": f"sum(shiftright({_LENGTH}, int({_CLASS})))",
+        "length_classes": f"collect_set({_CLASS})",
         "hours": "collect_set(array(unix_seconds(interval_start) div 3600, unix_seconds(interval_end) div 3600))",
     }
 
     @classmethod
     def from_metrics(cls, measured: Mapping) -> Extent:
         """Build from :attr:`METRICS` observed while the intervals were written."""
-        *numbers, hours = (measured[name] for name in cls.METRICS)
-        return cls(*(int(number or 0) for number in numbers), hours)
+        *numbers, classes, hours = (measured[name] for name in cls.METRICS)
+        return cls(*(int(number or 0) for number in numbers), sorted(classes), hours)
 
     @classmethod
     def measure(cls, intervals: DataFrame) -> Extent:
         aggregates = (f"{sql} AS {name}" for name, sql in cls.METRICS.items())
         return cls.from_metrics(intervals.selectExpr(*aggregates).first())
 
-    @property
-    def bin_width(self) -> int:
-        """The mean interval length, or less while that keeps the bins few."""
-        return self.total_length // max(self.n_intervals, _MIN_BINS) + 1
-
-    @property
-    def max_bins(self) -> int:
-        """A bound on the (interval, bin) pairs: an interval has at most two partial bins."""
-        return self.total_length // self.bin_width + 2 * self.n_intervals
+    @classmethod
+    def measure_each(cls, intervals: DataFrame, group: str) -> Mapping[Any, Extent]:
+        """The extent for each of the few values of the column ``group``; an empty one for any other."""
+        rows = intervals.groupBy(group).agg(*(F.expr(f"{sql} AS {name}") for name, sql in cls.METRICS.items()))
+        return defaultdict(cls, {row[group]: cls.from_metrics(row) for row in rows.collect()})
+
+    def binning(self) -> tuple[Sequence[int], int]:
+        """The length classes to bin by, and a bound on the (interval, bin) pairs that this gives."""
+        shortest, partial_bins = min(self.length_classes, default=0), 2 * self.n_intervals
+        if self.total_length >> shortest <= max(_FEW_BINS, 2 * self.n_bins):
+            return [shortest], (self.total_length >> shortest) + partial_bins
+        return self.length_classes, self.n_bins + partial_bins
 
     def may_hold(self, time: str) -> Column:
         """A filter for scans: within the outer bounds, and in none of the longest gaps between intervals."""
@@ -86,21 +99,27 @@ def join_intervals(
     and their extent becomes a filter on the scan of ``records``, which may be a stream. The bins
     are broadcast if the extent proves them few. Otherwise the join is salted, because one bin may
     hold a large share of the records.
+
+    No interval's bins are wider than itself, so a record meets few intervals that do not hold it,
+    however long some others are. Where lengths differ widely, it looks in one bin per length class.
     """
     extent = extent or Extent.measure(intervals)
+    classes, max_bins = extent.binning()
+    own_class = f"int({_CLASS})" if len(classes) > 1 else classes[0]
 
-    def bin_of(micros: str) -> str:
-        return f"({micros} - {extent.first_start}) div {extent.bin_width}"
+    def bin_of(micros: str, length_class: int | str) -> str:
+        # A bin is named by its midpoint in half microseconds, which no bin of another class shares.
+        return f"shiftleft(shiftright({micros}, {length_class}) * 2 + 1, {length_class})"
 
-    first_bin = bin_of("unix_micros(interval_start)")
-    last_bin = bin_of("unix_micros(interval_end) - 1")
+    first, last = bin_of("unix_micros(interval_start)", own_class), bin_of("unix_micros(interval_end) - 1", own_class)
     bins = intervals.where("interval_start < interval_end").selectExpr(
-        "*", f"explode(sequence({first_bin}, {last_bin})) AS _bin"
+        "*", f"explode(sequence({first}, {last}, shiftleft(2L, {own_class}))) AS _bin"
     )
-    binned = records.where(extent.may_hold(kind.time)).selectExpr(
-        "*", f"{bin_of(f'unix_micros({kind.time})')} AS _bin"
+    own_bins = [bin_of(f"unix_micros({kind.time})", length_class) for length_class in classes]
+    binned = records.where(extent.may_hold(kind.time)).withColumn(
+        "_bin", F.expr(f"explode(array({', '.join(own_bins)}))" if len(classes) > 1 else own_bins[0])
     )
-    if is_small(extent.max_bins):
+    if is_small(max_bins):
         joined = binned.join(F.broadcast(bins), "_bin")
     else:
         # The partition number also spreads the copies of one record.

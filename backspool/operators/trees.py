@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from backspool.operators.chains import Ladder, chain_ends
 from backspool.sources.scratch import materialize
@@ -21,11 +22,13 @@ def trace_roots(events: DataFrame) -> DataFrame:
     ``status`` is ``ROOTED`` if that event has no parent, ``ORPHANED`` if its parent is not stored,
     and ``CYCLIC``, with neither top nor depth, if there is no last one.
     """
-    traced = chain_ends(_parents(events).toDF("node", "target")).withColumnRenamed("node", "parent_event_id")
+    traced = chain_ends(_parents(events).toDF("node", "target"))
+    # A root matches nothing. It is shuffled by its own id, or all roots would meet in one task.
+    is_parent = F.expr("node = coalesce(parent_event_id, event_id) AND parent_event_id IS NOT NULL")
     return (
         events.select("event_id", "parent_event_id")
         .distinct()
-        .join(traced, "parent_event_id", "left")
+        .join(traced, is_parent, "left")
         .selectExpr(
             "event_id",
             """CASE WHEN NOT ended THEN 'CYCLIC'

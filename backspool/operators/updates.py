@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backspool.model import CONSUMER_KEY, LEDGER_KEY
@@ -17,8 +14,8 @@ from backspool.sources.scratch import materialize
 # Of a key's rows the greatest wins: the newest, then the ledger's own, then the last received.
 NEWEST_WRITE = "struct(last_update, update_id IS NULL, update_id)"
 
-# The most updates of one key that a single task steps through.
-MAX_UPDATES_PER_TASK = 1_000_000
+# The most updates of one key that are stepped through as one array.
+MAX_UPDATES_PER_TASK = 5_000
 
 # A key's state is its row's last_update in microseconds; this stands for having no row.
 _NO_ROW = -(2**63) + 1
@@ -100,22 +97,17 @@ def apply_verdicts(ledger: DataFrame, updates: DataFrame, verdicts: DataFrame) -
 
 
 def _step_through(bids: DataFrame) -> DataFrame:
-    """Add ``found``, the state that each bid meets, by one scan of each key's sorted bids."""
-
-    def scan(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = None
-        for chunk in chunks:
-            names = ("update_id", "first_id", "initial", "expected", "offered")
-            columns = (chunk[name].to_numpy().tolist() for name in names)
-            found = []
-            for update_id, first_id, initial, expected, offered in zip(*columns):
-                found.append(initial if update_id == first_id else state)
-                state = offered if expected == found[-1] else found[-1]
-            yield chunk.append_column("found", pa.array(found, pa.int64()))
-
-    # A key's first update_id is a compact name for the key.
-    ordered = bids.repartition("first_id").sortWithinPartitions("first_id", "update_id")
-    return ordered.mapInArrow(scan, f"{bids.schema.toDDL()}, found BIGINT")
+    """Add ``found``, the state that each bid meets, by folding each key's sorted bids."""
+
+    def step(states: Column, bid: Column) -> Column:
+        state = F.element_at(states, -1)
+        return F.array_append(states, F.when(bid["expected"] == state, bid["offered"]).otherwise(state))
+
+    own = ["update_id", "expected", "offered"]
+    chains = bids.groupBy(*bids.drop(*own).columns).agg(F.sort_array(F.collect_list(F.struct(*own))).alias("bid"))
+    met = chains.withColumn("found", F.slice(F.aggregate("bid", F.array("initial"), step), 1, F.size("bid")))
+    steps = met.select(*bids.drop(*own).columns, F.inline(F.arrays_zip("bid", "found")))
+    return steps.select("*", "bid.*").select(*bids.columns, "found")
 
 
 def _follow_winners(bids: DataFrame) -> DataFrame:

@@ -32,11 +32,15 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class DeploymentReport:
-    """The checked ``settings`` of all jobs, the pass, and each job's resulting ledger rows."""
+    """The checked ``settings`` of all jobs, the pass, and each job's resulting ledger rows.
+
+    ``failures`` has an error for each job whose processor could not be reached or raised one.
+    """
 
     settings: DataFrame
     delivery: PassReport
     ledger: KeyedTable
+    failures: Mapping[int, str]
 
     def merged_into(self, ledger: DataFrame) -> DataFrame:
         """The ledger for the next run. Where jobs share an interval, the highest ``job_id`` wins."""
@@ -59,6 +63,14 @@ class DeploymentReport:
         )
 
 
+class DeploymentFailed(RuntimeError):
+    """Some jobs failed. All others have finished, and ``report`` holds everyone's progress."""
+
+    def __init__(self, report: DeploymentReport) -> None:
+        super().__init__("; ".join(f"job {job_id}: {error}" for job_id, error in sorted(report.failures.items())))
+        self.report = report
+
+
 def run_deployment(
     job_settings: DataFrame,
     ledger: DataFrame,
@@ -72,17 +84,25 @@ def run_deployment(
     Rejected jobs are logged and kept in the written settings; they stop no other job. All jobs
     share one pass, so each record table is scanned for all of them at once. Several jobs may link
     the same processor, and so the resulting ledger rows are kept apart by ``job_id``.
+
+    Raises:
+        DeploymentFailed: After the pass, if any job's processor was unreachable or raised an error.
     """
     settings = write_table(validate_job_settings(job_settings), f"{folder}/settings")
     in_micros = {name: F.unix_micros(name) for name in ("range_start", "range_end")}
-    routes, scopes = {}, []
+    routes, scopes, failures = {}, [], {}
     # One row per deployed job: this is configuration, and it does not grow with the data.
     for row in settings.withColumns(in_micros).collect():
         if row.error is not None:
             logger.warning("job %s (%s) is rejected: %s", row.job_id, row.job_name, row.error)
             continue
-        processor = processor_for(Identity(row.processor_name, row.processor_version))
-        routes[row.job_id] = route = open_route(processor, row.job_name, row.batch_size)
+        try:
+            processor = processor_for(Identity(row.processor_name, row.processor_version))
+            routes[row.job_id] = route = open_route(processor, row.job_name, row.batch_size)
+        except Exception as error:
+            logger.exception("job %s (%s) cannot reach its processor", row.job_id, row.job_name)
+            failures[row.job_id] = f"{type(error).__name__}: {error}"
+            continue
         consumer = Consumer(*route.identity, row.data_type)
         scopes.append(Scope.of(consumer, _settings_of(row), as_of, row.job_id))
 
@@ -92,8 +112,11 @@ def run_deployment(
     work = plan_work(ledger, scopes, as_of)
     report = run_pass(work, routes, tables, results, f"{folder}/responses", as_of)
     if report.error is not None:
-        logger.error("some intervals failed and stay unprocessed: %s", report.error)
-    return DeploymentReport(settings, report, results)
+        failures.update(report.errors().collect())
+    deployment = DeploymentReport(settings, report, results, failures)
+    if failures:
+        raise DeploymentFailed(deployment)
+    return deployment
 
 
 def _settings_of(row: Row) -> ReplaySettings:

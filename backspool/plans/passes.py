@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -13,21 +14,22 @@ from pyspark.sql import functions as F
 from backspool.functions.ordering import HAS_CURSOR
 from backspool.model import WORK_KEY, RecordKind
 from backspool.operators.checkpoints import save_event_checkpoints, save_session_checkpoints
-from backspool.operators.delivery import LEG_RECORDS, Wave, deliver
+from backspool.operators.delivery import LegSize, deliver
 from backspool.operators.ledger import complete_intervals
 from backspool.operators.owed import with_count_behind_cursor
 from backspool.operators.range_join import Extent
 from backspool.operators.responses import HANDSHAKE_OUTCOME
-from backspool.operators.rows import union_all
+from backspool.plans.findings import FindingsTable
+from backspool.plans.saved_acks import SavedAcks
 from backspool.processors import Identity
-from backspool.processors.courier import Route
+from backspool.processors.courier import HANDOVER, Route
 from backspool.session import map_concurrently
 from backspool.sources.parquet import Written, empty_table
 from backspool.sources.revisions import KeyedTable
 from backspool.sources.schemas import LEDGER
 from backspool.sources.scratch import scratch_scope
 
-_SETTLED = f"job_id BIGINT, action STRING, {LEDGER}, outcome STRING, n_sent BIGINT, n_batches BIGINT"
+_SETTLED = f"job_id BIGINT, action STRING, {LEDGER}, outcome STRING, n_sent BIGINT, n_batches BIGINT, error STRING"
 
 _CLAIM_METRICS = {
     **Extent.METRICS,
@@ -37,7 +39,6 @@ _CLAIM_METRICS = {
 _SETTLE_METRICS = {
     "n_completed": "count_if(processed)",
     "n_to_retry": "count_if(outcome = 'CONTINUE')",
-    "n_advanced": "count_if(processed OR saved)",
     "error": "min(error)",
     "new_identity": "min(if(outcome = 'STOP', array(new_name, new_version), NULL))",
 }
@@ -63,6 +64,10 @@ class PassReport:
         rows = self.spark.read.schema(_SETTLED).parquet(*(wave.path for wave in self.waves))
         return rows.where("outcome != 'RUNNING'")
 
+    def errors(self) -> DataFrame:
+        """One ``error`` per ``job_id`` whose processor raised any."""
+        return self.intervals().groupBy("job_id").agg(F.min("error").alias("error")).dropna()
+
     @property
     def n_intervals(self) -> int:
         return self.extent.n_intervals
@@ -75,11 +80,6 @@ class PassReport:
     def n_to_retry(self) -> int:
         return sum(self._measured("n_to_retry"))
 
-    @property
-    def advanced(self) -> bool:
-        """Whether another pass would have less to send."""
-        return any(self._measured("n_advanced"))
-
     @property
     def error(self) -> str | None:
         return next(self._measured("error"), None)
@@ -100,16 +100,17 @@ def run_pass(
     log_folder: str,
     as_of: datetime,
     *,
-    based_on: int | None = None,
-    leg_records: int = LEG_RECORDS,
+    leg_size: LegSize = LegSize(),
+    saved_acks: SavedAcks | None = None,
+    findings: FindingsTable | None = None,
 ) -> PassReport:
     """Deliver the planned ``work`` of all jobs together, each by the route of its ``job_id``.
 
     The intervals are committed as unprocessed before anything is sent, and again after each wave
     with their checkpoints, so the ledger is fit to restart from wherever the pass breaks off.
-    ``based_on`` is the ledger revision that the work was planned from.
+    ``saved_acks`` covers the time in between. A wave's ``findings`` are stored before its checkpoints.
     """
-    claim = ledger.commit(work, based_on, _CLAIM_METRICS)
+    claim = ledger.commit(work, _CLAIM_METRICS)
     extent = Extent.from_metrics(claim.written.metrics)
 
     def deliver_and_settle(kind: RecordKind) -> list[Written]:
@@ -121,50 +122,45 @@ def run_pass(
             routes,
             f"{log_folder}/{kind.data_type}/revision={claim.revision}",
             extent=extent,
-            leg_records=leg_records,
+            leg_size=leg_size,
+            acks=acks,
+            findings=findings and findings.columns,
         )
         if kind.resumable and claim.written.metrics["n_cursors"]:
             running = with_count_behind_cursor(claimed, WORK_KEY, tables[kind], kind, extent)
         else:
             running = claimed.selectExpr("*", "0L AS n_before")
-        commit, settled = claim, []
-        for wave in waves:
+        settled = []
+        for responses in waves:
+            if findings is not None:
+                findings.add(responses, extent)
             if settled:
                 running = settled[-1].read().where("outcome = 'RUNNING'").select(*running.columns)
-            rows = _settle(running, wave, kind, as_of)
-            commit = ledger.commit(rows, commit.revision, _SETTLE_METRICS)
-            settled.append(commit.written)
+            settled.append(ledger.commit(_settle(running, responses, kind, as_of), _SETTLE_METRICS).written)
         return settled
 
     kinds = [kind for kind in tables if kind.data_type in claim.written.metrics["data_types"]]
-    with scratch_scope(ledger.spark):
+    recording = saved_acks.recording(claim.revision) if saved_acks else nullcontext()
+    with scratch_scope(ledger.spark), recording as acks:
         written = list(itertools.chain(*map_concurrently(ledger.spark, deliver_and_settle, kinds)))
     ledger.compact_if_long()
     return PassReport(ledger.spark, claim.revision, extent, written)
 
 
-def _settle(running: DataFrame, wave: Wave, kind: RecordKind, as_of: datetime) -> DataFrame:
+def _settle(running: DataFrame, responses: DataFrame, kind: RecordKind, as_of: datetime) -> DataFrame:
     """Fold one wave's responses into the ledger rows of the intervals that took part in it."""
     if kind.resumable:
-        rows = save_event_checkpoints(
-            running, wave.responses, WORK_KEY, as_of, n_before="n_before", kind=kind
-        )
+        rows = save_event_checkpoints(running, responses, WORK_KEY, as_of, n_before="n_before", kind=kind)
     else:
-        rows = save_session_checkpoints(running, wave.responses, WORK_KEY, as_of)
-        rows = rows.selectExpr(*running.columns, "false AS saved")
-    calls = wave.responses.selectExpr("*", "false AS continues")
-    if wave.continuing is not None:
-        calls = union_all([calls, wave.continuing.selectExpr("*", "true AS continues")])
-    totals = calls.groupBy(*WORK_KEY).agg(
+        rows = save_session_checkpoints(running, responses, WORK_KEY, as_of)
+    totals = responses.groupBy(*WORK_KEY).agg(
         F.expr("max(running_count) AS n_sent"),
         F.expr("max(batch_no) + 1 AS n_batches"),
-        *(
-            F.expr(f"max({name}) AS {name}")
-            for name in ("continues", "handshake_required", "new_name", "new_version", "error")
-        ),
+        F.expr(f"count({HANDOVER}) > 0 AS continues"),
+        *(F.expr(f"max({name}) AS {name}") for name in ("handshake_required", "new_name", "new_version", "error")),
     )
     ended = rows.join(totals, WORK_KEY, "left").selectExpr(
-        *rows.columns,
+        *running.columns,
         "coalesce(n_sent, 0) AS n_sent",
         "coalesce(n_batches, 0) AS n_batches",
         "new_name",

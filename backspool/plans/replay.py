@@ -3,41 +3,51 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from backspool.functions.time import from_micros, instant
 from backspool.model import BOUNDS, CONSUMER_KEY, KINDS, LEDGER_KEY, PASS_KEY, Consumer, RecordKind
-from backspool.operators.delivery import LEG_RECORDS, open_route, response_schema
+from backspool.operators.delivery import LegSize, open_route, response_schema
 from backspool.operators.intervals import mature_intervals
 from backspool.operators.ledger import blank_state, scan_ledger
 from backspool.operators.rows import union_all
+from backspool.plans.findings import FindingsTable
 from backspool.plans.passes import PassReport, run_pass
+from backspool.plans.saved_acks import SavedAcks
 from backspool.plans.work import Scope, plan_work
 from backspool.processors import Identity, Processor
 from backspool.processors.courier import Route
 from backspool.settings import ReplaySettings, SettingsError
+from backspool.sources.files import folder_name
 from backspool.sources.parquet import empty_table, read_if_present
 from backspool.sources.revisions import KeyedTable
 from backspool.sources.schemas import LEDGER
 
-# A run gives up after this many passes in a row that were interrupted before any progress.
-MAX_FRUITLESS_PASSES = 3
-
 logger = logging.getLogger(__name__)
 
 
 class Replay:
     """A replay job whose ``ledger`` and delivery log live under ``folder``.
 
-    Any number of jobs and processor versions that read the same tables may share a folder. ``kind``
-    names the time and id columns of a table other than the platform's events and messages;
-    ``leg_records`` bounds the records of one interval that a single task delivers.
+    Any number of jobs and processor versions that read the same tables may share a folder, as long
+    as no two work on the same interval of the same processor version at once.
+
+    Args:
+        kind: The time and id columns of a table other than the platform's events and messages.
+        findings: Where the rows go that the processor emits.
+        durable_acks: Save each event ack before the next batch is sent. Tasks do that with pyarrow,
+            so turn it off for a folder that only Spark can reach; progress is then saved per wave.
+        leg_records: The most records of one interval that a single task delivers.
+        leg_bytes: The same in bytes. Neither changes what the processor sees.
+        deadline: For a ``kind`` with an arrival column, the time by which an interval's records must
+            have been stored, as an expression over its bounds.
     """
 
     def __init__(
@@ -48,21 +58,28 @@ class Replay:
         folder: str,
         *,
         kind: RecordKind | None = None,
-        leg_records: int = LEG_RECORDS,
+        findings: FindingsTable | None = None,
+        durable_acks: bool = True,
+        leg_records: int = LegSize().records,
+        leg_bytes: int = LegSize().bytes,
+        deadline: Column | None = None,
     ) -> None:
         self.kind = kind or KINDS[settings.data_type]
         if self.kind.data_type != settings.data_type:
             raise SettingsError(f"the job replays {settings.data_type}, not {self.kind.data_type}")
         if settings.stale_after < timedelta(0):
             raise SettingsError("with a negative stale_after, no interval would ever stay finished")
-        if leg_records <= 0:
-            raise SettingsError(f"leg_records must be positive, not {leg_records}")
+        if leg_records <= 0 or leg_bytes <= 0:
+            raise SettingsError("leg_records and leg_bytes must be positive")
         self.spark = spark
         self.settings = settings
         self.processor = processor
-        self.leg_records = leg_records
+        self.findings = findings
+        self.leg_size = LegSize(leg_records, leg_bytes)
         self.ledger = KeyedTable(spark, f"{folder}/ledger", LEDGER, LEDGER_KEY)
         self._log_folder = f"{folder}/responses"
+        self._ack_folder = f"{folder}/acks" if durable_acks and self.kind.resumable else None
+        self._deadline = deadline
 
     def connect(self) -> Route:
         """Ask the processor for its identity."""
@@ -74,54 +91,52 @@ class Replay:
         as_of: datetime | None = None,
         *,
         max_intervals: int | None = None,
+        max_retries: int | None = None,
         route: Route | None = None,
     ) -> RunReport:
         """Run passes until nothing is owed at the clock ``as_of``, by default now.
 
-        Intervals interrupted by a handshake are resumed from the written ledger. If the processor
-        comes back under another identity, the run ends early and reports it; the next run then
-        replays everything to the new one. ``max_intervals`` caps each pass, not the run. A caller
-        that has just checked the identity with :meth:`connect` passes that ``route`` on.
+        Intervals interrupted by a handshake are resumed from the written ledger after the settings'
+        ``delay``, as often as it takes unless ``max_retries`` is given. If the processor comes back
+        under another identity, the run ends early and reports it; the next run then replays
+        everything to the new one. ``max_intervals`` caps each pass, not the run. A caller that has
+        just checked the identity with :meth:`connect` passes that ``route`` on.
 
         Raises:
-            ReplayFailed: The processor raised an error, or keeps asking for handshakes.
-            WriteConflict: Another instance wrote the same intervals first.
+            ReplayFailed: The processor raised an error, or used up ``max_retries``.
         """
         as_of = as_of or datetime.now(UTC)
         route = route or self.connect()
         passes: list[PassReport] = []
         report = RunReport(self, route.identity, records.schema, passes)
-        fruitless = 0
-        while fruitless < MAX_FRUITLESS_PASSES:
-            last = self._run_pass(route, records, as_of, max_intervals, None)
+        n_retries = 0
+        while True:
+            last = self._run_pass(route, records, as_of, max_intervals)
             passes.append(last)
             if last.error is not None:
                 raise ReplayFailed(f"processor {route.identity} failed: {last.error}", report)
             if last.new_identity is not None:
                 logger.warning("stopped: %s came back as %s", route.identity, last.new_identity)
                 return report
-            if not last.n_to_retry and last.n_intervals != max_intervals:
+            if last.n_to_retry:
+                if n_retries == max_retries:
+                    raise ReplayFailed(f"processor {route.identity} keeps asking for handshakes", report)
+                n_retries += 1
+                logger.warning("%s asked for a handshake in %d intervals", route.identity, last.n_to_retry)
+                time.sleep(max(self.settings.delay.total_seconds(), 0))
+            elif last.n_intervals != max_intervals:
                 return report
-            fruitless = 0 if last.advanced else fruitless + 1
-        raise ReplayFailed(f"processor {route.identity} keeps asking for handshakes", report)
 
-    def run_pass(
-        self,
-        records: DataFrame,
-        as_of: datetime,
-        *,
-        max_intervals: int | None = None,
-        lease: timedelta | None = None,
-    ) -> PassReport:
+    def run_pass(self, records: DataFrame, as_of: datetime, *, max_intervals: int | None = None) -> PassReport:
         """Run a single pass and leave it to the caller to act on interruptions and errors."""
-        return self._run_pass(self.connect(), records, as_of, max_intervals, lease)
+        return self._run_pass(self.connect(), records, as_of, max_intervals)
 
     def register(self, intervals: DataFrame, as_of: datetime) -> None:
         """Continue the ledger with the given contiguous bounds instead of the regular grid.
 
         Time that the ledger already reaches is cut off, and intervals within the lag are left out.
         """
-        identity, revision = self.connect().identity, self.ledger.latest_revision()
+        identity = self.connect().identity
         frontier = self.intervals_of(identity).selectExpr("unix_micros(max(interval_end))").first()[0]
         start = F.greatest("interval_start", instant(self.settings.start if frontier is None else frontier))
         owner = (F.lit(value).alias(name) for name, value in zip(CONSUMER_KEY, self._consumer(identity)))
@@ -130,7 +145,7 @@ class Replay:
             .where("mature AND interval_start < interval_end")
             .select(*owner, *BOUNDS)
         )
-        self.ledger.commit(new.withColumns(blank_state(as_of)), revision)
+        self.ledger.commit(new.withColumns(blank_state(as_of)))
 
     def intervals_of(self, identity: Identity) -> DataFrame:
         """The current ledger rows of one processor identity in the job's range."""
@@ -150,21 +165,16 @@ class Replay:
     def _consumer(self, identity: Identity) -> Consumer:
         return Consumer(*identity, self.kind.data_type)
 
-    def _run_pass(
-        self,
-        route: Route,
-        records: DataFrame,
-        as_of: datetime,
-        max_intervals: int | None,
-        lease: timedelta | None,
-    ) -> PassReport:
+    def _run_pass(self, route: Route, records: DataFrame, as_of: datetime, max_intervals: int | None) -> PassReport:
         if max_intervals is not None and max_intervals <= 0:
             raise SettingsError(f"max_intervals must be positive, not {max_intervals}")
         scope = Scope.of(self._consumer(route.identity), self.settings, as_of)
-        revision = self.ledger.latest_revision()
-        work = plan_work(
-            self.ledger.read(revision), [scope], as_of, max_intervals=max_intervals, lease=lease
-        )
+        saved_acks = None
+        if self._ack_folder is not None:
+            own_folder = f"{self._ack_folder}/{folder_name(route.job_name, *route.identity)}"
+            saved_acks = SavedAcks(own_folder, self.ledger, scope.consumer)
+            saved_acks.recover(records, self.kind, as_of)
+        work = plan_work(self.ledger.read(), [scope], as_of, max_intervals=max_intervals, deadline=self._deadline)
         report = run_pass(
             work,
             {scope.job_id: route},
@@ -172,8 +182,9 @@ class Replay:
             self.ledger,
             self._log_folder,
             as_of,
-            based_on=revision,
-            leg_records=self.leg_records,
+            leg_size=self.leg_size,
+            saved_acks=saved_acks,
+            findings=self.findings,
         )
         logger.info(
             "%s: completed %d of %d intervals", route.identity, report.n_completed, report.n_intervals

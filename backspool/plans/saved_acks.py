@@ -1,0 +1,60 @@
+"""Event acks that tasks save batch by batch, for a pass that dies before it can write the ledger."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from backspool.model import LEDGER_KEY, Consumer, RecordKind
+from backspool.operators.checkpoints import save_event_checkpoints
+from backspool.operators.delivery import response_schema
+from backspool.operators.ledger import may_belong_to
+from backspool.processors.courier import ACK_COLUMNS
+from backspool.processors.shared_folder import SharedFolder
+from backspool.sources.files import OwnFolder, exists, full_uri, list_partitions, make_folder
+from backspool.sources.revisions import KeyedTable
+
+
+@dataclass(frozen=True)
+class SavedAcks:
+    """The acks of one job's passes, as ``pass=ID/revision=N`` under ``folder``.
+
+    N is the revision of ``ledger`` that claimed the pass's intervals. A pass that ends removes its
+    acks, so any that are found belong to one that died.
+    """
+
+    folder: str
+    ledger: KeyedTable
+    consumer: Consumer
+
+    @contextmanager
+    def recording(self, revision: int) -> Iterator[SharedFolder]:
+        """Where the tasks of a pass save their acks. These stay if the block ends in an exception."""
+        own = OwnFolder(self.ledger.spark, self.folder, "pass")
+        yield SharedFolder(full_uri(self.ledger.spark, f"{own.path}/revision={revision}"))
+        own.remove()
+
+    def recover(self, records: DataFrame, kind: RecordKind, as_of: datetime) -> None:
+        """Move the ledger's cursors to the acks of passes that died, once."""
+        spark = self.ledger.spark
+        for number in list_partitions(spark, self.folder, "pass"):
+            folder = f"{self.folder}/pass={number}"
+            if exists(spark, f"{folder}/recovered"):
+                continue
+            for revision in list_partitions(spark, folder, "revision"):
+                log_schema = response_schema(kind, records.schema)
+                reader = spark.read.schema(StructType([log_schema[name] for name in ACK_COLUMNS]))
+                self._apply(reader.parquet(f"{folder}/revision={revision}"), revision, kind, as_of)
+            make_folder(spark, f"{folder}/recovered")
+
+    def _apply(self, acks: DataFrame, revision: int, kind: RecordKind, as_of: datetime) -> None:
+        claimed, current = (self.ledger.read(n).where(may_belong_to([self.consumer])) for n in (revision, None))
+        # A row that a later pass has finished or claimed again is no longer the dead pass's to write.
+        left_open = claimed.join(current.where("NOT processed"), [*LEDGER_KEY, "last_update"], "left_semi")
+        rows = save_event_checkpoints(left_open.select(*claimed.columns), acks, ["interval_start"], as_of, kind=kind)
+        self.ledger.commit(rows.where("saved"))

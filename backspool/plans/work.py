@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backspool.functions.time import instant, micros
@@ -69,13 +69,16 @@ def plan_work(
     as_of: datetime,
     *,
     max_intervals: int | None = None,
-    lease: timedelta | None = None,
+    deadline: Column | None = None,
 ) -> DataFrame:
     """Every job's owed intervals, as unprocessed ledger rows with ``job_id`` and ``action``.
 
     Unfinished rows are ``RESUMED``, stale ones ``REOPENED``, and ``NEW`` intervals continue from
     the end of the job's rows as far as the lag allows; earlier gaps stay. ``max_intervals`` keeps
-    each job's oldest ones. Unfinished rows written within ``lease`` are left to their writer.
+    each job's oldest ones.
+
+    With ``deadline``, an expression over the bounds, an interval is owed only from then on, and new
+    intervals follow even those of the job's rows that lie beyond the clock.
     """
     rows = [{**vars(scope), **scope.consumer._asdict()} for scope in scopes]
     jobs = ledger.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _SCOPES))
@@ -83,11 +86,11 @@ def plan_work(
     known = (
         ledger.where(may_belong_to(scope.consumer for scope in scopes))
         .join(jobs, CONSUMER_KEY)
-        .where("range_start <= interval_start AND interval_start < coalesce(range_end, horizon)")
+        .where("range_start <= interval_start")
     )
+    if deadline is None:
+        known = known.where("interval_start < coalesce(range_end, horizon)")
     due = known.where(due_reason(F.col("stale_before")).isNotNull())
-    if lease is not None:
-        due = due.where(F.col("processed") | (F.col("last_update") <= instant(as_of - lease)))
     due = due.selectExpr(
         "job_id", "if(processed, 'REOPENED', 'RESUMED') AS action", *ledger.columns
     ).withColumns({"processed": F.expr("false"), "last_update": instant(as_of)})
@@ -103,4 +106,6 @@ def plan_work(
         .withColumns(blank_state(as_of))
     )
     work = due.unionByName(new)
+    if deadline is not None:
+        work = work.withColumn("deadline", deadline).where(F.col("deadline") <= instant(as_of))
     return work if max_intervals is None else first_due_intervals(work, max_intervals, ["job_id"])

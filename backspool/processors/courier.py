@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import itertools
 import json
 import operator
+import pickle
 import time
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import UTC
 from typing import Any, NamedTuple
@@ -14,11 +17,17 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 
 from backspool.processors.protocol import Batch, Identity, Processor
+from backspool.processors.shared_folder import SharedFolder
 
 # The columns that precede a record's own; they are equal throughout one leg of an interval.
-HEADER = ["interval_start", "job_id", "redelivery", "n_earlier"]
+HEADER = ["interval_start", "job_id", "redelivery", "n_earlier", "more_legs"]
+# The column after those. It is null except in a row that opens a later leg, and holds no record.
+HANDOVER = "handover"
+# What is saved of each ack before the next batch is sent.
+ACK_COLUMNS = ["interval_start", "batch_no", "running_count", "acked"]
 
 _LOG_ROWS_PER_CHUNK = 1000
 
@@ -35,7 +44,8 @@ class Route(NamedTuple):
 class Courier:
     """A ``mapInArrow`` function from sorted records to one log row per call.
 
-    It holds one Arrow chunk and one batch at a time, never a whole interval.
+    It holds one Arrow chunk and a batch or two at a time, never a whole interval. With ``acks`` it
+    keeps each interval's latest ack in that folder, where it outlives the task and the run.
     """
 
     def __init__(
@@ -45,39 +55,51 @@ class Courier:
         ids: Sequence[str],
         order: Sequence[str],
         log_schema: pa.Schema,
+        acks: SharedFolder | None = None,
     ) -> None:
-        self.routes = dict(routes)
+        self.routes = {job_id: route._replace(processor=None) for job_id, route in routes.items()}
+        self.originals = {job_id: cloudpickle.dumps((route.processor, False)) for job_id, route in routes.items()}
         self.columns = list(columns)
         self.ids = tuple(ids)
         self.order = tuple(order)
         self.log_schema = log_schema
+        self.acks = acks
 
     def __call__(self, chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         legs = itertools.groupby(self._pieces(chunks), key=operator.itemgetter(0))
-        log = (
-            entry
-            for header, pieces in legs
-            for entry in self._send_leg(header, (piece for _, piece in pieces))
-        )
-        try:
-            while entries := list(itertools.islice(log, _LOG_ROWS_PER_CHUNK)):
-                yield pa.RecordBatch.from_pylist(entries, self.log_schema)
-        finally:
-            for route in self.routes.values():
-                route.processor.close()
+        log = (entry for header, pieces in legs for entry in self._send_leg(header, (piece for _, piece in pieces)))
+        while entries := list(itertools.islice(log, _LOG_ROWS_PER_CHUNK)):
+            yield pa.RecordBatch.from_pylist(entries, self.log_schema)
 
     def _pieces(self, chunks: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, pa.RecordBatch]]:
-        """Split chunks where the interval changes, and take the header off the records."""
+        """Split chunks where the interval changes, and take the header off the rows."""
         for chunk in chunks:
-            headers = chunk.select(HEADER)
-            records = chunk.drop_columns(HEADER).rename_columns(self.columns)
+            headers, rows = chunk.select(HEADER), chunk.drop_columns(HEADER)
             starts = np.flatnonzero(_differs_from_previous(headers))
             for start, end in itertools.pairwise([*starts, chunk.num_rows]):
-                yield headers.slice(start, 1).to_pylist()[0], records.slice(start, end - start)
-
-    def _send_leg(self, header: dict, pieces: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+                yield headers.slice(start, 1).to_pylist()[0], rows.slice(start, end - start)
+
+    def _send_leg(self, header: dict, pieces: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        """Serve one leg with one copy of the processor, which the last entry hands over to the next leg."""
+        first = next(pieces)
+        handover = first[HANDOVER][0].as_py()
+        rows = itertools.chain([first.slice(1) if handover else first], pieces)
+        records = (piece.drop_columns(HANDOVER).rename_columns(self.columns) for piece in rows if piece.num_rows)
+        processor, connected = cloudpickle.loads(handover or self.originals[header["job_id"]])
+        with contextlib.closing(processor):
+            entries = self._send_batches(header, records, processor, connected)
+            for entry, following in itertools.pairwise(itertools.chain(entries, [None])):
+                if following is None and header["more_legs"] and not _interrupts(entry):
+                    entry[HANDOVER] = _hand_over(processor)
+                yield entry
+
+    def _send_batches(
+        self, header: dict, pieces: Iterable[pa.RecordBatch], processor: Processor, connected: bool
+    ) -> Iterator[dict]:
         route = self.routes[header["job_id"]]
         start, n_sent = header["interval_start"].astimezone(UTC), header["n_earlier"]
+        # A task that runs again gets a file of its own, so a saved ack never moves back.
+        ack_file, ack_schema = uuid.uuid4().hex, pa.schema(map(self.log_schema.field, ACK_COLUMNS))
         for records in _cut(_without_copies(pieces, self.ids), route.batch_size):
             batch_no = n_sent // route.batch_size
             n_sent += records.num_rows
@@ -92,23 +114,31 @@ class Courier:
                 "last_id": batch.id_at(-1),
                 "n_records": records.num_rows,
                 "running_count": n_sent,
-                **self._call(route.processor, batch),
+                **self._call(processor, batch, None if connected else route.identity),
             }
+            connected = True
+            if self.acks is not None and "acked" in entry:
+                self.acks.put(ack_file, pa.Table.from_pylist([entry], ack_schema))
             yield entry
-            if entry["handshake_required"] or "error" in entry:
+            if _interrupts(entry):
                 return
 
-    def _call(self, processor: Processor, batch: Batch) -> dict[str, Any]:
+    def _call(self, processor: Processor, batch: Batch, connect_as: Identity | None) -> dict[str, Any]:
         # An error is logged rather than raised: a failed task would be run again and repeat
-        # every other interval in it, and the acks given so far would be lost.
+        # every other interval in it.
         entry = {"handshake_required": False, "sent_at": time.time_ns() // 1000}
         try:
+            if connect_as is not None and (found := Identity(*processor.connect(batch.job_name))) != connect_as:
+                # The batch is withheld, and the interval stops as after a handshake.
+                return entry | {"handshake_required": True, "new_name": found.name, "new_version": found.version}
             response = processor.process(batch)
             entry["responded_at"] = time.time_ns() // 1000
             position = None if response.ack is None else _position_of(batch, response.ack)
             entry["ack_id"] = response.ack
             if response.report is not None:
                 entry["report"] = json.dumps(response.report)
+            if response.findings:
+                entry["findings"] = pa.scalar(response.findings, self.log_schema.field("findings").type)
             if response.handshake_required:
                 entry["handshake_required"] = True
                 entry["new_name"], entry["new_version"] = processor.connect(batch.job_name)
@@ -119,6 +149,19 @@ class Courier:
         return entry
 
 
+def _interrupts(entry: dict) -> bool:
+    return entry["handshake_required"] or "error" in entry
+
+
+def _hand_over(processor: Processor) -> bytes:
+    """The pickled processor, and whether it is still connected."""
+    try:
+        return cloudpickle.dumps((processor, True))
+    except (TypeError, pickle.PicklingError):
+        processor.close()
+        return cloudpickle.dumps((processor, False))
+
+
 def _differs_from_previous(rows: pa.RecordBatch) -> np.ndarray:
     changes = (pc.not_equal(column[1:], column[:-1]) for column in rows.columns)
     differs = np.ones(rows.num_rows, dtype=bool)

@@ -1,15 +1,18 @@
 """A processor that runs as a separate program, in any language.
 
-Each task starts the program once and talks to it over its standard input and output:
+The program is started once per interval, and is spoken to over its standard input and output:
 
-* request ``{"call": "connect", "job_name": ...}``, answer ``{"name": ..., "version": ...}``;
+* request ``{"call": "connect", "job_name": ..., "state": ...}``, always the first, answer ``{"name": ..., "version": ...}``;
 * request ``{"call": "process", "job_name": ..., "interval_start": ..., "batch_no": ...,
   "redelivery": ..., "id_columns": [...], "n_bytes": N}`` followed by the records as N bytes of
-  Arrow IPC stream, answer ``{"ack": ..., "handshake_required": ..., "report": ...}``, in which
-  every field is optional.
+  Arrow IPC stream, answer ``{"ack": ..., "handshake_required": ..., "report": ...,
+  "findings": [...]}``, in which every field is optional.
 
 Requests and answers are one line of JSON each. The program ends when its input does. It may do
 the work itself or forward it to a service elsewhere.
+
+A very large interval moves from machine to machine. A program that remembers anything should
+therefore print ``{"state": ...}`` as it ends; its successor gets that ``state``, and otherwise null.
 """
 
 from __future__ import annotations
@@ -36,9 +39,11 @@ class ExternalProcessor(Processor):
         self.command = list(command)
         self.timeout = timeout
         self._program: subprocess.Popen | None = None
+        self._state = None
 
     def connect(self, job_name: str) -> Identity:
-        answer = self._ask({"call": "connect", "job_name": job_name})
+        answer = self._ask({"call": "connect", "job_name": job_name, "state": self._state})
+        self._state = None
         return Identity(answer["name"], answer["version"])
 
     def process(self, batch: Batch) -> Response:
@@ -60,10 +65,12 @@ class ExternalProcessor(Processor):
     def close(self) -> None:
         program, self._program = self._program, None
         if program is not None:
+            last_words = b""
             with contextlib.suppress(subprocess.TimeoutExpired):
-                program.communicate(timeout=self.timeout)
+                last_words, _ = program.communicate(timeout=self.timeout)
             program.kill()
-            program.wait()
+            if program.wait() == 0 and last_words.strip():
+                self._state = json.loads(last_words)["state"]
 
     def _ask(self, request: dict, payload: bytes | pa.Buffer = b"") -> dict:
         if self._program is None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from typing import Any, NamedTuple
 
@@ -50,23 +50,29 @@ class Response(NamedTuple):
         handshake_required: The processor has lost its place. The ack is discarded, the rest of
             the interval is held back, and the processor is asked for its identity again.
         report: Anything to keep with the response in the delivery log, as JSON.
+        findings: Any number of rows for the replay's findings table, if it has one.
     """
 
     ack: Any = None
     handshake_required: bool = False
     report: Mapping[str, Any] | None = None
+    findings: Sequence[Mapping[str, Any]] = ()
 
 
 class Processor(ABC):
-    """Receives a replay. It is pickled, and each task works with a copy of its own.
+    """Receives a replay. Each attempt at an interval gets a fresh, pickled copy, which is connected first.
 
-    One interval's batches arrive one at a time and in order, while different intervals run in
-    parallel. Delivery is at least once, so processing must be idempotent per record id.
+    That copy gets all the attempt's batches, one at a time and in order, so it may remember what it
+    likes; different intervals run in parallel. Delivery is at least once, so processing must be
+    idempotent per record id.
+
+    In a very large interval the copy moves from task to task by being pickled again. If it holds
+    something that cannot be, such as a connection, it is closed first and connected again afterwards.
     """
 
     @abstractmethod
     def connect(self, job_name: str) -> Identity:
-        """Report name and version. Called before a run and after each handshake request."""
+        """Report name and version. Called before a run, before an interval and after a handshake request."""
 
     @abstractmethod
     def process(self, batch: Batch) -> Response:

@@ -5,10 +5,13 @@ The drills take a record of type ``Restart`` as the sign that the processor went
 
 from __future__ import annotations
 
+import uuid
+
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from backspool.processors.protocol import Batch, Identity, Processor, Response
+from backspool.processors.shared_folder import SharedFolder
 
 
 def _body_bytes(batch: Batch) -> pa.ChunkedArray:
@@ -101,3 +104,59 @@ class UpgradedOnRestart(Processor):
         if restarted:
             self.identity = Identity(self.identity.name, self.next_version)
         return Response(batch.id_at(-1), restarted)
+
+
+class KeepsReceipts(Processor):
+    """Acks whole batches of events, after filing their ids and order in ``receipts``.
+
+    On receiving the event ``dies_at`` it takes its run down: no copy answers any more.
+    """
+
+    def __init__(self, name: str, version: str, receipts: SharedFolder, dies_at: str | None = None) -> None:
+        self.identity = Identity(name, version)
+        self.receipts = receipts
+        self.dies_at = dies_at
+
+    def connect(self, job_name: str) -> Identity:
+        return self.identity
+
+    def process(self, batch: Batch) -> Response:
+        if not self.receipts.has("last"):
+            receipt = batch.records.select(["event_id", "start_ts"])
+            receipt = receipt.append_column("interval_start", pa.repeat(batch.interval_start, receipt.num_rows))
+            fatal = self.dies_at in _as_list(receipt["event_id"])
+            self.receipts.put("last" if fatal else uuid.uuid4().hex, receipt)
+            if not fatal:
+                return ack_last(batch)
+        # Unlike an error, an exit is not logged and settled: the task fails, and the run with it.
+        raise SystemExit("the drill ends this run")
+
+
+class SequenceChecker(Processor):
+    """Finds the messages whose sequence is below that of the previous one in their session and direction."""
+
+    FINDINGS = "session_alias STRING, direction STRING, sequence BIGINT, ts TIMESTAMP, previous_sequence BIGINT, n_seen BIGINT"
+
+    def __init__(self, name: str, version: str) -> None:
+        self.identity = Identity(name, version)
+        self._sessions: dict[tuple[str, str], tuple[int, int]] | None = None
+
+    def connect(self, job_name: str) -> Identity:
+        self._sessions = {}
+        return self.identity
+
+    def process(self, batch: Batch) -> Response:
+        if self._sessions is None:
+            return Response(handshake_required=True)
+        findings = []
+        columns = (_as_list(batch.records[name]) for name in ("session_alias", "direction", "sequence"))
+        for row, (alias, direction, sequence) in enumerate(zip(*columns)):
+            previous, n_before = self._sessions.get((alias, direction), (sequence, 0))
+            self._sessions[alias, direction] = sequence, n_before + 1
+            if sequence < previous:
+                time = batch.records["ts"][row].as_py()
+                findings.append({**batch.id_at(row), "ts": time, "previous_sequence": previous, "n_seen": n_before + 1})
+        return Response(batch.id_at(-1), findings=findings)
+
+    def close(self) -> None:
+        self._sessions = None

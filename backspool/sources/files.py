@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 
@@ -23,6 +24,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, for code that does not know Hadoop's defaults."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
+def folder_name(*names: str) -> str:
+    """One path segment for names that may hold characters which a path cannot."""
+    return str(uuid.uuid5(uuid.NAMESPACE_OID, json.dumps(names)))
+
+
 def list_partitions(spark: SparkSession, folder: str, column: str) -> list[int]:
     """The numbers N of the entries ``column=N`` in ``folder``; none if it does not exist."""
     file_system, hadoop_path = _locate(spark, folder)
@@ -31,18 +48,19 @@ def list_partitions(spark: SparkSession, folder: str, column: str) -> list[int]:
     # Fetched as one text, because each entry of a Java array would cost several calls from Python.
     paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(hadoop_path))
     listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    return sorted(int(number) for number in re.findall(rf"/{column}=(\d+)[,}}]", listing))
+    return sorted(int(number) for number in re.findall(rf"/{column}=(-?\d+)[,}}]", listing))
 
 
 class OwnFolder:
     """A folder with a fresh name, which this process makes and which it alone may remove.
 
     As a context manager it is removed at the end of the block, unless it has been published.
+    With a ``column`` it is named so that :func:`list_partitions` finds it.
     """
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
+    def __init__(self, spark: SparkSession, parent: str, column: str | None = None) -> None:
         self.spark = spark
-        self.path = f"{parent}/{uuid.uuid4().hex}"
+        self.path = f"{parent}/{column}={uuid.uuid4().int}" if column else f"{parent}/{uuid.uuid4().hex}"
         self._published = False
 
     def __enter__(self) -> OwnFolder:
@@ -53,7 +71,15 @@ class OwnFolder:
             self.remove()
 
     def remove(self) -> None:
-        file_system, hadoop_path = _locate(self.spark, self.path)
+        self._delete(self.path)
+
+    def remove_partitions(self, column: str, below: int) -> None:
+        for number in list_partitions(self.spark, self.path, column):
+            if number < below:
+                self._delete(f"{self.path}/{column}={number}")
+
+    def _delete(self, path: str) -> None:
+        file_system, hadoop_path = _locate(self.spark, path)
         file_system.delete(hadoop_path, True)
 
     def publish(self, target: str) -> bool:

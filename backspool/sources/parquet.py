@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from backspool.functions.equality import comparable_row
 from backspool.sources.files import exists
 
+# Observed metrics come back as a listener event, which a busy driver may drop.
+METRICS_TIMEOUT_SECONDS = 20
+# Up to this many ids are looked up in a table one by one. For more, reading the table is as cheap.
+MAX_LOOKED_UP = 500
+# What a lookup reads per id and file.
+_PAGE_ROWS = 1000
+
 
 @dataclass(frozen=True)
 class Written:
@@ -30,20 +39,25 @@ class Written:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
 
-def write_measured(
-    rows: DataFrame,
-    path: str,
-    metrics: Mapping[str, str] | None = None,
-    partition_by: Sequence[str] = (),
-) -> Written:
-    """Write a new table. Its row count and ``metrics`` (SQL aggregates) cost no second job."""
-    observation = Observation()
-    aggregates = {"n_rows": "count(*)", **(metrics or {})}
-    observed = rows.observe(
-        observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())
-    )
-    observed.write.parquet(path, partitionBy=list(partition_by) or None)
-    return Written(rows.sparkSession, path, rows.schema, observation.get)
+def write_measured(rows: DataFrame, path: str, metrics: Mapping[str, str] | None = None) -> Written:
+    """Write a new table. Its row count and ``metrics`` (SQL aggregates) normally cost no second job."""
+    observation, spark = Observation(), rows.sparkSession
+    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in {"n_rows": "count(*)", **(metrics or {})}.items()]
+    rows.observe(observation, *aggregates).write.parquet(path)
+    if arrives(observation):
+        return Written(spark, path, rows.schema, observation.get)
+    measured = spark.read.schema(rows.schema).parquet(path).agg(*aggregates).first()
+    return Written(spark, path, rows.schema, measured.asDict())
+
+
+def arrives(observation: Observation) -> bool:
+    """Wait a bounded time for the metrics of a finished action, and tell whether they came."""
+    result, deadline = observation._jo.future(), time.monotonic() + METRICS_TIMEOUT_SECONDS
+    while time.monotonic() < deadline:
+        if result.isCompleted():
+            return True
+        time.sleep(0.002)
+    return False
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -63,13 +77,33 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType | str) ->
     return spark.read.schema(schema).parquet(path)
 
 
-def append_missing(rows: DataFrame, path: str, key: Sequence[str] | None = None) -> None:
-    """Append the rows that the table lacks, by ``key`` or else whole, so that a repeat adds nothing."""
-    present = read_if_present(rows.sparkSession, path, rows.schema)
-    if key is None:
-        missing = rows.subtract(present)
+def append_sorted(rows: DataFrame, path: str, column: str) -> None:
+    """Append files in the order of ``column`` and in small pages, which :func:`among` lets a scan skip."""
+    rows.sortWithinPartitions(column).write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path, "append")
+
+
+def among(wanted: DataFrame, column: str) -> Column | None:
+    """A filter for the values of ``column`` in ``wanted`` that a scan can push down; None if they are too many."""
+    values = wanted.select(column).dropna().distinct().limit(MAX_LOOKED_UP + 1).toArrow()[column].to_pylist()
+    return F.col(column).isin(values) if len(values) <= MAX_LOOKED_UP else None
+
+
+def append_missing(rows: DataFrame, path: str, key: Sequence[str] | None = None, within: Column | None = None) -> None:
+    """Append the rows that the table lacks, by ``key`` or else whole, so that a repeat adds nothing.
+
+    ``within`` says where in the table such rows could be. Without it, a small load looks up its keys.
+    """
+    missing = rows
+    if exists(rows.sparkSession, path):
+        present = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        within = among(rows, key[-1]) if within is None and key else within
+        present = present if within is None else present.where(within)
+        if key:
+            # Spark can broadcast a small load in the semi-join, and then the table is only scanned.
+            missing = rows.join(present.join(rows, list(key), "left_semi"), list(key), "left_anti").to(rows.schema)
+        else:
+            missing = rows.join(present, comparable_row(rows) == comparable_row(present), "left_anti")
+    if key:
+        append_sorted(missing, path, key[-1])
     else:
-        # Spark can broadcast a small load in the semi-join, and then the table is only scanned.
-        known = present.join(rows, list(key), "left_semi")
-        missing = rows.join(known, list(key), "left_anti")
-    missing.to(rows.schema).write.parquet(path, mode="append")
+        missing.write.parquet(path, mode="append")

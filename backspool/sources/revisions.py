@@ -4,6 +4,8 @@
 table as of that write. Readers take the newest snapshot and the changes after it. A revision
 appears by one folder rename, so the file system must rename atomically. Folders older than the
 newest snapshot are only history, and may be archived once no running job is based on them.
+
+Writers of different keys may share a table. Each key must have one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,18 +23,6 @@ from backspool.sources.parquet import Written, empty_table, write_measured
 COMPACT_AFTER_REVISIONS = 32
 
 
-class WriteConflict(RuntimeError):
-    """Another writer changed some of the same keys first; nothing was written."""
-
-
-class InsertRefused(WriteConflict):
-    """All the contested keys were new to the writer."""
-
-
-class UpdateRefused(WriteConflict):
-    """The writer meant to replace a row that is no longer the one it had read."""
-
-
 @dataclass(frozen=True)
 class Commit:
     """A finished write. ``written`` can be read only if it has rows."""
@@ -41,14 +31,26 @@ class Commit:
     written: Written
 
 
-class RevisionLog:
-    """An append-only table."""
+class KeyedTable:
+    """A table of upserts: per ``key``, the row with the greatest ``precedence`` counts.
+
+    ``precedence`` is an SQL expression; by default the last write wins. Each write must hold at
+    most one row per key.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        precedence: str = "revision",
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._published: list[OwnFolder] = []
+        self.key = list(key)
+        self.precedence = precedence
 
     def latest_revision(self) -> int:
         return max([0, *self._revisions("changes"), *self._revisions("snapshots")])
@@ -71,15 +73,9 @@ class RevisionLog:
         if not self._revisions("changes") and not self._revisions("snapshots"):
             self._snapshot(rows, 0)
 
-    def commit(
-        self,
-        rows: DataFrame,
-        based_on: int | None = None,
-        metrics: Mapping[str, str] | None = None,
-    ) -> Commit:
+    def commit(self, rows: DataFrame, metrics: Mapping[str, str] | None = None) -> Commit:
         """Publish ``rows`` as the next revision, all or nothing. No rows make no revision.
 
-        ``based_on`` is the revision that the rows were computed from, for tables that check it.
         Columns beyond the table's schema stay in the revision's files as an audit trail.
         """
         with OwnFolder(self.spark, f"{self.path}/staging") as folder:
@@ -88,43 +84,26 @@ class RevisionLog:
                 latest = self.latest_revision()
                 if not staged.n_rows:
                     return Commit(latest, staged)
-                if based_on is not None and latest > based_on:
-                    self._check_conflicts(staged.read(), based_on, latest)
                 if folder.publish(self._folder("changes", latest + 1)):
-                    self._published.append(folder)
                     return Commit(latest + 1, replace(staged, path=folder.path))
 
     def compact_if_long(self) -> None:
         """Write a snapshot now and then, so that reads do not slow down with every write."""
         changes = self._revisions("changes", after=max([0, *self._revisions("snapshots")]))
         if len(changes) >= COMPACT_AFTER_REVISIONS:
-            self._snapshot(self._clustered(self.read(changes[-1])), changes[-1])
-
-    def retain(self, keep: Column) -> None:
-        """Drop all rows but those to ``keep``. Only for a table that nobody else reads or writes.
-
-        The folders that this object wrote before are removed; those of earlier runs stay.
-        """
-        revision, outdated = self.latest_revision(), self._published
-        self._published = []
-        self._snapshot(self.read(revision).where(keep), revision + 1)
-        for folder in outdated:
-            folder.remove()
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        return rows
+            # In key order, so that a reader of a few keys skips most of it.
+            self._snapshot(self.read(changes[-1]).orderBy(*self.key), changes[-1])
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        return rows.drop("revision")
-
-    def _check_conflicts(self, rows: DataFrame, based_on: int, latest: int) -> None:
-        """Appends never conflict."""
+        columns = [name for name in rows.columns if name != "revision"]
+        values = ", ".join(name for name in columns if name not in self.key)
+        winners = rows.groupBy(*self.key).agg(F.expr(f"max_by(struct({values}), {self.precedence}) AS winner"))
+        return winners.selectExpr(*(n if n in self.key else f"winner.{n}" for n in columns))
 
     def _snapshot(self, rows: DataFrame, revision: int) -> None:
         with OwnFolder(self.spark, f"{self.path}/staging") as folder:
             rows.write.parquet(folder.path)
-            if folder.publish(self._folder("snapshots", revision)):
-                self._published.append(folder)
+            folder.publish(self._folder("snapshots", revision))
 
     def _folder(self, area: str, revision: int) -> str:
         return f"{self.path}/{area}/revision={revision}"
@@ -136,46 +115,3 @@ class RevisionLog:
     def _scan(self, area: str, revisions: Sequence[int]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/{area}")
         return reader.parquet(*(self._folder(area, revision) for revision in revisions))
-
-
-class KeyedTable(RevisionLog):
-    """A table of upserts: per ``key``, the row with the greatest ``precedence`` counts.
-
-    ``precedence`` is an SQL expression; by default the last write wins. Each write must hold at
-    most one row per key. A write that names the revision it is based on is refused if one of its
-    keys has been written since.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        key: Sequence[str],
-        precedence: str = "revision",
-    ) -> None:
-        super().__init__(spark, path, schema)
-        self.key = list(key)
-        self.precedence = precedence
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """In key order, so that a reader of a few keys skips most of a snapshot."""
-        return rows.orderBy(*self.key)
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        columns = [name for name in rows.columns if name != "revision"]
-        values = ", ".join(name for name in columns if name not in self.key)
-        winners = rows.groupBy(*self.key).agg(
-            F.expr(f"max_by(struct({values}), {self.precedence}) AS winner")
-        )
-        return winners.selectExpr(*(n if n in self.key else f"winner.{n}" for n in columns))
-
-    def _check_conflicts(self, rows: DataFrame, based_on: int, latest: int) -> None:
-        newer = self._scan("changes", range(based_on + 1, latest + 1))
-        contested = rows.select(*self.key).join(newer, self.key, "left_semi")
-        if contested.isEmpty():
-            return
-        message = f"{self.path}: keys of this write were changed after revision {based_on}"
-        if self.read(based_on).join(contested, self.key, "left_semi").isEmpty():
-            raise InsertRefused(message)
-        raise UpdateRefused(message)

@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from backspool.model import LEDGER_KEY, PASS_KEY, RecordKind
-from backspool.operators.acks import resolve_acks
+from backspool.operators.acks import mentioned_ids, resolve_acks
 from backspool.operators.checkpoints import event_checkpoints, session_checkpoints
 from backspool.operators.rows import last_per_key
 from backspool.operators.updates import NEWEST_WRITE
+from backspool.sources.id_index import IdIndex
 from backspool.sources.revisions import KeyedTable
 from backspool.sources.schemas import CURSOR, LEDGER
+from backspool.sources.scratch import materialize
 from backspool.streaming.runner import StreamJob, upsert_job
 
 _PASS = "processor_name STRING, processor_version STRING, interval_start TIMESTAMP"
@@ -23,10 +25,15 @@ _PASS = "processor_name STRING, processor_version STRING, interval_start TIMESTA
 def live_checkpoints(
     responses: DataFrame, records: DataFrame, kind: RecordKind, folder: str
 ) -> StreamJob:
-    """Keep each pass's event cursor, or its checkpoint per session, as ``responses`` stream in."""
+    """Keep each pass's event cursor, or its checkpoint per session, as ``responses`` stream in.
 
-    def checkpoints(batch: DataFrame) -> DataFrame:
-        acks = resolve_acks(batch, records, kind)
+    A small micro-batch looks its ids up in an index instead of reading all of ``records``.
+    """
+    index = IdIndex(records, kind, f"{folder}/ids")
+
+    def checkpoints(batch: DataFrame, batch_id: int) -> DataFrame:
+        arrived = materialize(batch, "responses").read()
+        acks = resolve_acks(arrived, index.narrowed_to(mentioned_ids(arrived, kind)), kind)
         if kind.resumable:
             return event_checkpoints(acks, PASS_KEY, kind=kind)
         return session_checkpoints(acks, PASS_KEY)
@@ -46,7 +53,7 @@ def live_ledger(updates: DataFrame, ledger: DataFrame, folder: str) -> StreamJob
     table = KeyedTable(ledger.sparkSession, f"{folder}/table", schema, LEDGER_KEY, NEWEST_WRITE)
     table.seed(ledger)
 
-    def newest(batch: DataFrame) -> DataFrame:
+    def newest(batch: DataFrame, batch_id: int) -> DataFrame:
         return last_per_key(batch.select(*ledger.columns, "update_id"), LEDGER_KEY, NEWEST_WRITE)
 
     return upsert_job(updates, table, folder, newest)

@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from backspool.functions.time import micros
+from backspool.sources.parquet import MAX_LOOKED_UP
 from backspool.sources.revisions import KeyedTable
+from backspool.sources.scratch import scratch_scope
 
-# State per record id outgrows the heap, so it is kept in RocksDB and checkpointed by changelog.
-_STATE_CONF = {
+_STREAM_CONF = {
+    # Longer lists would reach Parquet only as their least and greatest value.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_LOOKED_UP),
+    # The state of open windows can outgrow the heap, so it is kept in RocksDB.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -27,9 +31,9 @@ _starting = threading.Lock()
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Lend the session the settings that it has not set itself, for a starting query to copy."""
-    defaults = dict(_STATE_CONF)
+    defaults = dict(_STREAM_CONF)
     if spark.sparkContext.master.startswith("local"):
         # Stateful queries never coalesce partitions, and 200 stores only weigh on one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
@@ -61,7 +65,7 @@ class StreamJob:
             writer = self.writer.trigger(availableNow=True)
         else:
             writer = self.writer.trigger(processingTime=f"{micros(every) // 1000} milliseconds")
-        with _starting, _state_defaults(self.spark):
+        with _starting, _stream_defaults(self.spark):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def drain(self) -> DataFrame:
@@ -71,22 +75,14 @@ class StreamJob:
 
 
 def upsert_job(
-    stream: DataFrame,
-    table: KeyedTable,
-    folder: str,
-    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    stream: DataFrame, table: KeyedTable, folder: str, prepare: Callable[[DataFrame, int], DataFrame]
 ) -> StreamJob:
-    """Upsert each prepared micro-batch into ``table``. Repeating one after a crash is harmless."""
+    """Upsert ``prepare(micro_batch, batch_id)`` into ``table``; it must be harmless to repeat after a crash."""
 
     def write(rows: DataFrame, batch_id: int) -> None:
-        table.commit(prepare(rows))
+        # Micro-batches run in a thread of their own, which no scope of the caller reaches.
+        with scratch_scope(rows.sparkSession):
+            table.commit(prepare(rows, batch_id))
         table.compact_if_long()
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(write)
-    return StreamJob(stream.sparkSession, writer, folder, table.read)
-
-
-def live_table_job(totals: DataFrame, key: Sequence[str], folder: str) -> StreamJob:
-    """Keep the current rows of a streaming aggregate in a table under ``folder``."""
-    table = KeyedTable(totals.sparkSession, f"{folder}/table", totals.schema, key)
-    return upsert_job(totals, table, folder)
+    return StreamJob(stream.sparkSession, stream.writeStream.foreachBatch(write), folder, table.read)

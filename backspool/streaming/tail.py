@@ -2,33 +2,37 @@
 
 from __future__ import annotations
 
-import json
 import threading
-import uuid
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from backspool.functions.time import add_micros, from_micros, instant, micros
-from backspool.model import RecordKind
+from backspool.model import KINDS, RecordKind
 from backspool.plans.replay import Replay, ReplayFailed, with_call_totals
 from backspool.processors import Identity, Processor
 from backspool.settings import ReplaySettings, SettingsError
-from backspool.sources.revisions import RevisionLog, WriteConflict
+from backspool.sources.files import folder_name
+from backspool.sources.parquet import arrives
+from backspool.streaming.holding import HoldingTable
 from backspool.streaming.runner import StreamJob
 
 
 class Tail:
     """Delivers each interval of a stream once, at its deadline: its end plus the lag.
 
-    The stream must come in ``stored_at`` order. Records stored by their interval's deadline wait
-    in a holding table, and later ones are dropped, so neither the cuts between micro-batches nor a
-    restart changes what is delivered. While records arrive, their ``stored_at`` is the time; once
-    the stream has run dry, ``clock`` is. Deadlines follow the settings' grid, so any ledger rows
-    that the tail starts from must be finished and end on that grid.
+    The stream must come in ``stored_at`` order. Records wait in a holding table, and an interval gets
+    those stored by its deadline, so neither the cuts between micro-batches nor a restart changes what
+    is delivered. While records arrive, their ``stored_at`` is the time; once the stream has run dry,
+    ``clock`` is.
+
+    The tail continues whatever ledger is in ``folder``, or else starts that from ``ledger``. Unfinished
+    intervals are resumed by their own bounds, and new ones follow the last end. No deadline lies
+    before ``since``, the moment at which a backfill is turned into this tail.
 
     Each processor identity reads the stream with a checkpoint of its own. A tail that is built
     again after the processor has changed therefore starts from the beginning.
@@ -42,26 +46,28 @@ class Tail:
         folder: str,
         *,
         kind: RecordKind | None = None,
+        ledger: DataFrame | None = None,
+        since: datetime | None = None,
         clock: Callable[[], datetime] = lambda: datetime.now(UTC),
     ) -> None:
         if settings.bounded:
             raise SettingsError("a tail is open-ended; use Replay for a bounded range")
         spark = stream.sparkSession
-        self.replay = Replay(spark, settings, processor, folder, kind=kind)
+        kind = replace(kind or KINDS[settings.data_type], arrival="stored_at")
+        self._since = since or settings.start + settings.lag
+        self.deadline = F.greatest(add_micros("interval_end", micros(settings.lag)), instant(self._since))
+        self.replay = Replay(spark, settings, processor, folder, kind=kind, deadline=self.deadline)
+        if ledger is not None:
+            self.replay.ledger.seed(ledger)
         self.identity = self.replay.connect().identity
         self.new_identity: Identity | None = None
         self._clock = clock
         self._failure: Exception | None = None
-        self._next_deadline = settings.start + settings.length + settings.lag
+        self._owed_from, self._next_deadline = self._outlook()
 
-        # A name or version may hold characters that a path cannot.
-        own_folder = f"{folder}/streams/{uuid.uuid5(uuid.NAMESPACE_OID, json.dumps(self.identity))}"
-        self._held = RevisionLog(spark, f"{own_folder}/held", stream.schema)
-        grid, time = settings.grid, self.replay.kind.time
-        deadline = add_micros(grid.end_of(grid.number_of(time)), micros(settings.lag))
-        on_time = stream.where(grid.covers(time) & (F.col("stored_at") <= deadline))
-        writer = on_time.writeStream.foreachBatch(self._take)
-        self._job = StreamJob(spark, writer, own_folder, self.replay.ledger.read)
+        own_folder = f"{folder}/streams/{folder_name(*self.identity)}"
+        self._held = HoldingTable(stream, kind.time, f"{own_folder}/held")
+        self._job = StreamJob(spark, stream.writeStream.foreachBatch(self._take), own_folder, self.replay.ledger.read)
 
     def catch_up(self) -> None:
         """Read all that has arrived, deliver every interval whose deadline has come, and stop."""
@@ -87,14 +93,29 @@ class Tail:
         intervals = self.replay.intervals_of(self.identity)
         return with_call_totals(intervals, self.replay.responses(self._held.schema), **aggregates)
 
+    def _outlook(self) -> tuple[datetime, datetime]:
+        """By the ledger: the earliest time whose records are still owed, and the next deadline."""
+        settings = self.replay.settings
+        times = "max(interval_end)", *(f"min(if(processed, NULL, interval_{side}))" for side in ("start", "end"))
+        found = self.replay.intervals_of(self.identity).selectExpr(*(f"unix_micros({time})" for time in times)).first()
+        frontier, first_start, first_end = (None if time is None else from_micros(time) for time in found)
+        frontier = frontier or settings.start
+        return first_start or frontier, max((first_end or frontier + settings.length) + settings.lag, self._since)
+
     def _take(self, records: DataFrame, batch_id: int) -> None:
-        held = self._held.commit(records, metrics={"newest": "unix_micros(max(stored_at))"}).written
-        if not held.n_rows:
+        settings, now = self.replay.settings, self._clock()
+        arrivals = Observation()
+        observed = records.observe(arrivals, F.expr("unix_micros(max(stored_at)) AS newest"))
+        owed = observed.where(F.col(self.replay.kind.time) >= instant(self._owed_from))
+        self._held.add(owed, now - settings.lag - settings.length)
+        # Without the newest arrival the records simply wait for the end of the catch-up.
+        newest = arrivals.get["newest"] if arrives(arrivals) else None
+        if newest is None:
             return
         try:
             # More records with the newest stored_at may follow in the next micro-batch.
-            self._deliver(min(from_micros(held.metrics["newest"] - 1), self._clock()))
-        except (ReplayFailed, WriteConflict) as failure:
+            self._deliver(min(from_micros(newest - 1), now))
+        except ReplayFailed as failure:
             self._failure = failure
             raise
 
@@ -106,9 +127,6 @@ class Tail:
             # The holding table no longer has the history that a new identity is owed.
             self.new_identity = route.identity
             return
-        report = self.replay.run(self._held.read(), as_of, route=route)
-        self.new_identity = report.new_identity
-        if self.new_identity is None and report.last_end is not None:
-            settings = self.replay.settings
-            self._next_deadline = report.last_end + settings.length + settings.lag
-            self._held.retain(F.col(self.replay.kind.time) >= instant(report.last_end))
+        self.new_identity = self.replay.run(self._held.read(self._owed_from), as_of, route=route).new_identity
+        self._owed_from, self._next_deadline = self._outlook()
+        self._held.release(self._owed_from)

@@ -2,51 +2,66 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backspool.functions import sequences
 from backspool.functions.grid import Grid
-from backspool.functions.time import add_micros, micros
+from backspool.functions.time import HOUR, add_micros, micros, slot
 from backspool.model import BOUNDS, MESSAGES, PROCESSOR_KEY, RecordKind
 from backspool.operators.intervals import assign_interval
 from backspool.operators.owed import STORED_LATE
 from backspool.operators.range_join import join_intervals
+from backspool.operators.rows import union_all
+from backspool.sources.files import list_partitions
 from backspool.sources.parquet import read_if_present
-from backspool.streaming.runner import StreamJob, live_table_job
+from backspool.sources.revisions import KeyedTable
+from backspool.sources.scratch import materialize
+from backspool.streaming.runner import StreamJob, upsert_job
 
 
-def _without_copies(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, however far apart its copies arrive.
+def distinct_totals(
+    stream: DataFrame, time: str, key: Sequence[str], totals: Mapping[str, tuple[str, str]], folder: str
+) -> StreamJob:
+    """Keep totals per ``key`` of the stream's distinct rows, however far apart their copies arrive.
 
-    A streaming ``dropDuplicates`` has no step before its shuffle, so a row with very many copies
-    would send them all to one task. They are thinned out within each Arrow chunk first.
+    ``totals`` maps names to an aggregate (sum, min or max) and the SQL expression that it takes. The
+    rows seen are a Parquet table by the hour of ``time``, not query state: copies share their time,
+    so a micro-batch reads only the hours that it has rows in.
     """
-
-    def thin_out(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            yield from pa.table(chunk).group_by(chunk.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+    seen = f"{folder}/seen"
+    own_totals = [F.expr(f"{aggregate}({value}) AS {name}") for name, (aggregate, value) in totals.items()]
+    merged_totals = [F.expr(f"{aggregate}({name}) AS {name}") for name, (aggregate, _) in totals.items()]
+    schema = f"{stream.groupBy(*key).agg(*own_totals).schema.toDDL()}, batch_id BIGINT"
+    table = KeyedTable(stream.sparkSession, f"{folder}/table", schema, key)
+
+    def updated(batch: DataFrame, batch_id: int) -> DataFrame:
+        spark, this_batch = batch.sparkSession, F.lit(batch_id).cast("long")
+        rows = batch.distinct().withColumns({"batch_id": this_batch, "hour": slot(time, HOUR)})
+        written = materialize(rows, "rows", {"hours": "collect_set(hour)"})
+        if hours := set(written.metrics["hours"]).intersection(list_partitions(spark, seen, "hour")):
+            known = spark.read.schema(rows.schema).parquet(*(f"{seen}/hour={hour}" for hour in hours))
+            # A micro-batch that is run again must not take its own rows for copies.
+            earlier = known.where(F.col("batch_id") < batch_id)
+            written = materialize(written.read().join(earlier, batch.columns, "left_anti"), "fresh")
+        written.read().hint("rebalance", "hour").write.parquet(seen, "append", "hour")
+        added = written.read().groupBy(*key).agg(*own_totals)
+        merged = union_all([added, table.read().join(added, list(key), "left_semi")]).groupBy(*key)
+        uncounted = merged.agg(*merged_totals, F.max("batch_id").alias("batch_id")).where(~this_batch.eqNullSafe(F.col("batch_id")))
+        return uncounted.withColumn("batch_id", this_batch)
+
+    return replace(upsert_job(stream, table, folder, updated), read=lambda: table.read().drop("batch_id"))
 
 
 def live_windows(stream: DataFrame, kind: RecordKind, grid: Grid, folder: str) -> StreamJob:
-    """Keep ``n_records`` and the ``last`` record's order key of every interval current.
-
-    No record is too late to count, so the ids seen are remembered for good. Where that is too
-    much state, use :func:`closed_windows`.
-    """
-    distinct = _without_copies(stream.where(grid.covers(kind.time)).select(*kind.order))
-    totals = (
-        assign_interval(distinct, kind.time, grid)
-        .groupBy(*BOUNDS)
-        .agg(F.count("*").alias("n_records"), F.max(F.struct(*kind.order)).alias("last"))
-    )
-    return live_table_job(totals, ["interval_start"], folder)
+    """Keep ``n_records`` and the ``last`` record's order key of every interval current; none is too late to count."""
+    placed = assign_interval(stream.select(*kind.order), kind.time, grid).select(*BOUNDS, *kind.order)
+    totals = {"n_records": ("sum", "1L"), "last": ("max", f"struct({', '.join(kind.order)})")}
+    return distinct_totals(placed, kind.time, BOUNDS, totals, folder)
 
 
 def closed_windows(messages: DataFrame, grid: Grid, lag: timedelta, folder: str) -> StreamJob:
@@ -88,17 +103,9 @@ def closed_windows(messages: DataFrame, grid: Grid, lag: timedelta, folder: str)
 def late_records(stream: DataFrame, kind: RecordKind, finished: DataFrame, folder: str) -> StreamJob:
     """Keep totals of the records stored after the ``finished`` ledger rows that hold them.
 
-    Only late records enter the state.
+    Only late records are remembered.
     """
     row = [*PROCESSOR_KEY, *BOUNDS]
     late = join_intervals(stream, kind, finished.select(*row, "last_update")).where(STORED_LATE)
-    totals = (
-        _without_copies(late.select(*row, *kind.order, "stored_at"))
-        .groupBy(*row)
-        .agg(
-            F.count("*").alias("n_late"),
-            F.min(kind.time).alias("first_late_ts"),
-            F.max("stored_at").alias("last_stored_at"),
-        )
-    )
-    return live_table_job(totals, row, folder)
+    totals = {"n_late": ("sum", "1L"), "first_late_ts": ("min", kind.time), "last_stored_at": ("max", "stored_at")}
+    return distinct_totals(late.select(*row, *kind.order, "stored_at"), kind.time, row, totals, folder)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ def at(clock_time: str) -> datetime:
 
 
 # The grid is [12:00, 13:00), [13:00, 14:00) and the clipped [14:00, 14:30).
-SETTINGS = ReplaySettings("test-job", at("12:00"), at("14:30"), batch_size=2)
+SETTINGS = ReplaySettings("test-job", at("12:00"), at("14:30"), batch_size=2, delay=timedelta(0))
 EVENING = at("18:00")
 
 EVENT_TIMES = {

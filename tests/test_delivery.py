@@ -1,8 +1,10 @@
 """Delivery of heavy intervals in waves, and the cutting of Arrow chunks into batches."""
 
 import itertools
+import json
 import os
 import random
+import threading
 from dataclasses import replace
 from pathlib import Path
 
@@ -10,18 +12,20 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType, TimestampType
 
-from backspool import EVENTS, MESSAGES, FunctionProcessor, Replay, Response
+from backspool import EVENTS, MESSAGES, FunctionProcessor, Identity, Processor, Replay, Response
 from backspool.functions.time import MINUTE
 from backspool.jobs.defaults import AS_OF, MESSAGE_BACKFILL
 from backspool.operators import delivery
 from backspool.operators.delivery import open_route, response_schema, with_report
 from backspool.processors.courier import Courier
+from backspool.processors.external import PYTHON, ExternalProcessor
 from backspool.sources.scratch import scratch_root
 from backspool.sources.store import Store
-from tests.builders import EVENING, SETTINGS, acknowledging, at, table, values
+from tests.builders import EVENING, SETTINGS, acknowledging, at, events, table, values
 
 SMALL_BATCHES = replace(SETTINGS, batch_size=4)
 
@@ -74,17 +78,105 @@ def test_waves_keep_order_and_stop_at_a_handshake(spark, folder, lopsided, as_if
     assert set(Path(scratch_root(spark)).glob("*")) == scratch_before
 
 
+def counting(holds_a_lock: bool) -> Processor:
+    """Insists on being connected, and reports how many records it has had."""
+
+    class Counting(Processor):
+        n_seen, connection = 0, None
+
+        def connect(self, job_name):
+            self.connection = threading.Lock() if holds_a_lock else "open"
+            return Identity("audit", "1.0")
+
+        def process(self, batch):
+            assert self.connection is not None
+            self.n_seen += batch.records.num_rows
+            return Response(batch.id_at(-1), report={"n_seen": self.n_seen})
+
+        def close(self):
+            self.connection = None
+
+    return Counting()
+
+
+COUNTING_PROGRAM = """
+import json, sys
+n_seen = None
+while line := sys.stdin.buffer.readline():
+    request = json.loads(line)
+    if request["call"] == "connect":
+        n_seen, reply = request["state"] or 0, {"name": "audit", "version": "1.0"}
+    else:
+        import pyarrow.ipc
+        n_seen += pyarrow.ipc.open_stream(sys.stdin.buffer.read(request["n_bytes"])).read_all().num_rows
+        reply = {"report": {"n_seen": n_seen}}
+    print(json.dumps(reply), flush=True)
+print(json.dumps({"state": n_seen}))
+"""
+
+
+@pytest.mark.parametrize(
+    ("processor", "leg_size", "n_waves"),
+    [
+        (counting(False), {"leg_records": 1000}, 1),
+        (counting(False), {"leg_records": 2}, 3),
+        (counting(True), {"leg_bytes": 300}, 2),
+        (ExternalProcessor([PYTHON, "-c", COUNTING_PROGRAM]), {"leg_records": 20}, 2),
+    ],
+)
+def test_a_connected_processor_remembers_each_interval_however_it_is_cut(
+    spark, folder, lopsided, processor, leg_size, n_waves
+):
+    report = Replay(spark, replace(SETTINGS, batch_size=10), processor, folder, **leg_size).run(lopsided, EVENING)
+    calls = values(with_report(report.responses(), "n_seen INT"), "interval_start", "batch_no", "n_seen")
+    assert [n_seen for _, _, n_seen in calls] == [10, 20, 30, 10, 12, 2]
+    assert len(report.passes[0].waves) == n_waves
+
+
+def test_a_copy_that_connects_as_someone_else_gets_no_batch(spark, folder):
+    driver = os.getpid()
+
+    class Redeployed(Processor):
+        def connect(self, job_name):
+            return Identity("audit", "1.0" if os.getpid() == driver else "2.0")
+
+        def process(self, batch):
+            raise AssertionError("a batch reached the wrong version")
+
+    report = Replay(spark, SETTINGS, Redeployed(), folder).run(events(spark), EVENING)
+    assert report.new_identity == Identity("audit", "2.0")
+
+
+def test_acks_survive_a_crash_inside_a_wave(spark, folder, lopsided):
+    def die_in_the_second_interval(batch):
+        if batch.id_at(0) == "b08":
+            raise SystemExit
+        return Response(batch.id_at(-1))
+
+    doomed = Replay(spark, SMALL_BATCHES, FunctionProcessor("audit", "1.0", die_in_the_second_interval), folder)
+    with pytest.raises(PythonException):
+        doomed.run(lopsided, EVENING)
+    assert values(doomed.ledger.read(), "processed", "n_events") == [(False, 0)] * 3
+
+    replay = Replay(spark, SMALL_BATCHES, acknowledging(), folder)
+    restarted = replay.run(lopsided, EVENING)
+    assert values(restarted.responses(), "first_id") == ["b08", "c00"]
+    assert values(restarted.ledger(), "processed", "n_events") == [(True, 2), (True, 12), (True, 30)]
+    # The dead run's acks do not shorten a later sweep.
+    assert values(replay.run(lopsided, at("23:00")).intervals(), "n_sent") == [2, 12, 30]
+
+
 def test_a_crash_between_waves_loses_no_finished_leg(spark, folder, lopsided, monkeypatch):
-    write_table = delivery.write_table
+    write_measured = delivery.write_measured
 
-    def lose_the_cluster(rows, path):
+    def lose_the_cluster(rows, path, metrics):
         if path.endswith("wave=2"):
             raise ConnectionError("cluster lost")
-        return write_table(rows, path)
+        return write_measured(rows, path, metrics)
 
     replay = Replay(spark, SMALL_BATCHES, acknowledging(), folder, leg_records=8)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(delivery, "write_table", lose_the_cluster)
+        patch.setattr(delivery, "write_measured", lose_the_cluster)
         replay.run(lopsided, EVENING)
 
     restarted = replay.run(lopsided, EVENING)
@@ -123,13 +215,7 @@ def test_waves_leave_the_same_session_checkpoints(spark, tmp_path, awkward_dir):
     batch_size=st.integers(1, 5),
 )
 def test_batches_do_not_depend_on_arrow_chunks(rows, chunk_size, batch_size):
-    received = []
-
-    def answer(batch):
-        received.append((batch.batch_no, batch.records["event_id"].to_pylist()))
-        return Response()
-
-    route = open_route(FunctionProcessor("audit", "1.0", answer), "job", batch_size)
+    route = open_route(listing(), "job", batch_size)
     schema = StructType().add("event_id", StringType()).add("start_ts", TimestampType())
     log_schema = to_arrow_schema(response_schema(EVENTS, schema))
     courier = Courier({0: route, 1: route}, schema.names, EVENTS.ids, EVENTS.order, log_schema)
@@ -140,17 +226,18 @@ def test_batches_do_not_depend_on_arrow_chunks(rows, chunk_size, batch_size):
                 "job_id": job_id,
                 "redelivery": False,
                 "n_earlier": 0,
+                "more_legs": False,
+                "handover": None,
                 "event_id": event_id,
                 "start_ts": EVENING,
             }
             for hour, job_id, event_id in sorted(rows)
         ]
     )
-    n_logged = sum(log.num_rows for log in courier(sorted_rows.to_batches(chunk_size)))
+    log = [entry for chunk in courier(sorted_rows.to_batches(chunk_size)) for entry in chunk.to_pylist()]
 
     expected = []
     for _, group in itertools.groupby(sorted(set(rows)), key=lambda row: row[:2]):
         ids = [row[2] for row in group]
         expected += enumerate(ids[i : i + batch_size] for i in range(0, len(ids), batch_size))
-    assert received == expected
-    assert n_logged == len(expected)
+    assert [(entry["batch_no"], json.loads(entry["report"])["ids"]) for entry in log] == expected

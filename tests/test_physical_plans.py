@@ -5,6 +5,10 @@ import re
 import pytest
 
 from backspool.jobs import audits, intervals, ledger, reading, recovery
+from backspool.model import EVENTS
+from backspool.operators import ranking
+from backspool.operators.range_join import Extent, join_intervals
+from tests.builders import values
 
 
 @pytest.fixture
@@ -53,6 +57,36 @@ def test_long_gaps_between_intervals_are_skipped_by_the_scan(plan_of):
         assert re.search(r"PushedFilters:.*Or\(LessThan\(start_ts,", scan)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [ledger.complete_intervals, audits.consumer_backlog, audits.ledger_count_audit, audits.ledger_gaps_and_overlaps],
+)
+def test_counting_reads_only_the_time_that_its_spans_cover(spark, sample_dir, capsys, monkeypatch, job):
+    def explain_and_stop(points, bounds):
+        points.explain("formatted")
+        raise InterruptedError
+
+    monkeypatch.setattr(ranking, "count_before", explain_and_stop)
+    with pytest.raises(InterruptedError):
+        job(spark, sample_dir)
+    for scan in record_scans(capsys.readouterr().out):
+        assert re.search(r"PushedFilters:.*GreaterThanOrEqual\((start_)?ts,.*LessThan\((start_)?ts,", scan)
+
+
+def test_one_very_long_interval_does_not_widen_the_bins_of_the_others(spark):
+    bounds = ["timestamp_seconds(id * 60) AS interval_start", "timestamp_seconds(id * 60 + length) AS interval_end"]
+    minutes = spark.range(2000).selectExpr("id", "60 AS length").selectExpr(*bounds)
+    mixed = minutes.union(spark.range(1).selectExpr("id", "4000000000 AS length").selectExpr(*bounds))
+    (narrow,), n_bins = Extent.measure(minutes).binning()
+    classes, n_mixed_bins = Extent.measure(mixed).binning()
+    assert classes[0] == narrow and 2**narrow <= 60_000_000
+    assert n_mixed_bins <= n_bins + 18
+
+    records = spark.range(-30, 150_000, 30).selectExpr("string(id) AS event_id", "timestamp_seconds(id) AS start_ts")
+    matches = join_intervals(records, EVENTS, mixed).groupBy("event_id").count()
+    assert values(matches.groupBy("count").agg({"event_id": "count"})) == [(1, 1000), (2, 4000)]
+
+
 def test_many_intervals_are_not_broadcast(plan_of, as_if_large):
     plan = plan_of(intervals.join_intervals)
     assert "_salt" in plan and "Broadcast" not in plan

@@ -3,6 +3,7 @@
 import itertools
 from dataclasses import replace
 from datetime import datetime, timedelta
+from types import SimpleNamespace
 
 import pytest
 
@@ -123,10 +124,27 @@ def test_a_malformed_answer_fails_the_run_like_an_error(spark, folder, answer):
         replay.run(events(spark), EVENING)
 
 
-def test_endless_handshakes_fail_the_run(spark, folder):
+def test_retries_are_spaced_by_the_delay_and_can_be_limited(spark, folder, monkeypatch):
+    pauses = []
+    monkeypatch.setattr("backspool.plans.replay.time", SimpleNamespace(sleep=pauses.append))
     lost = FunctionProcessor("audit", "1.0", lambda batch: Response(handshake_required=True))
     with pytest.raises(ReplayFailed, match="keeps asking"):
-        Replay(spark, SETTINGS, lost, folder).run(events(spark), EVENING)
+        Replay(spark, replace(SETTINGS, delay=HOUR), lost, folder).run(events(spark), EVENING, max_retries=2)
+    assert pauses == [3600, 3600]
+
+
+def test_a_message_processor_may_restart_any_number_of_times(spark, tmp_path, folder):
+    def restart_five_times(batch):
+        n_restarts = len(list(tmp_path.glob("restart-*")))
+        if batch.batch_no == 1 and n_restarts < 5:
+            (tmp_path / f"restart-{n_restarts}").touch()
+            return Response(handshake_required=True)
+        return Response(batch.id_at(-1))
+
+    processor = FunctionProcessor("recon", "1.0", restart_five_times)
+    report = Replay(spark, MESSAGE_SETTINGS, processor, folder).run(messages(spark), EVENING)
+    assert len(report.passes) == 6
+    assert values(report.ledger(), "processed", "n_messages") == [(True, 0), (True, 0), (True, 5)]
 
 
 def test_messages_are_sent_again_from_the_start_and_leave_a_checkpoint_per_alias(spark, folder):

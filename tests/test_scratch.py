@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from backspool.sources import parquet
 from backspool.sources.scratch import materialize, scratch_root, scratch_scope
 
 
@@ -23,6 +24,11 @@ def test_only_a_local_session_may_fall_back_to_a_local_folder():
         scratch_root(session("yarn", {}))
 
 
+def test_metrics_that_never_arrive_are_measured_from_the_files(spark, monkeypatch):
+    monkeypatch.setattr(parquet, "METRICS_TIMEOUT_SECONDS", 0)
+    assert materialize(spark.range(4), "numbers", {"total": "sum(id)"}).metrics == {"n_rows": 4, "total": 6}
+
+
 def test_a_scope_removes_its_own_tables_and_no_others(spark):
     with scratch_scope(spark):
         outer = materialize(spark.range(3), "outer")

@@ -1,18 +1,15 @@
-"""Revisioned tables, and instances that compete for one."""
+"""Revisioned tables, and writers that share one."""
 
 from operator import methodcaller
 from pathlib import Path
 
 import pytest
 
-from backspool import Replay
-from backspool.functions.time import HOUR, MINUTE
-from backspool.plans.instances import run_instance
 from backspool.session import map_concurrently
 from backspool.sources import revisions
 from backspool.sources.files import OwnFolder
-from backspool.sources.revisions import InsertRefused, KeyedTable, UpdateRefused
-from tests.builders import EVENING, SETTINGS, acknowledging, at, events, table, values
+from backspool.sources.revisions import KeyedTable
+from tests.builders import table, values
 
 SCHEMA = "name STRING, amount INT"
 
@@ -40,15 +37,10 @@ def test_the_last_write_wins_and_history_stays_readable(spark, accounts, monkeyp
     }
 
 
-def test_only_writes_to_the_same_keys_conflict(spark, accounts):
-    accounts.commit(table(spark, SCHEMA, [("a", 2), ("c", 2)]), based_on=0)
-    with pytest.raises(UpdateRefused):
-        accounts.commit(table(spark, SCHEMA, [("a", 9), ("c", 9)]), based_on=0)
-    with pytest.raises(InsertRefused):
-        accounts.commit(table(spark, SCHEMA, [("b", 9), ("c", 9)]), based_on=0)
-    accounts.commit(table(spark, SCHEMA, [("b", 3)]), based_on=0)
-
-    assert values(accounts.read()) == [("a", 2), ("b", 3), ("c", 2)]
+def test_writers_of_different_keys_each_get_a_revision(spark, accounts):
+    writes = [table(spark, SCHEMA, [row]) for row in [("a", 2), ("b", 3), ("c", 4)]]
+    assert sorted(commit.revision for commit in map_concurrently(spark, accounts.commit, writes)) == [1, 2, 3]
+    assert values(accounts.read()) == [("a", 2), ("b", 3), ("c", 4)]
     assert not any(Path(accounts.path, "staging").iterdir())
 
 
@@ -64,36 +56,3 @@ def test_of_racing_publishers_one_wins_and_the_others_keep_their_files(spark, tm
         assert sum(won) == 1
         assert [file.name for file in target.iterdir()] == [f"file-{won.index(True)}"]
         assert all(Path(folder.path, f"file-{n}").exists() for n, folder in enumerate(folders))
-
-
-def let_rival_in(replay: Replay, before_commit: int, rival) -> None:
-    """Run ``rival`` just before the replay's n-th write to the ledger, counted from 0."""
-    commit, turns = replay.ledger.commit, iter(range(100))
-
-    def commit_after_rival(*args, **kwargs):
-        if next(turns) == before_commit:
-            rival()
-        return commit(*args, **kwargs)
-
-    replay.ledger.commit = commit_after_rival
-
-
-def test_a_refused_insert_makes_an_instance_pick_again(spark, folder):
-    ours, theirs = (Replay(spark, SETTINGS, acknowledging(), folder) for _ in range(2))
-    let_rival_in(ours, 0, lambda: theirs.run_pass(events(spark), EVENING, max_intervals=1))
-    report = run_instance(ours, events(spark), EVENING, max_intervals=3, lease=HOUR)
-
-    assert (report.n_picked_again, report.refused) == (1, False)
-    assert values(report.passes[0].intervals(), "interval_start") == [at("13:00"), at("14:00")]
-    assert values(ours.ledger.read(), "processed", "n_events") == [(True, 0), (True, 2), (True, 5)]
-
-
-@pytest.mark.parametrize(("rival_clock", "taken_over"), [(EVENING + MINUTE, False), (EVENING + HOUR, True)])
-def test_an_instance_stops_once_a_rival_has_outwaited_its_lease(spark, folder, rival_clock, taken_over):
-    ours, theirs = (Replay(spark, SETTINGS, acknowledging(), folder) for _ in range(2))
-    let_rival_in(ours, 1, lambda: theirs.run_pass(events(spark), rival_clock, lease=HOUR))
-    report = run_instance(ours, events(spark), EVENING, max_intervals=4, lease=HOUR)
-
-    assert report.refused == taken_over
-    writer_clock = rival_clock if taken_over else EVENING
-    assert values(ours.ledger.read(), "processed", "last_update") == [(True, writer_clock)] * 3

@@ -9,13 +9,18 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from backspool import Identity, ReplayFailed, Tail
-from backspool.functions.time import HOUR, MICROSECOND
+from backspool import Identity, Replay, ReplayFailed, Tail
+from backspool.functions.time import HOUR, MICROSECOND, MINUTE
 from backspool.jobs import streams
 from backspool.jobs.catalog import expected_sql
 from backspool.jobs.defaults import AS_OF
 from backspool.model import EVENTS
 from backspool.processors import samples
+from backspool.sources.id_index import IdIndex
+from backspool.sources.parquet import MAX_LOOKED_UP, write_table
+from backspool.sources.schemas import TABLES
+from backspool.sources.scratch import scratch_root
+from backspool.streaming.progress import live_checkpoints
 from backspool.streaming.windows import closed_windows, live_windows
 from tests.builders import EVENING, SETTINGS, acknowledging, at, scripted, table, values
 from tests.expected import assert_matches_sql
@@ -114,6 +119,54 @@ def test_a_tail_delivers_at_the_deadline_without_new_records_and_only_once(spark
     assert delivered_by("15:00") == [(at("12:00"), 1, 1), (at("13:00"), 2, 2)]
 
 
+def test_a_tail_takes_its_deadlines_from_the_ledger_that_it_continues(spark, tmp_path, folder):
+    inbox = Inbox(spark, tmp_path / "inbox", EVENT_SCHEMA)
+    Replay(spark, SETTINGS, acknowledging(), folder).run(table(spark, EVENT_SCHEMA, []), at("15:30"))
+    # After the clipped backfill come [14:30, 15:30) and, once the length has changed, [15:30, 15:50).
+    inbox.add(("a", at("14:40"), at("16:30")), ("c", at("15:40"), at("16:30")))
+    Tail(inbox.stream, OPEN, acknowledging(), folder, clock=lambda: at("16:30")).catch_up()
+    waiting = set(Path(folder).glob("streams/*/held/**/*.parquet"))
+    inbox.add(("late", at("15:10"), at("16:31")), ("d", at("15:41"), at("16:50")), ("later", at("15:42"), at("16:51")))
+    shorter = Tail(inbox.stream, replace(OPEN, length=20 * MINUTE), acknowledging(), folder, clock=lambda: at("17:00"))
+    shorter.catch_up()
+
+    sent = values(shorter.summary(last="max(last_id)"), "interval_end", "n_sent", "last")
+    assert sent[3:] == [(at("15:30"), 1, "a"), (at("15:50"), 2, "d")]
+    assert set(Path(folder).glob("streams/*/held/**/*.parquet")) == waiting
+
+
+def test_a_micro_batch_that_runs_again_is_counted_once(spark, tmp_path, folder):
+    inbox = Inbox(spark, tmp_path / "inbox", EVENT_SCHEMA)
+    job = live_windows(inbox.stream, EVENTS, OPEN.grid, folder)
+    inbox.add(("a", at("12:10"), EVENING), ("b", at("12:20"), EVENING))
+    job.drain()
+    # As if the query had died between writing the micro-batch and noting that it had.
+    for note in Path(folder, "checkpoint", "commits").glob("*0*"):
+        note.unlink()
+    inbox.add(("b", at("12:20"), EVENING), ("c", at("12:30"), EVENING))
+    assert values(job.drain(), "n_records") == [3]
+
+
+def test_triggers_leave_no_scratch_tables(spark, tmp_path, folder):
+    inbox = Inbox(spark, tmp_path / "inbox", TABLES["event_responses"])
+    stored = table(spark, EVENT_SCHEMA, [(f"e{n}", at("12:10"), EVENING) for n in range(3)])
+    job, before = live_checkpoints(inbox.stream, stored, EVENTS, folder), set(Path(scratch_root(spark)).glob("*"))
+    for n in range(3):
+        inbox.add(("audit", "1.0", at("12:00"), n, f"e{n}", f"e{n}", 1, f"e{n}"))
+        assert values(job.drain(), "cursor.event_id") == [f"e{n}"]
+    assert set(Path(scratch_root(spark)).glob("*")) == before
+
+
+def test_a_few_ids_are_found_without_reading_the_store(spark, tmp_path, folder, set_conf):
+    set_conf("spark.sql.parquet.pushdown.inFilterThreshold", str(MAX_LOOKED_UP))
+    rows = spark.range(300_000).selectExpr("md5(string(id)) AS event_id", "timestamp_seconds(id) AS start_ts")
+    index = IdIndex(write_table(rows, str(tmp_path / "store")), EVENTS, folder)
+    found = index.narrowed_to(rows.limit(20))
+    assert len(found.collect()) == 20
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 30_000
+
+
 def test_a_tail_holds_only_what_it_has_yet_to_deliver(spark, tmp_path, folder):
     inbox = Inbox(spark, tmp_path / "inbox", EVENT_SCHEMA)
     inbox.add(("delivered", at("12:10"), at("12:11")), ("waiting", at("13:10"), at("13:11")))

@@ -1,7 +1,8 @@
 """What jobs leave in their output folder, and that running them again changes nothing."""
 
 import shutil
-from datetime import UTC, datetime
+from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
@@ -131,7 +132,8 @@ def test_a_deployment_on_its_own_merged_ledger_sends_nothing(spark, sample_dir,
 def test_the_log_analyses_read_the_log_that_a_replay_writes(spark, awkward_dir, folder):
     messages = Store(spark, awkward_dir).records(MESSAGES)
     processor = FunctionProcessor("recon", "1.0", samples.ack_half_and_restart_once)
-    log = Replay(spark, MESSAGE_BACKFILL, processor, folder).run(messages, AS_OF).responses().where("pass_no = 1")
+    settings = replace(MESSAGE_BACKFILL, delay=timedelta(0))
+    log = Replay(spark, settings, processor, folder).run(messages, AS_OF).responses().where("pass_no = 1")
     assert_same_rows(resolve_acks(log, messages, MESSAGES).drop("status"), log)
     assert values(response_profile(all_calls({MESSAGES: log})), "n_batches") == [log.count()]
 
