@@ -68,7 +68,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: TemplateMatching
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: TemplateMatching = TemplateMatching()
 ) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``contaminated``, ``n_items``, and the best covered ``item_id`` and its ``coverage``.
+    """Per row of ``docs``: ``doc_id``, ``contaminated``, ``n_items``, and the best ``item_id`` and ``coverage``.
 
     See :func:`find_leaks` for odd rows. Each repeated row is flagged; an empty benchmark flags none.
     """
@@ -216,4 +216,5 @@ def _covered_items(alignments: DataFrame, matching: TemplateMatching) -> DataFra
         .withColumn("coverage", F.col("n_covered") / F.col("item_length"))
     )
     enough = (F.col("coverage") >= matching.min_coverage) | (F.col("n_covered") >= matching.min_tokens)
-    return covered.where(enough).select("doc", "item.item_id", "coverage", "first_token", "end_token", "reparameterised")
+    found = covered.where(enough)
+    return found.select("doc", "item.item_id", "coverage", "first_token", "end_token", "reparameterised")

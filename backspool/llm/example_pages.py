@@ -44,14 +44,16 @@ class _PageWriter:
         self._fillers = (f"w{number}" for number in itertools.count())
 
     def page(self) -> str:
-        top = self._maybe(self._part("header", f"<div>{self._words(1, 8)}</div>")) + self._part("menu", self._links(1, 2))
+        top = self._maybe(self._part("header", f"<div>{self._words(1, 8)}</div>"))
+        top += self._part("menu", self._links(1, 2))
         top += self._maybe(self._part("notice", f"<p>{self._words(8, 30)} {self._link(1, 3)}</p>"))
         main = self._maybe(self._advert()) + self._part("article", self._article())
         main += self._maybe(self._part("related", f"<h3>{self._words(1, 3)}</h3>{self._links(4, 10)}"))
         main += self._maybe(self._part("comments", self._comments()))
         side = f"<h3>{self._words(1, 3)}</h3>{self._maybe(f'<p>{self._words(6, 40)}</p>')}{self._links(1, 6)}"
         foot = f"<p>{self._words(4, 25)}</p>{self._maybe(self._links(1, 3))}"
-        middle = (self._part("main", main) if self.dice.random() < 0.5 else main) + self._maybe(self._part("sidebar", side))
+        middle = self._part("main", main) if self.dice.random() < 0.5 else main
+        middle += self._maybe(self._part("sidebar", side))
         return f"<html><body>{top}{middle}{self._maybe(self._advert())}{self._part('footer', foot)}</body></html>"
 
     def _article(self) -> str:
@@ -76,8 +78,8 @@ class _PageWriter:
         return f'<a href="/more">{" ".join(words[:linked])}</a> {" ".join(words[linked:])}'
 
     def _comments(self) -> str:
-        n_comments = self.dice.randint(1, 5)
-        comments = (f"<div><div>{self._link(1, 2)} {self._words(1, 4)}</div><p>{self._words(3, 60)}</p></div>" for _ in range(n_comments))
+        bylines = (f"{self._link(1, 2)} {self._words(1, 4)}" for _ in range(self.dice.randint(1, 5)))
+        comments = (f"<div><div>{byline}</div><p>{self._words(3, 60)}</p></div>" for byline in bylines)
         return f"<h3>{self._words(1, 3)}</h3>{''.join(comments)}"
 
     def _advert(self) -> str:

@@ -105,8 +105,15 @@ def text_blocks(page: str) -> list[TextBlock]:
 def _block(words: list[str], pieces: list[tuple[str, _Element]]) -> TextBlock:
     n_linked = sum(len(piece.split()) for piece, element in pieces if element.in_link)
     _, element = max(pieces, key=lambda piece: len(piece[0].strip()))
-    kinds = element.block in _HEADINGS, element.block in _PROSE
-    return TextBlock(" ".join(words), len(words), min(n_linked / len(words), 1), element.region, *kinds, element.container)
+    return TextBlock(
+        text=" ".join(words),
+        n_words=len(words),
+        link_density=min(n_linked / len(words), 1),
+        region=element.region,
+        is_heading=element.block in _HEADINGS,
+        is_prose=element.block in _PROSE,
+        container=element.container,
+    )
 
 
 def _text_runs(page: str) -> Iterator[tuple[str | None, _Element]]:
@@ -179,7 +186,8 @@ def _region(around: Region, name: str, attributes: str) -> Region:
     if name not in _TELLING_TAGS and not _TELLING_ATTRIBUTE.search(attributes):
         return around
     values = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
-    if around == Region.UNSEEN or name in _UNSEEN or "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", "")):
+    hidden = "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", ""))
+    if around == Region.UNSEEN or name in _UNSEEN or hidden:
         return Region.UNSEEN
     if name in ("html", "body"):
         return around

@@ -26,14 +26,14 @@ def in_fold(fold: int, n_folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n_folds == fold, F.lit(False))
 
 
-def shard_documents(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Shuffle the documents into 24 shards in ``output``, and list what was written where.
+def shard_documents(spark: SparkSession, data_dir: str, *, shards: str | None = None) -> DataFrame:
+    """Shuffle the documents into 24 shards in the folder ``shards``, and list what was written where.
 
     ``size`` is a text's bytes and an eight-byte header. ``law`` says that the shards are balanced by
     rows, so there is no ``grown_shard``: with one more shard the corpus is cut anew.
     """
     docs = Store(spark, data_dir).table("documents")
-    return sharding.write_shards(docs, output or new_folder(spark, "shards"), N_SHARDS).select(
+    return sharding.write_shards(docs, shards or new_folder(spark, "shards"), N_SHARDS).select(
         "doc_id",
         (F.octet_length(text_or_empty()).cast("long") + 8).alias("size"),
         F.crc32("text").alias("text_crc32"),
@@ -89,3 +89,15 @@ def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce every page to the text of its article."""
     extracted = main_text.extract_main_text(Store(spark, data_dir).table("pages"))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+JOBS = (
+    extract_page_texts,
+    identify_languages,
+    score_toxicity,
+    score_with_language_model,
+    group_near_duplicates,
+    flag_benchmark_leaks,
+    plan_source_mix,
+    shard_documents,
+)

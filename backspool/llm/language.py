@@ -56,7 +56,9 @@ class Hyperspace:
             bound = bound * np.roll(vectors, self.gram_letters - 1 - position, axis=1)[places[:, position]]
         return bound
 
-    def bundle(self, texts: Sequence[str | None], groups: np.ndarray, n_groups: int, alphabet: np.ndarray) -> np.ndarray:
+    def bundle(
+        self, texts: Sequence[str | None], groups: np.ndarray, n_groups: int, alphabet: np.ndarray
+    ) -> np.ndarray:
         """Per group, the sum of the vectors of all n-grams in its texts."""
         windows, text = self._grams(texts, alphabet)
         codes, distinct = pd.factorize(hash_rows(windows))

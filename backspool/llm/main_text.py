@@ -82,7 +82,9 @@ def label_blocks(pages: DataFrame) -> DataFrame:
     return pages.select("html", "text").mapInArrow(label, schema)
 
 
-def fit_block_classifier(labelled: DataFrame, *, max_rows: int = 100_000, max_depth: int = 8, min_leaf: int = 8) -> Tree:
+def fit_block_classifier(
+    labelled: DataFrame, *, max_rows: int = 100_000, max_depth: int = 8, min_leaf: int = 8
+) -> Tree:
     """Grow a tree from a table like that of :func:`label_blocks`, of which at most ``max_rows`` go to the driver."""
     rows = labelled.select(*FEATURES, "is_main").dropna()
     table = rows.orderBy(F.xxhash64(*rows.columns)).limit(max_rows).toArrow()
@@ -92,7 +94,8 @@ def fit_block_classifier(labelled: DataFrame, *, max_rows: int = 100_000, max_de
 
 def default_block_classifier(spark: SparkSession) -> Tree:
     """A tree trained on :mod:`backspool.llm.example_pages`, for those who have no labelled pages of their own."""
-    return fit_block_classifier(label_blocks(spark.createDataFrame(pa.table(list(zip(*example_pages())), ["html", "text"]))))
+    examples = pa.table(list(zip(*example_pages())), ["html", "text"])
+    return fit_block_classifier(label_blocks(spark.createDataFrame(examples)))
 
 
 def main_text(page: Column | str, classifier: Tree) -> Column:

@@ -172,8 +172,9 @@ def _cutoffs(ranked: DataFrame, quotas: DataFrame, n_sources: int) -> DataFrame:
             .groupBy("origin", "wanted", F.shiftright("rank", shift).alias("cell"))
             .agg(F.sum("size").alias("words"), F.min("rank").alias("low"), F.max("rank").alias("high"))
             .withColumn("wanted", F.col("wanted") - F.coalesce(F.sum("words").over(lower_cells), F.lit(0)))
+            .where("wanted > 0 AND wanted <= words")
         )
-        crossing = materialize(cells.where("wanted > 0 AND wanted <= words"), "cells", {"n_open": "count_if(low < high)"})
+        crossing = materialize(cells, "cells", {"n_open": "count_if(low < high)"})
         cutoff = F.col("low") + (2 * F.col("wanted") >= F.col("words")).cast("long")
         found.append(crossing.read().where("low = high").select("origin", cutoff.alias("cutoff")))
         if not crossing.metrics["n_open"]:

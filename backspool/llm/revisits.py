@@ -113,14 +113,17 @@ def merge_headers(stored: Column, fresh: Column) -> Column:
 def _validators_agree(stored: Column, revisit: Column) -> Column:
     """By the strongest validator that both have; null if there is none. ETags are compared weakly."""
 
+    def digest(record: Column) -> Column:
+        return F.lower(record["payload_digest"])
+
     def algorithm(record: Column) -> Column:
-        return F.lower(F.substring_index(record["payload_digest"], ":", 1))
+        return F.substring_index(digest(record), ":", 1)
 
     def tag(record: Column) -> Column:
         return F.regexp_replace(header(record["headers"], "etag"), "^W/", "")
 
     return F.coalesce(
-        F.when(algorithm(stored) == algorithm(revisit), F.lower(stored["payload_digest"]) == F.lower(revisit["payload_digest"])),
+        F.when(algorithm(stored) == algorithm(revisit), digest(stored) == digest(revisit)),
         tag(stored) == tag(revisit),
         header(stored["headers"], "last-modified") == header(revisit["headers"], "last-modified"),
     )

@@ -48,7 +48,8 @@ def _plain_words(texts: pa.Array) -> Words:
         index[start] = len(spellings) + len(joined) - 1
     kept = ~(continues & np.repeat(spaced, lengths))
     encoded = pa.concat_arrays([spellings, pa.array(joined, spellings.type)]).dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy()[index[kept]], np.bincount(text[kept], minlength=len(texts)))
+    per_text = np.bincount(text[kept], minlength=len(texts))
+    return Words(encoded.dictionary, encoded.indices.to_numpy()[index[kept]], per_text)
 
 
 class Sentences(NamedTuple):

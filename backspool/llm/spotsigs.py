@@ -122,7 +122,8 @@ def match_documents(
         classes = printed.groupBy("key").agg(F.min("doc_id").alias("class_id"), F.first("set").alias("set"))
         classes = materialize(classes, "classes").read()
         pairs = _candidates(_index(classes, threshold), threshold, list_rows)
-        compared = pairs.join(classes, "key").join(classes.toDF("other_key", "other_class_id", "other_set"), "other_key")
+        others = classes.toDF("other_key", "other_class_id", "other_set")
+        compared = pairs.join(classes, "key").join(others, "other_key")
         links = compared.select(
             "class_id", "other_class_id", likeness(F.col("set"), F.col("other_set"), threshold).alias("likeness")
         )
@@ -150,8 +151,9 @@ def _index(classes: DataFrame, threshold: float) -> DataFrame:
 
 def _candidates(index: DataFrame, threshold: float, list_rows: int) -> DataFrame:
     """Pairs of a class and one that is at least as long, whose remaining signatures could still reach the threshold."""
-    long_lists = index.groupBy("signature").agg(F.ceil(F.count("*") / list_rows).cast("int").alias("n_salts"))
-    salted = index.join(lookup_table(long_lists.where("n_salts > 1"), "lists"), "signature", "left").fillna(1, "n_salts")
+    lists = index.groupBy("signature").agg(F.ceil(F.count("*") / list_rows).cast("int").alias("n_salts"))
+    long_lists = lookup_table(lists.where("n_salts > 1"), "lists")
+    salted = index.join(long_lists, "signature", "left").fillna(1, "n_salts")
     probes = salted.withColumn("salt", F.explode(indices(F.col("n_salts")))).withColumn(
         "partition", F.explode(F.array(F.col("partition"), F.col("partition") + 1))
     )

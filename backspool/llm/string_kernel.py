@@ -85,7 +85,7 @@ class Landmarks:
         return products.reshape(len(words), n_landmarks) ** self.kernel.degree
 
     def nystroem_map(self) -> np.ndarray:
-        """The matrix that turns similarities to the landmarks into features whose inner products approximate the kernel."""
+        """Turns similarities to the landmarks into features whose inner products approximate the kernel."""
         values, vectors = np.linalg.eigh(self.similarities(self.words))
         sound = values > 1e-6
         return vectors[:, sound] / np.sqrt(values[sound])

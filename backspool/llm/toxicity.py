@@ -94,13 +94,13 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, *, max_per_class: int = 2500, seed: int = 0) -> DataFrame:
-    """``text`` and ``toxic`` of at most ``max_per_class`` toxic and as many clean documents, chosen by a hash of the id.
+    """``text`` and ``toxic`` of at most ``max_per_class`` toxic and as many clean documents, chosen by hash.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Null labels and labels without a document are
     ignored, and a document labelled both ways is toxic.
     """
-    verdicts = labels.select("doc_id", F.col("toxic").cast("int")).dropna().join(docs.select("doc_id"), "doc_id", "semi")
-    verdicts = verdicts.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
+    given = labels.select("doc_id", F.col("toxic").cast("int")).dropna().join(docs, "doc_id", "semi")
+    verdicts = given.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
     clean, toxic = (
         verdicts.where(F.col("toxic") == label).orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_per_class)
         for label in (False, True)
