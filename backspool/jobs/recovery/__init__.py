@@ -228,7 +228,8 @@ def replay_with_durable_acks(
 
     def run(number: int, dies_at: str | None) -> RunReport:
         receipts = SharedFolder(full_uri(spark, f"{folder}/receipts/run={number}"))
-        return Replay(spark, settings, samples.KeepsReceipts("audit", "1.0", receipts, dies_at), folder).run(events, as_of)
+        processor = samples.KeepsReceipts("audit", "1.0", receipts, dies_at)
+        return Replay(spark, settings, processor, folder).run(events, as_of)
 
     try:
         run(1, fatal_id)

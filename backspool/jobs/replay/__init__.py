@@ -8,7 +8,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -295,7 +295,8 @@ def sync_table_on_schedule(
     Lists the copied records with the run that first brought each and the number of runs that did.
     """
     records, folder = Store(spark, data_dir).records(KINDS[settings.data_type]), output_folder(spark, output)
-    ledger, destination = KeyedTable(spark, f"{folder}/ledger", LEDGER, LEDGER_KEY), Destination(f"{folder}/destination")
+    ledger = KeyedTable(spark, f"{folder}/ledger", LEDGER, LEDGER_KEY)
+    destination = Destination(f"{folder}/destination")
     for clock in clocks:
         sync_table(records.where(F.col("stored_at") <= instant(clock)), settings, clock, ledger, destination)
     first_run = F.array_position(F.array(*map(instant, clocks)), F.col("synced_at")).cast("int")

@@ -168,8 +168,8 @@ def _cut_legs(
 
     Their bounds are the leg's stretch of time, and ``origin`` is the start of the interval.
     """
-    batch_sizes = (F.lit(number).cast("long") for job_id, route in routes.items() for number in (job_id, route.batch_size))
-    batch_size, key = F.create_map(*batch_sizes)[F.col("job_id")], F.struct(*kind.order)
+    batch_sizes = ", ".join(f"{job_id}L, {route.batch_size}L" for job_id, route in routes.items())
+    batch_size, key = F.expr(f"map({batch_sizes})[job_id]"), F.struct(*kind.order)
     keys = owed.groupBy(*WORK_KEY, *kind.order).agg(F.max("n_bytes").alias("n_bytes"))
     batches = (
         number_rows(keys, WORK_KEY, [*WORK_KEY, *kind.order])

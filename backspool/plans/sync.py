@@ -64,6 +64,7 @@ def sync_table(
     append_missing(sweeps.drop("interval_end"), f"{destination.folder}/sweeps")
     append_missing(drop_copies(swept, kind), f"{destination.folder}/records", kind.ids, extent.may_hold(kind.time))
     counts = swept.groupBy("interval_start").agg(F.count_distinct(*kind.order).alias("n_records"))
-    ledger.commit(complete_intervals(work.join(counts, "interval_start", "left").fillna(0, "n_records"), "n_records", as_of))
+    counted = work.join(counts, "interval_start", "left").fillna(0, "n_records")
+    ledger.commit(complete_intervals(counted, "n_records", as_of))
     ledger.compact_if_long()
     return claim.n_rows

@@ -2,7 +2,8 @@
 
 The program is started once per interval, and is spoken to over its standard input and output:
 
-* request ``{"call": "connect", "job_name": ..., "state": ...}``, always the first, answer ``{"name": ..., "version": ...}``;
+* request ``{"call": "connect", "job_name": ..., "state": ...}``, always the first, answer
+  ``{"name": ..., "version": ...}``;
 * request ``{"call": "process", "job_name": ..., "interval_start": ..., "batch_no": ...,
   "redelivery": ..., "id_columns": [...], "n_bytes": N}`` followed by the records as N bytes of
   Arrow IPC stream, answer ``{"ack": ..., "handshake_required": ..., "report": ...,

@@ -135,7 +135,9 @@ class KeepsReceipts(Processor):
 class SequenceChecker(Processor):
     """Finds the messages whose sequence is below that of the previous one in their session and direction."""
 
-    FINDINGS = "session_alias STRING, direction STRING, sequence BIGINT, ts TIMESTAMP, previous_sequence BIGINT, n_seen BIGINT"
+    FINDINGS = """
+        session_alias STRING, direction STRING, sequence BIGINT, ts TIMESTAMP,
+        previous_sequence BIGINT, n_seen BIGINT"""
 
     def __init__(self, name: str, version: str) -> None:
         self.identity = Identity(name, version)

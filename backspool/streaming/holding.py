@@ -39,7 +39,9 @@ class HoldingTable:
             for number in list_partitions(self.spark, writer, "held_slot")
             if number >= _slot_of(since)
         ]
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else empty_table(self.spark, self.schema)
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def release(self, before: datetime) -> None:
         self._own.remove_partitions("held_slot", _slot_of(before))

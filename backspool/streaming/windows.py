@@ -50,9 +50,13 @@ def distinct_totals(
             written = materialize(written.read().join(earlier, batch.columns, "left_anti"), "fresh")
         written.read().hint("rebalance", "hour").write.parquet(seen, "append", "hour")
         added = written.read().groupBy(*key).agg(*own_totals)
-        merged = union_all([added, table.read().join(added, list(key), "left_semi")]).groupBy(*key)
-        uncounted = merged.agg(*merged_totals, F.max("batch_id").alias("batch_id")).where(~this_batch.eqNullSafe(F.col("batch_id")))
-        return uncounted.withColumn("batch_id", this_batch)
+        return (
+            union_all([added, table.read().join(added, list(key), "left_semi")])
+            .groupBy(*key)
+            .agg(*merged_totals, F.max("batch_id").alias("batch_id"))
+            .where(f"batch_id IS NULL OR batch_id < {batch_id}")
+            .withColumn("batch_id", this_batch)
+        )
 
     return replace(upsert_job(stream, table, folder, updated), read=lambda: table.read().drop("batch_id"))
 

@@ -35,7 +35,9 @@ def test_broken_processors_stop_no_other_job_and_fail_the_deployment(spark, fold
 
 
 def test_any_payload_reaches_the_processor_and_the_quarantine_unchanged(spark, folder):
-    rows = table(spark, "id INT, ts TIMESTAMP, flip BOOLEAN", [(1, at("12:10"), False), (1, at("12:10"), True), (2, None, True)])
+    rows = table(
+        spark, "id INT, ts TIMESTAMP, flip BOOLEAN", [(1, at("12:10"), False), (1, at("12:10"), True), (2, None, True)]
+    )
     rows = rows.selectExpr(
         "id",
         "ts",
@@ -63,9 +65,13 @@ def test_findings_do_not_depend_on_legs_and_are_stored_once(spark, folder):
     findings = FindingsTable(f"{folder}/findings", samples.SequenceChecker.FINDINGS, MESSAGES.ids)
     settings, checker = replace(SETTINGS, data_type="MESSAGES"), samples.SequenceChecker("check", "1")
     for leg_records, clock in [(2, EVENING), (100, EVENING + 2 * HOUR)]:
-        report = Replay(spark, settings, checker, folder, findings=findings, leg_records=leg_records).run(messages, clock)
+        report = Replay(
+            spark, settings, checker, folder, findings=findings, leg_records=leg_records
+        ).run(messages, clock)
         assert report.passes[0].n_completed == 3
-        assert values(findings.read(spark), "batch_no", "sequence", "previous_sequence", "n_seen") == [(1, 4, 6, 3), (2, 1, 7, 5)]
+        assert values(findings.read(spark), "batch_no", "sequence", "previous_sequence", "n_seen") == [
+            (1, 4, 6, 3), (2, 1, 7, 5)
+        ]
 
 
 def test_a_sync_that_broke_off_or_is_repeated_stores_each_record_once(spark, folder, monkeypatch):

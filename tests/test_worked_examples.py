@@ -19,7 +19,8 @@ def test_a_pass_ends_by_who_answers_its_first_handshake(spark):
         batch_no BIGINT, handshake_required BOOLEAN"""
     flags = {"10:00": [False, None], "11:00": [False, True, True], "12:00": [True], "13:00": [True]}
     calls = [(*AUDIT, at(hour), *call) for hour, asked in flags.items() for call in enumerate(asked)]
-    answers = [(*AUDIT, at("10:00"), "other", "9"), (*AUDIT, at("11:00"), "audit", "1.0"), (*AUDIT, at("12:00"), "Audit", "1.0")]
+    names = {"10:00": "other", "11:00": "audit", "12:00": "Audit"}
+    answers = [(*AUDIT, at(hour), name, "1.0") for hour, name in names.items()]
     outcomes = pass_outcomes(table(spark, schema, calls), table(spark, PROCESSOR_IDENTITIES, answers))
     assert values(outcomes, "interval_start", "n_batches", "handshake_batch_no", "outcome") == [
         (at("10:00"), 2, None, "NONE"),
