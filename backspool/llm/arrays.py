@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 
 # What a row weighs besides its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 64
+# So many 64-bit values stay in the CPU's cache from one step of a computation to the next.
+_CACHED_VALUES = 1 << 15
 
 
 class Words(NamedTuple):
@@ -64,18 +66,22 @@ def places_in(lengths: np.ndarray) -> np.ndarray:
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
-    """Mix unsigned 64-bit integers one to one, with the shifts and multipliers of SplitMix64."""
-    mixed = values ^ (values >> np.uint64(30))
-    mixed *= np.uint64(0xBF58476D1CE4E5B9)
-    mixed ^= mixed >> np.uint64(27)
-    mixed *= np.uint64(0x94D049BB133111EB)
-    mixed ^= mixed >> np.uint64(31)
-    return mixed
+    """Mix unsigned 64-bit integers in place, with the shifts and multipliers of SplitMix64."""
+    flat = values.reshape(-1)
+    for start in range(0, len(flat), _CACHED_VALUES):
+        some = flat[start : start + _CACHED_VALUES]
+        some ^= some >> 30
+        some *= np.uint64(0xBF58476D1CE4E5B9)
+        some ^= some >> 27
+        some *= np.uint64(0x94D049BB133111EB)
+        some ^= some >> 31
+    return flat.reshape(values.shape)
 
 
 def hash_rows(columns: Iterable[np.ndarray]) -> np.ndarray:
     """One unsigned 64-bit hash per row of some 64-bit integer columns."""
-    hashes = np.uint64(0x9E3779B97F4A7C15)
+    hashes = np.ones(1, np.uint64)
     for column in columns:
-        hashes = scramble(column.view(np.uint64) + hashes)
-    return hashes
+        hashes *= np.uint64(0xD1342543DE82EF95)
+        hashes = hashes + column.view(np.uint64)
+    return scramble(hashes)

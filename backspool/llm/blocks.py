@@ -24,7 +24,7 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from backspool.llm.arrays import hash_rows, sized_slices, split_words
+from backspool.llm.arrays import hash_rows, places_in, sized_slices, split_words
 from backspool.llm.packing import Columns, pack, unpack_all
 from backspool.sources.scratch import materialize
 
@@ -37,6 +37,7 @@ Block = dict[str, Any]
 # A part is sized to get about as many keys as a block has words.
 _BYTES_PER_WORD = 6
 _MIN_PARTS = 8
+_MAX_LEAD_BITS = 19
 
 
 @dataclass(frozen=True)
@@ -82,58 +83,84 @@ def word_blocks(texts: DataFrame, fold: Callable[[pa.Array], pa.Array], block_by
     return WordBlocks(written.read(), written.metrics["n_texts"], n_parts)
 
 
-def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The number of each row's key, and for each key a row that has it."""
-    codes, distinct = pd.factorize(hashes)
-    example = np.empty(len(distinct), np.int64)
-    example[codes] = np.arange(len(codes))
-    return codes, example
-
-
 class Keys:
     """The distinct keys among some rows of a block, in the order in which they travel.
 
-    The order depends on the rows alone, so answers need not repeat the keys. ``of_row`` gives each
-    row's place in it. Keys of several columns are told apart by a 64-bit hash.
+    The order depends on the rows alone, so answers need not repeat the keys. It is by part, and then
+    roughly by the first column, which therefore packs well.
     """
 
     def __init__(self, columns: Columns, n_parts: int) -> None:
         hashes = hash_rows(columns)
-        codes, example = _distinct(hashes)
-        parts = (hashes[example] >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)
-        order = self._by_part_and_lead(parts, columns[0][example].view(np.uint64), n_parts)
-        place = np.empty_like(order)
-        place[order] = np.arange(len(order))
-        example = example[order]
-        self.of_row = place[codes]
-        self.columns = [column[example] for column in columns]
-        self._per_part = np.bincount(parts.view(np.int64))
-
-    @staticmethod
-    def _by_part_and_lead(parts: np.ndarray, lead: np.ndarray, n_parts: int) -> np.ndarray:
-        """Order by part, then by as many high bits of ``lead`` as fit one sort key; that packs better."""
-        row_bits = len(parts).bit_length()
-        lead_bits = 64 - n_parts.bit_length() - row_bits
-        surplus = max(0, int(lead.max(initial=0)).bit_length() - lead_bits)
-        keys = (parts << lead_bits | lead >> surplus) << row_bits | np.arange(len(parts), dtype=np.uint64)
-        return np.sort(keys).view(np.int64) & ((1 << row_bits) - 1)
-
-    def sums(self, values: np.ndarray | None = None) -> np.ndarray:
-        """Per key, the sum of its rows' ``values``, or else their number."""
-        sums = np.bincount(self.of_row, values)
-        return sums if values is None else sums.astype(values.dtype)
+        row_bits, part_bits = len(hashes).bit_length(), n_parts.bit_length()
+        ranks = _ranks(hashes, columns[0], n_parts, 64 - row_bits - part_bits)
+        # Sorting numbers that end in their row number is several times faster than sorting indirectly.
+        ranks <<= row_bits
+        ranks |= np.arange(len(ranks), dtype=np.uint64)
+        ranks.sort()
+        self._order = ranks.view(np.int64) & ((1 << row_bits) - 1)
+        ranks >>= row_bits
+        ordered = [column.take(self._order) for column in columns]
+        # Where different keys got one rank, their full hashes bring equal keys together.
+        tangled = np.unique(ranks[_changes(ordered) & ~_changes([ranks])])
+        starts = np.searchsorted(ranks, tangled)
+        lengths = np.searchsorted(ranks, tangled, side="right") - starts
+        rows = np.repeat(starts, lengths) + places_in(lengths)
+        untangled = rows[np.lexsort((hashes[self._order[rows]], ranks[rows]))]
+        for column in (self._order, *ordered):
+            column[rows] = column[untangled]
+        self._starts = np.flatnonzero(_changes(ordered))
+        self.columns = [column.take(self._starts) for column in ordered]
+        self._per_part = np.bincount((ranks.take(self._starts) >> (64 - row_bits - part_bits)).view(np.int64))
+
+    def counts(self) -> np.ndarray:
+        """The number of rows of each key."""
+        return np.diff(self._starts, append=len(self._order))
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Per key, the sum of its rows' ``values``."""
+        return np.add.reduceat(values.take(self._order), self._starts)
+
+    def per_row(self, values: np.ndarray) -> np.ndarray:
+        """For each row, the one of ``values`` that belongs to its key."""
+        spread = np.empty(len(self._order), values.dtype)
+        spread[self._order] = np.repeat(values, self.counts())
+        return spread
 
     def parcels(self, block: int, *values: np.ndarray) -> pa.Table:
         """The keys and any ``values`` per key, one row for each part that they fall in."""
         columns, ends = [*self.columns, *values], np.cumsum(self._per_part)
         parts = np.flatnonzero(self._per_part)
         spans = (slice(ends[part] - self._per_part[part], ends[part]) for part in parts)
-        data = pa.array([pack([column[span] for column in columns]) for span in spans], pa.binary())
+        data = pa.array([pack([column[span] for column in columns], ascending=True) for span in spans], pa.binary())
         return pa.table({"block": np.full(len(parts), block), "part": parts, "data": data})
 
-    def per_row(self, answers: pa.Table) -> list[np.ndarray]:
-        """The values that :func:`look_up` found, for each of the original rows."""
-        return [column[self.of_row] for column in unpack_all(answers.sort_by("part")["data"])]
+
+def _ranks(hashes: np.ndarray, lead: np.ndarray, n_parts: int, n_bits: int) -> np.ndarray:
+    """Each row's part, followed by ``n_bits`` bits: the magnitude of ``lead``, then some of the hash."""
+    lead_bits = min(_MAX_LEAD_BITS, n_bits // 2)
+    # As a float, a number from 2 to 2**64 has 29 telling bits, which rise with it.
+    magnitude = (lead.view(np.uint64).astype(np.float32) + 2).view(np.uint32) << 3 >> (32 - lead_bits)
+    ranks = (hashes >> 32) * np.uint64(n_parts) >> 32
+    ranks <<= lead_bits
+    ranks |= magnitude
+    ranks <<= n_bits - lead_bits
+    ranks |= hashes & ((1 << (n_bits - lead_bits)) - 1)
+    return ranks
+
+
+def _changes(columns: Columns) -> np.ndarray:
+    """Which rows differ from the row before; the first does."""
+    changed = np.zeros(len(columns[0]), bool)
+    changed[:1] = True
+    for column in columns:
+        changed[1:] |= column[1:] != column[:-1]
+    return changed
+
+
+def answered(answers: pa.Table) -> list[np.ndarray]:
+    """The values that :func:`look_up` found for one block, in the order of its keys."""
+    return unpack_all(answers.sort_by("part")["data"])
 
 
 def each_block(blocks: DataFrame, work: Callable[[Block], pa.Table], schema: str) -> DataFrame:
@@ -171,7 +198,7 @@ def add_up(parcels: DataFrame, n_keys: int, finish: Callable[[int, Columns], Col
         columns = unpack_all(group.sort_by("block")["data"])
         keys = Keys(columns[:n_keys], 1)
         part, summed = group["part"][0].as_py(), [*keys.columns, *map(keys.sums, columns[n_keys:])]
-        return pa.table({"block": [part], "data": [pack(finish(part, summed) if finish else summed)]})
+        return pa.table({"block": [part], "data": [pack(finish(part, summed) if finish else summed, ascending=True)]})
 
     return parcels.groupBy("part").applyInArrow(add, TABLE)
 

@@ -36,6 +36,7 @@ from backspool.llm.blocks import (
     Keys,
     WordBlocks,
     add_up,
+    answered,
     each_block,
     look_up,
     with_answers,
@@ -47,6 +48,8 @@ from backspool.operators.rows import union_all
 
 # The count, freed and covered mass of an n-gram that the model lacks.
 _UNSEEN = (0, 0.0, 0.0)
+# Blocks meet their answers in waves, so that only a share of both is in shuffle files at a time.
+_WAVES = 4
 
 
 @dataclass(frozen=True)
@@ -69,7 +72,7 @@ class GoodTuring:
                 ratio = ((count + 1) * n[count + 1] / (count * n[count]) - reliable) / (1 - reliable)
                 ratios[count] = ratio if 0 < ratio < 1 else 1
         freed = sum(count * n[count] * (1 - ratios[count]) for count in range(1, max_discounted + 1))
-        return cls(ratios, sum(n), n_total, float(freed))
+        return cls(ratios, sum(n_with_count.values()), n_total, float(freed))
 
     def discounted(self, counts: np.ndarray) -> np.ndarray:
         return counts * self.ratios.take(counts, mode="clip")
@@ -128,17 +131,17 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     spark, n_parts, discounts = docs.sparkSession, model.n_parts, model.discounts
     order, unigrams = len(discounts), discounts[0]
     with workspace(spark, "katz-scores") as keep:
-        with workspace(spark, "words"):
+        with workspace(spark, "tokens") as keep_tokens:
             words = _word_blocks(docs.select(F.col("doc_id").alias("id"), "text"), model.block_bytes)
-            tokens = keep(_encode(words, model.vocabulary, n_parts))
-        answers = [_ask(tokens, model, n).withColumn("n", F.lit(n)) for n in range(order, 0, -1)]
+            tokens = keep_tokens(_encode(words, model.vocabulary, n_parts))
+        answers = union_all(_ask(tokens, model, n).withColumn("n", F.lit(n)) for n in range(order, 0, -1))
 
         def score(block: Block, replies: pa.Table) -> pa.Table:
             (lengths,) = unpack(block["lengths"])
             found = [_per_token(block, n, replies.filter(pc.field("n") == n), n_parts) for n in range(1, order + 1)]
             counts, starts = found[0][0], np.cumsum(lengths) - lengths
             base = np.log10((counts + 1) / (unigrams.n_total + unigrams.n_distinct + 1))
-            probabilities, _ = _back_off(found, discounts, places_in(lengths), order)
+            probabilities, _ = _back_off(found, discounts, lengths, order)
             return pa.table(
                 {
                     "doc_id": block["ids"],
@@ -152,11 +155,12 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
 
         id_type = docs.schema["doc_id"].dataType.simpleString()
         schema = f"doc_id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-        return keep(with_answers(tokens, union_all(answers), score, schema))
+        waves = (F.pmod(F.xxhash64("block"), F.lit(_WAVES)) == wave for wave in range(_WAVES))
+        return union_all(keep(with_answers(tokens.where(wave), answers.where(wave), score, schema)) for wave in waves)
 
 
 def _back_off(
-    found: Sequence[Columns], discounts: Sequence[GoodTuring], depth: np.ndarray, n: int
+    found: Sequence[Columns], discounts: Sequence[GoodTuring], lengths: np.ndarray, n: int
 ) -> tuple[np.ndarray, np.ndarray | int]:
     """Each token's probability given up to n - 1 tokens before it, and the count of that history.
 
@@ -167,11 +171,11 @@ def _back_off(
         total = discount.n_total + (discount.freed == 0)
         unknown = (discount.freed or 1) / _n_unseen_words(discount)
         return np.where(counts > 0, discount.discounted(counts), unknown) / total, total
-    shorter, shorter_total = _back_off(found, discounts, depth, n - 1)
+    shorter, shorter_total = _back_off(found, discounts, lengths, n - 1)
     # A token's history ends at the token before it. A block ends in an end marker, so it wraps around.
     seen, freed, covered = (np.roll(column, 1) for column in found[n - 2])
     total = seen + (freed == 0)
-    applies = (seen > 0) & (depth >= n - 2)
+    applies = (seen > 0) & _has_history(lengths, n)
     weight = np.where(freed == 0, 1, freed) / total / (1 - covered * applies / shorter_total)
     own = np.where(counts > 0, discount.discounted(counts) / total, weight * shorter)
     return np.where(applies, own, shorter), total
@@ -204,7 +208,7 @@ def _encode(words: WordBlocks, vocabulary: DataFrame, n_parts: int) -> DataFrame
         return Keys(unpack(block["words"])[:1], n_parts)
 
     def rewrite(block: Block, replies: pa.Table) -> pa.Table:
-        (ids,), (tokens,) = keys_of(block).per_row(replies), unpack(block["data"])
+        ids, (tokens,) = keys_of(block).per_row(*answered(replies)), unpack(block["data"])
         texts = pa.ListArray.from_arrays([0, len(block["ids"])], block["ids"])
         data = pack([ids[tokens]])
         return pa.table({"block": [block["block"]], "ids": texts, "data": [data], "lengths": [block["lengths"]]})
@@ -215,16 +219,24 @@ def _encode(words: WordBlocks, vocabulary: DataFrame, n_parts: int) -> DataFrame
 
 
 def _ngrams(block: Block, n: int, n_parts: int) -> tuple[Keys, np.ndarray]:
-    """The block's n-grams, and which tokens end one: those far enough into their text."""
+    """The block's n-grams, and which tokens end one."""
     (tokens,), (lengths,) = unpack(block["data"]), unpack(block["lengths"])
-    ends = places_in(lengths) >= n - 2
-    return Keys([np.roll(tokens, back)[ends] for back in range(n - 1, -1, -1)], n_parts), ends
+    ends, padded = _has_history(lengths, n), np.concatenate([np.full(n - 1, tokens[-1]), tokens])
+    return Keys([padded[start : start + len(tokens)][ends] for start in range(n)], n_parts), ends
+
+
+def _has_history(lengths: np.ndarray, n: int) -> np.ndarray:
+    """Which tokens have n - 1 before them in their text, counting the end marker of the previous text."""
+    deep_enough = np.ones(lengths.sum(), bool)
+    n_shallow = lengths.clip(max=max(n - 2, 0))
+    deep_enough[np.repeat(np.cumsum(lengths) - lengths, n_shallow) + places_in(n_shallow)] = False
+    return deep_enough
 
 
 def _count(tokens: DataFrame, n: int, n_parts: int) -> DataFrame:
     def send(block: Block) -> pa.Table:
         keys, _ = _ngrams(block, n, n_parts)
-        return keys.parcels(block["block"], keys.sums())
+        return keys.parcels(block["block"], keys.counts())
 
     return add_up(each_block(tokens.drop("ids"), send, PARCELS), n)
 
@@ -232,7 +244,7 @@ def _count(tokens: DataFrame, n: int, n_parts: int) -> DataFrame:
 def _good_turing(counts: Sequence[DataFrame], max_discounted: int) -> list[GoodTuring]:
     def tally(part: Block) -> pa.Table:
         values = unpack(part["data"])[-1]
-        capped = np.minimum(values, max_discounted + 1)
+        capped = np.minimum(values, max_discounted + 2)
         n_grams, n_tokens = np.bincount(capped), np.bincount(capped, values).astype(np.int64)
         return pa.table({"r": np.arange(len(n_grams)), "n_grams": n_grams, "n_tokens": n_tokens})
 
@@ -259,7 +271,7 @@ def _with_backoff_masses(
 
     def send_masses(part: Block, replies: pa.Table) -> pa.Table:
         *words, count = unpack(part["data"])
-        (suffix_count,) = Keys(words[1:], n_parts).per_row(replies)
+        suffix_count = Keys(words[1:], n_parts).per_row(*answered(replies))
         freed, covered = count - discounts[n].discounted(count), discounts[n - 1].discounted(suffix_count)
         keys = Keys(words[:-1], n_parts)
         return keys.parcels(part["block"], *map(keys.sums, (np.zeros_like(count), freed, covered)))
@@ -267,7 +279,7 @@ def _with_backoff_masses(
     def send_counts(part: Block) -> pa.Table:
         columns = unpack(part["data"])
         nothing = np.zeros(len(columns[0]))
-        return pa.table({"block": [-1], "part": [part["block"]], "data": [pack([*columns, nothing, nothing])]})
+        return pa.table({"block": [-1], "part": [part["block"]], "data": [pack([*columns, nothing, nothing], True)]})
 
     suffix_counts = look_up(each_block(longer, ask_for_suffixes, PARCELS), histories, (0,))
     masses = with_answers(longer, suffix_counts, send_masses, PARCELS)
@@ -283,8 +295,8 @@ def _ask(tokens: DataFrame, model: KatzModel, n: int) -> DataFrame:
 def _per_token(block: Block, n: int, replies: pa.Table, n_parts: int) -> Columns:
     """The model's entry for the n-gram that ends at each token; zeros where there is none."""
     keys, ends = _ngrams(block, n, n_parts)
-    found = keys.per_row(replies) or [np.empty(0, type(default)) for default in _UNSEEN]
+    found = answered(replies) or [np.empty(0, type(default)) for default in _UNSEEN]
     columns = [np.zeros(len(ends), values.dtype) for values in found]
     for column, values in zip(columns, found):
-        column[ends] = values
+        column[ends] = keys.per_row(values)
     return columns

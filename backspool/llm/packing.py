@@ -20,21 +20,27 @@ _HEADER = "<BBQ"
 _FLOATS, _INTEGERS, _DIFFERENCES = range(3)
 
 
-def pack(columns: Columns) -> bytes:
+def pack(columns: Columns, ascending: bool = False) -> bytes:
     """Compress columns of 64-bit integers or floats.
 
     Integers are stored one byte position after another, which sets their predictable high bytes
-    apart from the rest; ascending ones are stored as differences.
+    apart from the rest. A first column that is roughly ``ascending`` is stored as differences.
     """
-    stream = zstandard.ZstdCompressor(level=1).compressobj()
+    # The gain comes from entropy coding, so the search for repeats is kept as cheap as it can be.
+    settings = zstandard.ZstdCompressionParameters(
+        window_log=17, hash_log=11, min_match=7, strategy=zstandard.STRATEGY_FAST
+    )
+    stream = zstandard.ZstdCompressor(compression_params=settings).compressobj()
     output = []
     for column in columns:
         if column.dtype.kind == "f":
             layout, width, pieces = _FLOATS, 8, [column]
         else:
             values, layout = np.ascontiguousarray(column).view(np.uint64), _INTEGERS
-            if (values[1:] >= values[:-1]).all():
-                values, layout = np.diff(values, prepend=np.uint64(0)), _DIFFERENCES
+            if ascending and not output:
+                steps = np.diff(values.view(np.int64), prepend=0)
+                # The sign goes to the lowest bit, so that a small step back is a small number too.
+                values, layout = (steps << 1 ^ steps >> 63).view(np.uint64), _DIFFERENCES
             width = (int(values.max(initial=0)).bit_length() + 7) // 8
             pieces = values.view(np.uint8).reshape(-1, 8).T[:width]
         output.append(stream.compress(struct.pack(_HEADER, layout, width, len(column))))
@@ -58,7 +64,9 @@ def unpack(data: bytes | pa.Buffer) -> list[np.ndarray]:
         values = np.zeros(n, np.int64)
         for position, piece in enumerate(body.reshape(width, n)):
             values.view(np.uint8)[position::8] = piece
-        columns.append(np.cumsum(values) if layout == _DIFFERENCES else values)
+        if layout == _DIFFERENCES:
+            values = np.cumsum((values.view(np.uint64) >> 1).view(np.int64) ^ -(values & 1))
+        columns.append(values)
     return columns
 
 

@@ -10,9 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from backspool.llm.arrays import hash_rows, owners_of, places_in
-from backspool.llm.blocks import PARCELS, Block, Keys, add_up, each_block, look_up, with_answers, word_blocks
+from backspool.llm.blocks import PARCELS, Block, Keys, add_up, answered, each_block, look_up, with_answers, word_blocks
 from backspool.llm.columns import text_digest
-from backspool.llm.packing import Columns, unpack, unpack_all
+from backspool.llm.packing import Columns, unpack
 from backspool.sources.scratch import materialize
 
 _VECTORS = "digest binary, shingles binary, weights binary, total double, private double"
@@ -66,7 +66,7 @@ def tfidf_vectors(docs: DataFrame, width: int, idf_floor: float, min_shared: flo
 
     def weigh(block: Block, replies: pa.Table) -> pa.Table:
         keys, text, key, frequency = _postings(block, width, n_parts)
-        (df,) = unpack_all(replies.sort_by("part")["data"]) or [np.empty(0)]
+        (df,) = answered(replies) or [np.empty(0)]
         idf = 1 - (1 - idf_floor) * np.log(df) / log_texts
         weights = ((1 + np.log(frequency)) * idf[key]).astype(np.float32)
         return _vectors(block["ids"], text, keys.columns[0][key], weights, df[key] > 1, min_shared)
@@ -92,7 +92,7 @@ def _shingles(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
 def _postings(block: Block, width: int, n_parts: int) -> _Postings:
     shingles, text = _shingles(block, width)
     keys = Keys([shingles], n_parts)
-    pairs, frequency = np.unique(text << 32 | keys.of_row, return_counts=True)
+    pairs, frequency = np.unique(text << 32 | keys.per_row(np.arange(len(keys.columns[0]))), return_counts=True)
     return _Postings(keys, pairs >> 32, pairs & 0xFFFFFFFF, frequency)
 
 
