@@ -116,11 +116,12 @@ def deliver(
     leg_size: LegSize = LegSize(),
     acks: SharedFolder | None = None,
     findings: str | None = None,
-) -> Iterator[DataFrame]:
+) -> Iterator[Written]:
     """Send each interval of ``work`` the records it owes, until a handshake request or an error.
 
     ``work`` has ``job_id``, the bounds, ``last_event`` and ``redelivery``. Each wave's responses
     are written under ``log_folder`` before they are yielded, so reading them calls no processor.
+    Their metric ``n_continuing`` counts the intervals that go on in the next wave.
     """
     extent = extent or Extent.measure(work)
     neutral, neutral_kind = with_neutral_names(records, kind)
@@ -141,7 +142,7 @@ def deliver(
 
     whole = owed.selectExpr("*", "0L AS n_earlier", "false AS more_legs")
     if lanes.largest <= leg_size.records:
-        yield send(0, whole).read()
+        yield send(0, whole)
         return
 
     heavy = lanes.above(sizes, leg_size.records)
@@ -152,13 +153,13 @@ def deliver(
     for number in range(1, len(extents)):
         if not wave.metrics["n_continuing"]:
             break
-        yield wave.read()
+        yield wave
         handed = wave.read().selectExpr("interval_start AS origin", "job_id", HANDOVER).dropna()
         due = broadcast_if_small(legs.where(f"leg = {number}"), extents[number].n_intervals)
         continuing = handed.join(due, ["origin", "job_id"])
         openers = continuing.withColumn("interval_start", F.col("origin"))
         wave = send(number, openers, _records_of(continuing.drop(HANDOVER), neutral, neutral_kind, extents[number]))
-    yield wave.read()
+    yield wave
 
 
 def _cut_legs(

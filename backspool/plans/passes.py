@@ -106,9 +106,9 @@ def run_pass(
 ) -> PassReport:
     """Deliver the planned ``work`` of all jobs together, each by the route of its ``job_id``.
 
-    The intervals are committed as unprocessed before anything is sent, and again after each wave
-    with their checkpoints, so the ledger is fit to restart from wherever the pass breaks off.
-    ``saved_acks`` covers the time in between. A wave's ``findings`` are stored before its checkpoints.
+    The intervals are committed as unprocessed before anything is sent, and again with their checkpoints
+    after each wave in which one ends. In between, event cursors are kept in ``saved_acks``, or without
+    that committed after every wave. A wave's ``findings`` are stored before its checkpoints.
     """
     claim = ledger.commit(work, _CLAIM_METRICS)
     extent = Extent.from_metrics(claim.written.metrics)
@@ -130,13 +130,19 @@ def run_pass(
             running = with_count_behind_cursor(claimed, WORK_KEY, tables[kind], kind, extent)
         else:
             running = claimed.selectExpr("*", "0L AS n_before")
-        settled = []
-        for responses in waves:
+        settled, unsettled, n_running = [], [], None
+        for wave in waves:
+            unsettled.append(wave.path)
             if findings is not None:
-                findings.add(responses, extent)
+                findings.add(wave.read(), extent)
+            # While no interval ends, the ledger has nothing to learn that a restart could not do without.
+            if wave.metrics["n_continuing"] == n_running and (acks is not None or not kind.resumable):
+                continue
             if settled:
                 running = settled[-1].read().where("outcome = 'RUNNING'").select(*running.columns)
+            responses = ledger.spark.read.schema(wave.schema).parquet(*unsettled)
             settled.append(ledger.commit(_settle(running, responses, kind, as_of), _SETTLE_METRICS).written)
+            unsettled, n_running = [], wave.metrics["n_continuing"]
         return settled
 
     kinds = [kind for kind in tables if kind.data_type in claim.written.metrics["data_types"]]
@@ -148,7 +154,7 @@ def run_pass(
 
 
 def _settle(running: DataFrame, responses: DataFrame, kind: RecordKind, as_of: datetime) -> DataFrame:
-    """Fold one wave's responses into the ledger rows of the intervals that took part in it."""
+    """Fold the responses of some waves into the ledger rows of the intervals that took part in them."""
     if kind.resumable:
         rows = save_event_checkpoints(running, responses, WORK_KEY, as_of, n_before="n_before", kind=kind)
     else:
@@ -156,7 +162,7 @@ def _settle(running: DataFrame, responses: DataFrame, kind: RecordKind, as_of: d
     totals = responses.groupBy(*WORK_KEY).agg(
         F.expr("max(running_count) AS n_sent"),
         F.expr("max(batch_no) + 1 AS n_batches"),
-        F.expr(f"count({HANDOVER}) > 0 AS continues"),
+        F.expr(f"max_by({HANDOVER} IS NOT NULL, batch_no) AS continues"),
         *(F.expr(f"max({name}) AS {name}") for name in ("handshake_required", "new_name", "new_version", "error")),
     )
     ended = rows.join(totals, WORK_KEY, "left").selectExpr(

@@ -44,6 +44,7 @@ class Replay:
         findings: Where the rows go that the processor emits.
         durable_acks: Save each event ack before the next batch is sent. Tasks do that with pyarrow,
             so turn it off for a folder that only Spark can reach; progress is then saved per wave.
+            With ``findings`` it always is, because no ack may be kept ahead of its findings.
         leg_records: The most records of one interval that a single task delivers.
         leg_bytes: The same in bytes. Neither changes what the processor sees.
         deadline: For a ``kind`` with an arrival column, the time by which an interval's records must
@@ -78,7 +79,7 @@ class Replay:
         self.leg_size = LegSize(leg_records, leg_bytes)
         self.ledger = KeyedTable(spark, f"{folder}/ledger", LEDGER, LEDGER_KEY)
         self._log_folder = f"{folder}/responses"
-        self._ack_folder = f"{folder}/acks" if durable_acks and self.kind.resumable else None
+        self._ack_folder = f"{folder}/acks" if durable_acks and self.kind.resumable and not findings else None
         self._deadline = deadline
 
     def connect(self) -> Route:

@@ -130,7 +130,13 @@ def test_a_connected_processor_remembers_each_interval_however_it_is_cut(
     report = Replay(spark, replace(SETTINGS, batch_size=10), processor, folder, **leg_size).run(lopsided, EVENING)
     calls = values(with_report(report.responses(), "n_seen INT"), "interval_start", "batch_no", "n_seen")
     assert [n_seen for _, _, n_seen in calls] == [10, 20, 30, 10, 12, 2]
-    assert len(report.passes[0].waves) == n_waves
+    assert values(report.responses(), "count(DISTINCT wave)") == [n_waves]
+
+
+def test_the_ledger_is_written_only_after_waves_in_which_an_interval_ends(spark, folder, lopsided):
+    report = Replay(spark, SMALL_BATCHES, acknowledging(), folder, leg_records=12).run(lopsided, EVENING)
+    assert (values(report.responses(), "max(wave)"), len(report.passes[0].waves)) == ([2], 2)
+    assert values(report.summary(), "n_events", "n_sent", "processed") == [(n, n, True) for n in (2, 12, 30)]
 
 
 def test_a_copy_that_connects_as_someone_else_gets_no_batch(spark, folder):
