@@ -50,6 +50,7 @@ class WordBlocks:
     """
 
     rows: DataFrame
+    n_blocks: int
     n_texts: int
     n_parts: int
 
@@ -80,7 +81,7 @@ def word_blocks(texts: DataFrame, fold: Callable[[pa.Array], pa.Array], block_by
     totals = {"n_texts": "coalesce(sum(size(ids)), 0)", "n_tokens": "coalesce(sum(n_tokens), 0)"}
     written = materialize(texts.select("id", "text").mapInArrow(cut, schema), "words", totals)
     n_parts = max(_MIN_PARTS, math.ceil(written.metrics["n_tokens"] * _BYTES_PER_WORD / block_bytes))
-    return WordBlocks(written.read(), written.metrics["n_texts"], n_parts)
+    return WordBlocks(written.read(), written.n_rows, written.metrics["n_texts"], n_parts)
 
 
 class Keys:

@@ -19,7 +19,7 @@ is also the history of a text's first word.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,11 +45,12 @@ from backspool.llm.blocks import (
 from backspool.llm.packing import Columns, pack, unpack
 from backspool.llm.workspace import workspace
 from backspool.operators.rows import union_all
+from backspool.sources.scratch import materialize, scratch_scope
 
 # The count, freed and covered mass of an n-gram that the model lacks.
 _UNSEEN = (0, 0.0, 0.0)
-# Blocks meet their answers in waves, so that only a share of both is in shuffle files at a time.
-_WAVES = 4
+# The largest exchanges go in this many waves, so that only a share of each is on disk at a time.
+_WAVES = 3
 
 
 @dataclass(frozen=True)
@@ -117,7 +118,7 @@ def fit_katz(docs: DataFrame, *, order: int = 3, max_discounted: int = 5, block_
             counts = [keep_counts(_count(tokens, n, words.n_parts)) for n in range(1, order)]
             counts.append(keep(_count(tokens, order, words.n_parts)))
         discounts = _good_turing(counts, max_discounted)
-        histories = [keep(_with_backoff_masses(counts, discounts, n, words.n_parts)) for n in range(1, order)]
+        histories = [_with_backoff_masses(counts, discounts, n, words, keep) for n in range(1, order)]
     return KatzModel(vocabulary, [*histories, counts[-1]], discounts, words.n_parts, block_bytes)
 
 
@@ -128,35 +129,47 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     is the same under add-one unigrams, as a yardstick. A null or empty text is just its end marker.
     Null and repeated ids each keep their row, and other columns are ignored.
     """
-    spark, n_parts, discounts = docs.sparkSession, model.n_parts, model.discounts
-    order, unigrams = len(discounts), discounts[0]
+    spark, scores = docs.sparkSession, []
     with workspace(spark, "katz-scores") as keep:
         with workspace(spark, "tokens") as keep_tokens:
             words = _word_blocks(docs.select(F.col("doc_id").alias("id"), "text"), model.block_bytes)
-            tokens = keep_tokens(_encode(words, model.vocabulary, n_parts))
-        answers = union_all(_ask(tokens, model, n).withColumn("n", F.lit(n)) for n in range(order, 0, -1))
-
-        def score(block: Block, replies: pa.Table) -> pa.Table:
-            (lengths,) = unpack(block["lengths"])
-            found = [_per_token(block, n, replies.filter(pc.field("n") == n), n_parts) for n in range(1, order + 1)]
-            counts, starts = found[0][0], np.cumsum(lengths) - lengths
-            base = np.log10((counts + 1) / (unigrams.n_total + unigrams.n_distinct + 1))
-            probabilities, _ = _back_off(found, discounts, lengths, order)
-            return pa.table(
-                {
-                    "doc_id": block["ids"],
-                    "n_tokens": lengths,
-                    "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
-                    "train_tokens": np.full(len(lengths), unigrams.n_total),
-                    "base_score": np.add.reduceat(base, starts),
-                    "score": np.add.reduceat(np.log10(probabilities), starts),
-                }
-            )
-
-        id_type = docs.schema["doc_id"].dataType.simpleString()
-        schema = f"doc_id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-        waves = (F.pmod(F.xxhash64("block"), F.lit(_WAVES)) == wave for wave in range(_WAVES))
-        return union_all(keep(with_answers(tokens.where(wave), answers.where(wave), score, schema)) for wave in waves)
+            tokens = keep_tokens(_encode(words, model.vocabulary, model.n_parts))
+        for wave in _waves(tokens, "block", words):
+            with scratch_scope(spark):
+                scores.append(keep(_score_blocks(wave, model)))
+    return union_all(scores)
+
+
+def _waves(rows: DataFrame, number: str, words: WordBlocks) -> list[DataFrame]:
+    n_waves = max(1, min(_WAVES, words.n_blocks))
+    return [rows.where(F.pmod(F.xxhash64(number), F.lit(n_waves)) == wave) for wave in range(n_waves)]
+
+
+def _score_blocks(tokens: DataFrame, model: KatzModel) -> DataFrame:
+    n_parts, discounts = model.n_parts, model.discounts
+    orders, unigrams = range(1, len(discounts) + 1), discounts[0]
+
+    def score(block: Block, replies: pa.Table) -> pa.Table:
+        (lengths,) = unpack(block["lengths"])
+        found = [_per_token(block, n, replies.filter(pc.field("n") == n), n_parts) for n in orders]
+        counts, starts = found[0][0], np.cumsum(lengths) - lengths
+        base = np.log10((counts + 1) / (unigrams.n_total + unigrams.n_distinct + 1))
+        probabilities, _ = _back_off(found, discounts, lengths, orders[-1])
+        return pa.table(
+            {
+                "doc_id": block["ids"],
+                "n_tokens": lengths,
+                "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
+                "train_tokens": np.full(len(lengths), unigrams.n_total),
+                "base_score": np.add.reduceat(base, starts),
+                "score": np.add.reduceat(np.log10(probabilities), starts),
+            }
+        )
+
+    answers = union_all(_ask(tokens, model, n).withColumn("n", F.lit(n)) for n in reversed(orders))
+    id_type = tokens.schema["ids"].dataType.elementType.simpleString()
+    schema = f"doc_id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return with_answers(tokens, answers, score, schema)
 
 
 def _back_off(
@@ -261,19 +274,23 @@ def _good_turing(counts: Sequence[DataFrame], max_discounted: int) -> list[GoodT
 
 
 def _with_backoff_masses(
-    counts: Sequence[DataFrame], discounts: Sequence[GoodTuring], n: int, n_parts: int
+    counts: Sequence[DataFrame],
+    discounts: Sequence[GoodTuring],
+    n: int,
+    words: WordBlocks,
+    keep: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """The n-grams with their count, and the masses freed and covered by the (n + 1)-grams that continue them."""
-    histories, longer = counts[n - 1], counts[n]
+    histories, longer, n_parts = counts[n - 1], counts[n], words.n_parts
 
     def ask_for_suffixes(part: Block) -> pa.Table:
         return Keys(unpack(part["data"])[1:-1], n_parts).parcels(part["block"])
 
     def send_masses(part: Block, replies: pa.Table) -> pa.Table:
-        *words, count = unpack(part["data"])
-        suffix_count = Keys(words[1:], n_parts).per_row(*answered(replies))
+        *ids, count = unpack(part["data"])
+        suffix_count = Keys(ids[1:], n_parts).per_row(*answered(replies))
         freed, covered = count - discounts[n].discounted(count), discounts[n - 1].discounted(suffix_count)
-        keys = Keys(words[:-1], n_parts)
+        keys = Keys(ids[:-1], n_parts)
         return keys.parcels(part["block"], *map(keys.sums, (np.zeros_like(count), freed, covered)))
 
     def send_counts(part: Block) -> pa.Table:
@@ -281,9 +298,13 @@ def _with_backoff_masses(
         nothing = np.zeros(len(columns[0]))
         return pa.table({"block": [-1], "part": [part["block"]], "data": [pack([*columns, nothing, nothing], True)]})
 
-    suffix_counts = look_up(each_block(longer, ask_for_suffixes, PARCELS), histories, (0,))
-    masses = with_answers(longer, suffix_counts, send_masses, PARCELS)
-    return add_up(masses.unionByName(each_block(histories, send_counts, PARCELS)), n)
+    with scratch_scope(longer.sparkSession):
+        suffix_counts = look_up(each_block(longer, ask_for_suffixes, PARCELS), histories, (0,))
+        masses = materialize(with_answers(longer, suffix_counts, send_masses, PARCELS), "masses").read()
+        return union_all(
+            keep(add_up(parcels.unionByName(each_block(parts, send_counts, PARCELS)), n))
+            for parcels, parts in zip(_waves(masses, "part", words), _waves(histories, "block", words))
+        )
 
 
 def _ask(tokens: DataFrame, model: KatzModel, n: int) -> DataFrame:
