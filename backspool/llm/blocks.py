@@ -75,6 +75,8 @@ def word_blocks(texts: DataFrame, fold: Callable[[pa.Array], pa.Array], block_by
                     "n_tokens": [len(tokens)],
                 }
             )
+        # The passes that follow work in NumPy, which cannot reuse what Arrow's allocator holds back.
+        pa.default_memory_pool().release_unused()
 
     id_type = texts.schema["id"].dataType.simpleString()
     schema = f"block long, ids array<{id_type}>, words binary, data binary, lengths binary, n_tokens long"
@@ -110,8 +112,9 @@ class Keys:
         untangled = rows[np.lexsort((hashes[self._order[rows]], ranks[rows]))]
         for column in (self._order, *ordered):
             column[rows] = column[untangled]
+        del hashes
         self._starts = np.flatnonzero(_changes(ordered))
-        self.columns = [column.take(self._starts) for column in ordered]
+        self.columns = [ordered.pop(0).take(self._starts) for _ in columns]
         self._per_part = np.bincount((ranks.take(self._starts) >> (64 - row_bits - part_bits)).view(np.int64))
 
     def counts(self) -> np.ndarray:
@@ -171,6 +174,7 @@ def each_block(blocks: DataFrame, work: Callable[[Block], pa.Table], schema: str
         for batch in batches:
             for row in range(batch.num_rows):
                 yield from work(_as_block(batch, row)).to_batches()
+        pa.default_memory_pool().release_unused()
 
     return blocks.mapInArrow(run, schema)
 

@@ -18,6 +18,7 @@ is also the history of a text's first word.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -51,6 +52,7 @@ from backspool.sources.scratch import materialize, scratch_scope
 _UNSEEN = (0, 0.0, 0.0)
 # The largest exchanges go in this many waves, so that only a share of each is on disk at a time.
 _WAVES = 3
+_TEXTS_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -114,7 +116,7 @@ def fit_katz(docs: DataFrame, *, order: int = 3, max_discounted: int = 5, block_
             with workspace(spark, "tokens") as keep_tokens:
                 words = _word_blocks(docs.select(F.lit(0).alias("id"), "text"), block_bytes)
                 vocabulary = keep(_vocabulary(words))
-                tokens = keep_tokens(_encode(words, vocabulary, words.n_parts))
+                tokens = _encode(words, vocabulary, words.n_parts, keep_tokens)
             counts = [keep_counts(_count(tokens, n, words.n_parts)) for n in range(1, order)]
             counts.append(keep(_count(tokens, order, words.n_parts)))
         discounts = _good_turing(counts, max_discounted)
@@ -133,10 +135,12 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     with workspace(spark, "katz-scores") as keep:
         with workspace(spark, "tokens") as keep_tokens:
             words = _word_blocks(docs.select(F.col("doc_id").alias("id"), "text"), model.block_bytes)
-            tokens = keep_tokens(_encode(words, model.vocabulary, model.n_parts))
-        for wave in _waves(tokens, "block", words):
+            tokens = _encode(words, model.vocabulary, model.n_parts, keep_tokens)
+        # The highest order has the largest table but only brief answers, so it is asked once for all waves.
+        highest = _ask(tokens, model, len(model.tables))
+        for wave in zip(_waves(tokens, "block", words), _waves(highest, "block", words)):
             with scratch_scope(spark):
-                scores.append(keep(_score_blocks(wave, model)))
+                scores.append(keep(_score_blocks(*wave, model)))
     return union_all(scores)
 
 
@@ -145,19 +149,27 @@ def _waves(rows: DataFrame, number: str, words: WordBlocks) -> list[DataFrame]:
     return [rows.where(F.pmod(F.xxhash64(number), F.lit(n_waves)) == wave) for wave in range(n_waves)]
 
 
-def _score_blocks(tokens: DataFrame, model: KatzModel) -> DataFrame:
+def _score_blocks(tokens: DataFrame, highest: DataFrame, model: KatzModel) -> DataFrame:
     n_parts, discounts = model.n_parts, model.discounts
     orders, unigrams = range(1, len(discounts) + 1), discounts[0]
 
     def score(block: Block, replies: pa.Table) -> pa.Table:
         (lengths,) = unpack(block["lengths"])
         found = [_per_token(block, n, replies.filter(pc.field("n") == n), n_parts) for n in orders]
+        cuts = np.append(0, np.cumsum(lengths))
+        # Some texts at a time, because the recursion holds a dozen arrays as long as its tokens.
+        return pa.concat_tables(
+            total(block["ids"][a:b], lengths[a:b], [[column[cuts[a] : cuts[b]] for column in own] for own in found])
+            for a, b in itertools.pairwise([*range(0, len(lengths), _TEXTS_AT_ONCE), len(lengths)])
+        )
+
+    def total(ids: pa.Array, lengths: np.ndarray, found: Sequence[Columns]) -> pa.Table:
         counts, starts = found[0][0], np.cumsum(lengths) - lengths
         base = np.log10((counts + 1) / (unigrams.n_total + unigrams.n_distinct + 1))
         probabilities, _ = _back_off(found, discounts, lengths, orders[-1])
         return pa.table(
             {
-                "doc_id": block["ids"],
+                "doc_id": ids,
                 "n_tokens": lengths,
                 "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
                 "train_tokens": np.full(len(lengths), unigrams.n_total),
@@ -166,7 +178,7 @@ def _score_blocks(tokens: DataFrame, model: KatzModel) -> DataFrame:
             }
         )
 
-    answers = union_all(_ask(tokens, model, n).withColumn("n", F.lit(n)) for n in reversed(orders))
+    answers = union_all([highest, *(_ask(tokens, model, n) for n in orders[:-1])])
     id_type = tokens.schema["ids"].dataType.elementType.simpleString()
     schema = f"doc_id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return with_answers(tokens, answers, score, schema)
@@ -214,7 +226,9 @@ def _vocabulary(words: WordBlocks) -> DataFrame:
     return add_up(each_block(words.rows.select("block", "words"), send, PARCELS), 1, number)
 
 
-def _encode(words: WordBlocks, vocabulary: DataFrame, n_parts: int) -> DataFrame:
+def _encode(
+    words: WordBlocks, vocabulary: DataFrame, n_parts: int, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The blocks with each token as its id in the vocabulary, or 0."""
 
     def keys_of(block: Block) -> Keys:
@@ -228,7 +242,8 @@ def _encode(words: WordBlocks, vocabulary: DataFrame, n_parts: int) -> DataFrame
 
     asked = each_block(words.rows.select("block", "words"), lambda row: keys_of(row).parcels(row["block"]), PARCELS)
     schema = words.rows.select("block", "ids", "data", "lengths").schema.toDDL()
-    return with_answers(words.rows, look_up(asked, vocabulary, (0,)), rewrite, schema)
+    waves = zip(_waves(words.rows, "block", words), _waves(look_up(asked, vocabulary, (0,)), "block", words))
+    return union_all(keep(with_answers(*wave, rewrite, schema)) for wave in waves)
 
 
 def _ngrams(block: Block, n: int, n_parts: int) -> tuple[Keys, np.ndarray]:
@@ -310,7 +325,8 @@ def _with_backoff_masses(
 def _ask(tokens: DataFrame, model: KatzModel, n: int) -> DataFrame:
     n_parts = model.n_parts
     asked = each_block(tokens.drop("ids"), lambda block: _ngrams(block, n, n_parts)[0].parcels(block["block"]), PARCELS)
-    return look_up(asked, model.tables[n - 1], _UNSEEN[:1] if n == len(model.tables) else _UNSEEN)
+    defaults = _UNSEEN[:1] if n == len(model.tables) else _UNSEEN
+    return look_up(asked, model.tables[n - 1], defaults).withColumn("n", F.lit(n))
 
 
 def _per_token(block: Block, n: int, replies: pa.Table, n_parts: int) -> Columns:
