@@ -33,6 +33,8 @@ def test_these_are_all_the_jobs_without_sql():
         "arrival_delay_quantiles",
         "balanced_interval_bounds",
         "learn_late_arrival_risk",
+        # Checked against the batches of the store in test_failures_and_reruns.py.
+        "replay_with_durable_acks",
     }
 
 
