@@ -1,8 +1,8 @@
 """The corpus operators with their production settings, over a folder of ``NAME.parquet`` tables.
 
 The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic), ``benchmark``
-(item_id, text) and ``pages`` (page_id, url, html). Jobs that learn a model hold a fixed share of
-the documents out of its training and mark them, so that their results also measure the model.
+(item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding). Jobs that learn
+from labels hold a fixed share of the rows out and mark them, so that their results also measure the model.
 """
 
 from __future__ import annotations
@@ -10,20 +10,43 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backspool.llm import decontamination, katz, language, main_text, mixing, near_duplicates, sharding, toxicity
+from backspool.llm import (
+    clustering,
+    decontamination,
+    divergence,
+    katz,
+    language,
+    main_text,
+    mixing,
+    near_duplicates,
+    sharding,
+    toxicity,
+    url_filter,
+)
 from backspool.llm.columns import text_or_empty
-from backspool.sources.scratch import new_folder
+from backspool.llm.url_filter import ALLOW, BLOCK, Rule
+from backspool.sources.scratch import materialize, new_folder
 from backspool.sources.store import Store
 
 N_SHARDS = 24
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 MAX_COPIES = 2
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+N_CLUSTERS = 40
+CLUSTER_ROUNDS = 5
+CLUSTER_SEED = 2
 
 
-def in_fold(fold: int, n_folds: int) -> Column:
-    """Whether a document is in one of ``n_folds`` stable folds. One without an id is in none."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n_folds == fold, F.lit(False))
+def in_fold(fold: int, n_folds: int, id_column: str = "doc_id") -> Column:
+    """Whether a row is in one of ``n_folds`` stable folds. One without an id is in none."""
+    return F.coalesce(F.crc32(F.col(id_column).cast("string")) % n_folds == fold, F.lit(False))
 
 
 def shard_documents(spark: SparkSession, data_dir: str, *, shards: str | None = None) -> DataFrame:
@@ -91,13 +114,51 @@ def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL: by the longest rule that fits, or else by a learned model.
+
+    The model learns from four fifths of the pages, labelled by telltale words in their hosts.
+    """
+    pages, held_out = Store(spark, data_dir).table("pages").select("page_id", "url"), in_fold(0, 5, "page_id")
+    model = url_filter.fit_url_model(url_filter.label_by_host_words(pages.where(~held_out)))
+    judged = url_filter.judge_urls(pages, model, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score", held_out.alias("held_out"))
+
+
+def audit_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank, for every source of a language, the other sources by distance and the terms that it overuses."""
+    return divergence.audit_sources(Store(spark, data_dir).table("documents"))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every embedding into one of 40 clusters, and tell how tight its cluster and the whole clustering are.
+
+    ``centroid_sha256`` is a digest of the cluster's centroid, by which two runs can be compared.
+    """
+    vectors = Store(spark, data_dir).table("embeddings")
+    centroids = clustering.fit_centroids(vectors, N_CLUSTERS, n_rounds=CLUSTER_ROUNDS, seed=CLUSTER_SEED)
+    placed = clustering.assign_clusters(vectors, centroids).select("vec_id", "cluster", "distance")
+    assigned = materialize(placed, "clusters", {"inertia": "sum(distance)"})
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    clusters = clustering.describe_clusters(assigned.read(), centroids).select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(assigned.metrics["inertia"]).cast("long").alias("inertia"),
+        digest.alias("centroid_sha256"),
+    )
+    return assigned.read().join(F.broadcast(clusters), "cluster").select(*placed.columns, *clusters.columns[1:])
+
+
 JOBS = (
+    judge_page_urls,
     extract_page_texts,
     identify_languages,
     score_toxicity,
     score_with_language_model,
     group_near_duplicates,
     flag_benchmark_leaks,
+    cluster_embeddings,
+    audit_source_divergence,
     plan_source_mix,
     shard_documents,
 )

@@ -52,9 +52,9 @@ def documents(spark: SparkSession, texts: Iterable[str | None] = (), more: Itera
     return rows.withColumns({name: F.create_map(F.lit("mine"), F.lit(name)) for name in CLASHING})
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
-    """Compare the columns that the package's SQL file ``name`` computes."""
+def assert_matches_sql(result: DataFrame, name: str, data_dir: str, reads: str = "documents") -> None:
+    """Compare the columns that the package's SQL file ``name`` computes from the table that it ``reads``."""
     database = duckdb.connect()
-    database.sql(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{data_dir}/documents.parquet')")
+    database.sql(f"CREATE VIEW {reads} AS SELECT * FROM read_parquet('{data_dir}/{reads}.parquet')")
     expected = database.sql((resources.files(llm) / name).read_text(encoding="utf-8")).to_arrow_table()
     assert_same_table(result.select(*expected.column_names).toArrow(), expected)
