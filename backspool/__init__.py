@@ -2,9 +2,10 @@
 
 from backspool.model import EVENTS, MESSAGES, Consumer, RecordKind
 from backspool.plans.any_table import replay_table
-from backspool.plans.findings import FindingsTable
+from backspool.plans.findings import FindingsTable, Quarantine
 from backspool.plans.replay import Replay, ReplayFailed
-from backspool.processors import Batch, FunctionProcessor, Identity, Processor, Response
+from backspool.plans.session_order import SessionReplay
+from backspool.processors import Batch, FunctionProcessor, Identity, Processor, Response, StateError
 from backspool.settings import ReplaySettings, SettingsError
 from backspool.streaming.tail import Tail
 
@@ -17,12 +18,15 @@ __all__ = [
     "FunctionProcessor",
     "Identity",
     "Processor",
+    "Quarantine",
     "RecordKind",
     "Replay",
     "ReplayFailed",
     "ReplaySettings",
     "Response",
+    "SessionReplay",
     "SettingsError",
+    "StateError",
     "Tail",
     "replay_table",
 ]

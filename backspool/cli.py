@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import dataclasses
+import functools
 import inspect
 import logging
 import pkgutil
@@ -17,7 +18,10 @@ from pyspark.sql import SparkSession
 from backspool.jobs.catalog import JobFunction, all_jobs
 from backspool.model import KINDS
 from backspool.plans.deployment import DeploymentFailed
+from backspool.plans.findings import Quarantine
+from backspool.plans.options import DeliveryOptions
 from backspool.plans.replay import Replay, ReplayFailed
+from backspool.plans.session_order import SessionReplay
 from backspool.processors import Processor
 from backspool.processors.external import ExternalProcessor
 from backspool.session import build_session
@@ -72,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("--stale-after", type=duration, help="age at which to sweep an interval again")
     replay.add_argument("--as-of", type=instant, help="the clock; now by default")
     replay.add_argument("--max-intervals", type=int, help="commit after every so many intervals")
+    replay.add_argument("--by-session", metavar="COLUMN", help="keep order and state per value of this column")
     replay.set_defaults(run=_replay)
 
     tail = commands.add_parser("tail", help="follow the store and deliver intervals as they mature")
@@ -104,6 +109,9 @@ def _add_replay_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--length", type=duration, help="of an interval")
     parser.add_argument("--batch-size", type=int)
     parser.add_argument("--lag", type=duration, help="how long to hold an ended interval back")
+    parser.add_argument("--quarantine", type=Quarantine, help="set records aside here that fail the processor")
+    parser.add_argument("--leg-records", type=int, help="the most records of an interval that one task delivers")
+    parser.add_argument("--save-every", type=int, help="the same where tasks cannot save their own progress")
 
 
 def _add_job_options(parser: argparse.ArgumentParser, job: JobFunction) -> None:
@@ -127,6 +135,10 @@ def _settings(args: argparse.Namespace) -> ReplaySettings:
     return ReplaySettings(**_given(args, [field.name for field in dataclasses.fields(ReplaySettings)]))
 
 
+def _delivery_options(args: argparse.Namespace) -> dict:
+    return _given(args, [field.name for field in dataclasses.fields(DeliveryOptions)])
+
+
 def _processor(args: argparse.Namespace) -> Processor:
     if args.program:
         return ExternalProcessor(shlex.split(args.program))
@@ -134,15 +146,16 @@ def _processor(args: argparse.Namespace) -> Processor:
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
-    replay = Replay(spark, _settings(args), _processor(args), args.state)
+    make = functools.partial(SessionReplay, session=args.by_session) if args.by_session else Replay
+    replay = make(spark, _settings(args), _processor(args), args.state, **_delivery_options(args))
     records = Store(spark, args.data).records(replay.kind)
     replay.run(records, args.as_of, max_intervals=args.max_intervals)
 
 
 def _tail(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = _settings(args)
-    stream = Store(spark, args.data).stream(RECORD_TABLES[KINDS[settings.data_type]])
-    tail = Tail(stream, settings, _processor(args), args.state, since=args.since)
+    stream = Store(spark, args.data).feed(RECORD_TABLES[KINDS[settings.data_type]])
+    tail = Tail(stream, settings, _processor(args), args.state, since=args.since, **_delivery_options(args))
     if args.once:
         tail.catch_up()
     else:

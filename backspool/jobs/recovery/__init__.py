@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -22,13 +23,16 @@ from backspool.jobs.defaults import (
     output_folder,
     write_ledger,
 )
-from backspool.model import BOUNDS, EVENTS, MESSAGES, Consumer
+from backspool.model import BOUNDS, EVENTS, MESSAGES, WORK_KEY, Consumer
 from backspool.operators import ledger, owed
 from backspool.operators.delivery import with_report
 from backspool.operators.range_join import join_intervals
+from backspool.operators.rows import union_all
+from backspool.plans.deployment import DeploymentReport, run_deployment
+from backspool.plans.findings import FindingsTable, Quarantine
 from backspool.plans.replay import Replay, ReplayFailed, RunReport
 from backspool.plans.work import Scope, plan_work
-from backspool.processors import FunctionProcessor, Processor, samples
+from backspool.processors import Batch, FunctionProcessor, Processor, Response, samples
 from backspool.processors.shared_folder import SharedFolder
 from backspool.settings import ReplaySettings
 from backspool.sources.files import full_uri
@@ -250,3 +254,83 @@ def replay_with_durable_acks(
         )
     )
     return rows.join(received, "interval_start", "left").fillna(0)
+
+
+class _PlannedCrash(Exception):
+    """Ends the first run of a drill."""
+
+
+def _crash_once_all_have_ended(n_running: int) -> None:
+    if not n_running:
+        raise _PlannedCrash
+
+
+def recover_deployment_after_crash(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, output: str | None = None
+) -> DataFrame:
+    """Let a whole deployment die without any closing write, restart it, and show per interval what that cost.
+
+    In the first run, the intervals that are ``halted`` meet a batch that is never answered, and the run dies once
+    all others have finished. ``n_saved`` is the count that the second run finds in the journal, ``n_run1`` and
+    ``n_run2`` are the records that the processors got, and ``n_findings`` those that they found without a body.
+    """
+    store, folder = Store(spark, data_dir), output_folder(spark, output)
+    findings = FindingsTable(f"{folder}/findings", "record_id STRING", ["record_id"])
+
+    def run(answer: Callable[[Batch], Response], before_settling: Callable[[int], None] | None) -> DeploymentReport:
+        return run_deployment(
+            store.table("job_settings"),
+            store.ledger(),
+            store.all_records(),
+            lambda identity: FunctionProcessor(*identity, answer),
+            folder,
+            as_of,
+            findings=findings,
+            before_settling=before_settling,
+        )
+
+    with suppress(_PlannedCrash):
+        run(samples.find_missing_bodies_or_stall, _crash_once_all_have_ended)
+    restart = run(samples.find_missing_bodies, None)
+    again = f"revision = {restart.delivery.revision}" if restart.delivery.n_intervals else "false"
+    facts = [
+        restart.ledger.read().select(*WORK_KEY),
+        restart.recovered().selectExpr(*WORK_KEY, "processed", "if(data_type = 'EVENTS', n_events, n_messages) AS n"),
+        restart.calls().selectExpr(*WORK_KEY, "n_records", f"{again} AS again"),
+        findings.read(spark).select(*WORK_KEY, "record_id"),
+    ]
+    return union_all(facts).groupBy("job_id", "interval_start").agg(
+        F.expr("count_if(processed) = 0 AS halted"),
+        F.expr("max(n) AS n_saved"),
+        F.expr("sum(if(NOT again, n_records, 0)) AS n_run1"),
+        F.expr("sum(if(again, n_records, 0)) AS n_run2"),
+        F.expr("count(record_id) AS n_findings"),
+    )
+
+
+def quarantine_poison_records(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: ReplaySettings = MESSAGE_BACKFILL,
+    processor: Processor = samples.StrictReader("strict-reader", "1.0"),
+    as_of: datetime = AS_OF,
+    output: str | None = None,
+) -> DataFrame:
+    """Finish a replay although some messages make the processor fail, and list what became of each message.
+
+    Failed batches are halved until the culprits fail alone, and those are written whole to a ``quarantine``.
+    The processor emits a receipt, like those of the default one, for each message that it has ``accepted``.
+    """
+    messages, folder = Store(spark, data_dir).records(MESSAGES), output_folder(spark, output)
+    receipts = FindingsTable(f"{folder}/accepted", samples.StrictReader.FINDINGS, MESSAGES.ids)
+    quarantine = Quarantine(f"{folder}/quarantine")
+    replay = Replay(spark, settings, processor, folder, kind=MESSAGES, findings=receipts, quarantine=quarantine)
+    replay.run(messages, as_of)
+    place = "interval_start", "batch_no"
+    return union_all(
+        [
+            receipts.read(spark).selectExpr(*MESSAGES.ids, *place, "'ACCEPTED' AS outcome", "accepted_no"),
+            quarantine.read(messages, MESSAGES).selectExpr("record_id.*", *place, "'QUARANTINED' AS outcome"),
+        ]
+    )

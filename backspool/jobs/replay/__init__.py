@@ -22,10 +22,12 @@ from backspool.operators.delivery import with_report
 from backspool.operators.feed import WIRE_EVENTS, first_valid_records
 from backspool.operators.rows import union_all
 from backspool.operators.sizing import split_heavy_intervals
+from backspool.operators.waves import LegSize
 from backspool.plans.any_table import replay_table
 from backspool.plans.deployment import run_deployment
 from backspool.plans.findings import FindingsTable
 from backspool.plans.replay import Replay
+from backspool.plans.session_order import SessionReplay
 from backspool.plans.sync import Destination, sync_table
 from backspool.processors import FunctionProcessor, Identity, Processor, sample_program, samples
 from backspool.processors.external import PYTHON, ExternalProcessor
@@ -277,11 +279,38 @@ def collect_processor_findings(
     findings = FindingsTable(f"{folder}/findings", columns, key)
     replay = Replay(spark, settings, processor, folder, findings=findings)
     replay.run(Store(spark, data_dir).records(replay.kind), as_of)
-    rows = findings.read(spark).drop(*PROCESSOR_KEY)
+    rows = findings.read(spark).drop("job_id", *PROCESSOR_KEY)
     record = [name for name in (*replay.kind.ids, replay.kind.time) if name in rows.columns]
     return rows.select(*record, *rows.drop(*record).columns)
 
 
+def replay_in_session_order(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: ReplaySettings = replace(MESSAGE_BACKFILL, job_name="session-history"),
+    restart_at: datetime = START + 14 * HOUR,
+    leg_records: int = LegSize().records,
+    as_of: datetime = AS_OF,
+    output: str | None = None,
+) -> DataFrame:
+    """Send each session's whole history in order to a processor that remembers it across a restart.
+
+    The first run delivers the intervals that end by ``restart_at``. The second knows only the written ledger and
+    ``states``. Lists what the processor emitted for each message: how many of its session it had seen, the time
+    of the one before, and the last sequence that went out.
+    """
+    messages, folder = Store(spark, data_dir).records(MESSAGES), output_folder(spark, output)
+    history = FindingsTable(f"{folder}/history", samples.SessionHistorian.FINDINGS, MESSAGES.ids)
+    for run_no, clock in enumerate([min(restart_at + settings.lag, as_of), as_of], start=1):
+        processor = samples.SessionHistorian("session-history", "1.0", run_no)
+        replay = SessionReplay(spark, settings, processor, folder, findings=history, leg_records=leg_records)
+        replay.run(messages, clock)
+    return history.read(spark).select(
+        *MESSAGES.ids, "interval_start", "run_no", "n_seen", "previous_ts", "last_out_sequence"
+    )
+
+
 def sync_table_on_schedule(
     spark: SparkSession,
     data_dir: str,

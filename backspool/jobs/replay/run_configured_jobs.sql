@@ -1,33 +1,11 @@
-WITH jobs AS (
-    SELECT *, epoch_us(range_start) AS from_us, epoch_us(range_end) AS to_us,
-        length_seconds::HUGEINT * 1000000 AS length_us,
-        epoch_us(TIMESTAMP '2024-03-06 00:00:00') - lag_ms::HUGEINT * 1000 AS horizon_us,
-        epoch_us(TIMESTAMP '2024-03-06 00:00:00') - stale_ms::HUGEINT * 1000 AS stale_us
-    FROM checked_jobs WHERE error IS NULL
-), known AS (
-    SELECT *, epoch_us(interval_start) AS start_us, epoch_us(interval_end) AS end_us
-    FROM jobs JOIN ledger USING (processor_name, processor_version, data_type)
-    WHERE start_us >= from_us AND start_us < coalesce(to_us, horizon_us) AND from_us <= horizon_us
-), frontiers AS (
-    SELECT *, coalesce((SELECT max(end_us) FROM known WHERE job_id = j.job_id), from_us) AS frontier_us
-    FROM jobs j
-), owed AS (
-    SELECT *, false AS is_new FROM known
-    WHERE NOT processed OR (to_us IS NOT NULL AND epoch_us(last_update) < stale_us)
-    UNION ALL BY NAME
-    SELECT job_id, data_type, true AS is_new, false AS has_cursor,
-        frontier_us + n * length_us AS start_us, least(start_us + length_us, to_us) AS end_us
-    FROM frontiers,
-        unnest(range(((least(horizon_us, to_us) - frontier_us) // length_us + 1)::BIGINT)) numbers(n)
-    WHERE start_us < end_us AND end_us <= horizon_us
-), loads AS (
+WITH loads AS (
     SELECT job_id, is_new, start_us,
         count(ts) FILTER (NOT has_cursor OR (ts, event_id) > (cursor_ts, cursor_event_id)) AS n_sent
-    FROM owed LEFT JOIN record_rows r
-      ON r.data_type = owed.data_type AND epoch_us(ts) >= start_us AND epoch_us(ts) < end_us
+    FROM job_intervals i LEFT JOIN record_rows r
+      ON r.data_type = i.data_type AND epoch_us(ts) >= start_us AND epoch_us(ts) < end_us
     GROUP BY ALL
 )
 SELECT job_id, count(*) FILTER (NOT is_new) AS n_due, count(*) FILTER (is_new) AS n_new,
     coalesce(sum((n_sent + batch_size - 1) // batch_size), 0)::BIGINT AS n_batches,
     coalesce(sum(n_sent), 0)::BIGINT AS n_sent
-FROM jobs LEFT JOIN loads USING (job_id) GROUP BY job_id
+FROM accepted_jobs LEFT JOIN loads USING (job_id) GROUP BY job_id

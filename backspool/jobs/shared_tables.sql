@@ -1,5 +1,6 @@
 -- Tables shared by the jobs' SQL: the inputs without copies and with times as plain UTC
--- timestamps, and the standard replay's intervals, batches and valid acks.
+-- timestamps, and the standard replay's intervals, batches and valid acks, and the intervals
+-- that each deployed job owes.
 WITH event_rows AS (
     SELECT DISTINCT * REPLACE (
         make_timestamp(epoch_us(start_ts)) AS start_ts,
@@ -12,9 +13,11 @@ WITH event_rows AS (
         make_timestamp(epoch_us(stored_at)) AS stored_at)
     FROM stored_messages
 ), record_rows AS (
-    SELECT 'EVENTS' AS data_type, start_ts AS ts, event_id, body, stored_at FROM event_rows
+    SELECT 'EVENTS' AS data_type, start_ts AS ts, event_id, body, stored_at, event_type AS record_type
+    FROM event_rows
     UNION ALL BY NAME
-    SELECT 'MESSAGES' AS data_type, ts, session_alias, direction, sequence, body, stored_at
+    SELECT 'MESSAGES' AS data_type, ts, session_alias, direction, sequence, body, stored_at,
+        message_type AS record_type
     FROM message_rows
 ), ledger AS (
     SELECT * REPLACE (
@@ -169,4 +172,26 @@ WITH event_rows AS (
         FROM job_settings j
         LEFT JOIN time_units lag_units ON lag_units.unit = coalesce(lag_unit, 'HOURS')
         LEFT JOIN time_units stale_units ON stale_units.unit = coalesce(stale_unit, 'HOURS'))
+), accepted_jobs AS (
+    SELECT *, epoch_us(range_start) AS from_us, epoch_us(range_end) AS to_us,
+        length_seconds::HUGEINT * 1000000 AS length_us,
+        epoch_us(TIMESTAMP '2024-03-06 00:00:00') - lag_ms::HUGEINT * 1000 AS horizon_us,
+        epoch_us(TIMESTAMP '2024-03-06 00:00:00') - stale_ms::HUGEINT * 1000 AS stale_us
+    FROM checked_jobs WHERE error IS NULL
+), job_rows AS (
+    SELECT *, epoch_us(interval_start) AS start_us, epoch_us(interval_end) AS end_us
+    FROM accepted_jobs JOIN ledger USING (processor_name, processor_version, data_type)
+    WHERE start_us >= from_us AND start_us < coalesce(to_us, horizon_us) AND from_us <= horizon_us
+), job_frontiers AS (
+    SELECT *, coalesce((SELECT max(end_us) FROM job_rows WHERE job_id = j.job_id), from_us) AS frontier_us
+    FROM accepted_jobs j
+), job_intervals AS (
+    SELECT *, false AS is_new FROM job_rows
+    WHERE NOT processed OR (to_us IS NOT NULL AND epoch_us(last_update) < stale_us)
+    UNION ALL BY NAME
+    SELECT job_id, data_type, batch_size, true AS is_new, false AS has_cursor,
+        frontier_us + n * length_us AS start_us, least(start_us + length_us, to_us) AS end_us
+    FROM job_frontiers,
+        unnest(range(((least(horizon_us, to_us) - frontier_us) // length_us + 1)::BIGINT)) numbers(n)
+    WHERE start_us < end_us AND end_us <= horizon_us
 )

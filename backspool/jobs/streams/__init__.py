@@ -1,7 +1,8 @@
 """Streaming jobs, run until their input is used up.
 
 Each reads a table as a file stream and keeps its state under ``output``. Run again on the same
-output, it carries on with the files that have been added since.
+output, it carries on with the files that have been added since. Jobs that need their input in order
+work off a backlog in slices of ``slice_records``.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from backspool.settings import ReplaySettings
 from backspool.sources.store import Store
 from backspool.streaming.feed import live_landing
 from backspool.streaming.progress import live_checkpoints, live_ledger
+from backspool.streaming.slices import SLICE_RECORDS
 from backspool.streaming.tail import Tail
 from backspool.streaming.windows import closed_windows, late_records, live_windows
 
@@ -37,11 +39,12 @@ def tail_events(
     settings: ReplaySettings = ReplaySettings("audit-tail", START),
     processor: Processor = FunctionProcessor("audit", "1.0", samples.ack_last),
     as_of: datetime = AS_OF,
+    slice_records: int = SLICE_RECORDS,
     output: str | None = None,
 ) -> DataFrame:
     """Follow the event store up to the clock, delivering each interval once its lag has passed."""
-    events = Store(spark, data_dir).stream("stored_events")
-    tail = Tail(events, settings, processor, output_folder(spark, output), clock=lambda: as_of)
+    events, folder = Store(spark, data_dir).feed("stored_events"), output_folder(spark, output)
+    tail = Tail(events, settings, processor, folder, clock=lambda: as_of, slice_records=slice_records)
     tail.catch_up()
     return tail.summary(last_sent_id="max_by(last_id, struct(revision, batch_no))").select(
         *BOUNDS, "processed", "n_events", "n_batches", "last_sent_id"
@@ -57,11 +60,12 @@ def tail_messages(
     ),
     processor: Processor = FunctionProcessor("recon", "1.0", samples.ack_last),
     as_of: datetime = AS_OF,
+    slice_records: int = SLICE_RECORDS,
     output: str | None = None,
 ) -> DataFrame:
     """Follow the message store up to the clock, keeping a checkpoint per session and interval."""
-    messages = Store(spark, data_dir).stream("stored_messages")
-    tail = Tail(messages, settings, processor, output_folder(spark, output), clock=lambda: as_of)
+    messages, folder = Store(spark, data_dir).feed("stored_messages"), output_folder(spark, output)
+    tail = Tail(messages, settings, processor, folder, clock=lambda: as_of, slice_records=slice_records)
     tail.catch_up()
     return tail.summary().select(
         *BOUNDS,
@@ -80,6 +84,7 @@ def tail_from_stored_ledger(
     processor: Processor = FunctionProcessor("audit", "2.0", samples.ack_last),
     since: datetime = datetime(2024, 3, 4, 18, tzinfo=UTC),
     as_of: datetime = AS_OF,
+    slice_records: int = SLICE_RECORDS,
     output: str | None = None,
 ) -> DataFrame:
     """Turn a half-done backfill into a tail at the time ``since``, and list the intervals that it delivered.
@@ -87,8 +92,16 @@ def tail_from_stored_ledger(
     The stored ledger's unfinished intervals are ``RESUMED``, and ``NEW`` ones follow its last end.
     """
     store, folder = Store(spark, data_dir), output_folder(spark, output)
-    events = store.stream("stored_events")
-    tail = Tail(events, settings, processor, folder, ledger=store.ledger(), since=since, clock=lambda: as_of)
+    tail = Tail(
+        store.feed("stored_events"),
+        settings,
+        processor,
+        folder,
+        ledger=store.ledger(),
+        since=since,
+        clock=lambda: as_of,
+        slice_records=slice_records,
+    )
     tail.catch_up()
     before = store.ledger().select(*LEDGER_KEY, F.col("processed").alias("was_processed"))
     rows = tail.summary(first_sent_id="min_by(first_id, struct(revision, batch_no))").join(before, LEDGER_KEY, "left")
@@ -119,11 +132,12 @@ def stream_closed_windows(
     *,
     grid: Grid = OPEN_HOURS,
     lag: timedelta = HOUR,
+    slice_records: int = SLICE_RECORDS,
     output: str | None = None,
 ) -> DataFrame:
     """Publish each interval's totals per session once, when its lag has passed."""
-    messages = Store(spark, data_dir).stream("stored_messages")
-    return closed_windows(messages, grid, lag, output_folder(spark, output)).drain()
+    messages = Store(spark, data_dir).feed("stored_messages")
+    return closed_windows(messages, grid, lag, output_folder(spark, output), slice_records).drain()
 
 
 def stream_late_records(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -157,10 +171,12 @@ def stream_session_checkpoints(
     return live_checkpoints(responses, store.records(MESSAGES), MESSAGES, folder).drain()
 
 
-def stream_feed_records(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stream_feed_records(
+    spark: SparkSession, data_dir: str, *, slice_records: int = SLICE_RECORDS, output: str | None = None
+) -> DataFrame:
     """Land the live feed in ``events``, ``messages`` and a ``quarantine``, each record once."""
-    envelopes = Store(spark, data_dir).stream("feed_envelopes")
-    return live_landing(envelopes, output_folder(spark, output)).drain()
+    envelopes = Store(spark, data_dir).feed("feed_envelopes")
+    return live_landing(envelopes, output_folder(spark, output), slice_records).drain()
 
 
 def stream_ledger_upserts(

@@ -1,18 +1,13 @@
 """Handing records to processors on the executors, in order within each interval.
 
-Order makes one interval's calls sequential, but no task has to hold that interval. The keys of a
-heavy one are numbered by the whole cluster to cut it into *legs*, which then go out one *wave* after
-another. Each wave reads only its legs' stretches of time, and the processor is handed from leg to
-leg with all that it remembers. So a task's work is bounded, a lost executor repeats one leg at
-most, and every record is shuffled once. Light intervals all go in the first wave.
+Heavy intervals go out in :mod:`waves`, each of which reads only its legs' stretches of time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
@@ -28,28 +23,19 @@ from pyspark.sql.types import (
 )
 
 from backspool.functions.equality import row_bytes
-from backspool.functions.time import add_micros
-from backspool.model import BOUNDS, WORK_KEY, RecordKind
+from backspool.model import WORK_KEY, RecordKind
 from backspool.operators.lanes import Lanes
 from backspool.operators.owed import owed_records
 from backspool.operators.range_join import Extent
-from backspool.operators.ranking import number_rows
 from backspool.operators.rows import union_all
-from backspool.operators.running import with_preceding
 from backspool.operators.scans import with_neutral_names
-from backspool.processors import Identity, Processor
-from backspool.processors.courier import HANDOVER, HEADER, Courier, Route
-from backspool.processors.shared_folder import SharedFolder
-from backspool.sources.parquet import Written, write_measured
+from backspool.operators.waves import WHOLE_RUN, LegSize, Waves, cut_legs, in_leg, later_legs, stretch_of_leg
+from backspool.processors import Identity, Processor, StateError
+from backspool.processors.courier import Courier, Duties, Route
+from backspool.processors.cutting import HANDOVER
+from backspool.sources.parquet import Written
 from backspool.sources.schemas import CURSOR
-from backspool.sources.scratch import broadcast_if_small, materialize, scratch_scope
-
-
-class LegSize(NamedTuple):
-    """The most of one interval that a single task delivers, give or take a batch."""
-
-    records: int = 4_000_000
-    bytes: int = 1 << 30
+from backspool.sources.scratch import materialize, scratch_scope
 
 
 def open_route(processor: Processor, job_name: str, batch_size: int) -> Route:
@@ -60,16 +46,19 @@ def open_route(processor: Processor, job_name: str, batch_size: int) -> Route:
         processor.close()
 
 
-def response_schema(kind: RecordKind, record_schema: StructType, findings: str | None = None) -> StructType:
+def response_schema(
+    kind: RecordKind, record_schema: StructType, findings: str | None = None, rejections: bool = False
+) -> StructType:
     """The delivery log's schema: that of the platform's response tables, and then some.
 
-    ``running_count`` is the attempt's records through the batch, ``acked`` the order key of the
-    acked record if the ack counts, and ``new_name`` and ``new_version`` answer a handshake.
-    ``handover`` is the processor on its way to the interval's next leg. Given the columns of
-    ``findings``, the log has a list of them too.
+    ``running_count`` is the attempt's records through the call, and ``n_counted`` adds those that the attempt
+    skipped. ``acked`` is the order key of the acked record if the ack counts, and ``new_name`` and ``new_version``
+    answer a handshake. ``finished`` marks the call that ends its interval, and ``handover`` is the processor's
+    state on its way to the next leg. Given the columns of ``findings``, the log has a list of them too. With
+    ``rejections``, ``rejected`` holds a record that failed alone, and its error.
     """
 
-    def struct_of(names: tuple[str, ...]) -> StructType:
+    def struct_of(names: Sequence[str]) -> StructType:
         return StructType([StructField(name, record_schema[name].dataType) for name in names])
 
     id_type = struct_of(kind.ids) if len(kind.ids) > 1 else record_schema[kind.ids[0]].dataType
@@ -92,8 +81,12 @@ def response_schema(kind: RecordKind, record_schema: StructType, findings: str |
         "new_version": StringType(),
         "error": StringType(),
         "report": StringType(),
+        "n_counted": LongType(),
+        "finished": BooleanType(),
         HANDOVER: BinaryType(),
     }
+    if rejections:
+        types["rejected"] = StructType().add("error", StringType()).add("record", struct_of(record_schema.names))
     if findings:
         types["findings"] = ArrayType(StructType.fromDDL(findings))
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
@@ -114,88 +107,45 @@ def deliver(
     *,
     extent: Extent | None = None,
     leg_size: LegSize = LegSize(),
-    acks: SharedFolder | None = None,
+    duties: Duties = Duties(),
     findings: str | None = None,
 ) -> Iterator[Written]:
     """Send each interval of ``work`` the records it owes, until a handshake request or an error.
 
-    ``work`` has ``job_id``, the bounds, ``last_event`` and ``redelivery``. Each wave's responses
-    are written under ``log_folder`` before they are yielded, so reading them calls no processor.
-    Their metric ``n_continuing`` counts the intervals that go on in the next wave.
+    ``work`` has ``job_id``, the bounds, ``last_event``, ``n_before`` and ``redelivery``. Yields each wave's
+    responses, written under ``log_folder``; see :class:`Waves`.
     """
     extent = extent or Extent.measure(work)
     neutral, neutral_kind = with_neutral_names(records, kind)
-    schema = response_schema(kind, records.schema, findings)
-    courier = Courier(routes, records.columns, kind.ids, kind.order, to_arrow_schema(schema), acks)
+    schema = response_schema(kind, records.schema, findings, duties.isolate)
+    courier = Courier(routes, records.columns, kind.ids, kind.order, to_arrow_schema(schema), duties)
     owed = owed_records(neutral, neutral_kind, work, extent).withColumn("n_bytes", row_bytes(neutral))
-    # An interval counts as so many records as would fill the same share of a leg.
-    by_bytes = F.ceil(F.sum("n_bytes") / leg_size.bytes * leg_size.records)
-    sizes = owed.groupBy(*WORK_KEY).agg(F.greatest(F.count("*"), by_bytes).alias("count"))
-    lanes = Lanes.plan(sizes, extent.n_intervals, leg_size.records)
-
-    def send(wave_no: int, *parts: DataFrame) -> Written:
-        rows = union_all(parts)
-        handover = F.col(HANDOVER) if wave_no else F.lit(None).cast("binary").alias(HANDOVER)
-        ordered = lanes.shuffle(rows.select(*HEADER, handover, *neutral.columns))
-        log = ordered.sortWithinPartitions(*WORK_KEY, *neutral_kind.order).mapInArrow(courier, schema)
-        return write_measured(log, f"{log_folder}/wave={wave_no}", {"n_continuing": f"count({HANDOVER})"})
-
-    whole = owed.selectExpr("*", "0L AS n_earlier", "false AS more_legs")
+    sizes = owed.groupBy(*WORK_KEY).agg(leg_size.load())
+    # Where a task's log is all that saves its progress, no interval should have to wait for another.
+    lanes = Lanes.plan(sizes, extent.n_intervals, leg_size.records, apart=duties.log_is_journal)
+    waves = Waves(lanes, neutral.columns, neutral_kind.order, courier, schema, log_folder)
+    whole = work.selectExpr("*", *WHOLE_RUN), owed
     if lanes.largest <= leg_size.records:
-        yield send(0, whole)
-        return
+        return waves.send(lambda number: whole)
 
     heavy = lanes.above(sizes, leg_size.records)
-    legs = _cut_legs(owed.join(heavy, WORK_KEY, "left_semi"), neutral_kind, work, routes, leg_size)
-    extents = Extent.measure_each(legs, "leg")
-    first_legs = _records_of(legs.where("leg = 0"), neutral, neutral_kind, extents[0])
-    wave = send(0, whole.join(heavy, WORK_KEY, "left_anti"), first_legs)
-    for number in range(1, len(extents)):
-        if not wave.metrics["n_continuing"]:
-            break
-        yield wave
-        handed = wave.read().selectExpr("interval_start AS origin", "job_id", HANDOVER).dropna()
-        due = broadcast_if_small(legs.where(f"leg = {number}"), extents[number].n_intervals)
-        continuing = handed.join(due, ["origin", "job_id"])
-        openers = continuing.withColumn("interval_start", F.col("origin"))
-        wave = send(number, openers, _records_of(continuing.drop(HANDOVER), neutral, neutral_kind, extents[number]))
-    yield wave
-
-
-def _cut_legs(
-    owed: DataFrame, kind: RecordKind, work: DataFrame, routes: Mapping[int, Route], leg_size: LegSize
-) -> DataFrame:
-    """The rows of ``work`` once per ``leg`` of whole batches, from its ``first_key`` to its ``last_key``.
-
-    Their bounds are the leg's stretch of time, and ``origin`` is the start of the interval.
-    """
     batch_sizes = ", ".join(f"{job_id}L, {route.batch_size}L" for job_id, route in routes.items())
-    batch_size, key = F.expr(f"map({batch_sizes})[job_id]"), F.struct(*kind.order)
-    keys = owed.groupBy(*WORK_KEY, *kind.order).agg(F.max("n_bytes").alias("n_bytes"))
-    batches = (
-        number_rows(keys, WORK_KEY, [*WORK_KEY, *kind.order])
-        .groupBy(*WORK_KEY, F.call_function("div", F.col("row_no") - 1, batch_size).alias("batch_no"))
-        .agg(F.min(key).alias("first_key"), F.max(key).alias("last_key"), F.sum("n_bytes").alias("n_bytes"))
-    )
-    # A batch takes up one place in a leg, or more if it is bulky, but never more than the whole leg.
-    places = F.greatest(F.floor(leg_size.records / batch_size), F.lit(1))
-    taken = F.least(F.greatest(F.ceil(F.col("n_bytes") / leg_size.bytes * places), F.lit(1)), places)
-    batches = materialize(batches.withColumn("taken", taken), "batches").read()
-    legs = (
-        with_preceding(batches, WORK_KEY, "batch_no", F.shiftright("batch_no", 16), sums={"before": "taken"})
-        .groupBy(*WORK_KEY, F.call_function("div", F.col("before"), places).alias("leg"))
-        .agg(*(F.min(name).alias(name) for name in ("batch_no", "first_key")), F.max("last_key").alias("last_key"))
-        .withColumn("more_legs", F.col("leg") < F.max("leg").over(Window.partitionBy(*WORK_KEY)))
-        .withColumn("n_earlier", F.col("batch_no") * batch_size)
-    )
-    stretch = F.col("first_key")[kind.time], add_micros(F.col("last_key")[kind.time], 1)
-    placed = legs.join(work, WORK_KEY).withColumns({"origin": F.col("interval_start"), **dict(zip(BOUNDS, stretch))})
-    return materialize(placed, "legs").read()
+    batch_size = F.expr(f"map({batch_sizes})[job_id]")
+    cut = cut_legs(owed.join(heavy, WORK_KEY, "left_semi"), WORK_KEY, neutral_kind, batch_size, leg_size, lanes.largest)
+    # While records are matched to a leg, its bounds are its own stretch of time.
+    stretch = {"origin": F.col("interval_start"), **stretch_of_leg(neutral_kind)}
+    legs = materialize(cut.join(work, WORK_KEY).withColumns(stretch), "legs").read()
+    extents = Extent.measure_each(legs, "leg")
 
+    def contents(number: int) -> tuple[DataFrame, ...]:
+        due = legs.where(f"leg = {number}")
+        own = owed_records(neutral, neutral_kind, due, extents[number]).where(in_leg(neutral_kind))
+        parts = tuple(rows.withColumn("interval_start", F.col("origin")) for rows in (due, own))
+        if number:
+            return parts
+        return tuple(union_all([rows, light.join(heavy, WORK_KEY, "left_anti")]) for rows, light in zip(parts, whole))
 
-def _records_of(legs: DataFrame, records: DataFrame, kind: RecordKind, extent: Extent) -> DataFrame:
-    in_leg = F.struct(*kind.order).between(F.col("first_key"), F.col("last_key"))
-    return owed_records(records, kind, legs, extent).where(in_leg).withColumn("interval_start", F.col("origin"))
+    return waves.send(contents, later_legs(extents))
 
 
 def process_batches(
@@ -206,10 +156,16 @@ def process_batches(
     log_folder: str,
     leg_size: LegSize = LegSize(),
 ) -> DataFrame:
-    """Run a processor once over the given intervals, without a ledger; returns the written log."""
+    """Run a processor once over the given intervals, without a ledger; returns the written log.
+
+    Raises:
+        StateError: An interval had to stop between two legs, because its processor could not move.
+    """
     work = intervals.selectExpr(
-        "*", "0L AS job_id", f"CAST(NULL AS {CURSOR}) AS last_event", "false AS redelivery"
+        "*", "0L AS job_id", f"CAST(NULL AS {CURSOR}) AS last_event", "0L AS n_before", "false AS redelivery"
     )
     with scratch_scope(records.sparkSession):
-        *_, last = deliver(records, kind, work, {0: route}, log_folder, leg_size=leg_size)
-    return records.sparkSession.read.schema(last.schema).parquet(log_folder)
+        waves = list(deliver(records, kind, work, {0: route}, log_folder, leg_size=leg_size))
+    if stranded := next(filter(None, (wave.metrics["state_error"] for wave in waves)), None):
+        raise StateError(stranded)
+    return records.sparkSession.read.schema(waves[-1].schema).parquet(log_folder)

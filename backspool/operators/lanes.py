@@ -1,19 +1,20 @@
-"""Spreading the intervals of a delivery evenly over its tasks."""
+"""Spreading the ordered runs of a delivery, its intervals or sessions, evenly over its tasks."""
 
 from __future__ import annotations
 
 import heapq
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backspool.model import WORK_KEY
 from backspool.sources.scratch import lookup_table
 
-# Only this many of the largest intervals are placed one by one; the others are placed by hash.
+# Only this many of the largest runs are placed one by one; the others are placed by hash.
 MAX_PLACED = 10_000
 # A lane for fewer records would not repay the start of its task.
 MIN_LANE_RECORDS = 2_000
@@ -21,48 +22,64 @@ MIN_LANE_RECORDS = 2_000
 
 @dataclass(frozen=True)
 class Lanes:
-    """A shuffle partition, its *lane*, for each interval.
+    """A shuffle partition, its *lane*, for each run. The columns ``key`` name a run.
 
-    A delivery lasts as long as its fullest task, and hashing a few large intervals would put some
-    of them into the same one. ``placed`` lists the largest intervals with their ``count`` and ``lane``.
+    A delivery lasts as long as its fullest task, and hashing a few large runs would put some
+    of them into the same one. ``placed`` lists the largest runs with their ``count`` and ``lane``.
     """
 
+    key: Sequence[str]
     n_lanes: int
+    leg_records: int
     largest: int
     placed: pa.Table
 
     @classmethod
-    def plan(cls, sizes: DataFrame, n_intervals: int, leg_records: int) -> Lanes:
-        """Give each interval, from the greatest ``count`` down, to the lane with the least load so far.
+    def plan(cls, sizes: DataFrame, n_runs: int, leg_records: int, *, apart: bool = False) -> Lanes:
+        """Give each run, from the greatest ``count`` down, to the lane with the least load so far.
 
-        There are as many lanes as shuffle partitions: fewer for a small load, and more where a
-        lane would otherwise carry more than ``leg_records``.
+        There are as many lanes as shuffle partitions: fewer for a small load, and more where a lane would
+        otherwise carry more than ``leg_records``. With ``apart``, every placed run has a lane of its own.
         """
+        key = [name for name in sizes.columns if name != "count"]
         top = sizes.orderBy(F.desc("count")).limit(MAX_PLACED).toArrow()
         counts = top["count"].to_pylist()
         legs = [min(count, leg_records) for count in counts]
-        n_hashed = n_intervals - len(legs) if len(legs) == MAX_PLACED else 0
+        n_hashed = n_runs - len(legs) if len(legs) == MAX_PLACED else 0
         most_load = sum(legs) + n_hashed * min(legs, default=0)
         n_partitions = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         wanted = max(min(n_partitions, most_load // MIN_LANE_RECORDS), math.ceil(most_load / leg_records))
-        n_lanes = max(1, min(wanted, len(legs) + n_hashed))
-        loads, chosen = [(0, lane) for lane in range(n_lanes)], []
-        for leg in legs:
-            load, lane = loads[0]
-            heapq.heapreplace(loads, (load + leg, lane))
-            chosen.append(lane)
-        placed = top.select([*WORK_KEY, "count"]).append_column("lane", pa.array(chosen, pa.int32()))
-        return cls(n_lanes, max(counts, default=0), placed)
+        n_lanes = max(1, min(wanted, len(legs) + n_hashed), len(legs) if apart else 0)
+        return cls(key, n_lanes, leg_records, max(counts, default=0), _deal(top.select([*key, "count"]), legs, n_lanes))
+
+    def after(self, n_legs: int, n_runs: int) -> Lanes:
+        """The lanes for the ``n_runs`` that go on after so many legs."""
+        left = pc.subtract(self.placed["count"], n_legs * self.leg_records)
+        runs = self.placed.select(self.key).append_column("count", left).filter(pc.field("count") > 0)
+        n_lanes = min(self.n_lanes, n_runs)
+        legs = [min(count, self.leg_records) for count in runs["count"].to_pylist()]
+        return replace(self, n_lanes=n_lanes, placed=_deal(runs, legs, n_lanes))
 
     def above(self, sizes: DataFrame, limit: int) -> DataFrame:
-        """The intervals of ``sizes`` whose count is above ``limit``, without measuring again if all were placed."""
+        """The runs of ``sizes`` whose count is above ``limit``, without measuring again if all were placed."""
         complete = self.placed.num_rows < MAX_PLACED or self.placed["count"][-1].as_py() <= limit
         known = sizes.sparkSession.createDataFrame(self.placed) if complete else sizes
-        heavy = known.where(F.col("count") > limit).select(*WORK_KEY)
+        heavy = known.where(F.col("count") > limit).select(*self.key)
         return F.broadcast(heavy) if complete else lookup_table(heavy, "heavy")
 
     def shuffle(self, rows: DataFrame) -> DataFrame:
-        """Move each row to the lane of its interval."""
+        """Move each row to the lane of its run."""
+        if self.n_lanes == 1:
+            return rows.repartition(1)
         placed = F.broadcast(rows.sparkSession.createDataFrame(self.placed.drop_columns("count")))
-        lane = F.coalesce("lane", F.pmod(F.hash(*WORK_KEY), self.n_lanes))
-        return rows.join(placed, WORK_KEY, "left").repartitionById(self.n_lanes, lane).select(*rows.columns)
+        lane = F.coalesce("lane", F.pmod(F.hash(*self.key), self.n_lanes))
+        return rows.join(placed, list(self.key), "left").repartitionById(self.n_lanes, lane).select(*rows.columns)
+
+
+def _deal(runs: pa.Table, loads: Sequence[int], n_lanes: int) -> pa.Table:
+    lanes, chosen = [(0, lane) for lane in range(n_lanes)], []
+    for load in loads:
+        so_far, lane = lanes[0]
+        heapq.heapreplace(lanes, (so_far + load, lane))
+        chosen.append(lane)
+    return runs.append_column("lane", pa.array(chosen, pa.int32()))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ def with_preceding(
     sums: Mapping[str, str] | None = None,
     maxima: Mapping[str, str] | None = None,
     sized_like: DataFrame | None = None,
+    largest: float = math.inf,
 ) -> DataFrame:
     """Add sums and maxima over each row's strictly earlier rows of its group.
 
@@ -29,9 +31,9 @@ def with_preceding(
     0 and null. Group columns must not be null. ``order`` must be unique within a group, and the
     integer ``block`` must cut it into consecutive stretches.
 
-    The groups are counted first, in ``sized_like`` if ``rows`` is costly to compute. If all are
-    small, one window does. Otherwise a window runs within each block, and what precedes the block
-    comes from applying this same function to the blocks' totals.
+    Unless the ``largest`` group is known to be small, the groups are counted first, in ``sized_like``
+    if ``rows`` is costly to compute. If all are small, one window does. Otherwise a window runs within
+    each block, and what precedes the block comes from applying this same function to the blocks' totals.
     """
     sums, maxima = sums or {}, maxima or {}
     calls = {name: f"sum({sql})" for name, sql in sums.items()} | {name: f"max({sql})" for name, sql in maxima.items()}
@@ -44,7 +46,7 @@ def with_preceding(
         return f"coalesce({total}, 0)" if name in sums else total
 
     sizes = (rows if sized_like is None else sized_like).groupBy(*group).count()
-    if sizes.where(f"count > {MAX_WINDOW_ROWS}").isEmpty():
+    if largest <= MAX_WINDOW_ROWS or sizes.where(f"count > {MAX_WINDOW_ROWS}").isEmpty():
         return rows.selectExpr("*", *(f"{earlier(name, group)} AS {name}" for name in calls))
 
     block_key = [*group, "_block"]

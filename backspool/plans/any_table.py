@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -24,14 +25,16 @@ def replay_table(
     processor: Processor,
     folder: str,
     as_of: datetime | None = None,
+    **options: Any,
 ) -> RunReport:
     """Replay the table's rows as events, ordered by time and then id, with all other columns untouched.
 
     Rows that cannot be ordered or acked go to ``quarantine`` under ``folder``, with the reason.
+    ``options`` are those of :class:`Replay`.
     """
     spark = table.sparkSession
     kind = RecordKind("EVENTS", time_column, tuple(id_columns))
-    replay = Replay(spark, settings, processor, folder, kind=kind)
+    replay = Replay(spark, settings, processor, folder, kind=kind, **options)
     with scratch_scope(spark):
         accepted, rejected = admit_rows(table, kind)
         append_missing(rejected, f"{folder}/quarantine")

@@ -1,26 +1,30 @@
-"""Running one pass of every job in a table of job settings."""
+"""Running one pass of every job in a table of job settings, and taking it up again after a crash."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from backspool.functions.time import from_micros
-from backspool.model import LEDGER_KEY, Consumer, RecordKind
+from backspool.model import KINDS, LEDGER_KEY, Consumer, RecordKind
 from backspool.operators.delivery import open_route
 from backspool.operators.job_settings import validate_job_settings
 from backspool.operators.rows import union_all
 from backspool.operators.updates import merge_updates
+from backspool.plans.journal import Journal
+from backspool.plans.options import DeliveryOptions
 from backspool.plans.passes import PassReport, run_pass
 from backspool.plans.work import Scope, plan_work
 from backspool.processors import Identity, Processor
 from backspool.settings import ReplaySettings
-from backspool.sources.parquet import write_table
+from backspool.sources.files import list_partitions
+from backspool.sources.parquet import Written, empty_table, read_if_present, write_table
 from backspool.sources.revisions import KeyedTable
 from backspool.sources.schemas import LEDGER
 
@@ -41,6 +45,18 @@ class DeploymentReport:
     delivery: PassReport
     ledger: KeyedTable
     failures: Mapping[int, str]
+    log_folder: str
+    recoveries: Sequence[Written]
+
+    def recovered(self) -> DataFrame:
+        """The ledger rows that a run which died had finished or moved on, as this run found them saved."""
+        return union_all([empty_table(self.ledger.spark, self.ledger.schema), *map(Written.read, self.recoveries)])
+
+    def calls(self) -> DataFrame:
+        """The size of every logged call of all runs, with the ``revision`` that claimed its interval."""
+        schema = "job_id BIGINT, interval_start TIMESTAMP, batch_no BIGINT, n_records INT, revision BIGINT, wave BIGINT"
+        logs = (read_if_present(self.ledger.spark, f"{self.log_folder}/{data_type}", schema) for data_type in KINDS)
+        return union_all(logs).where("n_records > 0")
 
     def merged_into(self, ledger: DataFrame) -> DataFrame:
         """The ledger for the next run. Where jobs share an interval, the highest ``job_id`` wins."""
@@ -78,17 +94,24 @@ def run_deployment(
     processor_for: Callable[[Identity], Processor],
     folder: str,
     as_of: datetime,
+    **options: Any,
 ) -> DeploymentReport:
-    """Run one pass of each valid job against ``ledger``, writing to the new ``folder``.
+    """Run one pass of each valid job against ``ledger``, writing to ``folder``.
 
     Rejected jobs are logged and kept in the written settings; they stop no other job. All jobs
     share one pass, so each record table is scanned for all of them at once. Several jobs may link
     the same processor, and so the resulting ledger rows are kept apart by ``job_id``.
 
+    Called again on the same folder, it carries on from where each job got, also if the last run died
+    without warning: no finished interval is sent again, and no ack or finding is lost. ``options`` are
+    the fields of :class:`DeliveryOptions`.
+
     Raises:
         DeploymentFailed: After the pass, if any job's processor was unreachable or raised an error.
     """
-    settings = write_table(validate_job_settings(job_settings), f"{folder}/settings")
+    spark = ledger.sparkSession
+    run_no = max(list_partitions(spark, f"{folder}/settings", "run"), default=0) + 1
+    settings = write_table(validate_job_settings(job_settings), f"{folder}/settings/run={run_no}")
     in_micros = {name: F.unix_micros(name) for name in ("range_start", "range_end")}
     routes, scopes, failures = {}, [], {}
     # One row per deployed job: this is configuration, and it does not grow with the data.
@@ -106,14 +129,14 @@ def run_deployment(
         consumer = Consumer(*route.identity, row.data_type)
         scopes.append(Scope.of(consumer, _settings_of(row), as_of, row.job_id))
 
-    results = KeyedTable(
-        ledger.sparkSession, f"{folder}/ledger", f"job_id BIGINT, {LEDGER}", ["job_id", *LEDGER_KEY]
-    )
-    work = plan_work(ledger, scopes, as_of)
-    report = run_pass(work, routes, tables, results, f"{folder}/responses", as_of)
+    results = KeyedTable(spark, f"{folder}/ledger", f"job_id BIGINT, {LEDGER}", ["job_id", *LEDGER_KEY])
+    journal = Journal(f"{folder}/journal/deployment", results, f"{folder}/responses", DeliveryOptions(**options))
+    recoveries = journal.recover(tables)
+    work = plan_work(ledger, scopes, as_of, own_rows=results.read() if results.latest_revision() else None)
+    report = run_pass(work, routes, tables, journal, as_of)
     if report.error is not None:
         failures.update(report.errors().collect())
-    deployment = DeploymentReport(settings, report, results, failures)
+    deployment = DeploymentReport(settings, report, results, failures, journal.log_folder, recoveries)
     if failures:
         raise DeploymentFailed(deployment)
     return deployment

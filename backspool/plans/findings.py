@@ -1,4 +1,4 @@
-"""Storing the rows that a processor emits."""
+"""Storing the rows that a processor emits, and the records that it cannot take."""
 
 from __future__ import annotations
 
@@ -6,18 +6,22 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from backspool.model import PASS_KEY
+from backspool.model import PASS_KEY, RecordKind
+from backspool.operators.delivery import response_schema
 from backspool.operators.range_join import Extent
-from backspool.sources.parquet import append_missing, read_if_present
+from backspool.sources.parquet import append_missing, empty_table, read_if_present
+
+_ORIGIN = ["job_id", *PASS_KEY]
 
 
 @dataclass(frozen=True)
 class FindingsTable:
     """A Parquet table at ``path`` of findings with the ``columns`` given in DDL.
 
-    Each is stored with its processor, ``interval_start`` and ``batch_no``. Within an interval and
-    processor version, a finding whose non-null ``key`` columns are there already is not added again.
+    Each is stored with its ``job_id`` (0 outside a deployment), processor, ``interval_start`` and ``batch_no``.
+    A finding whose non-null ``key`` columns are there already for that job, processor and interval is not added again.
     """
 
     path: str
@@ -25,11 +29,42 @@ class FindingsTable:
     key: Sequence[str]
 
     def read(self, spark: SparkSession) -> DataFrame:
-        origin = "processor_name STRING, processor_version STRING, interval_start TIMESTAMP, batch_no BIGINT"
-        return read_if_present(spark, self.path, f"{origin}, {self.columns}")
+        origin = "job_id BIGINT, processor_name STRING, processor_version STRING, interval_start TIMESTAMP"
+        return read_if_present(spark, self.path, f"{origin}, batch_no BIGINT, {self.columns}")
 
     def add(self, responses: DataFrame, extent: Extent) -> None:
         """Store the findings of logged ``responses``, whose intervals lie within ``extent``."""
-        key = [*PASS_KEY, *self.key]
-        rows = responses.selectExpr(*PASS_KEY, "batch_no", "inline(findings)").dropDuplicates(key)
+        key = [*_ORIGIN, *self.key]
+        rows = responses.selectExpr(*_ORIGIN, "batch_no", "inline(findings)").dropDuplicates(key)
         append_missing(rows, self.path, key, extent.may_hold("interval_start"))
+
+
+@dataclass(frozen=True)
+class Quarantine:
+    """Where a replay sets aside the records that make its processor fail: a table per data type under ``path``.
+
+    A failed batch is sent again in halves, so the processor must keep nothing of a call that fails. A record is
+    rejected only after it has failed alone; all others still arrive in order. One bad record in a batch of n
+    costs about 2 log2(n) more calls. The errors in ``outages`` are not held against any record: they stop the
+    interval as usual, so that a processor that is down does not get everything quarantined.
+    """
+
+    path: str
+    outages: tuple[type[Exception], ...] = (ConnectionError, TimeoutError)
+
+    def read(self, records: DataFrame, kind: RecordKind) -> DataFrame:
+        """Each rejected ``record`` whole, with its ``record_id``, ``error``, job, processor, interval and batch."""
+        spark = records.sparkSession
+        no_calls = empty_table(spark, response_schema(kind, records.schema, rejections=True))
+        return read_if_present(spark, f"{self.path}/{kind.data_type}", _rejections(no_calls, kind).schema)
+
+    def add(self, responses: DataFrame, kind: RecordKind, extent: Extent) -> None:
+        """Store the rejections of logged ``responses``, each record once per job, processor and interval."""
+        key = [*_ORIGIN, "record_id"]
+        rows = _rejections(responses, kind).dropDuplicates(key)
+        append_missing(rows, f"{self.path}/{kind.data_type}", key, extent.may_hold("interval_start"))
+
+
+def _rejections(responses: DataFrame, kind: RecordKind) -> DataFrame:
+    record_id = F.struct(*(F.col("rejected.record")[name].alias(name) for name in kind.ids)).alias("record_id")
+    return responses.where("rejected IS NOT NULL").select(*_ORIGIN, "batch_no", record_id, "rejected.*")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,21 +11,28 @@ from backspool.model import EVENTS, MESSAGES, RecordKind
 from backspool.operators.feed import first_valid_records, inspect_envelopes, unwrap_envelopes
 from backspool.operators.rows import union_all
 from backspool.session import map_concurrently
-from backspool.sources.parquet import append_missing, empty_table, read_if_present
+from backspool.sources.parquet import empty_table, missing_from
 from backspool.sources.schemas import FEED_ENVELOPES
+from backspool.sources.segments import SegmentedTable
 
 
 class LandingZone:
-    """The Parquet tables ``events``, ``messages`` and ``quarantine`` under ``folder``.
+    """The segmented Parquet tables ``events``, ``messages`` and ``quarantine`` under ``folder``.
 
     The tables are themselves the memory of what has landed, so a copy is recognised however late
-    it comes and a repeated or half-finished load is harmless. One writer at a time.
+    it comes and a repeated or half-finished load is harmless. Small loads are merged as they pile up, so
+    the files that a load has to open do not grow with the number of loads before it. One writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self._tables = {EVENTS: f"{folder}/events", MESSAGES: f"{folder}/messages"}
-        self._quarantine = f"{folder}/quarantine"
+        no_envelopes = empty_table(spark, FEED_ENVELOPES)
+        self._tables = {
+            kind: SegmentedTable(spark, f"{folder}/{name}", unwrap_envelopes(no_envelopes, kind).schema, kind.ids[-1])
+            for kind, name in [(EVENTS, "events"), (MESSAGES, "messages")]
+        }
+        faulty = no_envelopes.withColumn("reason", F.lit("")).schema
+        self._quarantine = SegmentedTable(spark, f"{folder}/quarantine", faulty, "envelope_id")
 
     def land(self, envelopes: DataFrame) -> None:
         """Append the records not landed before, and set aside those that can never be replayed."""
@@ -34,17 +43,16 @@ class LandingZone:
             .selectExpr(*envelopes.columns, "fault AS reason")
         )
         loads = [
-            *((first_valid_records(holders[k], k), path, k.ids) for k, path in self._tables.items()),
+            *((first_valid_records(holders[kind], kind), table, kind.ids) for kind, table in self._tables.items()),
             (faulty.distinct(), self._quarantine, ["envelope_id"]),
         ]
-        map_concurrently(self.spark, lambda load: append_missing(*load), loads)
+        map_concurrently(self.spark, lambda load: _add_missing(*load), loads)
 
     def records(self, kind: RecordKind) -> DataFrame:
-        schema = unwrap_envelopes(empty_table(self.spark, FEED_ENVELOPES), kind).schema
-        return read_if_present(self.spark, self._tables[kind], schema)
+        return self._tables[kind].read()
 
     def quarantine(self) -> DataFrame:
-        return read_if_present(self.spark, self._quarantine, f"{FEED_ENVELOPES}, reason STRING")
+        return self._quarantine.read()
 
     def outcomes(self, envelopes: DataFrame) -> DataFrame:
         """What became of each distinct envelope, judged by what the tables now hold."""
@@ -61,3 +69,7 @@ class LandingZone:
                 "record_ts",
             )
         )
+
+
+def _add_missing(rows: DataFrame, table: SegmentedTable, key: Sequence[str]) -> None:
+    table.append(missing_from(rows, table.read(), key) if table.segments() else rows)

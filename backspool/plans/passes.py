@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import nullcontext
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -13,21 +14,24 @@ from pyspark.sql import functions as F
 
 from backspool.functions.ordering import HAS_CURSOR
 from backspool.model import WORK_KEY, RecordKind
-from backspool.operators.checkpoints import save_event_checkpoints, save_session_checkpoints
-from backspool.operators.delivery import LegSize, deliver
+from backspool.operators.delivery import deliver
 from backspool.operators.ledger import complete_intervals
 from backspool.operators.owed import with_count_behind_cursor
 from backspool.operators.range_join import Extent
 from backspool.operators.responses import HANDSHAKE_OUTCOME
-from backspool.plans.findings import FindingsTable
-from backspool.plans.saved_acks import SavedAcks
+from backspool.operators.waves import CONTINUES
+from backspool.plans.journal import Journal, save_checkpoints
 from backspool.processors import Identity
-from backspool.processors.courier import HANDOVER, Route
-from backspool.session import map_concurrently
+from backspool.processors.courier import Route
+from backspool.processors.shared_folder import SharedFolder
+from backspool.session import SparkThreads, map_concurrently
 from backspool.sources.parquet import Written, empty_table
-from backspool.sources.revisions import KeyedTable
 from backspool.sources.schemas import LEDGER
-from backspool.sources.scratch import scratch_scope
+from backspool.sources.scratch import materialize, scratch_scope
+
+# What a call says about an interruption, and how its interval has then ended.
+INTERRUPTION = ("handshake_required", "new_name", "new_version", "error")
+OUTCOME = f"CASE WHEN error IS NOT NULL THEN 'FAILED' WHEN handshake_required THEN {HANDSHAKE_OUTCOME} END"
 
 _SETTLED = f"job_id BIGINT, action STRING, {LEDGER}, outcome STRING, n_sent BIGINT, n_batches BIGINT, error STRING"
 
@@ -36,7 +40,7 @@ _CLAIM_METRICS = {
     "n_cursors": f"count_if({HAS_CURSOR})",
     "data_types": "collect_set(data_type)",
 }
-_SETTLE_METRICS = {
+SETTLE_METRICS = {
     "n_completed": "count_if(processed)",
     "n_to_retry": "count_if(outcome = 'CONTINUE')",
     "error": "min(error)",
@@ -96,85 +100,100 @@ def run_pass(
     work: DataFrame,
     routes: Mapping[int, Route],
     tables: Mapping[RecordKind, DataFrame],
-    ledger: KeyedTable,
-    log_folder: str,
+    journal: Journal,
     as_of: datetime,
-    *,
-    leg_size: LegSize = LegSize(),
-    saved_acks: SavedAcks | None = None,
-    findings: FindingsTable | None = None,
 ) -> PassReport:
     """Deliver the planned ``work`` of all jobs together, each by the route of its ``job_id``.
 
-    The intervals are committed as unprocessed before anything is sent, and again with their checkpoints
-    after each wave in which one ends. In between, event cursors are kept in ``saved_acks``, or without
-    that committed after every wave. A wave's ``findings`` are stored before its checkpoints.
+    The intervals are committed to the journal's ledger as unprocessed before anything is sent. They are
+    committed again with their checkpoints after a wave in which one ends, while the next waves are
+    already under way. Until then, all progress is in the journal.
     """
+    ledger, options, spark = journal.ledger, journal.options, journal.ledger.spark
     claim = ledger.commit(work, _CLAIM_METRICS)
     extent = Extent.from_metrics(claim.written.metrics)
+    if not extent.n_intervals:
+        return PassReport(spark, claim.revision, extent, [])
+    # The data types share the table of findings, which takes one writer at a time.
+    storing = threading.Lock()
 
     def deliver_and_settle(kind: RecordKind) -> list[Written]:
         claimed = claim.written.read().where(f"data_type = '{kind.data_type}'")
+        if kind.resumable and claim.written.metrics["n_cursors"]:
+            counted = with_count_behind_cursor(claimed, WORK_KEY, tables[kind], kind, extent)
+            claimed = materialize(counted, "claimed").read()
+        else:
+            claimed = claimed.selectExpr("*", "0L AS n_before")
+        pages = entries and SharedFolder(f"{entries}/{kind.data_type}")
         waves = deliver(
             tables[kind],
             kind,
             claimed.selectExpr("*", "action != 'NEW' AS redelivery"),
             routes,
-            f"{log_folder}/{kind.data_type}/revision={claim.revision}",
+            journal.log_of(kind, claim.revision),
             extent=extent,
-            leg_size=leg_size,
-            acks=acks,
-            findings=findings and findings.columns,
+            leg_size=options.leg_size(saved_by_spark=not pages),
+            duties=options.duties._replace(journal=pages, log_is_journal=not pages),
+            findings=options.finding_columns,
         )
-        if kind.resumable and claim.written.metrics["n_cursors"]:
-            running = with_count_behind_cursor(claimed, WORK_KEY, tables[kind], kind, extent)
-        else:
-            running = claimed.selectExpr("*", "0L AS n_before")
-        settled, unsettled, n_running = [], [], None
-        for wave in waves:
-            unsettled.append(wave.path)
-            if findings is not None:
-                findings.add(wave.read(), extent)
-            # While no interval ends, the ledger has nothing to learn that a restart could not do without.
-            if wave.metrics["n_continuing"] == n_running and (acks is not None or not kind.resumable):
-                continue
-            if settled:
-                running = settled[-1].read().where("outcome = 'RUNNING'").select(*running.columns)
-            responses = ledger.spark.read.schema(wave.schema).parquet(*unsettled)
-            settled.append(ledger.commit(_settle(running, responses, kind, as_of), _SETTLE_METRICS).written)
-            unsettled, n_running = [], wave.metrics["n_continuing"]
+        settled = []
+
+        def settle(unsettled: Sequence[Written]) -> None:
+            if options.before_settling is not None:
+                options.before_settling(unsettled[-1].metrics["n_continuing"])
+            responses = spark.read.schema(unsettled[0].schema).parquet(*(wave.path for wave in unsettled))
+            with storing:
+                options.store_outputs(responses, kind, extent)
+            running = settled[-1].read().where("outcome = 'RUNNING'").select(*claimed.columns) if settled else claimed
+            settled.append(ledger.commit(_settle(running, responses, kind, as_of), SETTLE_METRICS).written)
+
+        _settle_alongside(waves, settle)
         return settled
 
     kinds = [kind for kind in tables if kind.data_type in claim.written.metrics["data_types"]]
-    recording = saved_acks.recording(claim.revision) if saved_acks else nullcontext()
-    with scratch_scope(ledger.spark), recording as acks:
-        written = list(itertools.chain(*map_concurrently(ledger.spark, deliver_and_settle, kinds)))
+    with scratch_scope(spark), journal.recording(claim.revision) as entries:
+        written = list(itertools.chain(*map_concurrently(spark, deliver_and_settle, kinds)))
     ledger.compact_if_long()
-    return PassReport(ledger.spark, claim.revision, extent, written)
+    return PassReport(spark, claim.revision, extent, written)
+
+
+def _settle_alongside(waves: Iterator[Written], settle: Callable[[Sequence[Written]], None]) -> None:
+    """Settle the waves so far whenever an interval has ended and no settlement is under way, and after the last."""
+    first = next(waves)
+    with closing(waves), SparkThreads(first.spark, 1) as thread:
+        settling, n_running, unsettled = thread.submit(settle, [first]), first.metrics["n_continuing"], []
+        for wave in waves:
+            unsettled.append(wave)
+            if settling.done():
+                settling.result()
+                if wave.metrics["n_continuing"] != n_running:
+                    settling, n_running, unsettled = thread.submit(settle, unsettled), wave.metrics["n_continuing"], []
+        settling.result()
+    if unsettled:
+        settle(unsettled)
 
 
 def _settle(running: DataFrame, responses: DataFrame, kind: RecordKind, as_of: datetime) -> DataFrame:
     """Fold the responses of some waves into the ledger rows of the intervals that took part in them."""
-    if kind.resumable:
-        rows = save_event_checkpoints(running, responses, WORK_KEY, as_of, n_before="n_before", kind=kind)
-    else:
-        rows = save_session_checkpoints(running, responses, WORK_KEY, as_of)
     totals = responses.groupBy(*WORK_KEY).agg(
         F.expr("max(running_count) AS n_sent"),
         F.expr("max(batch_no) + 1 AS n_batches"),
-        F.expr(f"max_by({HANDOVER} IS NOT NULL, batch_no) AS continues"),
-        *(F.expr(f"max({name}) AS {name}") for name in ("handshake_required", "new_name", "new_version", "error")),
+        F.expr(f"max_by({CONTINUES}, running_count) AS continues"),
+        *(F.expr(f"max({name}) AS {name}") for name in INTERRUPTION),
     )
-    ended = rows.join(totals, WORK_KEY, "left").selectExpr(
+    ended = save_checkpoints(running, responses, kind, as_of).join(totals, WORK_KEY, "left").selectExpr(
         *running.columns,
         "coalesce(n_sent, 0) AS n_sent",
         "coalesce(n_batches, 0) AS n_batches",
         "new_name",
         "new_version",
         "error",
-        f"""CASE WHEN error IS NOT NULL THEN 'FAILED'
-                 WHEN handshake_required THEN {HANDSHAKE_OUTCOME}
-                 WHEN continues THEN 'RUNNING' ELSE 'NONE' END AS outcome""",
+        f"coalesce({OUTCOME}, if(continues, 'RUNNING', 'NONE')) AS outcome",
     )
-    counted = ended.selectExpr("*", "if(outcome = 'NONE', n_before + n_sent, NULL) AS final_count")
+    return complete_ended(ended, as_of)
+
+
+def complete_ended(rows: DataFrame, as_of: datetime) -> DataFrame:
+    """Mark the rows whose ``outcome`` is ``NONE`` as processed, with ``n_before`` and ``n_sent`` as their count."""
+    counted = rows.selectExpr("*", "if(outcome = 'NONE', n_before + n_sent, NULL) AS final_count")
     return complete_intervals(counted, "final_count", as_of).drop("completed")

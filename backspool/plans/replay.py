@@ -7,6 +7,7 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +15,13 @@ from pyspark.sql.types import StructType
 
 from backspool.functions.time import from_micros, instant
 from backspool.model import BOUNDS, CONSUMER_KEY, KINDS, LEDGER_KEY, PASS_KEY, Consumer, RecordKind
-from backspool.operators.delivery import LegSize, open_route, response_schema
+from backspool.operators.delivery import open_route, response_schema
 from backspool.operators.intervals import mature_intervals
 from backspool.operators.ledger import blank_state, scan_ledger
 from backspool.operators.rows import union_all
-from backspool.plans.findings import FindingsTable
+from backspool.plans.journal import Journal
+from backspool.plans.options import DeliveryOptions
 from backspool.plans.passes import PassReport, run_pass
-from backspool.plans.saved_acks import SavedAcks
 from backspool.plans.work import Scope, plan_work
 from backspool.processors import Identity, Processor
 from backspool.processors.courier import Route
@@ -34,21 +35,16 @@ logger = logging.getLogger(__name__)
 
 
 class Replay:
-    """A replay job whose ``ledger`` and delivery log live under ``folder``.
+    """A replay job whose ``ledger``, journal and delivery log live under ``folder``.
 
     Any number of jobs and processor versions that read the same tables may share a folder, as long
     as no two work on the same interval of the same processor version at once.
 
     Args:
         kind: The time and id columns of a table other than the platform's events and messages.
-        findings: Where the rows go that the processor emits.
-        durable_acks: Save each event ack before the next batch is sent. Tasks do that with pyarrow,
-            so turn it off for a folder that only Spark can reach; progress is then saved per wave.
-            With ``findings`` it always is, because no ack may be kept ahead of its findings.
-        leg_records: The most records of one interval that a single task delivers.
-        leg_bytes: The same in bytes. Neither changes what the processor sees.
         deadline: For a ``kind`` with an arrival column, the time by which an interval's records must
             have been stored, as an expression over its bounds.
+        options: The fields of :class:`DeliveryOptions`, such as ``findings``, ``quarantine`` or ``leg_records``.
     """
 
     def __init__(
@@ -59,27 +55,21 @@ class Replay:
         folder: str,
         *,
         kind: RecordKind | None = None,
-        findings: FindingsTable | None = None,
-        durable_acks: bool = True,
-        leg_records: int = LegSize().records,
-        leg_bytes: int = LegSize().bytes,
         deadline: Column | None = None,
+        **options: Any,
     ) -> None:
         self.kind = kind or KINDS[settings.data_type]
         if self.kind.data_type != settings.data_type:
             raise SettingsError(f"the job replays {settings.data_type}, not {self.kind.data_type}")
         if settings.stale_after < timedelta(0):
             raise SettingsError("with a negative stale_after, no interval would ever stay finished")
-        if leg_records <= 0 or leg_bytes <= 0:
-            raise SettingsError("leg_records and leg_bytes must be positive")
         self.spark = spark
         self.settings = settings
         self.processor = processor
-        self.findings = findings
-        self.leg_size = LegSize(leg_records, leg_bytes)
+        self.folder = folder
+        self.options = DeliveryOptions(**options)
         self.ledger = KeyedTable(spark, f"{folder}/ledger", LEDGER, LEDGER_KEY)
-        self._log_folder = f"{folder}/responses"
-        self._ack_folder = f"{folder}/acks" if durable_acks and self.kind.resumable and not findings else None
+        self.log_folder = f"{folder}/responses"
         self._deadline = deadline
 
     def connect(self) -> Route:
@@ -155,13 +145,16 @@ class Replay:
     def responses(self, record_schema: StructType, revisions: Sequence[int] | None = None) -> DataFrame:
         """The folder's delivery log for this data type, or that of the passes with given ``revisions``."""
         schema = response_schema(self.kind, record_schema).add("revision", "long").add("wave", "long")
-        folder = f"{self._log_folder}/{self.kind.data_type}"
+        folder = f"{self.log_folder}/{self.kind.data_type}"
         if revisions is None:
-            return read_if_present(self.spark, folder, schema)
-        if not revisions:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", folder)
-        return reader.parquet(*(f"{folder}/revision={revision}" for revision in revisions))
+            log = read_if_present(self.spark, folder, schema)
+        elif revisions:
+            reader = self.spark.read.schema(schema).option("basePath", folder)
+            log = reader.parquet(*(f"{folder}/revision={revision}" for revision in revisions))
+        else:
+            log = empty_table(self.spark, schema)
+        # A log that has served as the journal also marks the intervals that needed no call.
+        return log.where("n_records > 0")
 
     def _consumer(self, identity: Identity) -> Consumer:
         return Consumer(*identity, self.kind.data_type)
@@ -169,29 +162,18 @@ class Replay:
     def _run_pass(self, route: Route, records: DataFrame, as_of: datetime, max_intervals: int | None) -> PassReport:
         if max_intervals is not None and max_intervals <= 0:
             raise SettingsError(f"max_intervals must be positive, not {max_intervals}")
-        scope = Scope.of(self._consumer(route.identity), self.settings, as_of)
-        saved_acks = None
-        if self._ack_folder is not None:
-            own_folder = f"{self._ack_folder}/{folder_name(route.job_name, *route.identity)}"
-            saved_acks = SavedAcks(own_folder, self.ledger, scope.consumer)
-            saved_acks.recover(records, self.kind, as_of)
-        work = plan_work(self.ledger.read(), [scope], as_of, max_intervals=max_intervals, deadline=self._deadline)
-        report = run_pass(
-            work,
-            {scope.job_id: route},
-            {self.kind: records},
-            self.ledger,
-            self._log_folder,
-            as_of,
-            leg_size=self.leg_size,
-            saved_acks=saved_acks,
-            findings=self.findings,
-        )
-        logger.info(
-            "%s: completed %d of %d intervals", route.identity, report.n_completed, report.n_intervals
-        )
+        report = self._deliver(route, records, as_of, max_intervals)
+        logger.info("%s: completed %d of %d intervals", route.identity, report.n_completed, report.n_intervals)
         return report
 
+    def _deliver(self, route: Route, records: DataFrame, as_of: datetime, max_intervals: int | None) -> PassReport:
+        scope, tables = Scope.of(self._consumer(route.identity), self.settings, as_of), {self.kind: records}
+        own_folder = f"{self.folder}/journal/{folder_name(route.job_name, *scope.consumer)}"
+        journal = Journal(own_folder, self.ledger, self.log_folder, self.options)
+        journal.recover(tables)
+        work = plan_work(self.ledger.read(), [scope], as_of, max_intervals=max_intervals, deadline=self._deadline)
+        return run_pass(work, {scope.job_id: route}, tables, journal, as_of)
+
 
 @dataclass(frozen=True)
 class RunReport:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backspool.functions.time import instant, micros
-from backspool.model import BOUNDS, CONSUMER_KEY, Consumer
+from backspool.model import BOUNDS, CONSUMER_KEY, LEDGER_KEY, Consumer
 from backspool.operators.intervals import extend_grid
 from backspool.operators.ledger import blank_state, due_reason, first_due_intervals, may_belong_to
 from backspool.operators.rows import union_all
@@ -70,6 +70,7 @@ def plan_work(
     *,
     max_intervals: int | None = None,
     deadline: Column | None = None,
+    own_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Every job's owed intervals, as unprocessed ledger rows with ``job_id`` and ``action``.
 
@@ -79,6 +80,9 @@ def plan_work(
 
     With ``deadline``, an expression over the bounds, an interval is owed only from then on, and new
     intervals follow even those of the job's rows that lie beyond the clock.
+
+    ``own_rows`` are ledger rows with a ``job_id``, which that job has written since. For it they take the place
+    of the shared ones, and those finished at this very clock are never stale.
     """
     rows = [{**vars(scope), **scope.consumer._asdict()} for scope in scopes]
     jobs = ledger.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _SCOPES))
@@ -90,7 +94,12 @@ def plan_work(
     )
     if deadline is None:
         known = known.where("interval_start < coalesce(range_end, horizon)")
-    due = known.where(due_reason(F.col("stale_before")).isNotNull())
+    stale_before = F.col("stale_before")
+    if own_rows is not None:
+        own = own_rows.join(jobs, ["job_id", *CONSUMER_KEY]).withColumn("own_update", F.col("last_update"))
+        known = union_all([known.join(own_rows, ["job_id", *LEDGER_KEY], "left_anti"), own])
+        stale_before = F.when(~F.col("own_update").eqNullSafe(instant(as_of)), stale_before)
+    due = known.where(due_reason(stale_before).isNotNull())
     due = due.selectExpr(
         "job_id", "if(processed, 'REOPENED', 'RESUMED') AS action", *ledger.columns
     ).withColumns({"processed": F.expr("false"), "last_update": instant(as_of)})

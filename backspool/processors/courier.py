@@ -1,4 +1,4 @@
-"""The task side of a delivery: cut sorted rows into batches, call the processor, log its answers."""
+"""The task side of a delivery: call the processor batch by batch, and log its answers."""
 
 from __future__ import annotations
 
@@ -6,30 +6,25 @@ import contextlib
 import functools
 import itertools
 import json
-import operator
-import pickle
 import time
-import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from datetime import UTC
+from datetime import datetime
 from typing import Any, NamedTuple
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-from backspool.processors.protocol import Batch, Identity, Processor
+from backspool.processors.cutting import HANDOVER, Leg, Portion, cut_batches, read_legs
+from backspool.processors.journal import JournalPages
+from backspool.processors.protocol import Batch, Identity, Processor, Response
 from backspool.processors.shared_folder import SharedFolder
+from backspool.processors.state import load_state, save_state
 
-# The columns that precede a record's own; they are equal throughout one leg of an interval.
-HEADER = ["interval_start", "job_id", "redelivery", "n_earlier", "more_legs"]
-# The column after those. It is null except in a row that opens a later leg, and holds no record.
-HANDOVER = "handover"
-# What is saved of each ack before the next batch is sent.
-ACK_COLUMNS = ["interval_start", "batch_no", "running_count", "acked"]
+_LOG_ROWS_PER_CHUNK = 256
 
-_LOG_ROWS_PER_CHUNK = 1000
+# One row of the delivery log.
+Entry = dict[str, Any]
 
 
 class Route(NamedTuple):
@@ -41,11 +36,29 @@ class Route(NamedTuple):
     processor: Processor
 
 
+class Duties(NamedTuple):
+    """What a courier does besides calling and logging.
+
+    Attributes:
+        journal: Save each batch's progress in this folder, where it outlives the task and the run.
+        log_is_journal: Also log a mark for each interval without records, which needs no call.
+        isolate: Send a failed batch again in halves, and reject the records that fail alone.
+        outages: The errors that say nothing about the records, and so stop an interval even then.
+        keep_state: Take the processor's state after the last leg too.
+    """
+
+    journal: SharedFolder | None = None
+    log_is_journal: bool = False
+    isolate: bool = False
+    outages: tuple[type[Exception], ...] = ()
+    keep_state: bool = False
+
+
 class Courier:
-    """A ``mapInArrow`` function from sorted records to one log row per call.
+    """A ``mapInArrow`` function from sorted legs to one log row per call.
 
-    It holds one Arrow chunk and a batch or two at a time, never a whole interval. With ``acks`` it
-    keeps each interval's latest ack in that folder, where it outlives the task and the run.
+    It holds one Arrow chunk and a batch or two at a time, never a whole leg. An error of the processor is
+    logged rather than raised: a failed task would be run again and repeat every other leg in it.
     """
 
     def __init__(
@@ -55,142 +68,160 @@ class Courier:
         ids: Sequence[str],
         order: Sequence[str],
         log_schema: pa.Schema,
-        acks: SharedFolder | None = None,
+        duties: Duties = Duties(),
     ) -> None:
         self.routes = {job_id: route._replace(processor=None) for job_id, route in routes.items()}
-        self.originals = {job_id: cloudpickle.dumps((route.processor, False)) for job_id, route in routes.items()}
+        self.originals = {job_id: cloudpickle.dumps(route.processor) for job_id, route in routes.items()}
         self.columns = list(columns)
         self.ids = tuple(ids)
         self.order = tuple(order)
         self.log_schema = log_schema
-        self.acks = acks
+        self.duties = duties
 
     def __call__(self, chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        legs = itertools.groupby(self._pieces(chunks), key=operator.itemgetter(0))
-        log = (entry for header, pieces in legs for entry in self._send_leg(header, (piece for _, piece in pieces)))
+        log = self._deliver(chunks)
         while entries := list(itertools.islice(log, _LOG_ROWS_PER_CHUNK)):
             yield pa.RecordBatch.from_pylist(entries, self.log_schema)
 
-    def _pieces(self, chunks: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, pa.RecordBatch]]:
-        """Split chunks where the interval changes, and take the header off the rows."""
-        for chunk in chunks:
-            headers, rows = chunk.select(HEADER), chunk.drop_columns(HEADER)
-            starts = np.flatnonzero(_differs_from_previous(headers))
-            for start, end in itertools.pairwise([*starts, chunk.num_rows]):
-                yield headers.slice(start, 1).to_pylist()[0], rows.slice(start, end - start)
-
-    def _send_leg(self, header: dict, pieces: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        """Serve one leg with one copy of the processor, which the last entry hands over to the next leg."""
-        first = next(pieces)
-        handover = first[HANDOVER][0].as_py()
-        rows = itertools.chain([first.slice(1) if handover else first], pieces)
-        records = (piece.drop_columns(HANDOVER).rename_columns(self.columns) for piece in rows if piece.num_rows)
-        processor, connected = cloudpickle.loads(handover or self.originals[header["job_id"]])
-        with contextlib.closing(processor):
-            entries = self._send_batches(header, records, processor, connected)
-            for entry, following in itertools.pairwise(itertools.chain(entries, [None])):
-                if following is None and header["more_legs"] and not _interrupts(entry):
-                    entry[HANDOVER] = _hand_over(processor)
-                yield entry
-
-    def _send_batches(
-        self, header: dict, pieces: Iterable[pa.RecordBatch], processor: Processor, connected: bool
-    ) -> Iterator[dict]:
-        route = self.routes[header["job_id"]]
-        start, n_sent = header["interval_start"].astimezone(UTC), header["n_earlier"]
-        # A task that runs again gets a file of its own, so a saved ack never moves back.
-        ack_file, ack_schema = uuid.uuid4().hex, pa.schema(map(self.log_schema.field, ACK_COLUMNS))
-        for records in _cut(_without_copies(pieces, self.ids), route.batch_size):
-            batch_no = n_sent // route.batch_size
-            n_sent += records.num_rows
-            batch = Batch(route.job_name, start, batch_no, header["redelivery"], records, self.ids)
-            entry = {
-                "job_id": header["job_id"],
-                "processor_name": route.identity.name,
-                "processor_version": route.identity.version,
-                "interval_start": start,
-                "batch_no": batch_no,
-                "first_id": batch.id_at(0),
-                "last_id": batch.id_at(-1),
-                "n_records": records.num_rows,
-                "running_count": n_sent,
-                **self._call(processor, batch, None if connected else route.identity),
-            }
-            connected = True
-            if self.acks is not None and "acked" in entry:
-                self.acks.put(ack_file, pa.Table.from_pylist([entry], ack_schema))
-            yield entry
-            if _interrupts(entry):
+    def _deliver(self, chunks: Iterable[pa.RecordBatch]) -> Iterator[Entry]:
+        journal = self.duties.journal and JournalPages(self.duties.journal, self.log_schema)
+        for leg, pieces in read_legs(chunks, self.columns, self.ids):
+            if leg.leg and leg.handover is None:
+                # It was prepared before its predecessor turned out to be interrupted.
+                continue
+            portions = cut_batches(pieces, self.routes[leg.job_id].batch_size, leg.n_earlier)
+            for entries in self._send_leg(leg, portions):
+                if journal:
+                    journal.save(entries)
+                yield from (entry for entry in entries if entry["n_records"] or self.duties.log_is_journal)
+
+    def _send_leg(self, leg: Leg, portions: Iterator[Portion]) -> Iterator[list[Entry]]:
+        """Serve one leg with one copy of the processor, and yield each batch's entries before the next is sent."""
+        route, first = self.routes[leg.job_id], next(portions, None)
+        if first is None:
+            yield [self._place(leg, leg.interval_start, leg.n_earlier) | {"n_records": 0, "finished": True}]
+            return
+        with contextlib.ExitStack() as opened:
+            processor = opened.enter_context(contextlib.closing(cloudpickle.loads(self.originals[leg.job_id])))
+            refusal = _connect(processor, route, leg.handover)
+            for (start, n_sent, records), following in itertools.pairwise(itertools.chain([first], portions, [None])):
+                batch = Batch(route.job_name, start, n_sent // route.batch_size, leg.redelivery, records, self.ids)
+                entries = []
+                for part, outcome in [(batch, refusal)] if refusal else self._send_batch(processor, batch):
+                    n_sent += part.records.num_rows
+                    entries.append(self._place(leg, start, n_sent) | _describe(part) | outcome)
+                if following is None and not _interrupts(entries[-1]):
+                    entries[-1] |= self._conclude(leg, processor, opened, batch)
+                yield entries
+                if _interrupts(entries[-1]):
+                    return
+
+    def _send_batch(self, processor: Processor, batch: Batch) -> Iterator[tuple[Batch, Entry]]:
+        """The calls that settle the batch's records, in order: one, unless failures are isolated."""
+        pending = [batch]
+        while pending:
+            part = pending.pop()
+            outcome, suspect = self._call(processor, part)
+            if suspect and (half := part.records.num_rows // 2):
+                pending += [part._replace(records=some) for some in (part.records[half:], part.records[:half])]
+                continue
+            if suspect:
+                outcome["rejected"] = {"error": outcome.pop("error"), "record": part.records.to_pylist()[0]}
+            yield part, outcome
+            if _interrupts(outcome):
                 return
 
-    def _call(self, processor: Processor, batch: Batch, connect_as: Identity | None) -> dict[str, Any]:
-        # An error is logged rather than raised: a failed task would be run again and repeat
-        # every other interval in it.
-        entry = {"handshake_required": False, "sent_at": time.time_ns() // 1000}
+    def _call(self, processor: Processor, batch: Batch) -> tuple[Entry, bool]:
+        """The outcome of one call, and whether it is a failure to be laid on the records."""
+        outcome = {"sent_at": _now()}
         try:
-            if connect_as is not None and (found := Identity(*processor.connect(batch.job_name))) != connect_as:
-                # The batch is withheld, and the interval stops as after a handshake.
-                return entry | {"handshake_required": True, "new_name": found.name, "new_version": found.version}
             response = processor.process(batch)
-            entry["responded_at"] = time.time_ns() // 1000
-            position = None if response.ack is None else _position_of(batch, response.ack)
-            entry["ack_id"] = response.ack
-            if response.report is not None:
-                entry["report"] = json.dumps(response.report)
-            if response.findings:
-                entry["findings"] = pa.scalar(response.findings, self.log_schema.field("findings").type)
-            if response.handshake_required:
-                entry["handshake_required"] = True
-                entry["new_name"], entry["new_version"] = processor.connect(batch.job_name)
-            elif position is not None:
-                entry["acked"] = {n: batch.records[n][position].as_py() for n in self.order}
+            outcome["responded_at"] = _now()
+            outcome |= self._read_response(processor, batch, response)
         except Exception as error:
-            entry["error"] = f"{type(error).__name__}: {error}"
-        return entry
+            suspect = "responded_at" not in outcome and not isinstance(error, self.duties.outages)
+            return outcome | _failure(error), suspect and self.duties.isolate
+        return outcome, False
+
+    def _read_response(self, processor: Processor, batch: Batch, response: Response) -> Entry:
+        position = None if response.ack is None else _position_of(batch, response.ack)
+        outcome = {"ack_id": response.ack}
+        if response.report is not None:
+            outcome["report"] = json.dumps(response.report)
+        if response.findings:
+            outcome["findings"] = _as_list(response.findings, self.log_schema.field("findings").type)
+        if response.handshake_required:
+            outcome |= _handshake(Identity(*processor.connect(batch.job_name)))
+        elif position is not None:
+            outcome["acked"] = self._order_key(batch, position)
+        return outcome
+
+    def _conclude(self, leg: Leg, processor: Processor, opened: contextlib.ExitStack, last: Batch) -> Entry:
+        """Take the processor's state if a successor needs it. Only a copy that has closed well ends its leg."""
+        try:
+            state = save_state(processor) if leg.more_legs or self.duties.keep_state else None
+            opened.close()
+        except Exception as error:
+            return _failure(error)
+        return {HANDOVER: state, "finished": not leg.more_legs, "last_key": self._order_key(last, -1)}
+
+    def _place(self, leg: Leg, interval_start: datetime, n_sent: int) -> Entry:
+        name, version = self.routes[leg.job_id].identity
+        return {
+            "job_id": leg.job_id,
+            "processor_name": name,
+            "processor_version": version,
+            "interval_start": interval_start,
+            "session": leg.session,
+            "running_count": n_sent,
+            "n_counted": leg.n_before + n_sent,
+            "handshake_required": False,
+            "finished": False,
+        }
+
+    def _order_key(self, batch: Batch, position: int) -> dict[str, Any]:
+        return {name: batch.records[name][position].as_py() for name in self.order}
+
+
+def _connect(processor: Processor, route: Route, state: bytes | None) -> Entry | None:
+    """Make a fresh copy ready. If it cannot be, the outcome to log for the batch that is withheld from it."""
+    try:
+        if (found := Identity(*processor.connect(route.job_name))) != route.identity:
+            return {"sent_at": _now()} | _handshake(found)
+        if state is not None:
+            load_state(processor, state)
+    except Exception as error:
+        return {"sent_at": _now()} | _failure(error)
+    return None
 
 
-def _interrupts(entry: dict) -> bool:
-    return entry["handshake_required"] or "error" in entry
+def _now() -> int:
+    return time.time_ns() // 1000
 
 
-def _hand_over(processor: Processor) -> bytes:
-    """The pickled processor, and whether it is still connected."""
-    try:
-        return cloudpickle.dumps((processor, True))
-    except (TypeError, pickle.PicklingError):
-        processor.close()
-        return cloudpickle.dumps((processor, False))
-
-
-def _differs_from_previous(rows: pa.RecordBatch) -> np.ndarray:
-    changes = (pc.not_equal(column[1:], column[:-1]) for column in rows.columns)
-    differs = np.ones(rows.num_rows, dtype=bool)
-    differs[1:] = functools.reduce(pc.or_, changes).to_numpy(zero_copy_only=False)
-    return differs
-
-
-def _without_copies(pieces: Iterable[pa.RecordBatch], ids: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """The sort has put copies next to each other, so dropping them needs no shuffle of its own."""
-    last_id = None
-    for piece in pieces:
-        keys = piece.select(ids)
-        fresh = _differs_from_previous(keys)
-        fresh[0] = last_id is None or not keys.slice(0, 1).equals(last_id)
-        last_id = keys.slice(keys.num_rows - 1)
-        yield piece if fresh.all() else piece.filter(fresh)
-
-
-def _cut(pieces: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    held, missing = [], size
-    for piece in pieces:
-        while piece.num_rows >= missing:
-            yield pa.Table.from_batches([*held, piece.slice(0, missing)])
-            piece, held, missing = piece.slice(missing), [], size
-        if piece.num_rows:
-            held.append(piece)
-            missing -= piece.num_rows
-    if held:
-        yield pa.Table.from_batches(held)
+def _describe(batch: Batch) -> Entry:
+    ends = {"first_id": batch.id_at(0), "last_id": batch.id_at(-1)}
+    return {"batch_no": batch.batch_no, "n_records": batch.records.num_rows, **ends}
+
+
+def _handshake(identity: Identity) -> Entry:
+    return {"handshake_required": True, "new_name": identity.name, "new_version": identity.version}
+
+
+def _failure(error: Exception) -> Entry:
+    return {"error": f"{type(error).__name__}: {error}"}
+
+
+def _interrupts(entry: Entry) -> bool:
+    return entry.get("handshake_required", False) or "error" in entry
+
+
+def _as_list(findings: Sequence | pa.Table, list_type: pa.ListType) -> pa.ListScalar:
+    if not isinstance(findings, pa.Table):
+        return pa.scalar(findings, list_type)
+    fields = list(list_type.value_type)
+    rows = pa.StructArray.from_arrays([findings[f.name].combine_chunks().cast(f.type) for f in fields], fields=fields)
+    return pa.ListArray.from_arrays([0, len(rows)], rows, list_type)[0]
 
 
 def _position_of(batch: Batch, record_id: Any) -> int | None:

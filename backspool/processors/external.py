@@ -7,13 +7,14 @@ The program is started once per interval, and is spoken to over its standard inp
 * request ``{"call": "process", "job_name": ..., "interval_start": ..., "batch_no": ...,
   "redelivery": ..., "id_columns": [...], "n_bytes": N}`` followed by the records as N bytes of
   Arrow IPC stream, answer ``{"ack": ..., "handshake_required": ..., "report": ...,
-  "findings": [...]}``, in which every field is optional.
+  "findings": [...]}``, in which every field is optional, or ``{"error": ...}`` to fail the call.
 
 Requests and answers are one line of JSON each. The program ends when its input does. It may do
 the work itself or forward it to a service elsewhere.
 
-A very large interval moves from machine to machine. A program that remembers anything should
-therefore print ``{"state": ...}`` as it ends; its successor gets that ``state``, and otherwise null.
+As it ends, the program prints ``{"state": ...}`` with all that it remembers, or null. A very large
+interval moves from machine to machine, and the successor there gets that ``state`` in a second
+``connect``. If a program printed none, such an interval fails rather than going on without it.
 """
 
 from __future__ import annotations
@@ -24,10 +25,11 @@ import subprocess
 import sys
 import threading
 from collections.abc import Sequence
+from typing import Any
 
 import pyarrow as pa
 
-from backspool.processors.protocol import Batch, Identity, Processor, Response
+from backspool.processors.protocol import Batch, Identity, Processor, Response, StateError
 
 # Stands in a command for the Python interpreter of whichever machine runs it.
 PYTHON = "{python}"
@@ -40,11 +42,11 @@ class ExternalProcessor(Processor):
         self.command = list(command)
         self.timeout = timeout
         self._program: subprocess.Popen | None = None
-        self._state = None
+        self._job_name: str | None = None
 
     def connect(self, job_name: str) -> Identity:
-        answer = self._ask({"call": "connect", "job_name": job_name, "state": self._state})
-        self._state = None
+        self._job_name = job_name
+        answer = self._ask({"call": "connect", "job_name": job_name, "state": None})
         return Identity(answer["name"], answer["version"])
 
     def process(self, batch: Batch) -> Response:
@@ -61,17 +63,31 @@ class ExternalProcessor(Processor):
             "id_columns": batch.id_columns,
             "n_bytes": payload.size,
         }
-        return Response(**self._ask(request, payload))
+        answer = self._ask(request, payload)
+        if "error" in answer:
+            raise ValueError(answer["error"])
+        return Response(**answer)
 
     def close(self) -> None:
-        program, self._program = self._program, None
-        if program is not None:
-            last_words = b""
-            with contextlib.suppress(subprocess.TimeoutExpired):
-                last_words, _ = program.communicate(timeout=self.timeout)
-            program.kill()
-            if program.wait() == 0 and last_words.strip():
-                self._state = json.loads(last_words)["state"]
+        self._end()
+
+    def snapshot(self) -> Any:
+        if not (last_words := self._end()):
+            raise StateError("the program printed no state as it ended")
+        return json.loads(last_words)["state"]
+
+    def restore(self, state: Any) -> None:
+        self._ask({"call": "connect", "job_name": self._job_name, "state": state})
+
+    def _end(self) -> bytes:
+        """Stop the program, and return what it still printed if it ended well."""
+        program, self._program, last_words = self._program, None, b""
+        if program is None:
+            return last_words
+        with contextlib.suppress(subprocess.TimeoutExpired):
+            last_words, _ = program.communicate(timeout=self.timeout)
+        program.kill()
+        return last_words.strip() if program.wait() == 0 else b""
 
     def _ask(self, request: dict, payload: bytes | pa.Buffer = b"") -> dict:
         if self._program is None:

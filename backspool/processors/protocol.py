@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
-from typing import Any, NamedTuple
+from typing import Any, ClassVar, NamedTuple
 
 import pyarrow as pa
 
@@ -50,13 +50,17 @@ class Response(NamedTuple):
         handshake_required: The processor has lost its place. The ack is discarded, the rest of
             the interval is held back, and the processor is asked for its identity again.
         report: Anything to keep with the response in the delivery log, as JSON.
-        findings: Any number of rows for the replay's findings table, if it has one.
+        findings: Any number of rows for the replay's findings table, if it has one: dicts, tuples or a table.
     """
 
     ack: Any = None
     handshake_required: bool = False
     report: Mapping[str, Any] | None = None
-    findings: Sequence[Mapping[str, Any]] = ()
+    findings: Sequence[Mapping[str, Any] | tuple] | pa.Table = ()
+
+
+class StateError(RuntimeError):
+    """What a processor remembers cannot be passed on to the copy that has to continue its work."""
 
 
 class Processor(ABC):
@@ -66,21 +70,42 @@ class Processor(ABC):
     likes; different intervals run in parallel. Delivery is at least once, so processing must be
     idempotent per record id.
 
-    In a very large interval the copy moves from task to task by being pickled again. If it holds
-    something that cannot be, such as a connection, it is closed first and connected again afterwards.
+    In a very large interval the work moves from task to task. The old copy is asked for a :meth:`snapshot`
+    and then closed; a fresh one is connected and then told to :meth:`restore` that. By default the snapshot
+    is all attributes, so ``connect`` and ``close`` may reset them freely. If it cannot be pickled, the interval
+    fails with a :class:`StateError`.
+
+    Attributes:
+        resources: The attributes that ``connect`` opens anew and that remember nothing, such as a
+            connection. They are left out of the default snapshot. Locks need not be listed.
     """
 
+    resources: ClassVar[tuple[str, ...]] = ()
+
     @abstractmethod
     def connect(self, job_name: str) -> Identity:
-        """Report name and version. Called before a run, before an interval and after a handshake request."""
+        """Report name and version. Called before a run, on every fresh copy and after a handshake request."""
 
     @abstractmethod
     def process(self, batch: Batch) -> Response:
-        """Handle one batch. An exception stops its interval and fails the run."""
+        """Handle one batch. An exception stops its interval and fails the run, unless that has a quarantine."""
 
     def close(self) -> None:
         """Release whatever this copy has opened. It may be used again afterwards."""
 
+    def snapshot(self) -> Any:
+        """All that this copy remembers, as a value that can be pickled. Called between batches."""
+        state = object.__getstate__(self)
+        in_dict, in_slots = state if isinstance(state, tuple) else (state, {})
+        return {name: value for name, value in {**(in_dict or {}), **in_slots}.items() if name not in self.resources}
+
+    def restore(self, state: Any) -> None:
+        """Take over what :meth:`snapshot` gave in another copy. Called after ``connect``, before any batch."""
+        for name in vars(self).keys() - {*state, *self.resources}:
+            delattr(self, name)
+        for name, value in state.items():
+            object.__setattr__(self, name, value)
+
 
 class FunctionProcessor(Processor):
     """A processor with a fixed identity, made from a function of a batch."""

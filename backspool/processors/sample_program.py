@@ -28,6 +28,7 @@ def main(name: str, version: str) -> None:
             payload = sys.stdin.buffer.read(request["n_bytes"])
             reply = answer(request, pa.ipc.open_stream(payload).read_all())
         print(json.dumps(reply), flush=True)
+    print(json.dumps({"state": None}))
 
 
 if __name__ == "__main__":

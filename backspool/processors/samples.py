@@ -5,8 +5,10 @@ The drills take a record of type ``Restart`` as the sign that the processor went
 
 from __future__ import annotations
 
+import json
 import uuid
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -89,6 +91,19 @@ def issue_receipts_or_crash(batch: Batch) -> Response:
     return issue_receipts(batch)
 
 
+def find_missing_bodies(batch: Batch) -> Response:
+    """Accept the whole batch, and emit the ``record_id``, as JSON, of each record whose body is null."""
+    rows = _as_list(pc.indices_nonzero(batch.records["body"].is_null()))
+    return Response(batch.id_at(-1), findings=[{"record_id": json.dumps(batch.id_at(row))} for row in rows])
+
+
+def find_missing_bodies_or_stall(batch: Batch) -> Response:
+    """Like :func:`find_missing_bodies`, but give no answer at a restart."""
+    if _holds_restart(batch):
+        raise TimeoutError(f"batch {batch.batch_no} was never answered")
+    return find_missing_bodies(batch)
+
+
 class UpgradedOnRestart(Processor):
     """Acks whole batches; at a restart it asks for a handshake and is ``next_version`` from then."""
 
@@ -162,3 +177,63 @@ class SequenceChecker(Processor):
 
     def close(self) -> None:
         self._sessions = None
+
+
+class StrictReader(Processor):
+    """Fails every call that holds a body which does not end in a closing brace, without saying which one.
+
+    For each message that it accepts it emits a receipt, numbered within the interval.
+    """
+
+    FINDINGS = "session_alias STRING, direction STRING, sequence BIGINT, accepted_no BIGINT"
+
+    def __init__(self, name: str, version: str) -> None:
+        self.identity = Identity(name, version)
+        self._n_accepted = 0
+
+    def connect(self, job_name: str) -> Identity:
+        return self.identity
+
+    def process(self, batch: Batch) -> Response:
+        if not pc.all(pc.ends_with(batch.records["body"], "}"), min_count=0).as_py():
+            raise ValueError("a body is cut off")
+        numbers = self._n_accepted + 1 + np.arange(batch.records.num_rows)
+        self._n_accepted += batch.records.num_rows
+        receipts = batch.records.select(batch.id_columns).append_column("accepted_no", [numbers])
+        return Response(batch.id_at(-1), findings=receipts)
+
+
+class SessionHistorian(Processor):
+    """For a replay in session order: emits every message with what its session had sent before it.
+
+    The rows are stamped with ``run_no``, which belongs to the run and is therefore no part of the state.
+    """
+
+    FINDINGS = """
+        session_alias STRING, direction STRING, sequence BIGINT,
+        run_no INT, n_seen BIGINT, previous_ts TIMESTAMP, last_out_sequence BIGINT"""
+
+    def __init__(self, name: str, version: str, run_no: int) -> None:
+        self.identity = Identity(name, version)
+        self.run_no = run_no
+        self.restore((0, None, None))
+
+    def connect(self, job_name: str) -> Identity:
+        return self.identity
+
+    def process(self, batch: Batch) -> Response:
+        columns = [_as_list(batch.records[name]) for name in batch.id_columns]
+        findings = []
+        for alias, direction, sequence, micros in zip(*columns, _as_list(batch.records["ts"].cast(pa.int64()))):
+            self._n_seen += 1
+            findings.append((alias, direction, sequence, self.run_no, *self.snapshot()))
+            self._last_micros = micros
+            if direction == "OUT":
+                self._last_out = sequence
+        return Response(batch.id_at(-1), findings=findings)
+
+    def snapshot(self) -> tuple[int, int | None, int | None]:
+        return self._n_seen, self._last_micros, self._last_out
+
+    def restore(self, state: tuple[int, int | None, int | None]) -> None:
+        self._n_seen, self._last_micros, self._last_out = state

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark.sql import SparkSession
 from pyspark.util import inheritable_thread_target
@@ -38,15 +38,23 @@ def build_session(app_name: str = "backspool", conf: Mapping[str, str] | None =
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
+class SparkThreads(ThreadPoolExecutor):
+    """Threads whose work shares the job group and the scratch scope of whoever submits it."""
+
+    def __init__(self, spark: SparkSession, n_threads: int) -> None:
+        super().__init__(n_threads)
+        self._spark = spark
+
+    def submit(self, action: Callable[..., Result], /, *arguments: Any) -> Future[Result]:
+        return super().submit(copy_context().run, inheritable_thread_target(self._spark)(action), *arguments)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:
-    """Apply ``action`` to a few items at once, in threads that share the caller's job group."""
+    """Apply ``action`` to a few items at once, and wait for all of them even if one fails."""
     if len(items) < 2:
         return [action(item) for item in items]
-    with ThreadPoolExecutor(len(items)) as pool:
-        futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
-            for item in items
-        ]
+    with SparkThreads(spark, len(items)) as threads:
+        futures = [threads.submit(action, item) for item in items]
     return [future.result() for future in futures]

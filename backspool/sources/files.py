@@ -9,6 +9,8 @@ import uuid
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+_THIS_PROCESS = uuid.uuid4().int
+
 
 def _java(spark: SparkSession, class_name: str) -> JavaClass:
     return getattr(spark._jvm, class_name)
@@ -30,6 +32,22 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute one with its scheme, unescaped as Spark's readers expect it."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def literal_pattern(path: str) -> str:
+    """Spark's readers take every path for a pattern. This one matches only ``path``."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, hadoop_path = _locate(spark, path)
     file_system.mkdirs(hadoop_path)
@@ -41,14 +59,19 @@ def folder_name(*names: str) -> str:
 
 
 def list_partitions(spark: SparkSession, folder: str, column: str) -> list[int]:
-    """The numbers N of the entries ``column=N`` in ``folder``; none if it does not exist."""
+    """The numbers N of the entries ``column=N`` in ``folder``, in order."""
+    return sorted(map(int, list_values(spark, folder, column)))
+
+
+def list_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values, made of digits and dashes, of the entries ``column=value`` in ``folder``, if that exists."""
     file_system, hadoop_path = _locate(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
     # Fetched as one text, because each entry of a Java array would cost several calls from Python.
     paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(hadoop_path))
     listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    return sorted(int(number) for number in re.findall(rf"/{column}=(-?\d+)[,}}]", listing))
+    return re.findall(rf"/{column}=([-\d]+)[,}}]", listing)
 
 
 class OwnFolder:
@@ -63,6 +86,13 @@ class OwnFolder:
         self.path = f"{parent}/{column}={uuid.uuid4().int}" if column else f"{parent}/{uuid.uuid4().hex}"
         self._published = False
 
+    @classmethod
+    def of_this_process(cls, spark: SparkSession, parent: str, column: str) -> OwnFolder:
+        """The folder that everything in this process, and nothing outside it, uses under ``parent``."""
+        folder = cls(spark, parent)
+        folder.path = f"{parent}/{column}={_THIS_PROCESS}"
+        return folder
+
     def __enter__(self) -> OwnFolder:
         return self
 

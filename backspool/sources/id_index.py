@@ -1,33 +1,64 @@
-"""Finding a few records by id in a table that is laid out by time."""
+"""Finding records by id in a table that is laid out by time."""
 
 from __future__ import annotations
 
-import uuid
+import functools
+import re
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from backspool.model import RecordKind
-from backspool.sources.files import OwnFolder, exists, folder_name
-from backspool.sources.parquet import among, append_sorted
+from backspool.sources.scratch import broadcast_if_small
+from backspool.sources.segments import BucketedTable, SegmentedTable
+
+# Spark spells the start of a file's URI in several ways.
+_SCHEME = "^[^:/]*:/*"
 
 
 class IdIndex:
-    """The order keys of a table at rest, sorted by id under ``folder``.
+    """The order keys of a table at rest, under ``folder``, bucketed by the hash of their ids.
 
-    The index is written when it is first needed, and serves again for as long as the table has the same files.
+    The index notes which of the table's files it has read. When it is first used, it reads those that are new
+    and passes over the keys of any that have gone, so the table may grow, expire or be rewritten between two
+    runs. A file must not change under its name. A table without files needs no index and gets none.
     """
 
     def __init__(self, records: DataFrame, kind: RecordKind, folder: str) -> None:
-        self._keys, self._column, self._folder = records.select(*kind.order), kind.ids[-1], folder
-        self._path = f"{folder}/{folder_name(*sorted(records.inputFiles()) or [uuid.uuid4().hex])}"
+        self._records, self._kind, self._folder = records, kind, folder
+        self._present = {re.sub(_SCHEME, "", uri) for uri in records.inputFiles()}
 
     def narrowed_to(self, wanted: DataFrame) -> DataFrame:
         """The order keys of at least the records whose ids are in ``wanted``."""
-        spark, named = wanted.sparkSession, among(wanted, self._column)
-        if named is None:
-            return self._keys
-        if not exists(spark, self._path):
-            with OwnFolder(spark, self._folder) as draft:
-                append_sorted(self._keys.distinct().repartitionByRange(self._column), draft.path, self._column)
-                draft.publish(self._path)
-        return spark.read.schema(self._keys.schema).parquet(self._path).where(named)
+        if not self._present:
+            return self._records.select(*self._kind.order)
+        keys, gone = self._up_to_date
+        found = keys.look_up(wanted)
+        if gone:
+            expired = broadcast_if_small(self._listing(gone).select(_file_id()), len(gone))
+            found = found.join(expired, "file_id", "left_anti")
+        return found.select(*self._kind.order)
+
+    @functools.cached_property
+    def _up_to_date(self) -> tuple[BucketedTable, set[str]]:
+        """The keys of all files, and the files among those that the table has lost."""
+        spark, order = self._records.sparkSession, self._kind.order
+        located = self._records.select(*order, F.regexp_replace("_metadata.file_path", _SCHEME, "").alias("file"))
+        keys = BucketedTable(spark, f"{self._folder}/keys", located.select(*order, _file_id()).schema, self._kind.ids)
+        files = SegmentedTable(spark, f"{self._folder}/files", located.select("file").schema, "file")
+        # One name per file, as in the listing that Spark's driver holds of the table anyway.
+        indexed = set(files.read().toArrow()["file"].to_pylist())
+        if new := self._present - indexed:
+            # A filter on the file's name keeps the scan from opening any other.
+            unread = located.where(F.col("file").isin(*new)) if indexed else located
+            keys.append(unread.select(*order, _file_id()).distinct())
+            files.append(self._listing(new))
+        return keys, indexed - self._present
+
+    def _listing(self, files: set[str]) -> DataFrame:
+        return self._records.sparkSession.createDataFrame(pa.table({"file": sorted(files)}))
+
+
+def _file_id() -> Column:
+    return F.xxhash64("file").alias("file_id")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import time
+import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -18,8 +18,8 @@ from backspool.sources.files import exists
 METRICS_TIMEOUT_SECONDS = 20
 # Up to this many ids are looked up in a table one by one. For more, reading the table is as cheap.
 MAX_LOOKED_UP = 500
-# What a lookup reads per id and file.
-_PAGE_ROWS = 1000
+# A page is what a lookup reads per id and file.
+SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 
 @dataclass(frozen=True)
@@ -39,25 +39,22 @@ class Written:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
 
-def write_measured(rows: DataFrame, path: str, metrics: Mapping[str, str] | None = None) -> Written:
+def write_measured(rows: DataFrame, path: str, metrics: Mapping[str, str] | None = None, **options: str) -> Written:
     """Write a new table. Its row count and ``metrics`` (SQL aggregates) normally cost no second job."""
     observation, spark = Observation(), rows.sparkSession
     aggregates = [F.expr(f"{sql} AS {name}") for name, sql in {"n_rows": "count(*)", **(metrics or {})}.items()]
-    rows.observe(observation, *aggregates).write.parquet(path)
-    if arrives(observation):
-        return Written(spark, path, rows.schema, observation.get)
-    measured = spark.read.schema(rows.schema).parquet(path).agg(*aggregates).first()
-    return Written(spark, path, rows.schema, measured.asDict())
+    rows.observe(observation, *aggregates).write.options(**options).parquet(path)
+    measured = observed(observation) or spark.read.schema(rows.schema).parquet(path).agg(*aggregates).first().asDict()
+    return Written(spark, path, rows.schema, measured)
 
 
-def arrives(observation: Observation) -> bool:
-    """Wait a bounded time for the metrics of a finished action, and tell whether they came."""
-    result, deadline = observation._jo.future(), time.monotonic() + METRICS_TIMEOUT_SECONDS
-    while time.monotonic() < deadline:
-        if result.isCompleted():
-            return True
-        time.sleep(0.002)
-    return False
+def observed(observation: Observation) -> dict[str, Any] | None:
+    """The metrics of a finished action, or None if they do not come within a bounded time."""
+    arrived = []
+    waiter = threading.Thread(target=lambda: arrived.append(observation.get), daemon=True)
+    waiter.start()
+    waiter.join(METRICS_TIMEOUT_SECONDS)
+    return arrived[0] if arrived else None
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -77,33 +74,30 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType | str) ->
     return spark.read.schema(schema).parquet(path)
 
 
-def append_sorted(rows: DataFrame, path: str, column: str) -> None:
-    """Append files in the order of ``column`` and in small pages, which :func:`among` lets a scan skip."""
-    rows.sortWithinPartitions(column).write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path, "append")
-
-
 def among(wanted: DataFrame, column: str) -> Column | None:
     """A filter for the values of ``column`` in ``wanted`` that a scan can push down; None if they are too many."""
     values = wanted.select(column).dropna().distinct().limit(MAX_LOOKED_UP + 1).toArrow()[column].to_pylist()
     return F.col(column).isin(values) if len(values) <= MAX_LOOKED_UP else None
 
 
-def append_missing(rows: DataFrame, path: str, key: Sequence[str] | None = None, within: Column | None = None) -> None:
-    """Append the rows that the table lacks, by ``key`` or else whole, so that a repeat adds nothing.
+def missing_from(
+    rows: DataFrame, present: DataFrame, key: Sequence[str] | None = None, within: Column | None = None
+) -> DataFrame:
+    """The rows that the table ``present`` lacks, by ``key`` or else whole.
 
     ``within`` says where in the table such rows could be. Without it, a small load looks up its keys.
     """
-    missing = rows
+    within = among(rows, key[-1]) if within is None and key else within
+    present = present if within is None else present.where(within)
+    if not key:
+        return rows.join(present, comparable_row(rows) == comparable_row(present), "left_anti")
+    # Spark can broadcast a small load in the semi-join, and then the table is only scanned.
+    return rows.join(present.join(rows, list(key), "left_semi"), list(key), "left_anti").to(rows.schema)
+
+
+def append_missing(rows: DataFrame, path: str, key: Sequence[str] | None = None, within: Column | None = None) -> None:
+    """Append what is :func:`missing_from` the table at ``path``, so that a repeat adds nothing."""
     if exists(rows.sparkSession, path):
-        present = rows.sparkSession.read.schema(rows.schema).parquet(path)
-        within = among(rows, key[-1]) if within is None and key else within
-        present = present if within is None else present.where(within)
-        if key:
-            # Spark can broadcast a small load in the semi-join, and then the table is only scanned.
-            missing = rows.join(present.join(rows, list(key), "left_semi"), list(key), "left_anti").to(rows.schema)
-        else:
-            missing = rows.join(present, comparable_row(rows) == comparable_row(present), "left_anti")
-    if key:
-        append_sorted(missing, path, key[-1])
-    else:
-        missing.write.parquet(path, mode="append")
+        rows = missing_from(rows, rows.sparkSession.read.schema(rows.schema).parquet(path), key, within)
+    writer = rows.sortWithinPartitions(key[-1]).write.options(**SMALL_PAGES) if key else rows.write
+    writer.parquet(path, "append")

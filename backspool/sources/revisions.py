@@ -68,6 +68,10 @@ class KeyedTable:
             rows = rows.unionByName(self._scan("snapshots", snapshots))
         return self._merge(rows) if len(snapshots) + len(changes) > 1 else rows.drop("revision")
 
+    def changes(self, revision: int) -> DataFrame:
+        """The rows of one write, with all the columns that it had."""
+        return self.spark.read.parquet(self._folder("changes", revision))
+
     def seed(self, rows: DataFrame) -> None:
         """Start the table from ``rows``. A table that has been written before is left alone."""
         if not self._revisions("changes") and not self._revisions("snapshots"):

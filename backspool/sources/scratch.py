@@ -20,6 +20,8 @@ from backspool.sources.parquet import Written, write_measured
 
 # The most rows of a narrow table (keys and bounds, no payload) that may be broadcast.
 BROADCAST_ROWS = 200_000
+# The most bytes, for a table whose rows may be wide.
+BROADCAST_BYTES = 16 << 20
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -64,8 +66,8 @@ def materialize(rows: DataFrame, label: str, metrics: Mapping[str, str] | None =
     return write_measured(rows, new_folder(rows.sparkSession, label), metrics)
 
 
-def is_small(n_rows: float) -> bool:
-    return n_rows <= BROADCAST_ROWS
+def is_small(n_rows: float, n_bytes: int = 0) -> bool:
+    return n_rows <= BROADCAST_ROWS and n_bytes <= BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:

@@ -2,17 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from backspool.model import EVENTS, MESSAGES, RecordKind
+from backspool.sources.files import literal_pattern
 from backspool.sources.schemas import TABLES
 
 RECORD_TABLES = {EVENTS: "stored_events", MESSAGES: "stored_messages"}
 RESPONSE_TABLES = {EVENTS: "event_responses", MESSAGES: "message_responses"}
 
 
+@dataclass(frozen=True)
+class FileFeed:
+    """A ``stream`` straight from Parquet files that hold all its columns, so that any of them can be read alone."""
+
+    stream: DataFrame
+
+    def read(self, spark: SparkSession, uris: Iterable[str]) -> DataFrame:
+        return spark.read.schema(self.stream.schema).parquet(*(literal_pattern(unquote(uri)) for uri in uris))
+
+
 @dataclass(frozen=True)
 class Store:
     """Read-only access to the tables in ``folder``."""
@@ -37,6 +50,10 @@ class Store:
         # A file stream refuses the plain path of a single file but takes a pattern matching it.
         return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
 
+    def feed(self, name: str) -> FileFeed:
+        """The table for jobs that need its arrival order, and so work off a backlog in slices of that."""
+        return FileFeed(self.stream(name))
+
     def records(self, kind: RecordKind) -> DataFrame:
         return self.table(RECORD_TABLES[kind])
 

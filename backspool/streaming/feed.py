@@ -10,14 +10,16 @@ from backspool.operators.feed import ENVELOPE_KINDS
 from backspool.operators.rows import union_all
 from backspool.plans.landing import LandingZone
 from backspool.streaming.runner import StreamJob
+from backspool.streaming.slices import SLICE_RECORDS, Arrivals, Slicer, stream_of
 
 
-def live_landing(envelopes: DataFrame, folder: str) -> StreamJob:
+def live_landing(envelopes: Arrivals, folder: str, slice_records: int = SLICE_RECORDS) -> StreamJob:
     """Land a stream of envelopes, in ``envelope_id`` order, in a :class:`LandingZone`.
 
-    The job's result lists the landed records of both kinds.
+    A backlog lands in slices. The job's result lists the landed records of both kinds.
     """
-    zone = LandingZone(envelopes.sparkSession, folder)
+    spark = stream_of(envelopes).sparkSession
+    zone = LandingZone(spark, folder)
 
     def landed() -> DataFrame:
         return union_all(
@@ -31,5 +33,5 @@ def live_landing(envelopes: DataFrame, folder: str) -> StreamJob:
             for kind, name in ENVELOPE_KINDS.items()
         )
 
-    writer = envelopes.writeStream.foreachBatch(lambda batch, batch_id: zone.land(batch))
-    return StreamJob(envelopes.sparkSession, writer, folder, landed)
+    writer = Slicer(envelopes, "envelope_id", folder, slice_records).writer(lambda rows, newest: zone.land(rows))
+    return StreamJob(spark, writer, folder, landed)

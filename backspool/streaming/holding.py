@@ -1,51 +1,45 @@
-"""Where a tail's records wait for their interval's deadline."""
+"""Where a streaming job's rows wait for their interval's deadline."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from backspool.functions.time import MINUTE, micros, slot
 from backspool.sources.files import OwnFolder, list_partitions
 from backspool.sources.parquet import empty_table
 
-_SLOT = 10 * MINUTE
-
 
 class HoldingTable:
-    """Records like those of ``stream``, in a folder per ten minutes of ``time``. No file is ever rewritten.
+    """Rows in numbered *slots* under ``path``, which are used up from the lowest. No file is ever rewritten.
 
-    Once all of a folder's time is delivered it is passed over, and removed if this object wrote it.
+    A slot that is used up is passed over, and removed if this process wrote it.
     """
 
-    def __init__(self, stream: DataFrame, time: str, path: str) -> None:
-        self.spark, self.schema = stream.sparkSession, stream.schema
-        self._time, self._path = time, path
-        self._own = OwnFolder(self.spark, path, "writer")
+    def __init__(self, spark: SparkSession, schema: StructType, path: str) -> None:
+        self.spark, self.schema, self._path = spark, schema, path
+        self._own = OwnFolder.of_this_process(spark, path, "writer")
 
-    def add(self, records: DataFrame, overdue_before: datetime) -> None:
-        """Append records. A backlog from before ``overdue_before`` will go all at once, and so shares one folder."""
-        own_slot = F.greatest(slot(self._time, _SLOT), F.lit(_slot_of(overdue_before) - 1))
-        records.withColumn("held_slot", own_slot).write.parquet(self._own.path, "append", "held_slot")
+    def add(self, rows: DataFrame, slot: Column) -> None:
+        rows.withColumn("held_slot", slot).write.parquet(self._own.path, "append", "held_slot")
 
-    def read(self, since: datetime) -> DataFrame:
-        """At least the records from ``since`` on."""
-        writers = (f"{self._path}/writer={number}" for number in list_partitions(self.spark, self._path, "writer"))
-        folders = [
-            f"{writer}/held_slot={number}"
-            for writer in writers
-            for number in list_partitions(self.spark, writer, "held_slot")
-            if number >= _slot_of(since)
-        ]
+    def read(self, first_slot: int) -> DataFrame:
+        folders = [folder for slot, folder in self._slots() if slot >= first_slot]
         if not folders:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def release(self, before: datetime) -> None:
-        self._own.remove_partitions("held_slot", _slot_of(before))
+    def release(self, first_slot: int) -> None:
+        """Give up the slots before ``first_slot``."""
+        self._own.remove_partitions("held_slot", first_slot)
 
+    def left_behind(self, first_slot: int) -> list[str]:
+        """The folders of slots before ``first_slot`` that are still there, because an earlier process wrote them."""
+        return [folder for slot, folder in self._slots() if slot < first_slot]
 
-def _slot_of(time: datetime) -> int:
-    return micros(time) // micros(_SLOT)
+    def _slots(self) -> list[tuple[int, str]]:
+        writers = (f"{self._path}/writer={number}" for number in list_partitions(self.spark, self._path, "writer"))
+        return [
+            (slot, f"{writer}/held_slot={slot}")
+            for writer in writers
+            for slot in list_partitions(self.spark, writer, "held_slot")
+        ]

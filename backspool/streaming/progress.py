@@ -27,7 +27,7 @@ def live_checkpoints(
 ) -> StreamJob:
     """Keep each pass's event cursor, or its checkpoint per session, as ``responses`` stream in.
 
-    A small micro-batch looks its ids up in an index instead of reading all of ``records``.
+    Ids are looked up in an :class:`IdIndex`, so no micro-batch reads ``records`` or shuffles their keys.
     """
     index = IdIndex(records, kind, f"{folder}/ids")
 

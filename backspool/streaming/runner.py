@@ -19,7 +19,7 @@ from backspool.sources.scratch import scratch_scope
 _STREAM_CONF = {
     # Longer lists would reach Parquet only as their least and greatest value.
     "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_LOOKED_UP),
-    # The state of open windows can outgrow the heap, so it is kept in RocksDB.
+    # The ids that a stream has seen outgrow the heap, so they are kept in RocksDB.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -85,4 +85,5 @@ def upsert_job(
             table.commit(prepare(rows, batch_id))
         table.compact_if_long()
 
-    return StreamJob(stream.sparkSession, stream.writeStream.foreachBatch(write), folder, table.read)
+    writer = stream.writeStream.outputMode("update").foreachBatch(write)
+    return StreamJob(stream.sparkSession, writer, folder, table.read)

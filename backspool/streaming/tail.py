@@ -6,20 +6,24 @@ import threading
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backspool.functions.time import add_micros, from_micros, instant, micros
+from backspool.functions.time import MINUTE, add_micros, from_micros, instant, micros, slot
 from backspool.model import KINDS, RecordKind
 from backspool.plans.replay import Replay, ReplayFailed, with_call_totals
 from backspool.processors import Identity, Processor
 from backspool.settings import ReplaySettings, SettingsError
 from backspool.sources.files import folder_name
-from backspool.sources.parquet import arrives
 from backspool.streaming.holding import HoldingTable
 from backspool.streaming.runner import StreamJob
+from backspool.streaming.slices import SLICE_RECORDS, Arrivals, Slicer, stream_of
+
+# Waiting records are held in one folder per so much of their own time.
+_SLOT = 10 * MINUTE
 
 
 class Tail:
@@ -28,19 +32,21 @@ class Tail:
     The stream must come in ``stored_at`` order. Records wait in a holding table, and an interval gets
     those stored by its deadline, so neither the cuts between micro-batches nor a restart changes what
     is delivered. While records arrive, their ``stored_at`` is the time; once the stream has run dry,
-    ``clock`` is.
+    ``clock`` is. A backlog is admitted in slices of ``slice_records``, and the intervals that a slice
+    completes are delivered before the next is read, so the holding table stays about that small.
 
     The tail continues whatever ledger is in ``folder``, or else starts that from ``ledger``. Unfinished
     intervals are resumed by their own bounds, and new ones follow the last end. No deadline lies
     before ``since``, the moment at which a backfill is turned into this tail.
 
     Each processor identity reads the stream with a checkpoint of its own. A tail that is built
-    again after the processor has changed therefore starts from the beginning.
+    again after the processor has changed therefore starts from the beginning. Further ``options``
+    are those of :class:`Replay`.
     """
 
     def __init__(
         self,
-        stream: DataFrame,
+        stream: Arrivals,
         settings: ReplaySettings,
         processor: Processor,
         folder: str,
@@ -49,14 +55,16 @@ class Tail:
         ledger: DataFrame | None = None,
         since: datetime | None = None,
         clock: Callable[[], datetime] = lambda: datetime.now(UTC),
+        slice_records: int = SLICE_RECORDS,
+        **options: Any,
     ) -> None:
         if settings.bounded:
             raise SettingsError("a tail is open-ended; use Replay for a bounded range")
-        spark = stream.sparkSession
+        spark = stream_of(stream).sparkSession
         kind = replace(kind or KINDS[settings.data_type], arrival="stored_at")
         self._since = since or settings.start + settings.lag
         self.deadline = F.greatest(add_micros("interval_end", micros(settings.lag)), instant(self._since))
-        self.replay = Replay(spark, settings, processor, folder, kind=kind, deadline=self.deadline)
+        self.replay = Replay(spark, settings, processor, folder, kind=kind, deadline=self.deadline, **options)
         if ledger is not None:
             self.replay.ledger.seed(ledger)
         self.identity = self.replay.connect().identity
@@ -66,8 +74,9 @@ class Tail:
         self._owed_from, self._next_deadline = self._outlook()
 
         own_folder = f"{folder}/streams/{folder_name(*self.identity)}"
-        self._held = HoldingTable(stream, kind.time, f"{own_folder}/held")
-        self._job = StreamJob(spark, stream.writeStream.foreachBatch(self._take), own_folder, self.replay.ledger.read)
+        self._held = HoldingTable(spark, stream_of(stream).schema, f"{own_folder}/held")
+        writer = Slicer(stream, "stored_at", own_folder, slice_records).writer(self._take)
+        self._job = StreamJob(spark, writer, own_folder, self.replay.ledger.read)
 
     def catch_up(self) -> None:
         """Read all that has arrived, deliver every interval whose deadline has come, and stop."""
@@ -93,6 +102,10 @@ class Tail:
         intervals = self.replay.intervals_of(self.identity)
         return with_call_totals(intervals, self.replay.responses(self._held.schema), **aggregates)
 
+    def spent_folders(self) -> list[str]:
+        """Folders of delivered records that an earlier process held. They are never read again, and may be deleted."""
+        return self._held.left_behind(_slot_of(self._owed_from))
+
     def _outlook(self) -> tuple[datetime, datetime]:
         """By the ledger: the earliest time whose records are still owed, and the next deadline."""
         settings = self.replay.settings
@@ -102,19 +115,16 @@ class Tail:
         frontier = frontier or settings.start
         return first_start or frontier, max((first_end or frontier + settings.length) + settings.lag, self._since)
 
-    def _take(self, records: DataFrame, batch_id: int) -> None:
-        settings, now = self.replay.settings, self._clock()
-        arrivals = Observation()
-        observed = records.observe(arrivals, F.expr("unix_micros(max(stored_at)) AS newest"))
-        owed = observed.where(F.col(self.replay.kind.time) >= instant(self._owed_from))
-        self._held.add(owed, now - settings.lag - settings.length)
-        # Without the newest arrival the records simply wait for the end of the catch-up.
-        newest = arrivals.get["newest"] if arrives(arrivals) else None
-        if newest is None:
-            return
+    def _take(self, records: DataFrame, newest: int) -> None:
+        settings, time = self.replay.settings, self.replay.kind.time
+        # More records with the newest stored_at may follow in the next micro-batch.
+        as_of = min(from_micros(newest - 1), self._clock())
+        # What is overdue will go all at once, and so shares a slot.
+        overdue = _slot_of(as_of - settings.lag - settings.length) - 1
+        owed = records.where(F.col(time) >= instant(self._owed_from))
+        self._held.add(owed, F.greatest(slot(time, _SLOT), F.lit(overdue)))
         try:
-            # More records with the newest stored_at may follow in the next micro-batch.
-            self._deliver(min(from_micros(newest - 1), now))
+            self._deliver(as_of)
         except ReplayFailed as failure:
             self._failure = failure
             raise
@@ -127,6 +137,11 @@ class Tail:
             # The holding table no longer has the history that a new identity is owed.
             self.new_identity = route.identity
             return
-        self.new_identity = self.replay.run(self._held.read(self._owed_from), as_of, route=route).new_identity
+        waiting = self._held.read(_slot_of(self._owed_from))
+        self.new_identity = self.replay.run(waiting, as_of, route=route).new_identity
         self._owed_from, self._next_deadline = self._outlook()
-        self._held.release(self._owed_from)
+        self._held.release(_slot_of(self._owed_from))
+
+
+def _slot_of(time: datetime) -> int:
+    return micros(time) // micros(_SLOT)

@@ -11,97 +11,116 @@ from pyspark.sql import functions as F
 
 from backspool.functions import sequences
 from backspool.functions.grid import Grid
-from backspool.functions.time import HOUR, add_micros, micros, slot
-from backspool.model import BOUNDS, MESSAGES, PROCESSOR_KEY, RecordKind
+from backspool.functions.time import add_micros, micros
+from backspool.model import BOUNDS, PROCESSOR_KEY, RecordKind
 from backspool.operators.intervals import assign_interval
 from backspool.operators.owed import STORED_LATE
 from backspool.operators.range_join import join_intervals
 from backspool.operators.rows import union_all
-from backspool.sources.files import list_partitions
-from backspool.sources.parquet import read_if_present
+from backspool.sources.files import OwnFolder, list_partitions
+from backspool.sources.parquet import empty_table, read_if_present
 from backspool.sources.revisions import KeyedTable
-from backspool.sources.scratch import materialize
+from backspool.sources.scratch import broadcast_if_small, materialize
+from backspool.streaming.holding import HoldingTable
 from backspool.streaming.runner import StreamJob, upsert_job
+from backspool.streaming.slices import SLICE_RECORDS, Arrivals, Slicer, stream_of
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the micro-batch that first brings it; for a query in update mode.
+
+    Every row is a key of the query's state, so a micro-batch costs one point lookup per row, however many came
+    before. Unlike ``dropDuplicates``, an aggregate shrinks a large group of copies before it is shuffled.
+    """
+    # In a stream, the current time is that of the micro-batch, also when that is run again.
+    sighted = stream.withColumn("_sighted", F.current_timestamp())
+    is_new = (F.min("_sighted") == F.max("_sighted")).alias("_new")
+    return sighted.groupBy(*stream.columns).agg(is_new).where("_new").drop("_new")
 
 
 def distinct_totals(
-    stream: DataFrame, time: str, key: Sequence[str], totals: Mapping[str, tuple[str, str]], folder: str
+    stream: DataFrame, key: Sequence[str], totals: Mapping[str, tuple[str, str]], folder: str
 ) -> StreamJob:
     """Keep totals per ``key`` of the stream's distinct rows, however far apart their copies arrive.
 
-    ``totals`` maps names to an aggregate (sum, min or max) and the SQL expression that it takes. The
-    rows seen are a Parquet table by the hour of ``time``, not query state: copies share their time,
-    so a micro-batch reads only the hours that it has rows in.
+    ``totals`` maps names to an aggregate (sum, min or max) and the SQL expression that it takes.
     """
-    seen = f"{folder}/seen"
     own_totals = [F.expr(f"{aggregate}({value}) AS {name}") for name, (aggregate, value) in totals.items()]
     merged_totals = [F.expr(f"{aggregate}({name}) AS {name}") for name, (aggregate, _) in totals.items()]
     schema = f"{stream.groupBy(*key).agg(*own_totals).schema.toDDL()}, batch_id BIGINT"
     table = KeyedTable(stream.sparkSession, f"{folder}/table", schema, key)
 
-    def updated(batch: DataFrame, batch_id: int) -> DataFrame:
-        spark, this_batch = batch.sparkSession, F.lit(batch_id).cast("long")
-        rows = batch.distinct().withColumns({"batch_id": this_batch, "hour": slot(time, HOUR)})
-        written = materialize(rows, "rows", {"hours": "collect_set(hour)"})
-        if hours := set(written.metrics["hours"]).intersection(list_partitions(spark, seen, "hour")):
-            known = spark.read.schema(rows.schema).parquet(*(f"{seen}/hour={hour}" for hour in hours))
-            # A micro-batch that is run again must not take its own rows for copies.
-            earlier = known.where(F.col("batch_id") < batch_id)
-            written = materialize(written.read().join(earlier, batch.columns, "left_anti"), "fresh")
-        written.read().hint("rebalance", "hour").write.parquet(seen, "append", "hour")
-        added = written.read().groupBy(*key).agg(*own_totals)
+    def updated(fresh: DataFrame, batch_id: int) -> DataFrame:
+        added = materialize(fresh.groupBy(*key).agg(*own_totals), "added")
+        touched = broadcast_if_small(added.read().select(*key), added.n_rows)
         return (
-            union_all([added, table.read().join(added, list(key), "left_semi")])
+            union_all([added.read(), table.read().join(touched, list(key), "left_semi")])
             .groupBy(*key)
             .agg(*merged_totals, F.max("batch_id").alias("batch_id"))
+            # A micro-batch that is run again must not add its rows twice.
             .where(f"batch_id IS NULL OR batch_id < {batch_id}")
-            .withColumn("batch_id", this_batch)
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
         )
 
-    return replace(upsert_job(stream, table, folder, updated), read=lambda: table.read().drop("batch_id"))
+    job = upsert_job(first_sightings(stream), table, folder, updated)
+    return replace(job, read=lambda: table.read().drop("batch_id"))
 
 
 def live_windows(stream: DataFrame, kind: RecordKind, grid: Grid, folder: str) -> StreamJob:
     """Keep ``n_records`` and the ``last`` record's order key of every interval current; none is too late to count."""
     placed = assign_interval(stream.select(*kind.order), kind.time, grid).select(*BOUNDS, *kind.order)
     totals = {"n_records": ("sum", "1L"), "last": ("max", f"struct({', '.join(kind.order)})")}
-    return distinct_totals(placed, kind.time, BOUNDS, totals, folder)
+    return distinct_totals(placed, BOUNDS, totals, folder)
 
 
-def closed_windows(messages: DataFrame, grid: Grid, lag: timedelta, folder: str) -> StreamJob:
+def closed_windows(
+    messages: Arrivals, grid: Grid, lag: timedelta, folder: str, slice_records: int = SLICE_RECORDS
+) -> StreamJob:
     """Append each interval's ``n_messages`` and ``last_ts`` per session, once and for all.
 
-    An interval's deadline is its end plus ``lag``. It counts the messages stored by then, and it
-    closes when any row stored later has been seen. Until then its state is bitmaps of the sequences
-    seen, in which a copy changes nothing.
+    An interval's deadline is its end plus ``lag``. It counts the messages stored by then, and it closes when any
+    row stored later has been seen. A backlog is taken in slices of ``stored_at``, so only a few intervals are ever
+    open. Their state is bitmaps of the sequences seen, in which a copy or a repeated slice changes nothing.
 
-    Arrival time thus drives the watermark while message time picks the window. To join the two
-    exactly (watermarks only have milliseconds), the stream runs on a clock that ticks one second
-    per deadline passed, on which interval ``n`` closes at second ``n + 1``. A session window
-    stretches each message from its arrival to that second, and drops it if that is already past.
+    Totals appear by one rename, as ``closed=N``. That N intervals are closed is also all that a restart must know.
     """
-    n_closed = F.greatest(grid.number_of(add_micros("stored_at", -micros(lag) - 1)), F.lit(0))
-    number = F.col("interval_no")
-    time_left = F.make_interval(secs=number + 1 - F.unix_seconds("arrival"))
-    window = ["closing", "interval_no", "session_alias"]
-    totals = (
-        messages.withColumns(
-            {"interval_no": grid.number_of("ts"), "arrival": F.timestamp_seconds(n_closed)}
+    stream, path, number = stream_of(messages), f"{folder}/table", F.col("interval_no")
+    spark, session = stream.sparkSession, ["interval_no", "session_alias"]
+
+    def bitmaps_of(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("interval_no", grid.number_of("ts"))
+            .where(F.col("stored_at") <= add_micros(grid.start_of(number + 1), micros(lag)))
+            .groupBy(*session, "direction", F.expr(sequences.WORD))
+            .agg(F.expr(sequences.BITS), F.expr("max(ts) AS last_ts"))
         )
-        .select("interval_no", *MESSAGES.order, "arrival")
-        .withWatermark("arrival", "0 seconds")
-        .select("interval_no", *MESSAGES.order, F.session_window("arrival", time_left))
-        .select("interval_no", *MESSAGES.order, F.window_time("session_window").alias("closing"))
-        .groupBy(*window, "direction", F.expr(sequences.WORD))
-        .agg(F.expr(sequences.BITS), F.expr("max(ts) AS last_ts"))
-        .groupBy(*window)
-        .agg(F.expr("sum(bit_count(bits)) AS n_messages"), F.expr("max(last_ts) AS last_ts"))
-        .withColumns(grid.bounds_of(number))
-        .select(*BOUNDS, "session_alias", "n_messages", "last_ts")
-    )
-    spark, path = messages.sparkSession, f"{folder}/table"
-    writer = totals.writeStream.outputMode("append").format("parquet").option("path", path)
-    return StreamJob(spark, writer, folder, lambda: read_if_present(spark, path, totals.schema))
+
+    def totals_of(bitmaps: DataFrame) -> DataFrame:
+        return (
+            bitmaps.groupBy(*session, "direction", "word")
+            .agg(F.expr("bit_or(bits) AS bits"), F.expr("max(last_ts) AS last_ts"))
+            .groupBy(*session)
+            .agg(F.expr("sum(bit_count(bits)) AS n_messages"), F.expr("max(last_ts) AS last_ts"))
+            .withColumns(grid.bounds_of(number))
+            .select(*BOUNDS, "session_alias", "n_messages", "last_ts")
+        )
+
+    no_bitmaps = bitmaps_of(empty_table(spark, stream.schema))
+    held = HoldingTable(spark, no_bitmaps.schema, f"{folder}/open")
+
+    def take(rows: DataFrame, newest: int) -> None:
+        n_before = max(list_partitions(spark, path, "closed"), default=0)
+        n_closed = max(n_before, (newest - 1 - micros(lag) - micros(grid.start)) // micros(grid.length))
+        # The intervals that close together share a slot.
+        held.add(bitmaps_of(rows).where(number >= n_before), F.greatest(number, F.lit(n_closed - 1)))
+        if n_closed > n_before:
+            with OwnFolder(spark, f"{folder}/staging") as draft:
+                totals_of(held.read(n_before).where(number.between(n_before, n_closed - 1))).write.parquet(draft.path)
+                draft.publish(f"{path}/closed={n_closed}")
+            held.release(n_closed)
+
+    writer, schema = Slicer(messages, "stored_at", folder, slice_records).writer(take), totals_of(no_bitmaps).schema
+    return StreamJob(spark, writer, folder, lambda: read_if_present(spark, path, schema).drop("closed"))
 
 
 def late_records(stream: DataFrame, kind: RecordKind, finished: DataFrame, folder: str) -> StreamJob:
@@ -112,4 +131,4 @@ def late_records(stream: DataFrame, kind: RecordKind, finished: DataFrame, folde
     row = [*PROCESSOR_KEY, *BOUNDS]
     late = join_intervals(stream, kind, finished.select(*row, "last_update")).where(STORED_LATE)
     totals = {"n_late": ("sum", "1L"), "first_late_ts": ("min", kind.time), "last_stored_at": ("max", "stored_at")}
-    return distinct_totals(late.select(*row, *kind.order, "stored_at"), kind.time, row, totals, folder)
+    return distinct_totals(late.select(*row, *kind.order, "stored_at"), row, totals, folder)

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterable
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +23,7 @@ def at(clock_time: str) -> datetime:
 
 # The grid is [12:00, 13:00), [13:00, 14:00) and the clipped [14:00, 14:30).
 SETTINGS = ReplaySettings("test-job", at("12:00"), at("14:30"), batch_size=2, delay=timedelta(0))
+MESSAGE_SETTINGS = replace(SETTINGS, data_type="MESSAGES")
 EVENING = at("18:00")
 
 EVENT_TIMES = {
@@ -51,6 +56,14 @@ def messages(spark: SparkSession) -> DataFrame:
     return table(spark, "session_alias STRING, direction STRING, sequence BIGINT, ts TIMESTAMP", rows)
 
 
+def numbered_messages(spark: SparkSession, sequences: Iterable[int], bodies: Iterable[str | None] = ()) -> DataFrame:
+    """One session's messages, ten minutes apart from 12:00 on and each stored twice."""
+    times = (at("12:00") + timedelta(minutes=10 * n) for n in itertools.count())
+    padded = itertools.chain(bodies, itertools.repeat("{}"))
+    rows = [("A", "IN", *row) for row in zip(sequences, times, padded)]
+    return table(spark, "session_alias STRING, direction STRING, sequence BIGINT, ts TIMESTAMP, body STRING", rows * 2)
+
+
 def table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     """A DataFrame held by the JVM, so that reading it starts no Python workers."""
     fields = StructType.fromDDL(schema)
@@ -66,6 +79,18 @@ def values(frame: DataFrame, *expressions: str) -> list:
     return ordered if len(columns) > 1 else [row[0] for row in ordered]
 
 
+class Inbox:
+    """A folder that files arrive in, read as a stream."""
+
+    def __init__(self, spark: SparkSession, path: Path, schema: str) -> None:
+        path.mkdir()
+        self.spark, self.path, self.schema = spark, path, schema
+        self.stream = spark.readStream.schema(schema).parquet(str(path))
+
+    def add(self, *rows: tuple) -> None:
+        table(self.spark, self.schema, list(rows)).coalesce(1).write.parquet(str(self.path), mode="append")
+
+
 def acknowledging(version: str = "1.0") -> FunctionProcessor:
     return FunctionProcessor("audit", version, samples.ack_last)
 

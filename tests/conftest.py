@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -57,6 +58,19 @@ def folder(tmp_path: Path) -> str:
     return str(tmp_path / "state")
 
 
+@pytest.fixture
+def spark_only_folder(spark: SparkSession, tmp_path: Path) -> str:
+    """A folder behind a Hadoop mount table, which pyarrow cannot open."""
+    mounts = f"mounts{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mounts}.link./shared", tmp_path.as_uri())
+    return f"viewfs://{mounts}/shared/state"
+
+
+@pytest.fixture(params=["folder", "spark_only_folder"])
+def any_folder(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def set_conf(spark: SparkSession) -> Iterator:
     """Change session settings for one test."""

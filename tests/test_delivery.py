@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructType, TimestampType
 from backspool import EVENTS, MESSAGES, FunctionProcessor, Identity, Processor, Replay, Response
 from backspool.functions.time import MINUTE
 from backspool.jobs.defaults import AS_OF, MESSAGE_BACKFILL
-from backspool.operators import delivery
+from backspool.operators import waves
 from backspool.operators.delivery import open_route, response_schema, with_report
 from backspool.processors.courier import Courier
 from backspool.processors.external import PYTHON, ExternalProcessor
@@ -173,7 +173,7 @@ def test_acks_survive_a_crash_inside_a_wave(spark, folder, lopsided):
 
 
 def test_a_crash_between_waves_loses_no_finished_leg(spark, folder, lopsided, monkeypatch):
-    write_measured = delivery.write_measured
+    write_measured = waves.write_measured
 
     def lose_the_cluster(rows, path, metrics):
         if path.endswith("wave=2"):
@@ -182,7 +182,7 @@ def test_a_crash_between_waves_loses_no_finished_leg(spark, folder, lopsided, mo
 
     replay = Replay(spark, SMALL_BATCHES, acknowledging(), folder, leg_records=8)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(delivery, "write_measured", lose_the_cluster)
+        patch.setattr(waves, "write_measured", lose_the_cluster)
         replay.run(lopsided, EVENING)
 
     restarted = replay.run(lopsided, EVENING)
@@ -225,22 +225,14 @@ def test_batches_do_not_depend_on_arrow_chunks(rows, chunk_size, batch_size):
     schema = StructType().add("event_id", StringType()).add("start_ts", TimestampType())
     log_schema = to_arrow_schema(response_schema(EVENTS, schema))
     courier = Courier({0: route, 1: route}, schema.names, EVENTS.ids, EVENTS.order, log_schema)
-    sorted_rows = pa.Table.from_pylist(
-        [
-            {
-                "interval_start": at(f"1{hour}:00"),
-                "job_id": job_id,
-                "redelivery": False,
-                "n_earlier": 0,
-                "more_legs": False,
-                "handover": None,
-                "event_id": event_id,
-                "start_ts": EVENING,
-            }
-            for hour, job_id, event_id in sorted(rows)
-        ]
-    )
-    log = [entry for chunk in courier(sorted_rows.to_batches(chunk_size)) for entry in chunk.to_pylist()]
+    lined_up = []
+    for (hour, job_id), group in itertools.groupby(sorted(rows), key=lambda row: row[:2]):
+        start = at(f"1{hour}:00")
+        leg = {"job_id": job_id, "redelivery": False, "leg": 0, "n_before": 0, "n_earlier": 0, "more_legs": False}
+        lined_up.append({"interval_start": start, "opener": leg, "handover": None, "event_id": None, "start_ts": None})
+        lined_up += [{"interval_start": start, "event_id": row[2], "start_ts": EVENING} for row in group]
+    chunks = pa.Table.from_pylist(lined_up).to_batches(chunk_size)
+    log = [entry for chunk in courier(chunks) for entry in chunk.to_pylist()]
 
     expected = []
     for _, group in itertools.groupby(sorted(set(rows)), key=lambda row: row[:2]):

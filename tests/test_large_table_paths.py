@@ -37,7 +37,7 @@ def test_intervals_stay_whole_and_large_ones_get_lanes_of_their_own(spark, monke
     rows = spark.range(12_000).selectExpr(
         "timestamp_seconds(if(id < 10000, id div 1000, id div 50)) AS interval_start", "0L AS job_id"
     )
-    plan = Lanes.plan(rows.groupBy(*rows.columns).count(), n_intervals=50, leg_records=1000)
+    plan = Lanes.plan(rows.groupBy(*rows.columns).count(), n_runs=50, leg_records=1000)
     placed = plan.shuffle(rows).selectExpr("*", "spark_partition_id() AS task")
     assert placed.distinct().count() == 50
     assert max(values(placed.groupBy("task").count(), "count")) <= heaviest_lane

@@ -16,13 +16,11 @@ from backspool.jobs.catalog import expected_sql
 from backspool.jobs.defaults import AS_OF
 from backspool.model import EVENTS
 from backspool.processors import samples
-from backspool.sources.id_index import IdIndex
-from backspool.sources.parquet import MAX_LOOKED_UP, write_table
 from backspool.sources.schemas import TABLES
 from backspool.sources.scratch import scratch_root
 from backspool.streaming.progress import live_checkpoints
 from backspool.streaming.windows import closed_windows, live_windows
-from tests.builders import EVENING, SETTINGS, acknowledging, at, scripted, table, values
+from tests.builders import EVENING, SETTINGS, Inbox, acknowledging, at, scripted, table, values
 from tests.expected import assert_matches_sql
 
 OPEN = replace(SETTINGS, end=None, delay=timedelta(0))
@@ -30,18 +28,6 @@ EVENT_SCHEMA = "event_id STRING, start_ts TIMESTAMP, stored_at TIMESTAMP"
 MESSAGE_SCHEMA = "session_alias STRING, direction STRING, sequence BIGINT, ts TIMESTAMP, stored_at TIMESTAMP"
 
 
-class Inbox:
-    """A folder that files arrive in, read as a stream."""
-
-    def __init__(self, spark, path: Path, schema: str) -> None:
-        path.mkdir()
-        self.spark, self.path, self.schema = spark, path, schema
-        self.stream = spark.readStream.schema(schema).parquet(str(path))
-
-    def add(self, *rows: tuple) -> None:
-        table(self.spark, self.schema, list(rows)).write.parquet(str(self.path), mode="append")
-
-
 @pytest.mark.parametrize(
     ("job", "source", "order"),
     [
@@ -125,14 +111,14 @@ def test_a_tail_takes_its_deadlines_from_the_ledger_that_it_continues(spark, tmp
     # After the clipped backfill come [14:30, 15:30) and, once the length has changed, [15:30, 15:50).
     inbox.add(("a", at("14:40"), at("16:30")), ("c", at("15:40"), at("16:30")))
     Tail(inbox.stream, OPEN, acknowledging(), folder, clock=lambda: at("16:30")).catch_up()
-    waiting = set(Path(folder).glob("streams/*/held/**/*.parquet"))
+    assert set(Path(folder).glob("streams/*/held/**/*.parquet"))
     inbox.add(("late", at("15:10"), at("16:31")), ("d", at("15:41"), at("16:50")), ("later", at("15:42"), at("16:51")))
     shorter = Tail(inbox.stream, replace(OPEN, length=20 * MINUTE), acknowledging(), folder, clock=lambda: at("17:00"))
     shorter.catch_up()
 
     sent = values(shorter.summary(last="max(last_id)"), "interval_end", "n_sent", "last")
     assert sent[3:] == [(at("15:30"), 1, "a"), (at("15:50"), 2, "d")]
-    assert set(Path(folder).glob("streams/*/held/**/*.parquet")) == waiting
+    assert not set(Path(folder).glob("streams/*/held/**/*.parquet"))
 
 
 def test_a_micro_batch_that_runs_again_is_counted_once(spark, tmp_path, folder):
@@ -157,16 +143,6 @@ def test_triggers_leave_no_scratch_tables(spark, tmp_path, folder):
     assert set(Path(scratch_root(spark)).glob("*")) == before
 
 
-def test_a_few_ids_are_found_without_reading_the_store(spark, tmp_path, folder, set_conf):
-    set_conf("spark.sql.parquet.pushdown.inFilterThreshold", str(MAX_LOOKED_UP))
-    rows = spark.range(300_000).selectExpr("md5(string(id)) AS event_id", "timestamp_seconds(id) AS start_ts")
-    index = IdIndex(write_table(rows, str(tmp_path / "store")), EVENTS, folder)
-    found = index.narrowed_to(rows.limit(20))
-    assert len(found.collect()) == 20
-    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() < 30_000
-
-
 def test_a_tail_holds_only_what_it_has_yet_to_deliver(spark, tmp_path, folder):
     inbox = Inbox(spark, tmp_path / "inbox", EVENT_SCHEMA)
     inbox.add(("delivered", at("12:10"), at("12:11")), ("waiting", at("13:10"), at("13:11")))
