@@ -6,12 +6,15 @@ integer keys, one row per hash **part**. Both have the columns ``block`` (their
 Spark's shuffle groups them. So a key that is in every document still reaches its part only once
 per block, and no task holds more than a block or a part.
 
-Parcels shrink as blocks and parts multiply. Raise ``block_bytes`` with the square root of the
-corpus, and allow a Python worker about forty times that much memory.
+A block never sends more than ``MAX_FAN_OUT`` parcels. Where there are more parts, it addresses ranges
+of them. A **relay** merges about a block's worth of the parcels for one range and sends them on like a
+block, and answers come back the same way. So the work of a task does not grow with the corpus, and the
+number of exchanges grows with its logarithm. Allow a Python worker about forty times a block's bytes.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -23,12 +26,14 @@ import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from backspool.llm.arrays import hash_rows, places_in, sized_slices, split_words
-from backspool.llm.packing import Columns, pack, unpack_all
+from backspool.llm.packing import Columns, pack, unpack, unpack_all
 from backspool.sources.scratch import materialize
 
 BLOCK_BYTES = 6 << 20
+MAX_FAN_OUT = 1024
 PARCELS = "block long, part long, data binary"
 TABLE = "block long, data binary"
 
@@ -115,7 +120,8 @@ class Keys:
         del hashes
         self._starts = np.flatnonzero(_changes(ordered))
         self.columns = [ordered.pop(0).take(self._starts) for _ in columns]
-        self._per_part = np.bincount((ranks.take(self._starts) >> (64 - row_bits - part_bits)).view(np.int64))
+        self._parts = (ranks.take(self._starts) >> (64 - row_bits - part_bits)).astype(np.uint32)
+        self._n_parts = n_parts
 
     def counts(self) -> np.ndarray:
         """The number of rows of each key."""
@@ -131,13 +137,25 @@ class Keys:
         spread[self._order] = np.repeat(values, self.counts())
         return spread
 
-    def parcels(self, block: int, *values: np.ndarray) -> pa.Table:
-        """The keys and any ``values`` per key, one row for each part that they fall in."""
-        columns, ends = [*self.columns, *values], np.cumsum(self._per_part)
-        parts = np.flatnonzero(self._per_part)
-        spans = (slice(ends[part] - self._per_part[part], ends[part]) for part in parts)
-        data = pa.array([pack([column[span] for column in columns], ascending=True) for span in spans], pa.binary())
-        return pa.table({"block": np.full(len(parts), block), "part": parts, "data": data})
+    def parcels(self, block: int, *values: np.ndarray, stage: int = 0) -> pa.Table:
+        """The keys and any ``values`` per key, one row for each part, or range of parts, that they fall in."""
+        columns, addresses = [*self.columns, *values], self._parts // _spans(self._n_parts)[stage]
+        starts = np.flatnonzero(_changes([addresses]))
+        rows = itertools.starmap(slice, itertools.pairwise([*starts, len(addresses)]))
+        data = pa.array([pack([column[own] for column in columns], ascending=True) for own in rows], pa.binary())
+        return pa.table({"block": np.full(len(data), block), "part": addresses[starts].astype(np.int64), "data": data})
+
+
+def _spans(n_parts: int) -> list[int]:
+    """How many parts a parcel's address stands for at each stage of its way. The last is 1."""
+    n_stages = next(n for n in itertools.count(1) if MAX_FAN_OUT**n >= n_parts)
+    fan_out = next(n for n in itertools.count(1) if n**n_stages >= n_parts)
+    return [fan_out**stages_left for stages_left in reversed(range(n_stages))]
+
+
+def _to_relays(parcels: DataFrame, span: int) -> DataFrame:
+    """A range of parts gets as much as that many blocks hold, and so it has that many relays."""
+    return parcels.withColumn("relay", F.col("part") * span + F.pmod(F.xxhash64("block"), F.lit(span)))
 
 
 def _ranks(hashes: np.ndarray, lead: np.ndarray, n_parts: int, n_bits: int) -> np.ndarray:
@@ -192,25 +210,68 @@ def _as_block(rows: pa.Table | pa.RecordBatch, row: int) -> Block:
     return {name: cell.values if isinstance(cell, pa.ListScalar) else cell.as_py() for name, cell in cells.items()}
 
 
-def add_up(parcels: DataFrame, n_keys: int, finish: Callable[[int, Columns], Columns] | None = None) -> DataFrame:
-    """A table of the parcels' values summed by their first ``n_keys`` columns.
+def add_up(
+    parcels: DataFrame, n_keys: int, n_parts: int, finish: Callable[[int, Columns], Columns] | None = None
+) -> DataFrame:
+    """A table of the values of the blocks' parcels, summed by their first ``n_keys`` columns."""
+    return sum_by_part(relay_sums(parcels, n_keys, n_parts), n_keys, finish)
 
-    ``finish(part, columns)`` may reshape each part before it is packed.
-    """
+
+def relay_sums(parcels: DataFrame, n_keys: int, n_parts: int, stage: int = 0) -> DataFrame:
+    """Parcels with the same sums that are addressed to single parts."""
+    if (span := _spans(n_parts)[stage]) == 1:
+        return parcels
+
+    def send_on(group: pa.Table) -> pa.Table:
+        keys, sums = _summed(group, n_keys, n_parts)
+        return keys.parcels(group["relay"][0].as_py(), *sums, stage=stage + 1)
+
+    merged = _to_relays(parcels, span).groupBy("relay").applyInArrow(send_on, PARCELS)
+    return relay_sums(merged, n_keys, n_parts, stage + 1)
+
+
+def sum_by_part(parcels: DataFrame, n_keys: int, finish: Callable[[int, Columns], Columns] | None = None) -> DataFrame:
+    """A table of the sums in parcels for single parts. ``finish(part, columns)`` may reshape each part."""
 
     def add(group: pa.Table) -> pa.Table:
-        # A fixed order of addition keeps floating-point sums the same from run to run.
-        columns = unpack_all(group.sort_by("block")["data"])
-        keys = Keys(columns[:n_keys], 1)
-        part, summed = group["part"][0].as_py(), [*keys.columns, *map(keys.sums, columns[n_keys:])]
+        keys, sums = _summed(group, n_keys, 1)
+        part, summed = group["part"][0].as_py(), [*keys.columns, *sums]
         return pa.table({"block": [part], "data": [pack(finish(part, summed) if finish else summed, ascending=True)]})
 
     return parcels.groupBy("part").applyInArrow(add, TABLE)
 
 
-def look_up(parcels: DataFrame, table: DataFrame, defaults: tuple[float, ...]) -> DataFrame:
-    """Answer parcels of keys with the table's values, or ``defaults``, and write the answers."""
+def _summed(parcels: pa.Table, n_keys: int, n_parts: int) -> tuple[Keys, list[np.ndarray]]:
+    # A fixed order keeps the result the same from run to run.
+    columns = unpack_all(parcels.sort_by("block")["data"])
+    keys = Keys(columns[:n_keys], n_parts)
+    return keys, [*map(keys.sums, columns[n_keys:])]
+
+
+def look_up(parcels: DataFrame, table: DataFrame, defaults: tuple[int, ...], n_parts: int, stage: int = 0) -> DataFrame:
+    """Answer the blocks' parcels of keys with the table's values, or ``defaults``, and write the answers."""
+    if (span := _spans(n_parts)[stage]) == 1:
+        return _look_up_in_parts(parcels, table, defaults)
+
+    def merged(asked: pa.Table) -> tuple[Keys, np.ndarray]:
+        pieces = [unpack(parcel.as_buffer()) for parcel in asked["data"]]
+        return Keys([*map(np.concatenate, zip(*pieces))], n_parts), np.cumsum([len(piece[0]) for piece in pieces])
+
+    def send_on(asked: pa.Table) -> pa.Table:
+        return merged(asked.sort_by("block"))[0].parcels(asked["relay"][0].as_py(), stage=stage + 1)
+
+    def hand_back(asked: pa.Table, replies: pa.Table) -> pa.Table:
+        asked = asked.sort_by("block")
+        keys, ends = merged(asked)
+        shares = zip(*(np.split(keys.per_row(values), ends[:-1]) for values in answered(replies)))
+        return asked.select(["block", "part"]).append_column("data", pa.array(map(pack, shares), pa.binary()))
+
+    relays = materialize(_to_relays(parcels, span), "relayed").read().groupBy("relay")
+    answers = look_up(relays.applyInArrow(send_on, PARCELS), table, defaults, n_parts, stage + 1)
+    return materialize(relays.cogroup(answers.groupBy("block")).applyInArrow(hand_back, PARCELS), "answers").read()
+
 
+def _look_up_in_parts(parcels: DataFrame, table: DataFrame, defaults: tuple[int, ...]) -> DataFrame:
     def answer(asked: pa.Table, part: pa.Table) -> pa.Table:
         if part.num_rows:
             columns = unpack_all(part["data"])

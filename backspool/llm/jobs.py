@@ -88,7 +88,7 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document under a Katz trigram model of six sevenths of the documents."""
     docs, held_out = Store(spark, data_dir).table("documents"), in_fold(2, 7)
-    scores = katz.score_texts(docs, katz.fit_katz(docs.where(~held_out)))
+    scores = katz.fit_and_score(docs, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 

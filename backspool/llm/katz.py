@@ -9,8 +9,9 @@ the next shorter history::
     alpha(h) = (freed(h) / c(h)) / (1 - covered(h) / c(h'))
 
 ``freed(h)`` sums ``c - c*`` and ``covered(h)`` sums ``c*(h' w)`` over the words seen after ``h``, so
-every history's probabilities add up to exactly one. No n-gram is pruned. The model lies in
-hash-partitioned tables, one per order; only the counts of counts reach the driver.
+every history's probabilities add up to exactly one. Discounted counts are whole multiples of 2^-16,
+which makes these sums exact integers. No n-gram is pruned. The model lies in hash-partitioned tables,
+one per order; only the counts of counts reach the driver.
 
 Tokens are the words between ASCII white space, with A-Z lowered, and one end marker per text, which
 is also the history of a text's first word.
@@ -26,7 +27,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backspool.llm.arrays import places_in
@@ -40,6 +41,8 @@ from backspool.llm.blocks import (
     answered,
     each_block,
     look_up,
+    relay_sums,
+    sum_by_part,
     with_answers,
     word_blocks,
 )
@@ -49,36 +52,48 @@ from backspool.operators.rows import union_all
 from backspool.sources.scratch import materialize, scratch_scope
 
 # The count, freed and covered mass of an n-gram that the model lacks.
-_UNSEEN = (0, 0.0, 0.0)
+_UNSEEN = (0, 0, 0)
+# The mass of one count.
+_WHOLE = 1 << 16
 # The largest exchanges go in this many waves, so that only a share of each is on disk at a time.
 _WAVES = 3
 _TEXTS_AT_ONCE = 128
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class GoodTuring:
-    """The discounts of one order. ``ratios[r]`` scales a count of r; the last is 1, for all higher counts."""
+    """The discounts of one order. A count of r gives up the mass ``cuts[r]``; the last, 0, is for all higher counts."""
 
-    ratios: np.ndarray
+    cuts: np.ndarray
     n_distinct: int
     n_total: int
     freed: float
 
     @classmethod
     def estimate(cls, n_with_count: Mapping[int, int], n_total: int, max_discounted: int) -> GoodTuring:
-        """Katz's ratios. One that sparse or copied text pushes outside (0, 1) is left at 1."""
-        n = [n_with_count.get(count, 0) for count in range(max_discounted + 2)]
-        ratios = np.ones(max_discounted + 2)
-        reliable = (max_discounted + 1) * n[-1] / n[1] if n[1] else 1
-        for count in range(1, max_discounted + 1):
-            if n[count] and reliable < 1:
-                ratio = ((count + 1) * n[count + 1] / (count * n[count]) - reliable) / (1 - reliable)
-                ratios[count] = ratio if 0 < ratio < 1 else 1
-        freed = sum(count * n[count] * (1 - ratios[count]) for count in range(1, max_discounted + 1))
-        return cls(ratios, sum(n_with_count.values()), n_total, float(freed))
+        """Katz's discounts, from counts of counts that are smoothed by a power law (Gale and Sampson, 1995).
+
+        Copied text makes the raw numbers jump, but a smoothed discount always shrinks as the count grows.
+        If they fall too slowly for Good-Turing, or not at all, nothing is discounted.
+        """
+        counts = np.arange(1, max_discounted + 2)
+        n = np.array([n_with_count.get(count, 0) for count in counts])
+        cuts = np.zeros(max_discounted + 2, np.int64)
+        if np.count_nonzero(n) > 1 and max_discounted > 1:
+            power = 1 + np.polyfit(np.log(counts[n > 0]), np.log(n[n > 0]), 1)[0]
+            if power < -1e-9:
+                reliable = (max_discounted + 1.0) ** power
+                ratios = ((1 + 1 / counts[:-1]) ** power - reliable) / (1 - reliable)
+                cuts[1:-1] = np.floor(_WHOLE * counts[:-1] * (1 - ratios))
+        return cls(cuts, sum(n_with_count.values()), n_total, float(n @ (cuts[1:] / _WHOLE)))
+
+    def cut(self, counts: np.ndarray) -> np.ndarray:
+        return self.cuts.take(counts, mode="clip")
 
     def discounted(self, counts: np.ndarray) -> np.ndarray:
-        return counts * self.ratios.take(counts, mode="clip")
+        return counts - self.cut(counts) / _WHOLE
 
 
 @dataclass(frozen=True)
@@ -99,7 +114,7 @@ class KatzModel:
 
 def _n_unseen_words(words: GoodTuring) -> int:
     """How many unknown words share the freed unigram mass: enough to make each half as likely as a word seen once."""
-    return math.ceil(2 * (words.freed or 1) / words.ratios[1])
+    return math.ceil(2 * (words.freed or 1) / words.discounted(1))
 
 
 def fit_katz(docs: DataFrame, *, order: int = 3, max_discounted: int = 5, block_bytes: int = BLOCK_BYTES) -> KatzModel:
@@ -108,20 +123,8 @@ def fit_katz(docs: DataFrame, *, order: int = 3, max_discounted: int = 5, block_
     Counts above ``max_discounted`` are trusted as they are. A null text counts as empty, a repeated
     row counts each time, and no rows give a model to which every word is unknown.
     """
-    if order < 1 or max_discounted < 1:
-        raise ValueError("order and max_discounted must be positive")
-    spark = docs.sparkSession
-    with workspace(spark, "katz-model") as keep:
-        with workspace(spark, "counts") as keep_counts:
-            with workspace(spark, "tokens") as keep_tokens:
-                words = _word_blocks(docs.select(F.lit(0).alias("id"), "text"), block_bytes)
-                vocabulary = keep(_vocabulary(words))
-                tokens = _encode(words, vocabulary, words.n_parts, keep_tokens)
-            counts = [keep_counts(_count(tokens, n, words.n_parts)) for n in range(1, order)]
-            counts.append(keep(_count(tokens, order, words.n_parts)))
-        discounts = _good_turing(counts, max_discounted)
-        histories = [_with_backoff_masses(counts, discounts, n, words, keep) for n in range(1, order)]
-    return KatzModel(vocabulary, [*histories, counts[-1]], discounts, words.n_parts, block_bytes)
+    with workspace(docs.sparkSession, "katz-model") as keep:
+        return _fit(docs.select(F.lit(0).alias("doc_id"), "text"), order, max_discounted, block_bytes, keep)[0]
 
 
 def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
@@ -131,21 +134,60 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     is the same under add-one unigrams, as a yardstick. A null or empty text is just its end marker.
     Null and repeated ids each keep their row, and other columns are ignored.
     """
-    spark, scores = docs.sparkSession, []
-    with workspace(spark, "katz-scores") as keep:
-        with workspace(spark, "tokens") as keep_tokens:
-            words = _word_blocks(docs.select(F.col("doc_id").alias("id"), "text"), model.block_bytes)
-            tokens = _encode(words, model.vocabulary, model.n_parts, keep_tokens)
-        # The highest order has the largest table but only brief answers, so it is asked once for all waves.
-        highest = _ask(tokens, model, len(model.tables))
-        for wave in zip(_waves(tokens, "block", words), _waves(highest, "block", words)):
-            with scratch_scope(spark):
-                scores.append(keep(_score_blocks(*wave, model)))
+    with workspace(docs.sparkSession, "katz-scores") as keep:
+        return _score(_tokens(docs, model), model, keep)
+
+
+def fit_and_score(
+    docs: DataFrame, trains: Column, *, order: int = 3, max_discounted: int = 5, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """:func:`score_texts` of all ``docs`` under :func:`fit_katz` of those for which ``trains`` is true.
+
+    Each text is tokenised only once, and the model is not kept.
+    """
+    trains = F.coalesce(trains, F.lit(False))
+    with workspace(docs.sparkSession, "katz-scores") as keep:
+        with workspace(docs.sparkSession, "katz-model") as keep_model:
+            model, seen = _fit(docs.where(trains), order, max_discounted, block_bytes, keep_model, keep_model)
+        unseen = _tokens(docs.where(~trains), model).withColumn("block", -1 - F.col("block"))
+        return _score(seen.unionByName(unseen), model, keep)
+
+
+def _fit(
+    docs: DataFrame, order: int, max_discounted: int, block_bytes: int, keep: Keep, keep_tokens: Keep | None = None
+) -> tuple[KatzModel, DataFrame]:
+    """The model, and the blocks of tokens that it has learned from."""
+    if order < 1 or max_discounted < 1:
+        raise ValueError("order and max_discounted must be positive")
+    spark = docs.sparkSession
+    with workspace(spark, "counts") as keep_counts:
+        with workspace(spark, "tokens") as keep_briefly:
+            words = _word_blocks(docs, block_bytes)
+            vocabulary, n_parts = keep(_vocabulary(words)), words.n_parts
+            tokens = _encode(words, vocabulary, n_parts, keep_tokens or keep_briefly)
+        counts = [keep_counts(_count(tokens, n, n_parts)) for n in range(1, order)]
+        counts.append(keep(_count(tokens, order, n_parts)))
+    discounts = _good_turing(counts, max_discounted)
+    histories = [_with_backoff_masses(counts, discounts, n, words, keep) for n in range(1, order)]
+    return KatzModel(vocabulary, [*histories, counts[-1]], discounts, n_parts, block_bytes), tokens
+
+
+def _tokens(docs: DataFrame, model: KatzModel) -> DataFrame:
+    with workspace(docs.sparkSession, "tokens") as keep:
+        return _encode(_word_blocks(docs, model.block_bytes), model.vocabulary, model.n_parts, keep)
+
+
+def _score(tokens: DataFrame, model: KatzModel, keep: Keep) -> DataFrame:
+    # The highest order has the largest table but only brief answers, so it is asked once for all waves.
+    highest, n_blocks, scores = _ask(tokens, model, len(model.tables)), tokens.count(), []
+    for wave in zip(_waves(tokens, "block", n_blocks), _waves(highest, "block", n_blocks)):
+        with scratch_scope(tokens.sparkSession):
+            scores.append(keep(_score_blocks(*wave, model)))
     return union_all(scores)
 
 
-def _waves(rows: DataFrame, number: str, words: WordBlocks) -> list[DataFrame]:
-    n_waves = max(1, min(_WAVES, words.n_blocks))
+def _waves(rows: DataFrame, number: str, n_blocks: int) -> list[DataFrame]:
+    n_waves = max(1, min(_WAVES, n_blocks))
     return [rows.where(F.pmod(F.xxhash64(number), F.lit(n_waves)) == wave) for wave in range(n_waves)]
 
 
@@ -201,13 +243,13 @@ def _back_off(
     seen, freed, covered = (np.roll(column, 1) for column in found[n - 2])
     total = seen + (freed == 0)
     applies = (seen > 0) & _has_history(lengths, n)
-    weight = np.where(freed == 0, 1, freed) / total / (1 - covered * applies / shorter_total)
+    weight = np.where(freed == 0, _WHOLE, freed) / total / (_WHOLE - covered * applies / shorter_total)
     own = np.where(counts > 0, discount.discounted(counts) / total, weight * shorter)
     return np.where(applies, own, shorter), total
 
 
-def _word_blocks(texts: DataFrame, block_bytes: int) -> WordBlocks:
-    return word_blocks(texts, pc.ascii_lower, block_bytes)
+def _word_blocks(docs: DataFrame, block_bytes: int) -> WordBlocks:
+    return word_blocks(docs.select(F.col("doc_id").alias("id"), "text"), pc.ascii_lower, block_bytes)
 
 
 def _vocabulary(words: WordBlocks) -> DataFrame:
@@ -223,34 +265,38 @@ def _vocabulary(words: WordBlocks) -> DataFrame:
         hashes, counts = columns
         return [hashes[np.lexsort((hashes, -counts))], 1 + part + n_parts * np.arange(len(hashes))]
 
-    return add_up(each_block(words.rows.select("block", "words"), send, PARCELS), 1, number)
+    return add_up(each_block(words.rows.select("block", "words"), send, PARCELS), 1, n_parts, number)
 
 
-def _encode(
-    words: WordBlocks, vocabulary: DataFrame, n_parts: int, keep: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The blocks with each token as its id in the vocabulary, or 0."""
+def _encode(words: WordBlocks, vocabulary: DataFrame, n_parts: int, keep: Keep) -> DataFrame:
+    """The blocks with the hash of each of their ``words`` replaced by its id in the vocabulary, or 0."""
 
     def keys_of(block: Block) -> Keys:
         return Keys(unpack(block["words"])[:1], n_parts)
 
     def rewrite(block: Block, replies: pa.Table) -> pa.Table:
-        ids, (tokens,) = keys_of(block).per_row(*answered(replies)), unpack(block["data"])
+        numbered = pack([keys_of(block).per_row(*answered(replies)), unpack(block["words"])[1]])
         texts = pa.ListArray.from_arrays([0, len(block["ids"])], block["ids"])
-        data = pack([ids[tokens]])
-        return pa.table({"block": [block["block"]], "ids": texts, "data": [data], "lengths": [block["lengths"]]})
+        return pa.table({name: [cell] for name, cell in block.items()} | {"ids": texts, "words": [numbered]})
 
     asked = each_block(words.rows.select("block", "words"), lambda row: keys_of(row).parcels(row["block"]), PARCELS)
-    schema = words.rows.select("block", "ids", "data", "lengths").schema.toDDL()
-    waves = zip(_waves(words.rows, "block", words), _waves(look_up(asked, vocabulary, (0,)), "block", words))
+    answers, schema = look_up(asked, vocabulary, (0,), n_parts), words.rows.schema.toDDL()
+    waves = zip(*(_waves(rows, "block", words.n_blocks) for rows in (words.rows, answers)))
     return union_all(keep(with_answers(*wave, rewrite, schema)) for wave in waves)
 
 
-def _ngrams(block: Block, n: int, n_parts: int) -> tuple[Keys, np.ndarray]:
-    """The block's n-grams, and which tokens end one."""
-    (tokens,), (lengths,) = unpack(block["data"]), unpack(block["lengths"])
-    ends, padded = _has_history(lengths, n), np.concatenate([np.full(n - 1, tokens[-1]), tokens])
-    return Keys([padded[start : start + len(tokens)][ends] for start in range(n)], n_parts), ends
+def _ngrams(block: Block, n: int, n_parts: int) -> Keys:
+    """The keys of the block's distinct words if n is 1, and otherwise of each token that ends an n-gram."""
+    ids, _ = unpack(block["words"])
+    if n == 1:
+        return Keys([ids], n_parts)
+    (places,), (lengths,) = unpack(block["data"]), unpack(block["lengths"])
+    ends, padded = _has_history(lengths, n), ids[np.concatenate([np.full(n - 1, places[-1]), places])]
+    return Keys([padded[start : start + len(places)][ends] for start in range(n)], n_parts)
+
+
+def _needed_for(tokens: DataFrame, n: int) -> DataFrame:
+    return tokens.select("block", "words", *(["data", "lengths"] if n > 1 else []))
 
 
 def _has_history(lengths: np.ndarray, n: int) -> np.ndarray:
@@ -263,10 +309,10 @@ def _has_history(lengths: np.ndarray, n: int) -> np.ndarray:
 
 def _count(tokens: DataFrame, n: int, n_parts: int) -> DataFrame:
     def send(block: Block) -> pa.Table:
-        keys, _ = _ngrams(block, n, n_parts)
-        return keys.parcels(block["block"], keys.counts())
+        keys = _ngrams(block, n, n_parts)
+        return keys.parcels(block["block"], keys.counts() if n > 1 else keys.sums(unpack(block["words"])[1]))
 
-    return add_up(each_block(tokens.drop("ids"), send, PARCELS), n)
+    return add_up(each_block(_needed_for(tokens, n), send, PARCELS), n, n_parts)
 
 
 def _good_turing(counts: Sequence[DataFrame], max_discounted: int) -> list[GoodTuring]:
@@ -289,11 +335,7 @@ def _good_turing(counts: Sequence[DataFrame], max_discounted: int) -> list[GoodT
 
 
 def _with_backoff_masses(
-    counts: Sequence[DataFrame],
-    discounts: Sequence[GoodTuring],
-    n: int,
-    words: WordBlocks,
-    keep: Callable[[DataFrame], DataFrame],
+    counts: Sequence[DataFrame], discounts: Sequence[GoodTuring], n: int, words: WordBlocks, keep: Keep
 ) -> DataFrame:
     """The n-grams with their count, and the masses freed and covered by the (n + 1)-grams that continue them."""
     histories, longer, n_parts = counts[n - 1], counts[n], words.n_parts
@@ -304,36 +346,39 @@ def _with_backoff_masses(
     def send_masses(part: Block, replies: pa.Table) -> pa.Table:
         *ids, count = unpack(part["data"])
         suffix_count = Keys(ids[1:], n_parts).per_row(*answered(replies))
-        freed, covered = count - discounts[n].discounted(count), discounts[n - 1].discounted(suffix_count)
+        freed, covered = discounts[n].cut(count), _WHOLE * suffix_count - discounts[n - 1].cut(suffix_count)
         keys = Keys(ids[:-1], n_parts)
         return keys.parcels(part["block"], *map(keys.sums, (np.zeros_like(count), freed, covered)))
 
     def send_counts(part: Block) -> pa.Table:
         columns = unpack(part["data"])
-        nothing = np.zeros(len(columns[0]))
+        nothing = np.zeros_like(columns[0])
         return pa.table({"block": [-1], "part": [part["block"]], "data": [pack([*columns, nothing, nothing], True)]})
 
     with scratch_scope(longer.sparkSession):
-        suffix_counts = look_up(each_block(longer, ask_for_suffixes, PARCELS), histories, (0,))
-        masses = materialize(with_answers(longer, suffix_counts, send_masses, PARCELS), "masses").read()
+        suffix_counts = look_up(each_block(longer, ask_for_suffixes, PARCELS), histories, (0,), n_parts)
+        sent = relay_sums(with_answers(longer, suffix_counts, send_masses, PARCELS), n, n_parts)
+        masses = _waves(materialize(sent, "masses").read(), "part", words.n_blocks)
         return union_all(
-            keep(add_up(parcels.unionByName(each_block(parts, send_counts, PARCELS)), n))
-            for parcels, parts in zip(_waves(masses, "part", words), _waves(histories, "block", words))
+            keep(sum_by_part(parcels.unionByName(each_block(parts, send_counts, PARCELS)), n))
+            for parcels, parts in zip(masses, _waves(histories, "block", words.n_blocks))
         )
 
 
 def _ask(tokens: DataFrame, model: KatzModel, n: int) -> DataFrame:
-    n_parts = model.n_parts
-    asked = each_block(tokens.drop("ids"), lambda block: _ngrams(block, n, n_parts)[0].parcels(block["block"]), PARCELS)
-    defaults = _UNSEEN[:1] if n == len(model.tables) else _UNSEEN
-    return look_up(asked, model.tables[n - 1], defaults).withColumn("n", F.lit(n))
+    n_parts, defaults = model.n_parts, _UNSEEN[:1] if n == len(model.tables) else _UNSEEN
+    asked = each_block(_needed_for(tokens, n), lambda row: _ngrams(row, n, n_parts).parcels(row["block"]), PARCELS)
+    return look_up(asked, model.tables[n - 1], defaults, n_parts).withColumn("n", F.lit(n))
 
 
 def _per_token(block: Block, n: int, replies: pa.Table, n_parts: int) -> Columns:
     """The model's entry for the n-gram that ends at each token; zeros where there is none."""
-    keys, ends = _ngrams(block, n, n_parts)
-    found = answered(replies) or [np.empty(0, type(default)) for default in _UNSEEN]
-    columns = [np.zeros(len(ends), values.dtype) for values in found]
-    for column, values in zip(columns, found):
-        column[ends] = keys.per_row(values)
-    return columns
+    keys, found = _ngrams(block, n, n_parts), answered(replies) or [np.empty(0, np.int64) for _ in _UNSEEN]
+    if n == 1:
+        (places,) = unpack(block["data"])
+        return [keys.per_row(values)[places] for values in found]
+    ends = _has_history(*unpack(block["lengths"]), n)
+    # The key after the last stands for "no n-gram".
+    own_key = np.full(len(ends), len(found[0]))
+    own_key[ends] = keys.per_row(np.arange(len(found[0])))
+    return [np.append(values, 0)[own_key] for values in found]

@@ -72,8 +72,8 @@ def tfidf_vectors(docs: DataFrame, width: int, idf_floor: float, min_shared: flo
         return _vectors(block["ids"], text, keys.columns[0][key], weights, df[key] > 1, min_shared)
 
     unnamed = words.rows.drop("ids")
-    frequencies = materialize(add_up(each_block(unnamed, send_counts, PARCELS), 1, only_shared), "df").read()
-    answers = look_up(each_block(unnamed, ask, PARCELS), frequencies, (1,))
+    frequencies = materialize(add_up(each_block(unnamed, send_counts, PARCELS), 1, n_parts, only_shared), "df").read()
+    answers = look_up(each_block(unnamed, ask, PARCELS), frequencies, (1,), n_parts)
     return with_answers(words.rows, answers, weigh, _VECTORS).dropDuplicates(["digest"])
 
 

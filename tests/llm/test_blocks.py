@@ -8,8 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from backspool.llm import blocks
 from backspool.llm.arrays import sized_slices, split_words
-from backspool.llm.blocks import Keys
+from backspool.llm.blocks import PARCELS, Keys, add_up, answered, each_block, look_up, with_answers
 from backspool.llm.components import connected_components
 from backspool.llm.packing import pack, unpack, unpack_all
 from tests.builders import table, values
@@ -44,6 +45,33 @@ def test_parcels_carry_each_key_to_the_same_part_from_any_block():
     assert parts_of(range(40, 60)).items() <= parts_of(range(1000)).items()
 
 
+@pytest.mark.parametrize("n_parts", [110, 110_000, 20_000_000])
+def test_a_block_sends_a_bounded_number_of_parcels(n_parts):
+    parcels = Keys([np.arange(200_000)], n_parts).parcels(0)
+    assert 100 < parcels.num_rows <= blocks.MAX_FAN_OUT
+    assert sorted(unpack_all(parcels["data"])[0]) == list(range(200_000))
+
+
+def test_sums_and_answers_find_their_way_through_two_stages_of_relays(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", 3)
+    rows, n_parts = spark.range(1, 13, numPartitions=2).toDF("block"), 20
+
+    def multiples(block, below=200):
+        return Keys([np.arange(0, below, block["block"])], n_parts)
+
+    def count(block):
+        return multiples(block).parcels(block["block"], multiples(block).counts())
+
+    def read(block, replies):
+        return pa.table({"block": [block["block"]], "found": [multiples(block, 230).per_row(*answered(replies))]})
+
+    sums = add_up(each_block(rows, count, PARCELS), 1, n_parts)
+    asked = each_block(rows, lambda block: multiples(block, 230).parcels(block["block"]), PARCELS)
+    found = with_answers(rows, look_up(asked, sums, (-1,), n_parts), read, "block long, found array<long>")
+    n_divisors = [sum(n % divisor == 0 for divisor in range(1, 13)) for n in range(200)] + [-1] * 30
+    assert values(found) == [(block, n_divisors[::block]) for block in range(1, 13)]
+
+
 @settings(deadline=None)
 @given(st.lists(st.none() | st.text("aé \t\n\x0b\xa0")), st.integers(1, 300))
 def test_slices_and_words_lose_nothing(texts, max_bytes):

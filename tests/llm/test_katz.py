@@ -2,12 +2,15 @@
 
 import math
 import random
+import statistics
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from backspool.llm import jobs
-from backspool.llm.katz import GoodTuring, fit_katz, score_texts
+from backspool.llm import blocks, jobs
+from backspool.llm.katz import GoodTuring, fit_and_score, fit_katz, score_texts
 from tests.builders import values
 from tests.llm.texts import ODD_ROWS, assert_matches_sql, documents
 
@@ -35,11 +38,13 @@ class PlainKatz:
             self.weights[history] = (1 - sum(self.seen[history].values())) / below
 
     def discounted(self, length, count):
-        n = [self.n_with_count[length, r] for r in range(7)]
-        if count > 5 or 6 * n[6] >= n[1]:
+        points = [(math.log(r), math.log(n)) for r in range(1, 7) if (n := self.n_with_count[length, r])]
+        slope = statistics.linear_regression(*zip(*points)).slope
+        if count > 5 or slope >= -1:
             return count
+        n = {r: r**slope for r in range(1, 7)}
         ratio = ((count + 1) * n[count + 1] / n[count] / count - 6 * n[6] / n[1]) / (1 - 6 * n[6] / n[1])
-        return count * ratio if 0 < ratio < 1 else count
+        return math.ceil(count * ratio * 2**16) / 2**16
 
     def probability(self, history, word):
         if word in self.seen.get(history, ()):
@@ -73,9 +78,26 @@ def test_scores_equal_those_of_a_plain_model_whose_probabilities_add_up_to_one(s
     assert found == [(doc_id, len(tokens(text)) - 1, pytest.approx(plain.score(text))) for doc_id, text in expected]
 
 
+def test_fitting_and_scoring_at_once_and_through_relays_gives_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", 3)
+    texts = zipf_texts(2, 60)
+    training = [text for number, text in enumerate(texts) if number % 3]
+    docs = documents(spark, texts, [(None, "w1 w2 unheard")])
+    plain = PlainKatz(training, 2, fit_katz(documents(spark, training), order=1).n_unseen_words)
+    found = values(fit_and_score(docs, F.col("doc_id") % 3 > 0, order=2, block_bytes=2000), "doc_id", "score")
+    assert found == [(doc_id, pytest.approx(plain.score(text))) for doc_id, text in values(docs, "doc_id", "text")]
+
+
 def test_discounts_free_as_much_as_the_singletons_weigh():
-    n_with_count = {1: 1000, 2: 300, 3: 140, 4: 85, 5: 55, 6: 40, 7: 200}
-    assert GoodTuring.estimate(n_with_count, 9000, 5).freed == pytest.approx(1000)
+    n_with_count = {count: 3600 // count**2 for count in range(1, 8)}
+    rounding = sum(n_with_count.values()) / 2**16
+    assert 3600 - rounding <= GoodTuring.estimate(n_with_count, 9000, 5).freed <= 3600
+
+
+def test_discounts_shrink_steadily_although_copies_make_the_counts_of_counts_jump():
+    counts = np.arange(1, 7)
+    ratios = GoodTuring.estimate({1: 9000, 2: 900, 3: 40, 4: 0, 5: 300, 6: 12}, 20_000, 5).discounted(counts) / counts
+    assert 0 < ratios[0] and (np.diff(ratios) > 0).all() and ratios[-1] == 1
 
 
 def test_a_model_of_nothing_scores_finitely_and_an_empty_table_gets_no_scores(spark):
