@@ -128,8 +128,10 @@ class Keys:
         return np.diff(self._starts, append=len(self._order))
 
     def sums(self, values: np.ndarray) -> np.ndarray:
-        """Per key, the sum of its rows' ``values``."""
-        return np.add.reduceat(values.take(self._order), self._starts)
+        """Per key, the sum of its rows' integer ``values``."""
+        # Differences of a running total stay exact if that wraps around, and cost far less than many short sums.
+        running = np.cumsum(values.take(self._order))
+        return np.diff(np.append(running.take(self._starts[1:] - 1), running[-1:]), prepend=0)
 
     def per_row(self, values: np.ndarray) -> np.ndarray:
         """For each row, the one of ``values`` that belongs to its key."""
@@ -217,58 +219,93 @@ def add_up(
     return sum_by_part(relay_sums(parcels, n_keys, n_parts), n_keys, finish)
 
 
-def relay_sums(parcels: DataFrame, n_keys: int, n_parts: int, stage: int = 0) -> DataFrame:
+def relay_sums(parcels: DataFrame, n_keys: int, n_parts: int) -> DataFrame:
     """Parcels with the same sums that are addressed to single parts."""
-    if (span := _spans(n_parts)[stage]) == 1:
-        return parcels
-
-    def send_on(group: pa.Table) -> pa.Table:
-        keys, sums = _summed(group, n_keys, n_parts)
-        return keys.parcels(group["relay"][0].as_py(), *sums, stage=stage + 1)
-
-    merged = _to_relays(parcels, span).groupBy("relay").applyInArrow(send_on, PARCELS)
-    return relay_sums(merged, n_keys, n_parts, stage + 1)
+    for stage, span in enumerate(_spans(n_parts)[:-1], start=1):
+        parcels = _sent_on(_to_relays(parcels, span), n_keys, n_parts, stage)
+    return parcels
 
 
 def sum_by_part(parcels: DataFrame, n_keys: int, finish: Callable[[int, Columns], Columns] | None = None) -> DataFrame:
     """A table of the sums in parcels for single parts. ``finish(part, columns)`` may reshape each part."""
 
     def add(group: pa.Table) -> pa.Table:
-        keys, sums = _summed(group, n_keys, 1)
-        part, summed = group["part"][0].as_py(), [*keys.columns, *sums]
+        merged, part = _Merged(group, n_keys, 1), group["part"][0].as_py()
+        summed = [*merged.keys.columns, *merged.sums]
         return pa.table({"block": [part], "data": [pack(finish(part, summed) if finish else summed, ascending=True)]})
 
     return parcels.groupBy("part").applyInArrow(add, TABLE)
 
 
-def _summed(parcels: pa.Table, n_keys: int, n_parts: int) -> tuple[Keys, list[np.ndarray]]:
-    # A fixed order keeps the result the same from run to run.
-    columns = unpack_all(parcels.sort_by("block")["data"])
-    keys = Keys(columns[:n_keys], n_parts)
-    return keys, [*map(keys.sums, columns[n_keys:])]
+def tally(
+    parcels: DataFrame, n_keys: int, n_parts: int, keep: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """Add up parcels of keys and counts, and answer each with its keys' totals in the same exchange.
 
+    Returns the table of the positive totals, which ``keep`` has written, and the answers.
+    """
 
-def look_up(parcels: DataFrame, table: DataFrame, defaults: tuple[int, ...], n_parts: int, stage: int = 0) -> DataFrame:
+    def add(group: pa.Table) -> pa.Table:
+        merged = _Merged(group, n_keys, 1)
+        counted = np.flatnonzero(*merged.sums)
+        part = pack([column.take(counted) for column in (*merged.keys.columns, *merged.sums)], ascending=True)
+        return merged.answers(merged.sums).append_column("totals", [[part, *[None] * (group.num_rows - 1)]])
+
+    def serve(arrived: DataFrame) -> DataFrame:
+        nonlocal served
+        served = keep(arrived.groupBy("part").applyInArrow(add, f"{PARCELS}, totals binary"))
+        return served.drop("totals")
+
+    served = None
+    answers = _there_and_back(parcels, n_keys, n_parts, serve)
+    return served.selectExpr("part AS block", "totals AS data").dropna(), answers
+
+
+def look_up(parcels: DataFrame, table: DataFrame, defaults: tuple[int, ...], n_parts: int) -> DataFrame:
     """Answer the blocks' parcels of keys with the table's values, or ``defaults``, and write the answers."""
-    if (span := _spans(n_parts)[stage]) == 1:
-        return _look_up_in_parts(parcels, table, defaults)
+    return _there_and_back(parcels, None, n_parts, lambda arrived: _look_up_in_parts(arrived, table, defaults))
 
-    def merged(asked: pa.Table) -> tuple[Keys, np.ndarray]:
-        pieces = [unpack(parcel.as_buffer()) for parcel in asked["data"]]
-        return Keys([*map(np.concatenate, zip(*pieces))], n_parts), np.cumsum([len(piece[0]) for piece in pieces])
 
-    def send_on(asked: pa.Table) -> pa.Table:
-        return merged(asked.sort_by("block"))[0].parcels(asked["relay"][0].as_py(), stage=stage + 1)
+class _Merged:
+    """The distinct ``keys`` of the parcels that meet in one task, and the ``sums`` of any further columns."""
+
+    def __init__(self, parcels: pa.Table, n_keys: int | None, n_parts: int) -> None:
+        in_order = np.argsort(parcels["block"].to_numpy())
+        pieces = [unpack(parcels["data"][row].as_buffer()) for row in in_order]
+        self._senders = parcels.select(["block", "part"]).take(in_order)
+        self._ends = np.cumsum([len(piece[0]) for piece in pieces])
+        columns = [np.concatenate([piece.pop(0) for piece in pieces]) for _ in range(len(pieces[0]))]
+        self.keys = Keys(columns[:n_keys], n_parts)
+        self.sums = [*map(self.keys.sums, columns[len(self.keys.columns) :])]
+
+    def answers(self, values: Columns) -> pa.Table:
+        """For each parcel, one with those of the ``values`` that belong to its keys."""
+        shares = zip(*(np.split(self.keys.per_row(column), self._ends[:-1]) for column in values))
+        return self._senders.append_column("data", pa.array(map(pack, shares), pa.binary()))
+
+
+def _sent_on(at_relays: DataFrame, n_keys: int | None, n_parts: int, stage: int) -> DataFrame:
+    def send_on(group: pa.Table) -> pa.Table:
+        merged = _Merged(group, n_keys, n_parts)
+        return merged.keys.parcels(group["relay"][0].as_py(), *merged.sums, stage=stage)
+
+    return at_relays.groupBy("relay").applyInArrow(send_on, PARCELS)
+
+
+def _there_and_back(
+    parcels: DataFrame, n_keys: int | None, n_parts: int, serve: Callable[[DataFrame], DataFrame], stage: int = 0
+) -> DataFrame:
+    """Take parcels to their parts, where ``serve`` answers them, and the answers back to their senders."""
+    if (span := _spans(n_parts)[stage]) == 1:
+        return serve(parcels)
 
     def hand_back(asked: pa.Table, replies: pa.Table) -> pa.Table:
-        asked = asked.sort_by("block")
-        keys, ends = merged(asked)
-        shares = zip(*(np.split(keys.per_row(values), ends[:-1]) for values in answered(replies)))
-        return asked.select(["block", "part"]).append_column("data", pa.array(map(pack, shares), pa.binary()))
-
-    relays = materialize(_to_relays(parcels, span), "relayed").read().groupBy("relay")
-    answers = look_up(relays.applyInArrow(send_on, PARCELS), table, defaults, n_parts, stage + 1)
-    return materialize(relays.cogroup(answers.groupBy("block")).applyInArrow(hand_back, PARCELS), "answers").read()
+        return _Merged(asked, n_keys, n_parts).answers(answered(replies))
+
+    at_relays = materialize(_to_relays(parcels, span), "relayed").read()
+    answers = _there_and_back(_sent_on(at_relays, n_keys, n_parts, stage + 1), n_keys, n_parts, serve, stage + 1)
+    paired = at_relays.groupBy("relay").cogroup(answers.groupBy("block"))
+    return materialize(paired.applyInArrow(hand_back, PARCELS), "answers").read()
 
 
 def _look_up_in_parts(parcels: DataFrame, table: DataFrame, defaults: tuple[int, ...]) -> DataFrame:

@@ -14,7 +14,8 @@ which makes these sums exact integers. No n-gram is pruned. The model lies in ha
 one per order; only the counts of counts reach the driver.
 
 Tokens are the words between ASCII white space, with A-Z lowered, and one end marker per text, which
-is also the history of a text's first word.
+is also the history of a text's first word. Only the highest order is counted in the texts, where zeros
+pad what lies before that marker. Each lower order adds up the suffixes of the one above it.
 """
 
 from __future__ import annotations
@@ -43,20 +44,23 @@ from backspool.llm.blocks import (
     look_up,
     relay_sums,
     sum_by_part,
+    tally,
     with_answers,
     word_blocks,
 )
 from backspool.llm.packing import Columns, pack, unpack
 from backspool.llm.workspace import workspace
 from backspool.operators.rows import union_all
-from backspool.sources.scratch import materialize, scratch_scope
+from backspool.sources.files import OwnFolder
+from backspool.sources.parquet import write_table
+from backspool.sources.scratch import materialize, new_folder, scratch_scope
 
 # The count, freed and covered mass of an n-gram that the model lacks.
 _UNSEEN = (0, 0, 0)
 # The mass of one count.
 _WHOLE = 1 << 16
 # The largest exchanges go in this many waves, so that only a share of each is on disk at a time.
-_WAVES = 3
+_WAVES = 2
 _TEXTS_AT_ONCE = 128
 
 Keep = Callable[[DataFrame], DataFrame]
@@ -64,7 +68,7 @@ Keep = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class GoodTuring:
-    """The discounts of one order. A count of r gives up the mass ``cuts[r]``; the last, 0, is for all higher counts."""
+    """The discounts of one order. A count of r gives up the mass ``cuts[r]``; the last, 0, is for higher counts."""
 
     cuts: np.ndarray
     n_distinct: int
@@ -96,16 +100,24 @@ class GoodTuring:
         return counts - self.cut(counts) / _WHOLE
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """A ``table`` from word hashes to ids, and the sizes of the corpus that it was learned from."""
+
+    table: DataFrame
+    n_parts: int
+    n_blocks: int
+    block_bytes: int
+
+
 @dataclass(frozen=True)
 class KatzModel:
-    """``vocabulary`` maps word hashes to ids. ``tables[n - 1]`` maps the ids of an n-gram to its count
-    and, below the highest order, to the two masses of its backoff weight as a history."""
+    """``tables[n - 1]`` maps the ids of an n-gram to its count and, below the highest order, to the two masses
+    of its backoff weight as a history."""
 
-    vocabulary: DataFrame
+    vocabulary: Vocabulary
     tables: Sequence[DataFrame]
     discounts: Sequence[GoodTuring]
-    n_parts: int
-    block_bytes: int
 
     @property
     def n_unseen_words(self) -> int:
@@ -124,7 +136,10 @@ def fit_katz(docs: DataFrame, *, order: int = 3, max_discounted: int = 5, block_
     row counts each time, and no rows give a model to which every word is unknown.
     """
     with workspace(docs.sparkSession, "katz-model") as keep:
-        return _fit(docs.select(F.lit(0).alias("doc_id"), "text"), order, max_discounted, block_bytes, keep)[0]
+        vocabulary, tokens = _learn_words(docs.select(F.lit(0).alias("doc_id"), "text"), block_bytes, keep)
+        longest, _ = _count(tokens.withColumn("trains", F.lit(True)), order, vocabulary.n_parts, keep)
+        histories, discounts = _lower_orders(longest, order, vocabulary, max_discounted, keep)
+    return KatzModel(vocabulary, [*histories, longest], discounts)
 
 
 def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
@@ -135,7 +150,10 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     Null and repeated ids each keep their row, and other columns are ignored.
     """
     with workspace(docs.sparkSession, "katz-scores") as keep:
-        return _score(_tokens(docs, model), model, keep)
+        tokens = _tokens(docs, model.vocabulary)
+        *histories, longest = model.tables
+        highest = _ask(tokens, longest, len(model.tables), model.vocabulary.n_parts, _UNSEEN[:1])
+        return _score(tokens, highest, histories, model.discounts, model.vocabulary.n_parts, keep)
 
 
 def fit_and_score(
@@ -143,46 +161,78 @@ def fit_and_score(
 ) -> DataFrame:
     """:func:`score_texts` of all ``docs`` under :func:`fit_katz` of those for which ``trains`` is true.
 
-    Each text is tokenised only once, and the model is not kept.
+    Each text is tokenised once and sends its longest n-grams once. The model is not kept.
     """
-    trains = F.coalesce(trains, F.lit(False))
-    with workspace(docs.sparkSession, "katz-scores") as keep:
-        with workspace(docs.sparkSession, "katz-model") as keep_model:
-            model, seen = _fit(docs.where(trains), order, max_discounted, block_bytes, keep_model, keep_model)
-        unseen = _tokens(docs.where(~trains), model).withColumn("block", -1 - F.col("block"))
-        return _score(seen.unionByName(unseen), model, keep)
-
-
-def _fit(
-    docs: DataFrame, order: int, max_discounted: int, block_bytes: int, keep: Keep, keep_tokens: Keep | None = None
-) -> tuple[KatzModel, DataFrame]:
-    """The model, and the blocks of tokens that it has learned from."""
-    if order < 1 or max_discounted < 1:
-        raise ValueError("order and max_discounted must be positive")
-    spark = docs.sparkSession
-    with workspace(spark, "counts") as keep_counts:
-        with workspace(spark, "tokens") as keep_briefly:
-            words = _word_blocks(docs, block_bytes)
-            vocabulary, n_parts = keep(_vocabulary(words)), words.n_parts
-            tokens = _encode(words, vocabulary, n_parts, keep_tokens or keep_briefly)
-        counts = [keep_counts(_count(tokens, n, n_parts)) for n in range(1, order)]
-        counts.append(keep(_count(tokens, order, n_parts)))
-    discounts = _good_turing(counts, max_discounted)
-    histories = [_with_backoff_masses(counts, discounts, n, words, keep) for n in range(1, order)]
-    return KatzModel(vocabulary, [*histories, counts[-1]], discounts, n_parts, block_bytes), tokens
-
-
-def _tokens(docs: DataFrame, model: KatzModel) -> DataFrame:
-    with workspace(docs.sparkSession, "tokens") as keep:
-        return _encode(_word_blocks(docs, model.block_bytes), model.vocabulary, model.n_parts, keep)
+    spark, trains = docs.sparkSession, F.coalesce(trains, F.lit(False))
+    with workspace(spark, "katz-scores") as keep, workspace(spark, "model") as keep_model:
+        vocabulary, seen = _learn_words(docs.where(trains), block_bytes, keep_model)
+        unseen = _tokens(docs.where(~trains), vocabulary).withColumn("block", -1 - F.col("block"))
+        tokens, n_parts = seen.unionByName(unseen).withColumn("trains", F.col("block") >= 0), vocabulary.n_parts
+        with OwnFolder(spark, new_folder(spark, "longest")) as folder:
+            longest, answers = _count(tokens, order, n_parts, lambda rows: write_table(rows, folder.path))
+            highest = keep_model(answers.withColumn("n", F.lit(order)))
+            histories, discounts = _lower_orders(longest, order, vocabulary, max_discounted, keep_model, folder.remove)
+        return _score(tokens, highest, histories, discounts, n_parts, keep)
+
+
+def _count(tokens: DataFrame, order: int, n_parts: int, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """The table of the longest n-grams in the blocks that say ``trains``, and every block's answers from it."""
+    if order < 1:
+        raise ValueError("order must be positive")
 
-
-def _score(tokens: DataFrame, model: KatzModel, keep: Keep) -> DataFrame:
-    # The highest order has the largest table but only brief answers, so it is asked once for all waves.
-    highest, n_blocks, scores = _ask(tokens, model, len(model.tables)), tokens.count(), []
-    for wave in zip(_waves(tokens, "block", n_blocks), _waves(highest, "block", n_blocks)):
+    def send(block: Block) -> pa.Table:
+        keys = _ngrams(block, order, n_parts)
+        counts = keys.counts() if order > 1 else keys.sums(unpack(block["words"])[1])
+        return keys.parcels(block["block"], counts * block["trains"])
+
+    return tally(each_block(tokens.drop("ids"), send, PARCELS), order, n_parts, keep)
+
+
+def _lower_orders(
+    longest: DataFrame,
+    order: int,
+    vocabulary: Vocabulary,
+    max_discounted: int,
+    keep: Keep,
+    release_longest: Callable[[], None] = lambda: None,
+) -> tuple[list[DataFrame], list[GoodTuring]]:
+    """The tables below ``longest``, which is released as soon as it is used up, and the discounts of all orders."""
+    spark, n_parts, n_blocks = longest.sparkSession, vocabulary.n_parts, vocabulary.n_blocks
+
+    def send_suffixes(part: Block) -> pa.Table:
+        _, *suffix, count = unpack(part["data"])
+        keys = Keys(suffix, n_parts)
+        return keys.parcels(part["block"], keys.sums(count))
+
+    tables, discounts, longer = [], [_good_turing(longest, max_discounted)], longest
+    for n in range(order - 1, 0, -1):
+        with workspace(spark, "counts") as keep_counts:
+            histories, suffix_counts = tally(each_block(longer, send_suffixes, PARCELS), n, n_parts, keep_counts)
+            discounts.insert(0, _good_turing(histories, max_discounted))
+            masses = union_all(
+                materialize(relay_sums(_backoff_masses(*wave, *discounts[:2], n_parts), n, n_parts), "masses").read()
+                for wave in zip(_waves(longer, "block", n_blocks), _waves(suffix_counts, "block", n_blocks))
+            )
+            release_longest()
+            tables.insert(0, _with_masses(histories, masses, n, n_blocks, keep))
+            longer = histories
+    return tables, discounts
+
+
+def _score(
+    tokens: DataFrame,
+    highest: DataFrame,
+    histories: Sequence[DataFrame],
+    discounts: Sequence[GoodTuring],
+    n_parts: int,
+    keep: Keep,
+) -> DataFrame:
+    """The ``highest`` order has the largest table but only brief answers, so it has been asked once for all waves."""
+    n_blocks, scores = tokens.count(), []
+    for blocks, own_highest in zip(_waves(tokens, "block", n_blocks), _waves(highest, "block", n_blocks)):
         with scratch_scope(tokens.sparkSession):
-            scores.append(keep(_score_blocks(*wave, model)))
+            lower = [_ask(blocks, table, n, n_parts) for n, table in enumerate(histories, start=1)]
+            scores.append(keep(_score_blocks(blocks, union_all([*lower, own_highest]), discounts, n_parts)))
     return union_all(scores)
 
 
@@ -191,8 +241,7 @@ def _waves(rows: DataFrame, number: str, n_blocks: int) -> list[DataFrame]:
     return [rows.where(F.pmod(F.xxhash64(number), F.lit(n_waves)) == wave) for wave in range(n_waves)]
 
 
-def _score_blocks(tokens: DataFrame, highest: DataFrame, model: KatzModel) -> DataFrame:
-    n_parts, discounts = model.n_parts, model.discounts
+def _score_blocks(tokens: DataFrame, answers: DataFrame, discounts: Sequence[GoodTuring], n_parts: int) -> DataFrame:
     orders, unigrams = range(1, len(discounts) + 1), discounts[0]
 
     def score(block: Block, replies: pa.Table) -> pa.Table:
@@ -220,7 +269,6 @@ def _score_blocks(tokens: DataFrame, highest: DataFrame, model: KatzModel) -> Da
             }
         )
 
-    answers = union_all([highest, *(_ask(tokens, model, n) for n in orders[:-1])])
     id_type = tokens.schema["ids"].dataType.elementType.simpleString()
     schema = f"doc_id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return with_answers(tokens, answers, score, schema)
@@ -242,7 +290,8 @@ def _back_off(
     # A token's history ends at the token before it. A block ends in an end marker, so it wraps around.
     seen, freed, covered = (np.roll(column, 1) for column in found[n - 2])
     total = seen + (freed == 0)
-    applies = (seen > 0) & _has_history(lengths, n)
+    applies = seen > 0
+    applies[_too_early(lengths, n)] = False
     weight = np.where(freed == 0, _WHOLE, freed) / total / (_WHOLE - covered * applies / shorter_total)
     own = np.where(counts > 0, discount.discounted(counts) / total, weight * shorter)
     return np.where(applies, own, shorter), total
@@ -252,7 +301,20 @@ def _word_blocks(docs: DataFrame, block_bytes: int) -> WordBlocks:
     return word_blocks(docs.select(F.col("doc_id").alias("id"), "text"), pc.ascii_lower, block_bytes)
 
 
-def _vocabulary(words: WordBlocks) -> DataFrame:
+def _learn_words(docs: DataFrame, block_bytes: int, keep: Keep) -> tuple[Vocabulary, DataFrame]:
+    """The vocabulary of the texts, and their blocks in its ids."""
+    with workspace(docs.sparkSession, "tokens") as keep_tokens:
+        words = _word_blocks(docs, block_bytes)
+        vocabulary = Vocabulary(keep(_word_ids(words)), words.n_parts, words.n_blocks, block_bytes)
+        return vocabulary, keep_tokens(_encode(words, vocabulary))
+
+
+def _tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    with workspace(docs.sparkSession, "tokens") as keep:
+        return keep(_encode(_word_blocks(docs, vocabulary.block_bytes), vocabulary))
+
+
+def _word_ids(words: WordBlocks) -> DataFrame:
     """Ids from 1. Frequent words get small ones, which pack into few bytes."""
     n_parts = words.n_parts
 
@@ -268,8 +330,9 @@ def _vocabulary(words: WordBlocks) -> DataFrame:
     return add_up(each_block(words.rows.select("block", "words"), send, PARCELS), 1, n_parts, number)
 
 
-def _encode(words: WordBlocks, vocabulary: DataFrame, n_parts: int, keep: Keep) -> DataFrame:
+def _encode(words: WordBlocks, vocabulary: Vocabulary) -> DataFrame:
     """The blocks with the hash of each of their ``words`` replaced by its id in the vocabulary, or 0."""
+    n_parts = vocabulary.n_parts
 
     def keys_of(block: Block) -> Keys:
         return Keys(unpack(block["words"])[:1], n_parts)
@@ -280,105 +343,83 @@ def _encode(words: WordBlocks, vocabulary: DataFrame, n_parts: int, keep: Keep)
         return pa.table({name: [cell] for name, cell in block.items()} | {"ids": texts, "words": [numbered]})
 
     asked = each_block(words.rows.select("block", "words"), lambda row: keys_of(row).parcels(row["block"]), PARCELS)
-    answers, schema = look_up(asked, vocabulary, (0,), n_parts), words.rows.schema.toDDL()
-    waves = zip(*(_waves(rows, "block", words.n_blocks) for rows in (words.rows, answers)))
-    return union_all(keep(with_answers(*wave, rewrite, schema)) for wave in waves)
+    return with_answers(words.rows, look_up(asked, vocabulary.table, (0,), n_parts), rewrite, words.rows.schema.toDDL())
 
 
 def _ngrams(block: Block, n: int, n_parts: int) -> Keys:
-    """The keys of the block's distinct words if n is 1, and otherwise of each token that ends an n-gram."""
+    """The keys of the block's distinct words if n is 1, and otherwise of the n-gram that ends at each token."""
     ids, _ = unpack(block["words"])
     if n == 1:
         return Keys([ids], n_parts)
     (places,), (lengths,) = unpack(block["data"]), unpack(block["lengths"])
-    ends, padded = _has_history(lengths, n), ids[np.concatenate([np.full(n - 1, places[-1]), places])]
-    return Keys([padded[start : start + len(places)][ends] for start in range(n)], n_parts)
-
+    columns = [ids.take(places)]
+    for back in range(1, n):
+        columns.insert(0, np.roll(columns[-1], back))
+        columns[0][_too_early(lengths, back + 1)] = 0
+    return Keys(columns, n_parts)
 
-def _needed_for(tokens: DataFrame, n: int) -> DataFrame:
-    return tokens.select("block", "words", *(["data", "lengths"] if n > 1 else []))
 
-
-def _has_history(lengths: np.ndarray, n: int) -> np.ndarray:
-    """Which tokens have n - 1 before them in their text, counting the end marker of the previous text."""
-    deep_enough = np.ones(lengths.sum(), bool)
+def _too_early(lengths: np.ndarray, n: int) -> np.ndarray:
+    """The tokens that have fewer than n - 1 before them in their text, counting the end marker of the previous text."""
     n_shallow = lengths.clip(max=max(n - 2, 0))
-    deep_enough[np.repeat(np.cumsum(lengths) - lengths, n_shallow) + places_in(n_shallow)] = False
-    return deep_enough
-
+    return np.repeat(np.cumsum(lengths) - lengths, n_shallow) + places_in(n_shallow)
 
-def _count(tokens: DataFrame, n: int, n_parts: int) -> DataFrame:
-    def send(block: Block) -> pa.Table:
-        keys = _ngrams(block, n, n_parts)
-        return keys.parcels(block["block"], keys.counts() if n > 1 else keys.sums(unpack(block["words"])[1]))
 
-    return add_up(each_block(_needed_for(tokens, n), send, PARCELS), n, n_parts)
+def _good_turing(counts: DataFrame, max_discounted: int) -> GoodTuring:
+    if max_discounted < 1:
+        raise ValueError("max_discounted must be positive")
 
+    def count_counts(part: Block) -> pa.Table:
+        first, *_, values = unpack(part["data"])
+        unpadded = values * (first > 0)
+        capped = np.minimum(unpadded, max_discounted + 2)
+        n_grams, n_tokens = np.bincount(capped), np.bincount(capped, unpadded).astype(np.int64)
+        return pa.table({"r": np.arange(len(n_grams)), "n_grams": n_grams, "n_tokens": n_tokens})[1:]
 
-def _good_turing(counts: Sequence[DataFrame], max_discounted: int) -> list[GoodTuring]:
-    def tally(part: Block) -> pa.Table:
-        values = unpack(part["data"])[-1]
-        capped = np.minimum(values, max_discounted + 2)
-        n_grams, n_tokens = np.bincount(capped), np.bincount(capped, values).astype(np.int64)
-        return pa.table({"r": np.arange(len(n_grams)), "n_grams": n_grams, "n_tokens": n_tokens})
+    tallies = each_block(counts, count_counts, "r long, n_grams long, n_tokens long")
+    rows = tallies.groupBy("r").agg(*(F.sum(name).alias(name) for name in ("n_grams", "n_tokens"))).collect()
+    return GoodTuring.estimate({row.r: row.n_grams for row in rows}, sum(row.n_tokens for row in rows), max_discounted)
 
-    tallies = union_all(
-        each_block(table, tally, "r long, n_grams long, n_tokens long").withColumn("table", F.lit(number))
-        for number, table in enumerate(counts)
-    )
-    rows = tallies.groupBy("table", "r").agg(*(F.sum(name).alias(name) for name in ("n_grams", "n_tokens"))).collect()
-    by_table = ([row for row in rows if row.table == number] for number in range(len(counts)))
-    return [
-        GoodTuring.estimate({row.r: row.n_grams for row in own}, sum(row.n_tokens for row in own), max_discounted)
-        for own in by_table
-    ]
 
-
-def _with_backoff_masses(
-    counts: Sequence[DataFrame], discounts: Sequence[GoodTuring], n: int, words: WordBlocks, keep: Keep
+def _backoff_masses(
+    ngrams: DataFrame, suffix_counts: DataFrame, below: GoodTuring, own: GoodTuring, n_parts: int
 ) -> DataFrame:
-    """The n-grams with their count, and the masses freed and covered by the (n + 1)-grams that continue them."""
-    histories, longer, n_parts = counts[n - 1], counts[n], words.n_parts
-
-    def ask_for_suffixes(part: Block) -> pa.Table:
-        return Keys(unpack(part["data"])[1:-1], n_parts).parcels(part["block"])
+    """Parcels of the histories of ``ngrams``, with no count and the masses that those free and cover."""
 
-    def send_masses(part: Block, replies: pa.Table) -> pa.Table:
+    def send(part: Block, replies: pa.Table) -> pa.Table:
         *ids, count = unpack(part["data"])
-        suffix_count = Keys(ids[1:], n_parts).per_row(*answered(replies))
-        freed, covered = discounts[n].cut(count), _WHOLE * suffix_count - discounts[n - 1].cut(suffix_count)
+        suffix_count = Keys(ids[1:], n_parts).per_row(*answered(replies) or [count])
+        freed, covered = own.cut(count), _WHOLE * suffix_count - below.cut(suffix_count)
         keys = Keys(ids[:-1], n_parts)
-        return keys.parcels(part["block"], *map(keys.sums, (np.zeros_like(count), freed, covered)))
+        return keys.parcels(part["block"], np.zeros_like(keys.columns[0]), keys.sums(freed), keys.sums(covered))
+
+    return with_answers(ngrams, suffix_counts, send, PARCELS)
+
+
+def _with_masses(histories: DataFrame, masses: DataFrame, n: int, n_blocks: int, keep: Keep) -> DataFrame:
+    """The n-grams with their count and their two masses."""
 
     def send_counts(part: Block) -> pa.Table:
         columns = unpack(part["data"])
         nothing = np.zeros_like(columns[0])
         return pa.table({"block": [-1], "part": [part["block"]], "data": [pack([*columns, nothing, nothing], True)]})
 
-    with scratch_scope(longer.sparkSession):
-        suffix_counts = look_up(each_block(longer, ask_for_suffixes, PARCELS), histories, (0,), n_parts)
-        sent = relay_sums(with_answers(longer, suffix_counts, send_masses, PARCELS), n, n_parts)
-        masses = _waves(materialize(sent, "masses").read(), "part", words.n_blocks)
-        return union_all(
-            keep(sum_by_part(parcels.unionByName(each_block(parts, send_counts, PARCELS)), n))
-            for parcels, parts in zip(masses, _waves(histories, "block", words.n_blocks))
-        )
+    return union_all(
+        keep(sum_by_part(parcels.unionByName(each_block(parts, send_counts, PARCELS)), n))
+        for parcels, parts in zip(_waves(masses, "part", n_blocks), _waves(histories, "block", n_blocks))
+    )
 
 
-def _ask(tokens: DataFrame, model: KatzModel, n: int) -> DataFrame:
-    n_parts, defaults = model.n_parts, _UNSEEN[:1] if n == len(model.tables) else _UNSEEN
-    asked = each_block(_needed_for(tokens, n), lambda row: _ngrams(row, n, n_parts).parcels(row["block"]), PARCELS)
-    return look_up(asked, model.tables[n - 1], defaults, n_parts).withColumn("n", F.lit(n))
+def _ask(tokens: DataFrame, table: DataFrame, n: int, n_parts: int, unseen: tuple[int, ...] = _UNSEEN) -> DataFrame:
+    needed = tokens.select("block", "words", *(["data", "lengths"] if n > 1 else []))
+    asked = each_block(needed, lambda block: _ngrams(block, n, n_parts).parcels(block["block"]), PARCELS)
+    return look_up(asked, table, unseen, n_parts).withColumn("n", F.lit(n))
 
 
 def _per_token(block: Block, n: int, replies: pa.Table, n_parts: int) -> Columns:
     """The model's entry for the n-gram that ends at each token; zeros where there is none."""
-    keys, found = _ngrams(block, n, n_parts), answered(replies) or [np.empty(0, np.int64) for _ in _UNSEEN]
+    keys = _ngrams(block, n, n_parts)
+    own_key = keys.per_row(np.arange(len(keys.columns[0])))
     if n == 1:
-        (places,) = unpack(block["data"])
-        return [keys.per_row(values)[places] for values in found]
-    ends = _has_history(*unpack(block["lengths"]), n)
-    # The key after the last stands for "no n-gram".
-    own_key = np.full(len(ends), len(found[0]))
-    own_key[ends] = keys.per_row(np.arange(len(found[0])))
-    return [np.append(values, 0)[own_key] for values in found]
+        own_key = own_key.take(*unpack(block["data"]))
+    return [values.take(own_key) for values in answered(replies)]
