@@ -1,8 +1,8 @@
 """Made-up pages with known main text, from which the default block classifier learns.
 
-Each is assembled from the usual parts of a page, in one of three styles of markup: semantic
-elements, telling class names, or anonymous boxes. The words are filler, since the classifier only
-counts them.
+Each is assembled from the usual parts of a page, in one of four styles of markup: semantic elements,
+telling class names, anonymous boxes, or a mixture in which names also mislead. The words are filler,
+since the classifier only counts them.
 """
 
 from __future__ import annotations
@@ -24,10 +24,13 @@ _PARTS = {
     "sidebar": ("aside", "sidebar"),
     "footer": ("footer", "footer"),
 }
-_STYLES = ("elements", "classes", "anonymous")
+_STYLES = ("elements", "classes", "anonymous", "misleading")
+# Names that sound like furniture: for a box around the whole article, and for a section of it.
+_WRAPPERS = ("sidebar-right", "page-with-menu", "below-header", "search-result")
+_SECTIONS = ("social-effects", "discussion", "related-studies", "consent")
 
 
-def example_pages(n_pages: int = 450, seed: int = 0) -> Iterator[tuple[str, str]]:
+def example_pages(n_pages: int = 2000, seed: int = 0) -> Iterator[tuple[str, str]]:
     """Pairs of a page and its main text."""
     for number, style in zip(range(n_pages), itertools.cycle(_STYLES)):
         writer = _PageWriter(style, random.Random(f"{seed} {number}"))
@@ -39,25 +42,40 @@ class _PageWriter:
         self.style, self.dice = style, dice
         self.main_text: list[str] = []
         # Only markup can set a very brief article apart, so the anonymous pages have none.
-        is_brief = style != "anonymous" and dice.random() < 0.4
+        is_brief = style in ("elements", "classes") and dice.random() < 0.4
         self._paragraph_sizes = [(1, 3), (1, 10)] if is_brief else [(1, 6), (5, 30), (20, 70), (40, 160)]
         self._fillers = (f"w{number}" for number in itertools.count())
 
     def page(self) -> str:
+        layout = self.dice.random()
+        if layout < 0.04:
+            return self._kept(1, 300)
+        if layout < 0.14 and self.style == "elements":
+            return self._part("menu", self._links(1, 2)) + self._part("footer", self._remark())
+        article = self._part("article", self._article())
+        if layout > 0.9:
+            return self._wrapped(article)
         top = self._maybe(self._part("header", f"<div>{self._words(1, 8)}</div>"))
         top += self._part("menu", self._links(1, 2))
         top += self._maybe(self._part("notice", f"<p>{self._words(8, 30)} {self._link(1, 3)}</p>"))
-        main = self._maybe(self._advert()) + self._part("article", self._article())
+        main = self._maybe(self._advert()) + article
         main += self._maybe(self._part("related", f"<h3>{self._words(1, 3)}</h3>{self._links(4, 10)}"))
         main += self._maybe(self._part("comments", self._comments()))
-        side = f"<h3>{self._words(1, 3)}</h3>{self._maybe(f'<p>{self._words(6, 40)}</p>')}{self._links(1, 6)}"
-        foot = f"<p>{self._words(4, 25)}</p>{self._maybe(self._links(1, 3))}"
+        side = map(self._maybe, [f"<h3>{self._words(1, 3)}</h3>", f"<p>{self._remark()}</p>", self._links(1, 6)])
+        foot = f"<p>{self._remark()}</p>{self._maybe(self._links(1, 3))}"
         middle = self._part("main", main) if self.dice.random() < 0.5 else main
-        middle += self._maybe(self._part("sidebar", side))
+        middle = self._wrapped(middle + self._part("sidebar", "".join(side)))
         return f"<html><body>{top}{middle}{self._maybe(self._advert())}{self._part('footer', foot)}</body></html>"
 
+    def _wrapped(self, content: str) -> str:
+        name = self._maybe(self.dice.choice(_WRAPPERS)) if self.style == "misleading" else ""
+        return f'<div class="{name}">{content}</div>'
+
     def _article(self) -> str:
-        parts = [f"<h1>{self._kept(1, 14)}</h1>"]
+        title = self.dice.choice(["h1", "h1", "h2"])
+        parts = [f"<{title}>{self._kept(1, 14)}</{title}>"]
+        if self.dice.random() < 0.2:
+            parts = ["<div>", *parts, "</div>"]
         paragraph = "div" if self.dice.random() < 0.15 else "p"
         for _ in range(self.dice.choice([1, 2, 4, 6, 9, 14])):
             parts.append(f"<{paragraph}>{self._paragraph()}</{paragraph}>")
@@ -70,6 +88,12 @@ class _PageWriter:
                 parts.append(self._part("advert", self._words(3, 20)))
             elif extra < 0.3:
                 parts.append(f"<div>{self._links(1, 8)}</div>")
+        if self.style == "misleading":
+            for name in self.dice.sample(_SECTIONS, self.dice.randint(0, 2)):
+                parts.append(f'<section id="{self._maybe(name)}"><h2>{self._kept(1, 4)}</h2>')
+                parts += [*(f"<p>{self._paragraph()}</p>" for _ in range(self.dice.randint(1, 3))), "</section>"]
+            tail = self.dice.choice([self._comments(), self._links(1, 8), self._words(1, 4), "", ""])
+            parts.append(f'<div class="{self.dice.choice(_SECTIONS)}">{tail}</div>')
         return "".join(parts)
 
     def _paragraph(self) -> str:
@@ -79,18 +103,25 @@ class _PageWriter:
 
     def _comments(self) -> str:
         bylines = (f"{self._link(1, 2)} {self._words(1, 4)}" for _ in range(self.dice.randint(1, 5)))
-        comments = (f"<div><div>{byline}</div><p>{self._words(3, 60)}</p></div>" for byline in bylines)
+        box = "article" if self.style == "elements" and self.dice.random() < 0.5 else "div"
+        comments = (f"<{box}><div>{byline}</div><p>{self._remark()}</p></{box}>" for byline in bylines)
+        if self.style in ("elements", "classes") and self.dice.random() < 0.4:
+            return f"<{box}><p>{self._remark()}</p></{box}>"
         return f"<h3>{self._words(1, 3)}</h3>{''.join(comments)}"
 
+    def _remark(self) -> str:
+        return self._words(3, self.dice.choice([20, 40, 150]))
+
     def _advert(self) -> str:
-        content = f"{self._words(3, 25)} {self._maybe(self._link(1, 4))}"
+        content = f"{self._words(1, self.dice.choice([25, 80]))} {self._maybe(self._link(1, 4))}"
         return self._part("advert", content) if self.dice.random() < 0.6 else f"<div>{content}</div>"
 
     def _part(self, part: str, content: str) -> str:
         element, class_name = _PARTS[part]
-        if self.style == "elements" and element:
+        style = self.dice.choice(_STYLES) if self.style == "misleading" else self.style
+        if style == "elements" and element:
             return f"<{element}>{content}</{element}>"
-        return f'<div class="{"box" if self.style == "anonymous" else class_name}">{content}</div>'
+        return f'<div class="{"box" if style == "anonymous" else class_name}">{content}</div>'
 
     def _links(self, fewest: int, most: int) -> str:
         return f"<ul>{''.join(f'<li>{self._link(fewest, most)}</li>' for _ in range(self.dice.randint(2, 6)))}</ul>"

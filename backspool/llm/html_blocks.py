@@ -7,6 +7,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 # Elements that do not interrupt a line of text; any other starts and ends a block.
@@ -29,17 +30,20 @@ _PROSE = frozenset("p blockquote pre li dd dt td th caption figcaption".split())
 _WITHIN_CONTAINER = _HEADINGS | _PROSE | frozenset("ul ol dl table thead tbody tfoot tr figure hgroup".split())
 
 # Elements, and words of class, id and role attributes, by which pages mark their furniture and their article.
-_FURNITURE_TAGS = frozenset("nav aside footer header form menu dialog".split())
+_FURNITURE_TAGS = frozenset("nav aside footer header menu dialog".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads adv advert adverts advertisement advertising sponsor sponsored promo banner masthead header footer
-    contentinfo nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar search sidebar aside
-    complementary widget related recommended share sharing social cookie cookies consent gdpr notice alert modal
-    popup dialog newsletter subscribe signup login copyright disclaimer comment comments reply replies
-    discussion""".split()
+    """ad ads adv advert adverts advertisement sponsor sponsored promo banner masthead header footer contentinfo
+    nav navbar menu breadcrumb breadcrumbs pagination pager toolbar sidebar aside complementary widget cookie
+    gdpr modal popup dialog newsletter subscribe signup login comment comments reply replies""".split()
+)
+# These name furniture just as often as a section of an article.
+_DOUBTFUL_WORDS = frozenset(
+    """advertising navigation search related recommended share sharing social cookies consent notice alert
+    copyright disclaimer discussion""".split()
 )
 _ARTICLE_WORDS = frozenset("article post entry story".split())
 _MAIN_WORDS = frozenset("main content".split())
-_TELLING_TAGS = _UNSEEN | _FURNITURE_TAGS | {"article", "main"}
+_TELLING_TAGS = _UNSEEN | _FURNITURE_TAGS | {"article", "main", "form"}
 _TELLING_ATTRIBUTE = re.compile("class|id|role|style|hidden", re.IGNORECASE)
 
 _MARKUP = re.compile(
@@ -59,32 +63,52 @@ _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Region(enum.IntEnum):
-    """What the enclosing elements say about a block."""
+    """The best that an enclosing element claims to be."""
 
-    UNSEEN = -2
-    FURNITURE = -1
+    UNSEEN = -1
     UNMARKED = 0
     MAIN = 1
     ARTICLE = 2
 
 
+class Evidence(enum.IntEnum):
+    """How clearly an element claims to be furniture."""
+
+    NONE = 0
+    DOUBTFUL_NAME = 1
+    NAME = 2
+    TAG = 3
+
+
+@dataclass(frozen=True, eq=False)
+class Hint:
+    """An element that claims to be furniture, within the next such one. It may just as well wrap the article."""
+
+    evidence: Evidence = Evidence.NONE
+    within: Hint | None = None
+
+
 class TextBlock(NamedTuple):
-    """``container`` numbers the nearest enclosing element that is more than a paragraph, list or table."""
+    """``container`` numbers the nearest enclosing element that is more than a paragraph, list or table.
+
+    ``heading`` is 6 for an h1, down to 1 for an h6, and 0 for any other block.
+    """
 
     text: str
     n_words: int
     link_density: float
     region: Region
-    is_heading: bool
+    hint: Hint
+    heading: int
     is_prose: bool
     container: int
 
 
 class _Element(NamedTuple):
     name: str
-    attributes: str
     block: str
     region: Region
+    hint: Hint
     in_link: bool
     container: int
 
@@ -110,7 +134,8 @@ def _block(words: list[str], pieces: list[tuple[str, _Element]]) -> TextBlock:
         n_words=len(words),
         link_density=min(n_linked / len(words), 1),
         region=element.region,
-        is_heading=element.block in _HEADINGS,
+        hint=element.hint,
+        heading=7 - int(element.block[1]) if element.block in _HEADINGS else 0,
         is_prose=element.block in _PROSE,
         container=element.container,
     )
@@ -145,9 +170,8 @@ class _OpenElements:
     """The elements around the current position, with the end tags that browsers would imply."""
 
     def __init__(self) -> None:
-        self.stack = [_Element("", "", "", Region.UNMARKED, False, -1)]
+        self.stack = [_Element("", "", Region.UNMARKED, Hint(), False, -1)]
         self._n_open: Counter[str] = Counter()
-        self._titled = False
 
     def open(self, name: str, attributes: str, position: int) -> None:
         is_block = name not in _INLINE and name not in _UNSEEN
@@ -155,13 +179,12 @@ class _OpenElements:
             self.close(self.stack[-1].block)
         if name in _VOID or attributes == "/" or attributes.endswith(('"/', "'/", " /")):
             return
-        if name == "h1" and not self._titled and (self._n_open["article"] or self._n_open["form"]):
-            self._pardon_wrappers()
         parent = self.stack[-1]
         in_link = parent.in_link or (name == "a" and "href" in attributes.lower())
         container = position if is_block and name not in _WITHIN_CONTAINER else parent.container
-        region = _region(parent.region, name, attributes)
-        self.stack.append(_Element(name, attributes, name if is_block else parent.block, region, in_link, container))
+        region, evidence = _claims(parent.region, name, attributes)
+        hint = Hint(evidence, parent.hint) if evidence else parent.hint
+        self.stack.append(_Element(name, name if is_block else parent.block, region, hint, in_link, container))
         self._n_open[name] += 1
 
     def close(self, name: str) -> None:
@@ -173,33 +196,25 @@ class _OpenElements:
             closed = self.stack.pop().name
             self._n_open[closed] -= 1
 
-    def _pardon_wrappers(self) -> None:
-        """What encloses the title of an article is layout, whatever it calls itself; so is a form around a title."""
-        self._titled, region = True, Region.UNMARKED
-        for depth, element in enumerate(self.stack):
-            if element.region != Region.UNSEEN:
-                region = max(region, _region(region, element.name, element.attributes))
-                self.stack[depth] = element._replace(region=region)
-
 
-def _region(around: Region, name: str, attributes: str) -> Region:
+def _claims(around: Region, name: str, attributes: str) -> tuple[Region, Evidence]:
     if name not in _TELLING_TAGS and not _TELLING_ATTRIBUTE.search(attributes):
-        return around
+        return around, Evidence.NONE
     values = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
     hidden = "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", ""))
     if around == Region.UNSEEN or name in _UNSEEN or hidden:
-        return Region.UNSEEN
-    if name in ("html", "body"):
-        return around
-    names = " ".join(values[key] for key in ("class", "id", "role") if key in values)
+        return Region.UNSEEN, Evidence.NONE
+    names = "" if name in ("html", "body", "main") else " ".join(values.get(key, "") for key in ("class", "id", "role"))
     words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))}
     if around == Region.ARTICLE:
         # The header of an article holds its title.
         name, words = "div" if name == "header" else name, words - {"header"}
-    if name == "main":
-        return max(around, Region.MAIN)
-    if around == Region.FURNITURE or name in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
-        return Region.FURNITURE
+    if name in _FURNITURE_TAGS:
+        return around, Evidence.TAG
+    if name == "form" or words & _FURNITURE_WORDS:
+        return around, Evidence.NAME
+    if words & _DOUBTFUL_WORDS:
+        return around, Evidence.DOUBTFUL_NAME
     if name == "article" or words & _ARTICLE_WORDS:
-        return Region.ARTICLE
-    return max(around, Region.MAIN) if words & _MAIN_WORDS else around
+        return Region.ARTICLE, Evidence.NONE
+    return max(around, Region.MAIN) if name == "main" or words & _MAIN_WORDS else around, Evidence.NONE

@@ -3,12 +3,14 @@
 A page is a flat sequence of text blocks. A decision tree keeps or drops each block by its own word
 count and link density and those of its two neighbours. Since these cannot tell a one-word paragraph
 from an advert, or an article from a long comment, the tree also sees a few facts about the
-elements around the block.
+elements around the block. None of those is a rule: it learns from pages whose markup is as often
+absent or misleading as telling.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -20,49 +22,66 @@ from pyspark.sql import functions as F
 from backspool.llm.arrays import sized_slices
 from backspool.llm.decision_tree import Tree, grow_tree
 from backspool.llm.example_pages import example_pages
-from backspool.llm.html_blocks import Region, TextBlock, text_blocks
+from backspool.llm.html_blocks import TextBlock, text_blocks
 
-FEATURES = (
+SHALLOW_FEATURES = (
     "n_words",
     "link_density",
     "previous_n_words",
     "previous_link_density",
     "next_n_words",
     "next_link_density",
-    "is_heading",
+)
+FEATURES = (
+    *SHALLOW_FEATURES,
+    "heading",
     "is_prose",
-    # What the enclosing elements call the block, and how far that falls short of the best on the page.
-    "region",
+    # How clearly the nearest element says "furniture", and whether that also holds the page's lead block.
+    "hint",
+    "hint_holds_lead",
+    # How far the enclosing elements' claim to be the article falls short of those around the lead block.
     "region_shortfall",
-    # The unlinked words of the block's container, as a share of the page's fullest container.
+    "region",
+    # The unlinked words of the block's container, against those of the lead block's.
     "container_share",
     "container_link_density",
+    "in_lead_container",
 )
 
 _SLICE_BYTES = 2 << 20
 
 
 def block_features(blocks: Sequence[TextBlock]) -> list[tuple[float, ...]]:
-    """The values of :data:`FEATURES` for each block of one page."""
+    """The values of :data:`FEATURES` for each block of one page. Its **lead block** is the most prominent one."""
     n_words, n_unlinked = Counter(), Counter()
     for block in blocks:
         n_words[block.container] += block.n_words
         n_unlinked[block.container] += block.n_words * (1 - block.link_density)
-    eligible = [block for block in blocks if block.region != Region.FURNITURE and block.link_density < 1]
-    best_region = max((block.region for block in eligible), default=Region.UNMARKED)
-    fullest = max((n_unlinked[block.container] for block in eligible), default=1)
+
+    def prominence(block: TextBlock) -> float:
+        title = max(block.heading - 4, 0) if block.link_density < 1 else 0
+        return math.log10(n_unlinked[block.container] + 1e-9) + title + block.region - 0.75 * block.hint.evidence
+
+    lead, around_lead = max(blocks, key=prominence, default=None), set()
+    hint = lead and lead.hint
+    while hint is not None:
+        around_lead.add(hint)
+        hint = hint.within
     shallow = [(0, 0.0), *((block.n_words, block.link_density) for block in blocks), (0, 0.0)]
     return [
         (
             *own,
             *previous,
             *following,
-            block.is_heading,
+            block.heading,
             block.is_prose,
+            block.hint.evidence,
+            block.hint in around_lead,
+            lead.region - block.region,
             block.region,
-            best_region - block.region,
-            n_unlinked[block.container] / fullest,
+            n_unlinked[block.container] / max(n_unlinked[lead.container], 1),
             1 - n_unlinked[block.container] / n_words[block.container],
+            block.container == lead.container,
         )
         for block, previous, own, following in zip(blocks, shallow, shallow[1:], shallow[2:])
     ]
@@ -83,7 +102,7 @@ def label_blocks(pages: DataFrame) -> DataFrame:
 
 
 def fit_block_classifier(
-    labelled: DataFrame, *, max_rows: int = 100_000, max_depth: int = 8, min_leaf: int = 8
+    labelled: DataFrame, *, max_rows: int = 100_000, max_depth: int = 10, min_leaf: int = 8
 ) -> Tree:
     """Grow a tree from a table like that of :func:`label_blocks`, of which at most ``max_rows`` go to the driver."""
     rows = labelled.select(*FEATURES, "is_main").dropna()

@@ -12,7 +12,7 @@ from backspool.llm import jobs
 from backspool.llm.decision_tree import Leaf, grow_tree
 from backspool.llm.example_pages import example_pages
 from backspool.llm.html_blocks import text_blocks
-from backspool.llm.main_text import default_block_classifier, extract_main_text
+from backspool.llm.main_text import SHALLOW_FEATURES, block_features, default_block_classifier, extract_main_text
 from tests.builders import table, values
 from tests.llm.texts import LONG_TEXT, prose
 
@@ -74,27 +74,67 @@ def test_only_the_article_stays_in_any_style_of_markup(spark, classifier):
     assert extracted(spark, classifier, pages) == [STORY_TEXT] * 4
 
 
+def test_names_that_only_sound_like_furniture_cost_no_text(spark, classifier):
+    sections = f'<section id="discussion"><h2>Talk</h2><p>{REMARK}</section><section id="related-work"><p>{FIRST}'
+    pages = {
+        f'<div class="content-sidebar-wrap"><div class="post">{STORY}</div><div class=sidebar><p>{REMARK}': STORY_TEXT,
+        f'<div class="layout-sidebar"><article>{STORY.replace("h1", "h2")}</article></div>': STORY_TEXT,
+        f"<article>{STORY}{sections}</section></article>": f"{STORY_TEXT}\nTalk\n{REMARK}\n{FIRST}",
+        f"<article><header>{STORY.replace('</h1>', '</h1></header><div class=entry>')}</div></article>": STORY_TEXT,
+        f"<div>{STORY}</div><div id=comments><article><p>{REMARK}</article></div>": STORY_TEXT,
+    }
+    assert extracted(spark, classifier, list(pages)) == list(pages.values())
+
+
+def test_a_block_is_described_by_its_own_and_its_neighbours_words_and_links():
+    blocks = text_blocks("<li><a href=x>one two</a><p>one <a href=y>two</a> three four</p><div>one</div>")
+    assert [row[: len(SHALLOW_FEATURES)] for row in block_features(blocks)] == [
+        (2, 1, 0, 0, 4, 0.25),
+        (4, 0.25, 2, 1, 1, 0),
+        (1, 0, 4, 0.25, 0, 0),
+    ]
+
+
 def test_odd_pages(spark, classifier):
     pages = [None, "", "<html></html>", f"<nav>{MENU}</nav><footer>{FIRST}</footer>", LONG_TEXT, LONG_TEXT]
     assert extracted(spark, classifier, pages) == ["", "", "", "", LONG_TEXT, LONG_TEXT]
     assert extracted(spark, classifier, []) == []
 
 
-def test_held_out_accuracy(spark, classifier):
-    pages, texts = zip(*example_pages(90, seed=1))
-    pairs = [(set(found.split()), set(text.split())) for found, text in zip(extracted(spark, classifier, pages), texts)]
-    assert sum(len(found & wanted) for found, wanted in pairs) > 0.93 * sum(
-        len(found | wanted) for found, wanted in pairs
-    )
+def anonymous(page: str) -> str:
+    """The page without class names and ids, and with its semantic elements turned into plain boxes."""
+    boxed = re.sub("<(/?)(?:article|main|nav|aside|header|footer|section)", r"<\1div", page)
+    return re.sub(' (?:class|id)="[^"]*"', "", boxed)
 
 
-def test_the_job_returns_the_article_element_of_every_sample_page(spark, sample_dir):
-    def article(page: str) -> str:
-        blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(
-            filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks))
-        )
+def article(page: str) -> str:
+    blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+    return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+
+
+@pytest.mark.parametrize(("disguise", "least_overlap"), [(str, 0.93), (anonymous, 0.87)])
+def test_held_out_accuracy(spark, classifier, disguise, least_overlap):
+    pages, texts = zip(*example_pages(200, seed=1))
+    found = extracted(spark, classifier, [*map(disguise, pages)])
+    pairs = [(set(got.split()), set(wanted.split())) for got, wanted in zip(found, texts)]
+    assert sum(len(a & b) for a, b in pairs) > least_overlap * sum(len(a | b) for a, b in pairs)
 
+
+def test_without_telling_markup_the_neighbours_matter(classifier):
+    pages = [(text_blocks(anonymous(page)), text.split("\n")) for page, text in example_pages(200, seed=2)]
+    features = np.array([row for blocks, _ in pages for row in block_features(blocks)], float)
+    is_main = np.array([block.text in wanted for blocks, wanted in pages for block in blocks])
+    n_wrong = np.sum(classifier.predict(features) != is_main)
+    features[:, 2 : len(SHALLOW_FEATURES)] = 0
+    assert np.sum(classifier.predict(features) != is_main) > 1.5 * n_wrong
+
+
+def test_the_sample_pages_need_no_telling_markup(spark, classifier, sample_dir):
+    pages = values(spark.read.parquet(f"{sample_dir}/pages.parquet"), "html")
+    assert extracted(spark, classifier, [*map(anonymous, pages)]) == [*map(article, pages)]
+
+
+def test_the_job_returns_the_article_element_of_every_sample_page(spark, sample_dir):
     pages = values(spark.read.parquet(f"{sample_dir}/pages.parquet"), "page_id", "html")
     found = values(jobs.extract_page_texts(spark, sample_dir), "page_id", "text")
     assert found == [(page_id, article(page)) for page_id, page in pages]
