@@ -1,10 +1,11 @@
 """Finding benchmark items in a corpus even with other numbers, names and units, in DataFrame operations alone.
 
 A text's **template** is its words in lower case, with each number, name and unit replaced by a
-placeholder of that type, a **slot**. Windows of the corpus's templates are hash-joined to those of the
-benchmark. Matching windows at one offset between a document and an item form an **alignment**, which
-counts only if its slots are consistent: where the item repeats a value the document must repeat
-one too, and two names may not become one.
+placeholder of that type, a **slot**. A run such as "thirty-two" or "Mary Ann" fills one slot. Windows of
+the corpus's templates are hash-joined to those of the benchmark, and matching windows at one offset
+between a document and an item form an **alignment**. Slots must be consistent, within an alignment and
+across those that are pooled: where the item repeats a value the document must repeat one too, and two
+names may not become one. The spellings of a unit are one value.
 
 Any capitalised word that is not a common word is taken for a name. Since a change of case would
 hide those, the plain lower-case windows are joined as well.
@@ -12,21 +13,36 @@ hide those, the plain lower-case windows are joined as well.
 
 from __future__ import annotations
 
+import functools
+import itertools
+import json
+import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backspool.llm.columns import indices, text_or_empty, unwrapped, wrapped
-from backspool.llm.lexicon import COMMON_WORDS, NUMBER_WORDS, UNIT_WORDS
+from backspool.llm.lexicon import COMMON_WORDS, NAME_LIKE_WORDS, NUMBER_WORDS, UNITS
 from backspool.llm.workspace import workspace
-from backspool.sources.scratch import broadcast_if_small, lookup_table, materialize
+from backspool.sources.parquet import Written
+from backspool.sources.scratch import broadcast_if_small, is_small, lookup_table, materialize
 
+logger = logging.getLogger(__name__)
+
+_LETTER, _DIGITS = r"[\p{L}\p{M}]", r"\p{N}++(?:[.,]\p{N}++){0,8}"
 # A word, a number with its separators, or a currency or percent sign.
-_TOKEN = r"[\p{L}\p{M}]+|\p{N}++(?:[.,]\p{N}++){0,8}|[\p{Sc}%]"
+_TOKEN = rf"{_LETTER}+|{_DIGITS}|[\p{{Sc}}%]"
+_CAPITALISED = r"\p{Lu}\p{M}*\p{Ll}"
 # In a template these stand beside the hashes of ordinary words.
 _NUMBER, _NAME, _UNIT = 1, 2, 3
+# The Bloom filter of a large benchmark has at most so many 64-bit words, and a key sets so many bits in one.
+_MAX_FILTER_WORDS, _FILTER_BITS = 1 << 21, 4
+_MATCH = ("doc", "item", "plain", "item_length")
+_SIDES = ("expected", "found")
 
 
 @dataclass(frozen=True)
@@ -34,8 +50,8 @@ class TemplateMatching:
     """A document holds an item if consistent alignments cover ``min_coverage`` of it, or ``min_tokens`` tokens.
 
     An item shorter than ``window`` is matched whole. A window needs ``min_words`` tokens that are not
-    placeholders, so a table of figures matches only figure for figure, and an item with fewer
-    tokens than that, which any text might hold by chance, matches nothing.
+    placeholders, so a table of figures matches only figure for figure, and an item with fewer tokens than
+    that, which any text might hold by chance, matches nothing; :func:`skipped_items` lists those.
     """
 
     window: int = 8
@@ -44,20 +60,26 @@ class TemplateMatching:
     min_tokens: int = 13
     max_slot_conflicts: int = 0
     number_words: Sequence[str] = NUMBER_WORDS
-    unit_words: Sequence[str] = UNIT_WORDS
-    common_words: Sequence[str] = COMMON_WORDS
+    units: Sequence[Sequence[str]] = UNITS
+    common_words: Sequence[str] = tuple(word for word in COMMON_WORDS if word not in NAME_LIKE_WORDS)
 
     def __post_init__(self) -> None:
         if not 1 <= self.min_words <= self.window:
             raise ValueError("min_words must lie between 1 and window")
 
 
+def skipped_items(benchmark: DataFrame, matching: TemplateMatching = TemplateMatching()) -> DataFrame:
+    """The rows of ``benchmark``, unchanged, that are too short to be searched for. Null texts are among them."""
+    return benchmark.where(F.regexp_count(text_or_empty(), F.lit(_TOKEN)) < matching.min_words)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: TemplateMatching = TemplateMatching()) -> DataFrame:
     """One row per document and benchmark item (``item_id``, ``text``) that it holds.
 
     The columns are ``doc_id``, ``item_id``, ``coverage`` (the share of the item's tokens found),
     ``first_token`` and ``end_token`` (the half-open stretch of the document that they lie in) and
-    ``reparameterised`` (whether any slot has another value). Case and punctuation do not matter.
+    ``reparameterised`` (whether any slot has another value). Case and punctuation do not matter. They describe
+    the plain match unless the template covers more, in which a run of numerals or names is one token.
 
     Null and empty texts match nothing, on either side. Null ids are reported as null. Rows with the
     same id and text count once, and other columns are ignored.
@@ -70,7 +92,8 @@ def flag_contaminated(
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``contaminated``, ``n_items``, and the best ``item_id`` and ``coverage``.
 
-    See :func:`find_leaks` for odd rows. Each repeated row is flagged; an empty benchmark flags none.
+    Of equally covered items, that with the greatest id is the best. See :func:`find_leaks` for odd rows.
+    Each repeated row is flagged; an empty benchmark flags none.
     """
     best = F.max(F.struct("coverage", "item_id")).alias("best")
     per_doc = _leaks(docs, benchmark, matching).groupBy("doc").agg(F.count("*").alias("n_items"), best)
@@ -101,57 +124,83 @@ def _identity(id_column: str) -> Column:
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: TemplateMatching) -> DataFrame:
+    if n_skipped := skipped_items(benchmark, matching).count():
+        logger.warning("skipping %d benchmark items of under %d tokens", n_skipped, matching.min_words)
     with workspace(docs.sparkSession, "leaks") as keep:
         index = materialize(_benchmark_windows(benchmark, matching), "windows", {"widths": "collect_set(width)"})
         templates = _templates(docs.select(_identity("doc_id").alias("doc"), "text"), matching)
         windows = _windows(templates, sorted(index.metrics["widths"]) or [matching.window])
-        hits = windows.select("doc", "start", "key", F.slice("words", F.col("start") + 1, "width").alias("found")).join(
-            broadcast_if_small(index.read(), index.n_rows), "key"
-        )
+        if not is_small(index.n_rows):
+            windows = _likely_in(windows, index)
+        found = windows.select("doc", "start", "key", F.slice("words", F.col("start") + 1, "width").alias("found"))
+        hits = found.join(broadcast_if_small(index.read(), index.n_rows), "key")
         return keep(_covered_items(_consistent_alignments(hits, matching), matching))
 
 
+def _likely_in(windows: DataFrame, index: Written) -> DataFrame:
+    """The windows that pass a Bloom filter of the index's keys, so that few others are shuffled."""
+    word = F.pmod(F.shiftright("key", 6 * _FILTER_BITS), F.lit(min(index.n_rows + 1, _MAX_FILTER_WORDS)))
+    picked = (F.expr(f"shiftleft(1L, int(shiftright(key, {6 * n}) & 63))") for n in range(_FILTER_BITS))
+    mask = functools.reduce(lambda some, more: some.bitwiseOR(more), picked)
+    bloom = index.read().groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    probed = windows.withColumn("word", word).join(F.broadcast(bloom), "word")
+    return probed.where(F.col("bits").bitwiseAND(mask) == mask)
+
+
 def _templates(texts: DataFrame, matching: TemplateMatching) -> DataFrame:
-    """Replace ``text`` by ``words``, the hash of each token in lower case, and ``template``."""
-    words = F.col("words")
+    """Each text once ``plain`` and once with slots: ``words``, the hash of each lowered token, and ``template``."""
+
+    def any_of(listed: Sequence[str]) -> str:
+        return f"(?:{'|'.join(map(re.escape, listed)) or '(?!)'})(?!{_LETTER})"
 
     def among(word: Column, listed: Sequence[str]) -> Column:
-        return word.isin(*(F.xxhash64(F.lit(entry)) for entry in listed)) if listed else F.lit(False)
+        return word.isin(*map(_hash_of, listed)) if listed else F.lit(False)
+
+    numeral = f"(?iu:{any_of(matching.number_words)})"
+    name = f"(?={_CAPITALISED})(?!{any_of([word.capitalize() for word in matching.common_words])}){_LETTER}++"
+    with_runs = f"(?:{_DIGITS}|{numeral})(?:[ -]{numeral}){{0,8}}|{name}(?:[ -]{name}){{0,3}}|{_TOKEN}"
 
     def canonical(token: Column, at: Column) -> Column:
-        word = words[at]
-        # Most tokens start with a to z, which a comparison shows more cheaply than a pattern.
+        word = F.col("words")[at]
+        # Most tokens are one word that starts with a to z, which comparisons show more cheaply than a pattern.
         unusual = (token < "a") | (token >= "{")
+        is_run = token.contains(" ") | token.contains("-")
         return (
             F.when(among(word, matching.number_words) | (unusual & token.rlike(r"^\p{N}")), _NUMBER)
-            .when(among(word, matching.unit_words), _UNIT)
-            .when(unusual & token.rlike(r"^\p{Lu}\p{M}*\p{Ll}") & ~among(word, matching.common_words), _NAME)
+            .when(is_run & token.rlike(f"^{numeral}"), _NUMBER)
+            .when(among(word, [*itertools.chain(*matching.units)]), _UNIT)
+            .when(unusual & token.rlike(f"^{_CAPITALISED}") & ~among(word, matching.common_words), _NAME)
             .otherwise(word)
         )
 
     # Upper case spells the German sharp s as SS, so the two are made alike first.
-    tokens = F.regexp_extract_all(F.replace(text_or_empty(), F.lit("ß"), F.lit("ss")), F.lit(_TOKEN), 0)
+    text, plain = F.replace(text_or_empty(), F.lit("ß"), F.lit("ss")), F.col("plain")
+    single, merged = (F.regexp_extract_all(text, F.lit(pattern), 0) for pattern in (_TOKEN, with_runs))
     return (
-        texts.withColumn("tokens", tokens)
+        texts.withColumn("plain", F.explode(F.lit([True, False])))
+        .withColumn("tokens", F.when(plain, single).otherwise(merged))
         .withColumn("words", F.transform("tokens", lambda token: F.xxhash64(F.lower(token))))
-        .withColumn("template", F.transform("tokens", canonical))
+        .withColumn("template", F.when(plain, F.col("words")).otherwise(F.transform("tokens", canonical)))
         .drop("text", "tokens")
     )
 
 
+def _hash_of(word: str) -> int:
+    """What Spark's ``xxhash64`` gives for the word."""
+    return int.from_bytes(xxhash.xxh64_digest(word.encode(), seed=42), signed=True)
+
+
 def _windows(templates: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Add a row for each ``start`` and ``width``, with the ``key`` of the plain window and of the template window."""
-    start = F.col("start")
+    """Add a row for each ``start`` and ``width``, with the ``key`` of that window of the template."""
 
-    def window(width: int, column: str) -> Column:
-        key = F.xxhash64(F.lit(width), *(F.get(column, start + step) for step in range(width)))
-        return F.when((F.col("width") == width) & (F.col("plain") == (column == "words")), key)
+    def window(width: int) -> Column:
+        tokens = (F.get("template", F.col("start") + step) for step in range(width))
+        return F.when(F.col("width") == width, F.xxhash64("plain", "width", *tokens))
 
     return (
         templates.withColumn("width", F.explode(F.lit(list(widths))))
-        .withColumn("plain", F.explode(F.lit([True, False])))
         .withColumn("start", F.explode(indices(F.size("words") - F.col("width") + 1)))
-        .withColumn("key", F.coalesce(*(window(width, name) for width in widths for name in ("words", "template"))))
+        .withColumn("key", F.coalesce(*map(window, widths)))
     )
 
 
@@ -161,15 +210,15 @@ def _benchmark_windows(benchmark: DataFrame, matching: TemplateMatching) -> Data
     kinds = F.transform(
         F.slice("template", F.col("start") + 1, "width"), lambda token: F.when(token.between(_NUMBER, _UNIT), token)
     )
-    n_slots = F.size(F.array_compact("kinds"))
     return (
         _windows(items, range(matching.min_words, matching.window + 1))
         .where(F.col("width") == F.least(F.size("words"), F.lit(matching.window)))
         .withColumn("kinds", kinds)
-        .where(F.col("plain") | n_slots.between(1, F.col("width") - matching.min_words))
+        .where(F.col("width") - F.size(F.array_compact("kinds")) >= matching.min_words)
         .select(
             "key",
             "item",
+            "plain",
             "width",
             "kinds",
             F.size("words").alias("item_length"),
@@ -180,41 +229,50 @@ def _benchmark_windows(benchmark: DataFrame, matching: TemplateMatching) -> Data
 
 
 def _consistent_alignments(hits: DataFrame, matching: TemplateMatching) -> DataFrame:
-    """The ``places`` of the item that each alignment covers. No set here is larger than the item."""
-    tokens = hits.select(
-        "doc",
-        "item",
-        "item_length",
-        "item_start",
-        (F.col("start") - F.col("item_start")).alias("shift"),
-        F.posexplode(F.arrays_zip("kinds", "expected", "found")).alias("step", "token"),
-    )
-    alignments = tokens.groupBy("doc", "item", "item_length", "shift").agg(
-        F.collect_set(F.col("item_start") + F.col("step")).alias("places"),
-        F.collect_set(F.when(F.col("token.kinds").isNotNull(), F.col("token"))).alias("bindings"),
+    """The ``tokens`` of the item that each alignment covers. No set here is larger than the item."""
+    entries = {_hash_of(word): _hash_of(spellings[0]) for spellings in matching.units for word in spellings}
+    unit_of = F.from_json(F.lit(json.dumps(entries)), "map<string, long>").cast("map<long, long>")
+    values = (F.coalesce(F.try_element_at(unit_of, f"token.{side}"), f"token.{side}").alias(side) for side in _SIDES)
+    token = F.struct((F.col("item_start") + F.col("step")).alias("place"), F.col("token.kinds").alias("kind"), *values)
+    return (
+        hits.select("*", F.posexplode(F.arrays_zip("kinds", *_SIDES)).alias("step", "token"))
+        .groupBy(*_MATCH, (F.col("start") - F.col("item_start")).alias("shift"))
+        .agg(F.collect_set(token).alias("tokens"))
+        .where(_is_consistent(F.col("tokens"), matching))
     )
-    bindings = F.col("bindings")
-    names = F.filter(bindings, lambda binding: binding["kinds"] == _NAME)
+
+
+def _is_consistent(tokens: Column, matching: TemplateMatching) -> Column:
+    slots = F.filter(tokens, lambda token: token["kind"].isNotNull())
+    bindings = F.array_distinct(F.transform(slots, lambda slot: slot.dropFields("place")))
+    names = F.filter(bindings, lambda binding: binding["kind"] == _NAME)
     values_split = F.size(bindings) - F.size(F.array_distinct(bindings["expected"]))
     names_merged = F.size(names) - F.size(F.array_distinct(names["found"]))
-    return alignments.where(values_split + names_merged <= matching.max_slot_conflicts).withColumn(
-        "changed", F.exists(bindings, lambda binding: binding["expected"] != binding["found"])
-    )
+    return values_split + names_merged <= matching.max_slot_conflicts
 
 
 def _covered_items(alignments: DataFrame, matching: TemplateMatching) -> DataFrame:
-    position = F.col("place") + F.col("shift")
-    covered = (
-        alignments.withColumn("place", F.explode("places"))
-        .groupBy("doc", "item", "item_length")
-        .agg(
-            F.size(F.collect_set("place")).alias("n_covered"),
-            F.min(position).alias("first_token"),
-            (F.max(position) + 1).alias("end_token"),
-            F.bool_or("changed").alias("reparameterised"),
-        )
-        .withColumn("coverage", F.col("n_covered") / F.col("item_length"))
+    """Pool the alignments, taking each place of the item from the longest that has it, and else the earliest.
+
+    A pool that is inconsistent counts only if its longest alignment alone reaches the coverage.
+    """
+    precedence = F.struct(F.col("length"), -F.col("shift"))
+    places = (
+        alignments.select(*_MATCH, "shift", F.size("tokens").alias("length"), F.explode("tokens").alias("token"))
+        .groupBy(*_MATCH, F.col("token.place").alias("place"))
+        .agg(*(F.max_by(name, precedence).alias(name) for name in ("token", "shift", "length")))
+    )
+    position, n_covered = F.col("place") + F.col("shift"), F.size("tokens")
+    pools = places.groupBy(*_MATCH).agg(
+        F.collect_list("token").alias("tokens"),
+        F.max("length").alias("longest"),
+        F.min(position).alias("first_token"),
+        (F.max(position) + 1).alias("end_token"),
     )
-    enough = (F.col("coverage") >= matching.min_coverage) | (F.col("n_covered") >= matching.min_tokens)
-    found = covered.where(enough)
-    return found.select("doc", "item.item_id", "coverage", "first_token", "end_token", "reparameterised")
+    coverage = n_covered / F.col("item_length")
+    enough = (coverage >= matching.min_coverage) | (n_covered >= matching.min_tokens)
+    stands_alone = F.col("longest") / F.col("item_length") >= matching.min_coverage
+    changed = F.exists("tokens", lambda token: token["expected"] != token["found"]).alias("reparameterised")
+    best = F.max(F.struct(coverage.alias("coverage"), "plain", "first_token", "end_token", changed)).alias("best")
+    found = pools.where(stands_alone | (enough & _is_consistent(F.col("tokens"), matching)))
+    return found.groupBy("doc", "item").agg(best).select("doc", "item.item_id", "best.*").drop("plain")

@@ -11,6 +11,9 @@ _COMMON = {
 }
 COMMON_WORDS = tuple(sorted({word for words in _COMMON.values() for word in words.split()}))
 
+# Common words that are also given names.
+NAME_LIKE_WORDS = ("al", "elle", "will")
+
 # English numerals that are written as one word.
 NUMBER_WORDS = tuple(
     """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
@@ -18,13 +21,15 @@ NUMBER_WORDS = tuple(
     million billion dozen""".split()
 )
 
-# Units of length, mass, volume, time, speed, temperature, money and proportion.
-UNIT_WORDS = tuple(
-    """mm cm m km millimeter millimeters centimeter centimeters meter meters metre metres kilometer kilometers
-    kilometre kilometres inch inches ft foot feet yard yards mile miles
-    mg g kg gram grams kilogram kilograms ton tons tonne tonnes oz ounce ounces lb lbs pound pounds
-    ml l liter liters litre litres cup cups pint pints gallon gallons
-    ms sec second seconds min minute minutes h hour hours day days week weeks month months year years
-    mph kph knot knots degree degrees celsius fahrenheit kelvin
-    $ € £ ¥ cent cents dollar dollars euro euros yen % percent""".split()
+# Units of length, mass, volume, time, speed, temperature, money and proportion, each in all its spellings.
+UNITS = tuple(
+    tuple(spellings.split())
+    for spellings in """
+    mm millimeter millimeters, cm centimeter centimeters, m meter meters metre metres,
+    km kilometer kilometers kilometre kilometres, inch inches, ft foot feet, yard yards, mile miles,
+    mg, g gram grams, kg kilogram kilograms, ton tons, tonne tonnes, oz ounce ounces, lb lbs pound pounds,
+    ml, l liter liters litre litres, cup cups, pint pints, gallon gallons,
+    ms, sec second seconds, min minute minutes, h hour hours, day days, week weeks, month months, year years,
+    mph, kph, knot knots, degree degrees, celsius, fahrenheit, kelvin,
+    $ dollar dollars, € euro euros, £, ¥ yen, cent cents, % percent""".split(",")
 )

@@ -1,7 +1,18 @@
 """Template matching of benchmark items. The questions are made up for the test."""
 
-from backspool.llm import jobs
-from backspool.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
+import random
+import re
+from collections import defaultdict
+
+from backspool.llm import decontamination, jobs
+from backspool.llm.decontamination import (
+    TemplateMatching,
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+    skipped_items,
+)
+from backspool.sources.scratch import materialize
 from tests.builders import table, values
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, documents, prose
 
@@ -36,6 +47,89 @@ def test_other_parameters_are_caught_unless_the_slots_disagree(spark, as_if_larg
     ]
 
 
+def test_a_slot_takes_any_spelling_of_its_value(spark):
+    texts = [
+        WALK.format("Bob", 5, "miles", "Eve", 1, "mile", "Bob", "Eve"),
+        WALK.format("Will", 5, "km", "Eve", 2, "kilometres", "Will", "Eve"),
+        WALK.format("Mary Ann", "thirty-two", "feet", "Jean-Luc", "2 hundred", "ft", "Mary Ann", "Jean-Luc"),
+        "; ".join(WALK.format(name, 1, "m", "Eve", 2, "m", name, "Eve") for name in ("Bob", "Joe")),
+        WALK.format("Bob", "thirty-two", "miles", "Eve", 4, "miles", "Joe", "Sue"),
+        WALK.format("Bob", 3, "miles", "Eve", 4, "miles", "Joe", "Sue").replace("dinner.", "dinner, so"),
+        WALK.format("Bob", 5, "miles", "Eve", 1, "km", "Bob", "Eve"),
+    ]
+    leaks = find_leaks(documents(spark, texts), table(spark, ITEMS, BENCHMARK))
+    assert values(leaks, "doc_id", "coverage", "reparameterised") == [(n, 1.0, True) for n in range(4)]
+    assert values(skipped_items(table(spark, ITEMS, BENCHMARK)), "item_id") == [4, 5, 6]
+
+
+def plain_tokens(text: str, with_slots: bool, rules=TemplateMatching()) -> list[tuple[str, str]]:
+    """Each token's place in the template and its value. The texts have only words, digits, spaces and commas."""
+    units, tokens, previous = {word: unit[0] for unit in rules.units for word in unit}, [], None
+    for word in re.findall(r"\w+|,", text):
+        value = shape = word.lower()
+        if with_slots and (word.isdigit() or value in rules.number_words):
+            shape = "NUMBER"
+        elif with_slots and value in units:
+            shape, value = "UNIT", units[value]
+        elif with_slots and word.istitle() and value not in rules.common_words:
+            shape = "NAME"
+        if shape == previous and shape in ("NUMBER", "NAME") and not word.isdigit():
+            tokens[-1] = shape, f"{tokens[-1][1]} {value}"
+        elif word != ",":
+            tokens.append((shape, value))
+        previous = shape
+    return tokens
+
+
+def plain_coverage(text: list[tuple], item: list[tuple], rules=TemplateMatching()) -> float:
+    def consistent(positions: dict[int, int]) -> bool:
+        bindings = {(*item[place], text[at][1]) for place, at in positions.items() if item[place][0].isupper()}
+        names = [found for shape, _, found in bindings if shape == "NAME"]
+        return len(bindings) == len({value for _, value, _ in bindings}) and len(names) == len(set(names))
+
+    width, alignments = min(rules.window, len(item)), defaultdict(dict)
+    for place in range(len(item) - width + 1):
+        shapes = [shape for shape, _ in item[place : place + width]]
+        for at in range(len(text) - width + 1):
+            if shapes == [shape for shape, _ in text[at : at + width]] and sum(not s.isupper() for s in shapes) >= 4:
+                alignments[at - place].update({place + step: at + step for step in range(width)})
+    sound = sorted((len(found), -shift, found) for shift, found in alignments.items() if consistent(found))
+    pool = {place: at for _, _, found in sound for place, at in found.items()}
+    enough = len(pool) >= min(rules.min_tokens, rules.min_coverage * len(item)) and consistent(pool)
+    return len(pool) / len(item) if enough or sound and sound[-1][0] >= rules.min_coverage * len(item) else 0
+
+
+def test_leaks_are_those_that_a_brute_force_matcher_finds(spark):
+    dice = random.Random(0)
+    fillers = {"P": ["Tom", "Ann", "Will", "Mary Jo"], "N": ["7", "12", "forty two"], "U": ["mile", "miles", "kg"]}
+
+    def filled(shape: list[str], slips: float) -> str:
+        chosen = {slot: dice.choice(fillers[slot[0]]) for slot in shape if slot[0] in fillers}
+        slipped = (dice.choice(fillers[w[0]]) if w in chosen and dice.random() < slips else w for w in shape)
+        words = (chosen.get(word, word) for word in slipped)
+        return " ".join(f"{word} extra" if dice.random() < slips / 5 else word for word in words)
+
+    slots = ["P1", "P2", "N1", "N2", "U1"]
+    shapes = [[dice.choice([w, w, w, dice.choice(slots)]) for w in prose(n, 6 + 5 * n, 9).split()] for n in range(7)]
+    items = [filled(shape, 0) for shape in shapes]
+    texts = [", ".join(filled(shapes[n % 7], n % 3 / 8) for _ in range(1 + n % 2)) for n in range(210)]
+    expected = [
+        (doc_id, item_id, max(plain_coverage(plain_tokens(text, on), plain_tokens(item, on)) for on in (False, True)))
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+    ]
+    leaks = find_leaks(documents(spark, texts), table(spark, ITEMS, list(enumerate(items))))
+    assert values(leaks, "doc_id", "item_id", "coverage") == [row for row in expected if row[2]]
+    assert 70 < leaks.count() < 200
+
+
+def test_the_filter_of_a_large_benchmark_passes_all_its_keys_and_few_others(spark):
+    windows = spark.range(200_000).selectExpr("id", "xxhash64(id) AS key")
+    passed = decontamination._likely_in(windows, materialize(windows.where("id < 5000"), "index"))
+    ((n_own, n_others),) = values(passed, "count_if(id < 5000)", "count_if(id >= 5000)")
+    assert n_own == 5000 and n_others < 200
+
+
 def test_odd_rows_are_flagged_and_dropped_by_their_own_text(spark):
     leaked = [(None, QUESTION, None, None), (104, QUESTION, None, None), (104, QUESTION, None, None)]
     docs, benchmark = documents(spark, [prose(0, 50)], [*ODD_ROWS, *leaked]), table(spark, ITEMS, [(None, QUESTION)])
