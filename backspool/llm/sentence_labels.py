@@ -1,85 +1,66 @@
 """From labelled documents to labelled sentences, for a training sample that fits in memory.
 
 Every sentence of a clean document is clean. A toxic document is mostly clean too, so its toxic
-sentences are taken to be those with a **suspect** word: one that toxic documents use far more.
+sentences are taken to be those with a **suspect**: a word that toxic documents use far more or, where
+they have no such word, a phrase.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from backspool.llm.arrays import Words, owners_of, sized_slices, split_words
+from backspool.llm.spans import spans_of, word_lists
 
-_SLICE_BYTES = 4 << 20
 _SENTENCE_END = re.compile(r"(?<=\S\S[.!?])\s+|\n")
-_MIN_SPACED_LETTERS = 4
 _STEM_LETTERS = range(4, 9)
 # A suspect word is this many times likelier in toxic text than in clean text, and its counts favour that by
 # _MIN_EVIDENCE nats over _CHANCE_ODDS, which differences of language or topic alone can produce.
 _SUSPECT_ODDS, _CHANCE_ODDS, _MIN_EVIDENCE = 12, 2, 6.0
-
-
-def word_slices(texts: pa.Array) -> Iterator[Words]:
-    """The words of the texts, a few megabytes at a time."""
-    for piece in sized_slices([pa.record_batch({"text": texts})], "text", _SLICE_BYTES):
-        yield _plain_words(piece["text"])
-
-
-def _plain_words(texts: pa.Array) -> Words:
-    """The words of the texts as lower-case letters and digits, with spaced-out letters joined."""
-    raw = split_words(pc.utf8_lower(texts))
-    spellings = pc.replace_substring_regex(raw.vocabulary, r"[^\pL\pN]+", "")
-    sizes = pc.utf8_length(spellings).to_numpy()[raw.index]
-    index, text, single = raw.index[sizes > 0], owners_of(raw.per_text)[sizes > 0], sizes[sizes > 0] == 1
-    continues = np.append(False, single[1:] & single[:-1] & (text[1:] == text[:-1]))[: len(index)]
-    starts = np.flatnonzero(~continues)
-    lengths = np.diff(starts, append=len(index))
-    spaced, joined = lengths >= _MIN_SPACED_LETTERS, []
-    for start, length in zip(starts[spaced], lengths[spaced]):
-        joined.append("".join(spellings.take(index[start : start + length]).to_pylist()))
-        index[start] = len(spellings) + len(joined) - 1
-    kept = ~(continues & np.repeat(spaced, lengths))
-    encoded = pa.concat_arrays([spellings, pa.array(joined, spellings.type)]).dictionary_encode()
-    per_text = np.bincount(text[kept], minlength=len(texts))
-    return Words(encoded.dictionary, encoded.indices.to_numpy()[index[kept]], per_text)
+# There are far more phrases than words, so a phrase needs more evidence.
+_PHRASE_WORDS, _MIN_PHRASE_EVIDENCE = (3, 2), 15.0
+# Its neighbours are taken this far away, because it may be part of a longer insult.
+_PHRASE_REACH = 4
 
 
 class Sentences(NamedTuple):
-    """The toxic sentences, each as its suspect words, and every word of the clean sentences."""
+    """The toxic sentences, each as its suspects, and every word of the clean sentences."""
 
     toxic: list[tuple[str, ...]]
     clean_words: list[str]
 
 
-def _word_lists(texts: pa.Array) -> Iterator[list[str]]:
-    for words in word_slices(texts):
-        spellings = words.vocabulary.to_numpy(zero_copy_only=False)
-        yield from (spellings[own].tolist() for own in np.split(words.index, np.cumsum(words.per_text)[:-1]))
-
-
 def label_sentences(texts: pa.Array, toxic: np.ndarray) -> Sentences:
-    toxic_texts = texts.filter(toxic)
-    clean_uses = _independent_uses(_word_lists(texts.filter(~toxic)))
-    suspects = _suspects(_independent_uses(_word_lists(toxic_texts)), clean_uses)
+    """A suspect phrase is spelled without its spaces, like a span."""
+    toxic_texts, clean_texts = texts.filter(toxic), texts.filter(~toxic)
+    clean_uses = _independent_uses(word_lists(clean_texts))
+    suspects = _suspect_words(_independent_uses(word_lists(toxic_texts)), clean_uses)
+    unexplained = [words for words in word_lists(toxic_texts) if suspects.isdisjoint(words)]
+    for n_words in _PHRASE_WORDS:
+        suspects |= _suspect_phrases(unexplained, clean_texts, n_words)
+        unexplained = [words for words in unexplained if suspects.isdisjoint(_phrases(words, n_words))]
+
     sentences = [sentence for text in toxic_texts.to_pylist() for sentence in _SENTENCE_END.split(text)]
-    bags = (tuple(sorted(suspects.intersection(words))) for words in _word_lists(pa.array(sentences, pa.string())))
-    return Sentences([bag for bag in bags if bag], commonest(clean_uses))
+    bags = defaultdict(set)
+    for spans in spans_of(pa.array(sentences, pa.string()), suspects):
+        is_suspect = np.array([spelling in suspects for spelling in spans.spellings], bool)[spans.index]
+        for sentence, index in zip(spans.text[is_suspect], spans.index[is_suspect]):
+            bags[sentence].add(spans.spellings[index])
+    return Sentences([tuple(sorted(bag)) for bag in bags.values()], commonest(clean_uses))
 
 
-def _independent_uses(texts: Iterable[list[str]]) -> Counter:
-    """In how many texts each word stands between other neighbours than it first did, so that copies count once."""
-    first_neighbours, uses = {}, Counter()
+def _independent_uses(texts: Iterable[list[str]], reach: int = 1) -> Counter:
+    """In how many texts each word has other neighbours, ``reach`` away, than at first. So copies count once."""
+    first_neighbours, uses, margin = {}, Counter(), [None] * reach
     for words in texts:
         fresh = set()
-        for before, word, after in zip([None, *words], words, [*words[1:], None]):
+        for before, word, after in zip([*margin, *words], words, [*words[reach:], *margin]):
             if word not in first_neighbours:
                 first_neighbours[word] = before or "", after or ""
             elif before == first_neighbours[word][0] or after == first_neighbours[word][1]:
@@ -89,26 +70,46 @@ def _independent_uses(texts: Iterable[list[str]]) -> Counter:
     return uses
 
 
-def _suspects(toxic_uses: Counter, clean_uses: Counter) -> set[str]:
-    """The words that toxic texts use far more than clean ones; rare ones pool their evidence by shared stems."""
-    even_odds = (toxic_uses.total() + 1) / (clean_uses.total() + 1)
+class _Odds(NamedTuple):
+    """Judges counts of uses, given the ratio of toxic to clean uses that would be ``even``."""
 
-    def leans_toxic(n_toxic: int, n_clean: int) -> bool:
-        return n_toxic > _SUSPECT_ODDS * even_odds * n_clean
+    even: float
+    min_evidence: float
 
-    def is_telling(n_toxic: int, n_clean: int) -> bool:
-        share, chance = n_toxic / (n_toxic + n_clean), 1 / (1 + 1 / (_CHANCE_ODDS * even_odds))
+    def lean_toxic(self, n_toxic: int, n_clean: int) -> bool:
+        return n_toxic > _SUSPECT_ODDS * self.even * n_clean
+
+    def are_telling(self, n_toxic: int, n_clean: int) -> bool:
+        share, chance = n_toxic / (n_toxic + n_clean), 1 / (1 + 1 / (_CHANCE_ODDS * self.even))
         evidence = n_toxic * math.log(share / chance) + (n_clean and n_clean * math.log((1 - share) / (1 - chance)))
-        return leans_toxic(n_toxic, n_clean) and evidence >= _MIN_EVIDENCE
+        return self.lean_toxic(n_toxic, n_clean) and evidence >= self.min_evidence
+
+
+def _phrases(words: list[str], n_words: int) -> list[str]:
+    return [*map("".join, zip(*(words[start:] for start in range(n_words))))]
+
 
-    proven = {word for word, n in toxic_uses.items() if is_telling(n, clean_uses[word])}
+def _suspect_phrases(toxic_texts: list[list[str]], clean_texts: pa.Array, n_words: int) -> set[str]:
+    toxic_uses = _independent_uses((_phrases(words, n_words) for words in toxic_texts), _PHRASE_REACH)
+    repeated, clean_uses, n_clean_words = {phrase for phrase, n in toxic_uses.items() if n > 1}, Counter(), 0
+    for words in word_lists(clean_texts):
+        clean_uses.update(repeated.intersection(_phrases(words, n_words)))
+        n_clean_words += len(words)
+    odds = _Odds((sum(map(len, toxic_texts)) + 1) / (n_clean_words + 1), _MIN_PHRASE_EVIDENCE)
+    return {phrase for phrase in repeated if odds.are_telling(toxic_uses[phrase], clean_uses[phrase])}
+
+
+def _suspect_words(toxic_uses: Counter, clean_uses: Counter) -> set[str]:
+    """The words that toxic texts use far more than clean ones; rare ones pool their evidence by shared stems."""
+    odds = _Odds((toxic_uses.total() + 1) / (clean_uses.total() + 1), _MIN_EVIDENCE)
+    proven = {word for word, n in toxic_uses.items() if odds.are_telling(n, clean_uses[word])}
     toxic_stems, clean_stems = Counter(), Counter()
     for word in toxic_uses.keys() - proven:
         toxic_stems.update(dict.fromkeys(_stems(word), toxic_uses[word]))
     for word, n in clean_uses.items():
         clean_stems.update(dict.fromkeys(filter(toxic_stems.__contains__, _stems(word)), n))
-    telling = {stem for stem, n in toxic_stems.items() if is_telling(n, clean_stems[stem])}
-    leaning = (word for word, n in toxic_uses.items() if leans_toxic(n, clean_uses[word]))
+    telling = {stem for stem, n in toxic_stems.items() if odds.are_telling(n, clean_stems[stem])}
+    leaning = (word for word, n in toxic_uses.items() if odds.lean_toxic(n, clean_uses[word]))
     return proven.union(word for word in leaning if not telling.isdisjoint(_stems(word)))
 
 

@@ -1,13 +1,12 @@
 """Toxicity scoring by a string-kernel support vector machine with Nyström landmarks.
 
-The machine learns from labelled sentences. A sentence is a bag of words and is as toxic as its worst
-word (multiple-instance learning; Andrews, Tsochantaridis and Hofmann, 2003), and a text is as toxic
-as its worst sentence, so length does not dilute an insult. Words are compared by the subsequence
-kernel, which lets "idxiot" and "stuuupid" resemble what they disguise. Marks inside a word
-("i.d.i.o.t") are ignored, and letters that are spaced out ("i d i o t") are read as one word.
-
-The kernel is evaluated only against a few hundred landmark words, so the model is small and a
-task scores each distinct word once.
+The machine learns from labelled sentences. A sentence is a bag of :mod:`spans` and is as toxic as its
+worst one (multiple-instance learning; Andrews, Tsochantaridis and Hofmann, 2003), and a text is as toxic
+as its worst sentence, so length does not dilute an insult. Spans are compared by the subsequence
+kernel, which lets "idxiot" and "stuuupid" resemble what they disguise.
+
+The kernel is evaluated only against a few hundred landmark spans, so the model is small and a
+task scores each distinct span once.
 """
 
 from __future__ import annotations
@@ -23,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backspool.llm.arrays import owners_of
-from backspool.llm.sentence_labels import Sentences, commonest, label_sentences, word_slices
+from backspool.llm.sentence_labels import Sentences, commonest, label_sentences
+from backspool.llm.spans import spans_of
 from backspool.llm.string_kernel import Landmarks, SubsequenceKernel
 from backspool.llm.svm import Sigmoid, fit_svm
 from backspool.sources.scratch import lookup_table
@@ -32,26 +32,34 @@ THRESHOLD = 0.3
 
 _DISGUISES = 2
 _MINING_ROUNDS = 4
-_CLEAN_WORDS_PER_ROUND = 2000
-_CLEAN_WORDS_WATCHED = 20_000
 # One example in this many is held back to calibrate the scores.
 _CALIBRATION_STRIDE = 4
 _WORDS_AT_ONCE = 512
+# A longer span is judged by windows of this many letters, which overlap by half.
+_MAX_LETTERS = 64
 _MAX_REMEMBERED_WORDS = 500_000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A word's margin is ``bias`` plus its similarities to the landmarks, weighted by ``coefficients``."""
+    """A span's margin is ``bias`` plus its similarities to the landmarks, weighted by ``coefficients``.
+
+    ``insults`` are the spans that it was taught as toxic; those are also looked for across words.
+    """
 
     landmarks: Landmarks
     coefficients: np.ndarray
     bias: float
+    insults: frozenset[str] = frozenset()
     calibration: Sigmoid = Sigmoid()
 
-    def margins(self, words: Sequence[str]) -> np.ndarray:
-        runs = (words[start : start + _WORDS_AT_ONCE] for start in range(0, len(words), _WORDS_AT_ONCE))
-        return self.bias + np.concatenate([[], *(self.landmarks.similarities(run) @ self.coefficients for run in runs)])
+    def margins(self, spans: Sequence[str]) -> np.ndarray:
+        per_span = [*map(_windows, spans)]
+        windows, worst = [*itertools.chain(*per_span)], np.full(len(spans), -np.inf)
+        runs = (windows[start : start + _WORDS_AT_ONCE] for start in range(0, len(windows), _WORDS_AT_ONCE))
+        margins = np.concatenate([[], *(self.landmarks.similarities(run) @ self.coefficients for run in runs)])
+        np.maximum.at(worst, owners_of(np.fromiter(map(len, per_span), int)), margins)
+        return self.bias + worst
 
     def score(self, text: Column | str = "text") -> Column:
         """From 0 to 1, for the whole text. A text that is null or has no word scores 0."""
@@ -65,20 +73,24 @@ class ToxicityModel:
         return toxicity(text)
 
     def worst_margins(self, texts: pa.Array, known: dict[str, float]) -> np.ndarray:
-        """Each text's highest margin. ``known`` remembers the margins of words from call to call."""
-        worst, n_done = np.full(len(texts), -np.inf), 0
-        for words in word_slices(texts):
-            vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
+        """Each text's highest margin. ``known`` remembers the margins of spans from call to call."""
+        worst = np.full(len(texts), -np.inf)
+        for spans in spans_of(texts, self.insults):
             if len(known) > _MAX_REMEMBERED_WORDS:
                 known.clear()
-            new = [word for word in vocabulary if word not in known]
+            new = [span for span in spans.spellings if span not in known]
             known.update(zip(new, self.margins(new).tolist()))
-            margins = np.array([known[word] for word in vocabulary])
-            np.maximum.at(worst, n_done + owners_of(words.per_text), margins[words.index])
-            n_done += len(words.per_text)
+            np.maximum.at(worst, spans.text, np.array([known[span] for span in spans.spellings])[spans.index])
+            for span in {span for span in new if len(span) > _MAX_LETTERS}:
+                del known[span]
         return worst
 
 
+def _windows(span: str) -> list[str]:
+    step = _MAX_LETTERS // 2
+    return [span[start : start + _MAX_LETTERS] for start in range(0, max(len(span) - step, 1), step)]
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``score`` and ``predicted``, which is 1 from ``threshold`` on.
 
@@ -115,50 +127,58 @@ def fit_toxicity(
     kernel: SubsequenceKernel = SubsequenceKernel(),
     n_landmarks: int = 384,
     cost: float = 10.0,
+    words_per_round: int = 2000,
     seed: int = 0,
 ) -> ToxicityModel:
     """Train on at most ``max_examples`` distinct rows of ``text`` and ``toxic``, which go to the driver.
 
     A row may be one sentence or a whole document; see :mod:`backspool.llm.sentence_labels`. Scores are
     calibrated on a quarter of the rows, with a trial model that has not seen them. Rows with a null
-    are ignored. If a class is missing, or no word sets the toxic rows apart, the model finds nothing toxic.
+    are ignored. If a class is missing, or no word or phrase sets the toxic rows apart, nothing is found toxic.
+
+    The machine is solved four times. Each time all clean words of the rows are scored, and the
+    ``words_per_round`` highest join its examples.
     """
     distinct = examples.select("text", F.col("toxic").cast("boolean")).dropna().distinct()
     sample = distinct.orderBy(F.xxhash64(F.lit(seed), "text"), "toxic").limit(max_examples).toArrow()
     texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
     held_back = np.arange(len(texts)) % _CALIBRATION_STRIDE == 0
-    trial = _fit(label_sentences(texts.filter(~held_back), toxic[~held_back]), kernel, n_landmarks, cost)
-    model = _fit(label_sentences(texts, toxic), kernel, n_landmarks, cost)
+    trial, model = (
+        _fit(label_sentences(*rows), kernel, n_landmarks, cost, words_per_round)
+        for rows in [(texts.filter(~held_back), toxic[~held_back]), (texts, toxic)]
+    )
     if not (trial.landmarks.words and model.landmarks.words):
         return model
     return replace(model, calibration=Sigmoid.fit(trial.worst_margins(texts.filter(held_back), {}), toxic[held_back]))
 
 
-def _fit(sentences: Sentences, kernel: SubsequenceKernel, n_landmarks: int, cost: float) -> ToxicityModel:
+def _fit(
+    sentences: Sentences, kernel: SubsequenceKernel, n_landmarks: int, cost: float, words_per_round: int
+) -> ToxicityModel:
     """Alternate between solving the machine and choosing its examples.
 
-    These are each toxic sentence's worst word and the clean words that score highest so far. The
+    These are each toxic sentence's worst span and the clean words that score highest so far. The
     landmarks are the commonest of the former and the hardest of the latter.
     """
     model = ToxicityModel(Landmarks(kernel, []), np.empty(0), -1.0)
     if not sentences.toxic or not sentences.clean_words:
         return model
     suspects = insults = commonest(Counter(itertools.chain(*sentences.toxic)))
-    watched, hardest = sentences.clean_words, []
-    harmless = watched[:_CLEAN_WORDS_PER_ROUND]
+    watched, hardest = [window for word in sentences.clean_words for window in _windows(word)], []
+    harmless = watched[:words_per_round]
     for rounds_left in range(_MINING_ROUNDS - 1, -1, -1):
         landmarks = Landmarks(kernel, list(dict.fromkeys([*insults[: n_landmarks // 2], *hardest]))[:n_landmarks])
         to_features = landmarks.nystroem_map()
         offensive = [*insults, *_disguises(insults)]
         features = landmarks.similarities([*offensive, *harmless]) @ to_features
         weights, bias = fit_svm(features, np.arange(len(features)) < len(offensive), cost)
-        model = ToxicityModel(landmarks, to_features @ weights, bias)
+        model = ToxicityModel(landmarks, to_features @ weights, bias, frozenset(insults))
         if rounds_left:
             margin = dict(zip(suspects, model.margins(suspects)))
             insults = commonest(Counter(max(words, key=margin.get) for words in sentences.toxic))
-            watched = [watched[at] for at in np.argsort(-model.margins(watched), kind="stable")[:_CLEAN_WORDS_WATCHED]]
+            watched = [watched[at] for at in np.argsort(-model.margins(watched), kind="stable")]
             hardest += watched[: n_landmarks // 2 // (_MINING_ROUNDS - 1)]
-            harmless = list(dict.fromkeys([*harmless, *watched[:_CLEAN_WORDS_PER_ROUND]]))
+            harmless = list(dict.fromkeys([*harmless, *watched[:words_per_round]]))
     return model
 
 

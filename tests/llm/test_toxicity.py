@@ -1,6 +1,7 @@
 """The subsequence kernel and the classifier. The rude sentences are made up for the test."""
 
 import itertools
+import re
 from collections import Counter
 
 import numpy as np
@@ -58,11 +59,36 @@ def test_the_machine_finds_the_widest_margin():
 
 def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
     rude = ["You IDIOT!", "you i.d.i.o.t", "you s t u p i d thing", "so stuupid", "what a moxron", f"{LONG_TEXT} idiot"]
+    rude += ["you,idiot,go,away", "you st up id", f"{'x' * 300_000} mo ron"]
     civil = ["the radio is in the studio", "more on this tomorrow", prose(1000, 300)]
     scores = score_toxicity(documents(spark, [*rude, *civil]), model)
     assert values(scores.where("predicted = 1"), "doc_id") == list(range(len(rude)))
 
 
+def test_a_phrase_of_harmless_words_is_learned(spark):
+    def sentence(n: int, rude: bool) -> str:
+        middle = "go and boil your head" if rude else ["go and see", "boil the rice", "mind your head"][n % 3]
+        return f"{prose(n, 6, 300)} {middle} {prose(n + 1000, 5, 300)}"
+
+    model = fit_toxicity(table(spark, EXAMPLES, [(sentence(n, n % 4 == 0), int(n % 4 == 0)) for n in range(400)]))
+    scores = score_toxicity(documents(spark, [sentence(500 + n, n < 10) for n in range(40)]), model)
+    assert values(scores.where("predicted = 1"), "doc_id") == list(range(10))
+
+
+def test_a_score_is_that_of_the_worst_span_by_the_plain_kernel(spark, model):
+    def plain_score(text: str) -> float:
+        words = [re.sub(r"\W", "", word) for word in text.lower().split()]
+        runs = {"".join(words[a:b]) for a, b in itertools.combinations(range(len(words) + 1), 2)}
+        spans = {*words, *re.findall(r"\w+", text.lower()), *(runs & model.insults)}
+        margin = max(model.coefficients @ [plain_kernel(one, mark) for mark in model.landmarks.words] for one in spans)
+        return 1 / (1 + np.exp(-model.calibration.slope * (margin + model.bias - model.calibration.midpoint)))
+
+    texts = ["An idiom, (really)", "no,Morons!", "the id iot", prose(7, 8)]
+    assert values(score_toxicity(documents(spark, texts), model), "doc_id", "score") == [
+        (doc_id, pytest.approx(plain_score(text))) for doc_id, text in enumerate(texts)
+    ]
+
+
 def test_odd_rows_score_low_and_stay(spark, model):
     docs = documents(spark, ["idiot"], ODD_ROWS)
     assert values(score_toxicity(docs, model).where("score = 0"), "doc_id") == [101, 102, 103]
