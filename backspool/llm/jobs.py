@@ -52,14 +52,14 @@ def in_fold(fold: int, n_folds: int, id_column: str = "doc_id") -> Column:
 def shard_documents(spark: SparkSession, data_dir: str, *, shards: str | None = None) -> DataFrame:
     """Shuffle the documents into 24 shards in the folder ``shards``, and list what was written where.
 
-    ``size`` is a text's bytes and an eight-byte header. ``law`` says that the shards are balanced by
-    rows, so there is no ``grown_shard``: with one more shard the corpus is cut anew.
+    ``size`` is a text's bytes and an eight-byte header; null counts as empty. ``law`` says that the shards are
+    balanced by rows, so there is no ``grown_shard``: with one more shard the corpus is cut anew.
     """
     docs = Store(spark, data_dir).table("documents")
     return sharding.write_shards(docs, shards or new_folder(spark, "shards"), N_SHARDS).select(
         "doc_id",
         (F.octet_length(text_or_empty()).cast("long") + 8).alias("size"),
-        F.crc32("text").alias("text_crc32"),
+        F.crc32(text_or_empty()).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",

@@ -24,8 +24,6 @@ from pyspark.sql.types import StructType
 from backspool.llm.arrays import code_points, hash_rows, owners_of, sized_slices
 
 UNDETERMINED = "und"
-# Prototypes are gathered on the driver and sent to every task, so their number is checked.
-MAX_LANGUAGES = 1000
 
 _SLICE_BYTES = 256 << 10
 _GRAMS_AT_ONCE = 1024
@@ -101,10 +99,11 @@ def unicode_letters() -> np.ndarray:
     return np.char.isalpha(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
 
 
-def fit_languages(docs: DataFrame, space: Hyperspace = Hyperspace()) -> LanguageModel:
+def fit_languages(docs: DataFrame, space: Hyperspace = Hyperspace(), *, max_languages: int = 1000) -> LanguageModel:
     """Learn a prototype for each ``lang`` from all of its ``text``.
 
-    Rows without a language or without letters teach nothing; repeated rows count each time.
+    Rows without a language or without letters teach nothing; repeated rows count each time. The prototypes
+    are gathered on the driver and sent to every task, so more than ``max_languages`` of them are an error.
     """
 
     def bundle_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,8 +117,8 @@ def fit_languages(docs: DataFrame, space: Hyperspace = Hyperspace()) -> Language
             yield pa.record_batch({"lang": [language], "profile": [profile]})
 
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
-    if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} different values of lang")
+    if labelled.select("lang").distinct().count() > max_languages:
+        raise ValueError(f"more than {max_languages} different values of lang")
     cells = (
         labelled.mapInArrow(bundle_partition, "lang string, profile array<long>")
         .select("lang", F.posexplode("profile"))

@@ -18,13 +18,13 @@ def write_folder(spark, folder, docs, labels, items) -> None:
 def test_each_stage_takes_effect(spark, folder):
     texts = [f"{prose(n, 40)} {'idiot' * (n < 12)} {prose(n + 500, 40)}" for n in range(60)]
     texts += [texts[20], edited(texts[21], 0, 1), f"{prose(70, 30)} {ITEM}"]
-    docs = documents(spark, texts, [(*row[:3], "a") for row in ODD_ROWS[:-1]])
+    docs = documents(spark, texts, [(*row[:3], "a") for row in ODD_ROWS])
     write_folder(spark, folder, docs, [(n, int(n < 12)) for n in range(1, 55)], [(0, ITEM)])
 
     shards = corpus_pipeline.run(spark, folder)
     assert shards.columns == [*docs.columns, "shard", "slot"]
     copies = Counter(values(shards, "doc_id"))
-    assert set(copies) == {None, *range(12, 60), 101, 103, 104, 105}
+    assert set(copies) == {None, *range(12, 60), 101, 103, 104, 105, 106}
     assert set(copies.values()) == {1, 2}
     assert values(shards, "count(DISTINCT shard)", "count(DISTINCT shard, slot)") == [(24, copies.total())]
 
