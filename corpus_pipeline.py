@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables that also holds
 ``labels`` and ``benchmark``. All but the last return rows of ``docs`` unchanged, extra columns included.
-An empty table passes through every stage as an empty table.
+An empty table passes through every stage as an empty table, and every stage reads a text whole, however long.
 """
 
 from __future__ import annotations
