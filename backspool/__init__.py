@@ -7,6 +7,7 @@ from backspool.plans.replay import Replay, ReplayFailed
 from backspool.plans.session_order import SessionReplay
 from backspool.processors import Batch, FunctionProcessor, Identity, Processor, Response, StateError
 from backspool.settings import ReplaySettings, SettingsError
+from backspool.sources.store import FileFeed
 from backspool.streaming.tail import Tail
 
 __all__ = [
@@ -14,6 +15,7 @@ __all__ = [
     "MESSAGES",
     "Batch",
     "Consumer",
+    "FileFeed",
     "FindingsTable",
     "FunctionProcessor",
     "Identity",

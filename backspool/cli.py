@@ -84,6 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     tail.add_argument("--delay", type=duration, help="pause between looks at the store")
     tail.add_argument("--once", action="store_true", help="catch up and end")
     tail.add_argument("--since", type=instant, help="when a backfill was turned into this tail")
+    tail.add_argument("--slice-records", type=int, help="how much of a backlog to admit at a time")
     tail.set_defaults(run=_tail)
 
     jobs = commands.add_parser("job", help="run a ready-made job").add_subparsers(
@@ -155,7 +156,8 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
 def _tail(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = _settings(args)
     stream = Store(spark, args.data).feed(RECORD_TABLES[KINDS[settings.data_type]])
-    tail = Tail(stream, settings, _processor(args), args.state, since=args.since, **_delivery_options(args))
+    options = _delivery_options(args) | _given(args, ["since", "slice_records"])
+    tail = Tail(stream, settings, _processor(args), args.state, **options)
     if args.once:
         tail.catch_up()
     else:

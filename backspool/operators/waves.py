@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -123,26 +122,28 @@ class Waves:
 
         ``n_later`` counts the legs of each wave after the first.
         """
-        first, n_waves = self._lined_up(*contents(0), self.lanes), 1 + len(n_later)
-        with ExitStack() as cached, SparkThreads(first.sparkSession, WAVES_AHEAD) as threads:
-
-            def prepare(number: int) -> DataFrame:
-                rows = self._lined_up(*contents(number), self.lanes.after(number, n_later[number - 1]))
-                cached.callback(rows.unpersist)
-                rows.persist(StorageLevel.DISK_ONLY).count()
-                return rows
-
-            ahead = deque(threads.submit(prepare, number) for number in range(1, min(1 + WAVES_AHEAD, n_waves)))
-            wave = self._write(0, first)
-            for number in range(1, n_waves):
-                if not wave.metrics["n_continuing"]:
-                    break
-                yield wave
-                prepared = ahead.popleft().result()
-                if number + WAVES_AHEAD < n_waves:
-                    ahead.append(threads.submit(prepare, number + WAVES_AHEAD))
-                wave = self._write(number, self._with_states(prepared, wave))
-                prepared.unpersist()
+        first, n_waves, cached = self._lined_up(*contents(0), self.lanes), 1 + len(n_later), {}
+
+        def prepare(number: int) -> None:
+            cached[number] = self._lined_up(*contents(number), self.lanes.after(number, n_later[number - 1]))
+            cached[number].persist(StorageLevel.DISK_ONLY).count()
+
+        try:
+            with SparkThreads(first.sparkSession, WAVES_AHEAD) as threads:
+                ahead = deque(threads.submit(prepare, number) for number in range(1, min(1 + WAVES_AHEAD, n_waves)))
+                wave = self._write(0, first)
+                for number in range(1, n_waves):
+                    if not wave.metrics["n_continuing"]:
+                        break
+                    yield wave
+                    ahead.popleft().result()
+                    if number + WAVES_AHEAD < n_waves:
+                        ahead.append(threads.submit(prepare, number + WAVES_AHEAD))
+                    wave = self._write(number, self._with_states(cached[number], wave))
+                    cached.pop(number).unpersist()
+        finally:
+            for unused in cached.values():
+                unused.unpersist()
         yield wave
 
     def _lined_up(self, legs: DataFrame, records: DataFrame, lanes: Lanes) -> DataFrame:

@@ -37,6 +37,15 @@ def test_a_failed_replay_exits_with_one_and_a_rerun_finishes_it(spark, folder, o
     assert values(ledger(spark, folder), "processed") == [True, True]
 
 
+def test_a_replay_by_session_with_a_quarantine(spark, folder, options):
+    command = ["replay", *options, "--end", "2024-03-04T15:00", "--data-type", "MESSAGES"]
+    command += ["--by-session", "session_alias", "--quarantine", f"{folder}/rejected"]
+    assert main([*command, "--processor", "tests.test_cli:broken_processor"]) == 0
+    n_rejected = spark.read.parquet(f"{folder}/rejected/MESSAGES").count()
+    assert n_rejected > 0
+    assert values(ledger(spark, folder), "bool_and(processed)", "sum(n_messages)") == [(True, n_rejected)]
+
+
 def test_tail_once(spark, folder, options):
     command = ["tail", *options, "--data-type", "MESSAGES", "--length", "100d", "--once"]
     assert main([*command, "--processor", "tests.builders:acknowledging"]) == 0
