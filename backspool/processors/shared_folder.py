@@ -8,6 +8,9 @@ import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
 
+# For a few rows, none of these would repay its time.
+_PLAIN = {"compression": "none", "use_dictionary": False, "write_statistics": False, "store_schema": False}
+
 
 class SharedFolder:
     """A folder, given by its full URI, that pyarrow can reach from the executors: a mount, HDFS or an object store."""
@@ -21,7 +24,7 @@ class SharedFolder:
         file_system, folder = self._open()
         # Spark's readers pass over names that begin with an underscore.
         with file_system.open_output_stream(f"{folder}/_{name}") as draft:
-            pq.write_table(rows, draft, write_statistics=False, store_schema=False)
+            pq.write_table(rows, draft, **_PLAIN)
         file_system.move(f"{folder}/_{name}", f"{folder}/{name}.parquet")
 
     def has(self, name: str) -> bool:
