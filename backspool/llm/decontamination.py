@@ -159,12 +159,13 @@ def _templates(texts: DataFrame, matching: TemplateMatching) -> DataFrame:
     numeral = f"(?iu:{any_of(matching.number_words)})"
     name = f"(?={_CAPITALISED})(?!{any_of([word.capitalize() for word in matching.common_words])}){_LETTER}++"
     with_runs = f"(?:{_DIGITS}|{numeral})(?:[ -]{numeral}){{0,8}}|{name}(?:[ -]{name}){{0,3}}|{_TOKEN}"
+    has_runs = F.col("has_runs")
 
     def canonical(token: Column, at: Column) -> Column:
-        word = F.col("words")[at]
+        word = F.col("run_words")[at]
         # Most tokens are one word that starts with a to z, which comparisons show more cheaply than a pattern.
         unusual = (token < "a") | (token >= "{")
-        is_run = token.contains(" ") | token.contains("-")
+        is_run = has_runs & (token.contains(" ") | token.contains("-"))
         return (
             F.when(among(word, matching.number_words) | (unusual & token.rlike(r"^\p{N}")), _NUMBER)
             .when(is_run & token.rlike(f"^{numeral}"), _NUMBER)
@@ -173,15 +174,27 @@ def _templates(texts: DataFrame, matching: TemplateMatching) -> DataFrame:
             .otherwise(word)
         )
 
-    # Upper case spells the German sharp s as SS, so the two are made alike first.
-    text, plain = F.replace(text_or_empty(), F.lit("ß"), F.lit("ss")), F.col("plain")
-    single, merged = (F.regexp_extract_all(text, F.lit(pattern), 0) for pattern in (_TOKEN, with_runs))
+    def hashes(tokens: str) -> Column:
+        return F.transform(tokens, lambda token: F.xxhash64(F.lower(token)))
+
+    def form(plain: bool, words: str, template: str) -> Column:
+        return F.struct(F.lit(plain).alias("plain"), F.col(words).alias("words"), F.col(template).alias("template"))
+
+    # A text with neither a numeral nor two capitalised words in a row has no run, and is split only once.
+    numerals = F.lit([*map(_hash_of, matching.number_words)]).cast("array<long>")
+    two_capitals = F.col("text").rlike(rf"\p{{Lu}}(?<!{_LETTER}.){_LETTER}++[ -]\p{{Lu}}")
+    single, merged = (F.regexp_extract_all("text", F.lit(pattern), 0) for pattern in (_TOKEN, with_runs))
+    forms = F.array(form(True, "single_words", "single_words"), form(False, "run_words", "slotted"))
     return (
-        texts.withColumn("plain", F.explode(F.lit([True, False])))
-        .withColumn("tokens", F.when(plain, single).otherwise(merged))
-        .withColumn("words", F.transform("tokens", lambda token: F.xxhash64(F.lower(token))))
-        .withColumn("template", F.when(plain, F.col("words")).otherwise(F.transform("tokens", canonical)))
-        .drop("text", "tokens")
+        # Upper case spells the German sharp s as SS, so the two are made alike first.
+        texts.withColumn("text", F.replace(text_or_empty(), F.lit("ß"), F.lit("ss")))
+        .withColumn("tokens", single)
+        .withColumn("single_words", hashes("tokens"))
+        .withColumn("has_runs", F.arrays_overlap("single_words", numerals) | two_capitals)
+        .withColumn("runs", F.when(has_runs, merged).otherwise(F.col("tokens")))
+        .withColumn("run_words", F.when(has_runs, hashes("runs")).otherwise(F.col("single_words")))
+        .withColumn("slotted", F.transform("runs", canonical))
+        .select(*texts.drop("text").columns, F.inline(forms))
     )
 
 
