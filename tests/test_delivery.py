@@ -80,18 +80,21 @@ def test_waves_keep_order_and_stop_at_a_handshake(spark, folder, lopsided, as_if
 
 
 def test_the_next_leg_is_prepared_while_one_is_delivered_and_nothing_stays_cached(spark, folder, lopsided, monkeypatch):
-    write_measured, cache = waves.write_measured, spark.sparkContext._jsc.sc()
+    def cached() -> set[int]:
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    write_measured, cached_before = waves.write_measured, cached()
 
     def wait_for_the_next_wave(rows, path, metrics):
         deadline = time.monotonic() + 60
-        while path.endswith("wave=0") and not any(rdd.isCached() for rdd in cache.getRDDStorageInfo()):
+        while path.endswith("wave=0") and cached() <= cached_before:
             assert time.monotonic() < deadline
             time.sleep(0.05)
         return write_measured(rows, path, metrics)
 
     monkeypatch.setattr(waves, "write_measured", wait_for_the_next_wave)
     report = Replay(spark, SMALL_BATCHES, listing("a13"), folder, leg_records=12).run_pass(lopsided, EVENING)
-    assert report.n_to_retry == 1 and cache.getPersistentRDDs().isEmpty()
+    assert report.n_to_retry == 1 and cached() <= cached_before
 
 
 def counting(holds_a_lock: bool) -> Processor:
