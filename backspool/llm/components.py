@@ -29,6 +29,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return current.read().drop("moved")
 
 
+def with_root(rows: DataFrame, roots: DataFrame, node: str = "node", root: str = "root") -> DataFrame:
+    """Add the ``root`` that :func:`connected_components` found for each row's ``node``, or else the node itself."""
+    return rows.join(roots.toDF(node, root), node, "left").withColumn(root, F.coalesce(root, node))
+
+
 def _downhill(edges: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
     """Each edge once, from its greater end to its lesser; loops are dropped."""
     ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("root")

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backspool.llm.columns import indices, let, text_or_empty
+from backspool.llm.components import connected_components, with_root
+from backspool.llm.hot_keys import KEY_ROWS, join_counted
 from backspool.llm.lexicon import COMMON_WORDS
 from backspool.llm.workspace import workspace
 from backspool.sources.scratch import lookup_table, materialize
@@ -105,66 +107,166 @@ class Matches(NamedTuple):
 
 
 def match_documents(
-    docs: DataFrame, threshold: float = 0.8, spotsigs: SpotSigs = SpotSigs(), *, list_rows: int = 1000
+    docs: DataFrame, threshold: float = 0.8, spotsigs: SpotSigs = SpotSigs(), *, list_rows: int = KEY_ROWS
 ) -> Matches:
     """Find exactly the fingerprints whose likeness is at least ``threshold``.
 
     Equal fingerprints are one class before anything is compared. Classes then meet only within
     neighbouring length partitions, and only through their rarest signatures, of which alike sets must
-    share one. An index list of more than ``list_rows`` classes is split over several join keys.
+    share one. An index list of more than ``list_rows`` classes is split over several join keys. A family
+    of near copies has a link for every pair; :func:`group_documents` joins one without listing those.
 
     Null and empty texts form one class without links. Null and repeated ids each keep their row in
     ``members``, and other columns are ignored.
     """
     with workspace(docs.sparkSession, "spotsigs") as keep:
+        members, sets = _distinct_prints(docs, spotsigs)
+        index = _Index.of(sets, threshold, list_rows)
+        links = index.verified(index.candidates(index.entries.selectExpr("*", "node AS root", "true AS stray")))
+        members = join_counted(members, sets.select("key", "class_id", "count"), "key", list_rows)
+        return Matches(keep(members.select("doc_id", "class_id")), keep(links.drop("node", "other_node")))
+
+
+def group_documents(
+    docs: DataFrame, threshold: float = 0.8, spotsigs: SpotSigs = SpotSigs(), *, list_rows: int = KEY_ROWS
+) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, ``class_id`` (the least id in its class) and ``class_size`` in rows.
+
+    A class is exactly a connected component of the links of :func:`match_documents`. But each fingerprint is
+    first compared only with the leaders of its index lists, which joins a family of near copies in linear time.
+    Only the **strays**, which this leaves outside a leader's class, meet the rest of that list.
+
+    Null and empty texts form one class, and a text of any length is read whole. Repeated rows are copies like any
+    other. Null ids name a class only if it has no other id. No rows give no rows, and other columns are ignored.
+    """
+    with workspace(docs.sparkSession, "spotsigs") as keep:
+        members, sets = _distinct_prints(docs, spotsigs)
+        rooted = with_root(sets.drop("set"), _Index.of(sets, threshold, list_rows).components())
+        classes = rooted.groupBy("root").agg(
+            F.min("class_id").alias("class_id"), F.sum("count").alias("class_size"), F.count("*").alias("count")
+        )
+        named = join_counted(rooted.selectExpr("key", "root", "count AS n_copies"), classes, "root", list_rows)
+        keys = named.selectExpr("key", "class_id", "class_size", "n_copies AS count")
+        return keep(join_counted(members, keys, "key", list_rows).select("doc_id", "class_id", "class_size"))
+
+
+def _distinct_prints(docs: DataFrame, spotsigs: SpotSigs) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``doc_id`` and ``key``; and per key its ``set``, least id, ``count`` of rows and number, ``node``."""
+    with workspace(docs.sparkSession, "prints") as keep:
         printed = docs.select("doc_id", spotsigs.fingerprint("text").alias("set"))
-        printed = materialize(printed.withColumn("key", F.unhex(F.md5(as_text(F.col("set"))))), "prints").read()
-        classes = printed.groupBy("key").agg(F.min("doc_id").alias("class_id"), F.first("set").alias("set"))
-        classes = materialize(classes, "classes").read()
-        pairs = _candidates(_index(classes, threshold), threshold, list_rows)
-        others = classes.toDF("other_key", "other_class_id", "other_set")
-        compared = pairs.join(classes, "key").join(others, "other_key")
-        links = compared.select(
-            "class_id", "other_class_id", likeness(F.col("set"), F.col("other_set"), threshold).alias("likeness")
+        printed = materialize(printed.withColumn("key", F.unhex(F.md5(F.col("set").cast("string")))), "prints").read()
+        sets = printed.groupBy("key").agg(
+            F.min("doc_id").alias("class_id"), F.count("*").alias("count"), F.first("set").alias("set")
         )
-        members = printed.select("key", "doc_id").join(classes.select("key", "class_id"), "key").drop("key")
-        return Matches(keep(members), keep(links.where(F.col("likeness") >= threshold - _ROUNDING)))
-
-
-def _index(classes: DataFrame, threshold: float) -> DataFrame:
-    """The rarest signatures of each class, with their ``place`` in its order of rarity, if other classes have them."""
-    postings = classes.select(
-        "key", length_partition(F.col("set"), threshold).alias("partition"), F.explode("set").alias("signature")
-    )
-    frequencies = lookup_table(postings.groupBy("signature").count().where("count > 1"), "frequencies")
-    rarity = F.struct(F.coalesce("count", F.lit(1)).alias("count"), "signature")
-    ordered = (
-        postings.join(frequencies, "signature", "left")
-        .groupBy("key", "partition")
-        .agg(F.sort_array(F.collect_list(rarity)).alias("by_rarity"), F.count("*").alias("length"))
-    )
-    n_needed = F.col("length") - F.ceil(F.col("length") * (threshold - _ROUNDING)) + 1
-    rarest = F.posexplode(F.slice("by_rarity", 1, n_needed.cast("int"))).alias("place", "entry")
-    index = ordered.select("key", "partition", "length", rarest).where("entry.count > 1")
-    return materialize(index.select("key", "partition", "length", "place", "entry.signature"), "index").read()
-
-
-def _candidates(index: DataFrame, threshold: float, list_rows: int) -> DataFrame:
-    """Pairs of a class and one that is at least as long, whose remaining signatures could still reach the threshold."""
-    lists = index.groupBy("signature").agg(F.ceil(F.count("*") / list_rows).cast("int").alias("n_salts"))
-    long_lists = lookup_table(lists.where("n_salts > 1"), "lists")
-    salted = index.join(long_lists, "signature", "left").fillna(1, "n_salts")
-    probes = salted.withColumn("salt", F.explode(indices(F.col("n_salts")))).withColumn(
-        "partition", F.explode(F.array(F.col("partition"), F.col("partition") + 1))
-    )
-    targets = salted.select(
-        "signature",
-        "partition",
-        F.pmod(F.hash("key"), "n_salts").alias("salt"),
-        *(F.col(name).alias(f"other_{name}") for name in ("key", "length", "place")),
-    )
-    in_order = F.expr("length < other_length OR (length = other_length AND key < other_key)")
-    most_common = F.expr("least(length - place, other_length - other_place)")
-    within_reach = most_common >= (threshold - _ROUNDING) * (F.col("length") + F.col("other_length") - most_common)
-    met = probes.join(targets, ["signature", "partition", "salt"]).where(in_order & within_reach)
-    return met.select("key", "other_key").distinct()
+        return keep(printed.drop("set")), keep(sets.withColumn("node", F.monotonically_increasing_id()))
+
+
+@dataclass(frozen=True)
+class _Index:
+    """The ``sets`` that may be like another, and as ``entries`` the rarest signatures that they share.
+
+    An entry has the set's ``node``, ``length`` and length ``partition``, and the ``place`` of the ``signature``
+    in the set's order of rarity.
+    """
+
+    sets: DataFrame
+    entries: DataFrame
+    threshold: float
+    list_rows: int
+
+    @classmethod
+    def of(cls, sets: DataFrame, threshold: float, list_rows: int) -> _Index:
+        """All signatures are shuffled once. That rules out most sets, by how much of them no other set has."""
+        owners = sets.select("node", F.explode("set").alias("signature")).groupBy("signature")
+        tallies = (
+            owners.agg(F.count("*").alias("count"), F.min("node").alias("node"))
+            .selectExpr("if(count > 1, signature, NULL) AS signature", "if(count = 1, node, NULL) AS node", "count")
+            .groupBy("signature", "node")
+            .agg(F.sum("count").alias("count"))
+        )
+        tallies = materialize(tallies, "tallies").read()
+        private = tallies.where("node IS NOT NULL").selectExpr("node", "count AS n_private")
+        n_needed = F.size("set") - F.ceil(F.size("set") * (threshold - _ROUNDING)) + 1 - F.col("n_private")
+        counted = sets.select("node", "class_id", "set").join(private, "node", "left").fillna(0, "n_private")
+        hopeful = materialize(counted.withColumn("n_needed", n_needed.cast("int")).where("n_needed > 0"), "sets").read()
+
+        described = "node", "n_private", "n_needed", "length", "partition"
+        sized = hopeful.withColumns({"length": F.size("set"), "partition": length_partition(F.col("set"), threshold)})
+        postings = sized.select(*described, F.explode("set").alias("signature"))
+        entries = (
+            join_counted(postings, tallies.where("node IS NULL").drop("node"), "signature", list_rows)
+            .groupBy(*described)
+            .agg(F.sort_array(F.collect_list(F.struct("count", "signature"))).alias("by_rarity"))
+            .select(*described, F.posexplode(F.slice("by_rarity.signature", 1, "n_needed")).alias("at", "signature"))
+            .selectExpr("node", "length", "partition", "n_private + at AS place", "signature")
+        )
+        return cls(hopeful.drop("n_private", "n_needed"), materialize(entries, "index").read(), threshold, list_rows)
+
+    def components(self) -> DataFrame:
+        """The ``root`` of every ``node`` that is linked to a lesser one, however indirectly."""
+        # A list is led by the set with the least that is rarer than its signature: the most typical of a family.
+        leader = F.min(F.struct(F.col("place") / F.col("length"), "node", "partition")).alias("leader")
+        lists = (
+            self.entries.groupBy("signature")
+            .agg(leader, F.count("*").alias("count"))
+            .where("count > 1")
+            .selectExpr("signature", "count", "leader.node AS other_node", "leader.partition AS other_partition")
+        )
+        led = join_counted(self.entries, lists, "signature", self.list_rows)
+        followers = led.where("node != other_node AND abs(partition - other_partition) <= 1")
+        roots = connected_components(self.verified(followers).select("node", "other_node"))
+
+        lists = with_root(lists, roots, "other_node", "leading_root").select("signature", "count", "leading_root")
+        marked = join_counted(with_root(self.entries, roots), lists, "signature", self.list_rows)
+        strays = self.candidates(marked.selectExpr(*self.entries.columns, "root", "root != leading_root AS stray"))
+        late = materialize(self.verified(strays).select("node", "other_node"), "links")
+        return connected_components(roots.union(late.read())) if late.n_rows else roots
+
+    def candidates(self, entries: DataFrame) -> DataFrame:
+        """Pairs of sets with unequal ``root``, of which ``other_node`` is a ``stray``, that may still be alike.
+
+        The shorter set of a pair probes its own length partition and the next. The probes of a list are dealt
+        to the rows of a grid and its targets to the columns, so that a join key has few of either.
+        """
+
+        def within_reach(most_common: Column, other_length: Column) -> Column:
+            return most_common >= (self.threshold - _ROUNDING) * (F.col("length") + other_length - most_common)
+
+        entries = materialize(entries, "entries").read()
+        sizes = entries.groupBy("signature").agg(F.count("*").alias("n_all"), F.count_if("stray").alias("n_strays"))
+        listed = entries.join(lookup_table(sizes.where("n_all > 1 AND n_strays > 0"), "lists"), "signature")
+        # A list has two grids: all its sets probe the strays, and the strays probe the others.
+        n_rows = F.ceil(F.expr("if(at_strays, n_all, n_strays)") / self.list_rows).cast("int")
+        n_columns = F.ceil(F.expr("if(at_strays, n_strays, n_all - n_strays)") / self.list_rows).cast("int")
+        probes = (
+            listed.where(within_reach(F.expr("length - place"), F.col("length")))
+            .withColumn("at_strays", F.expr("explode(if(stray, array(true, false), array(true)))"))
+            .withColumn("row", F.pmod(F.hash("node"), n_rows))
+            .withColumn("column", F.explode(indices(n_columns)))
+            .withColumn("partition", F.expr("explode(array(partition, partition + 1))"))
+        )
+        targets = listed.withColumnRenamed("stray", "at_strays").select(
+            "signature",
+            "partition",
+            "at_strays",
+            F.explode(indices(n_rows)).alias("row"),
+            F.pmod(F.hash("node"), n_columns).alias("column"),
+            *(F.col(name).alias(f"other_{name}") for name in ("node", "root", "length", "place")),
+        )
+        in_order = F.expr("length < other_length OR (length = other_length AND node < other_node)")
+        hopeful = within_reach(F.expr("least(length - place, other_length - other_place)"), F.col("other_length"))
+        return (
+            probes.join(targets, ["signature", "partition", "at_strays", "row", "column"])
+            .where(F.expr("root != other_root") & in_order & hopeful)
+            .selectExpr("if(at_strays, node, other_node) AS node", "if(at_strays, other_node, node) AS other_node")
+        )
+
+    def verified(self, pairs: DataFrame) -> DataFrame:
+        """The distinct pairs that are alike, with their class ids and ``likeness``. ``other_node`` may be hot."""
+        pairs = materialize(pairs.select("node", "other_node").distinct(), "pairs").read()
+        others = self.sets.toDF("other_node", "other_class_id", "other_set")
+        wanted = others.join(pairs.groupBy("other_node").count(), "other_node")
+        loaded = join_counted(pairs, wanted, "other_node", self.list_rows).join(self.sets, "node")
+        alike = likeness(F.col("set"), F.col("other_set"), self.threshold).alias("likeness")
+        compared = loaded.select("node", "other_node", "class_id", "other_class_id", alike)
+        return compared.where(F.col("likeness") >= self.threshold - _ROUNDING)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from backspool.llm.lexicon import COMMON_WORDS
-from backspool.llm.spotsigs import SpotSigs, as_text, likeness, match_documents
+from backspool.llm.spotsigs import SpotSigs, as_text, group_documents, likeness, match_documents
 from tests.builders import table, values
 from tests.llm.texts import ODD_ROWS, documents, edited, prose
 
@@ -25,6 +25,15 @@ def jaccard(one: set, other: set) -> float:
     return len(one & other) / len(one | other)
 
 
+def plain_classes(sets: list[set], threshold: float = 0.8) -> list[int]:
+    classes = list(range(len(sets)))
+    for one, other in itertools.combinations(range(len(sets)), 2):
+        if jaccard(sets[one], sets[other]) >= threshold:
+            low, high = sorted((classes[one], classes[other]))
+            classes = [low if name == high else name for name in classes]
+    return classes
+
+
 def likenesses(spark, pairs: list[tuple], spotsigs: SpotSigs = SpotSigs()) -> list[float]:
     rows = table(spark, "n INT, a STRING, b STRING", [(n, *pair) for n, pair in enumerate(pairs)])
     printed = rows.select("n", *(spotsigs.fingerprint(name).alias(name) for name in "ab"))
@@ -61,7 +70,22 @@ def test_matching_finds_every_alike_pair_and_copies_only_as_members(spark, as_if
     assert members.count() == 41 + len(ODD_ROWS)
 
 
+def test_groups_are_the_components_of_all_alike_pairs(spark, as_if_large):
+    # A family around the threshold, with branches whose members are close only to each other.
+    family = [edited(prose(0, 240), seed, seed % 12)[: 1400 - 9 * (seed % 30)] for seed in range(60)]
+    branches = [edited(family[seed % 24], 100 + seed, 2 + seed % 7) for seed in range(60)]
+    chain = list(itertools.accumulate(range(200, 208), lambda text, seed: edited(text, seed, 3), initial=prose(2, 200)))
+    sharing = [f"{prose(1, 60)} {prose(seed, 40)}" for seed in range(10, 20)]
+    texts = [*family, *branches, *chain, *sharing, *[family[5]] * 12]
+    grouped = group_documents(documents(spark, texts, [(n and n + 900, *row) for n, *row in ODD_ROWS]), list_rows=5)
+    classes = plain_classes(list(map(signatures, texts)))
+    assert 15 < len(set(classes)) < 90
+    odd = [(1001, 1001, 2), (1002, 1001, 2), (1003, 1003, 1), (1004, 1004, 1), *[(1005, 1005, 2)] * 2, (1006, 1006, 1)]
+    expected = [(doc_id, name, classes.count(name)) for doc_id, name in enumerate(classes)]
+    assert values(grouped) == [(None, None, 1), *expected, *odd]
+
+
 def test_an_empty_table_and_no_python_in_the_plan(spark, capsys):
-    assert all(rows.isEmpty() for rows in match_documents(documents(spark)))
+    assert all(rows.isEmpty() for rows in [*match_documents(documents(spark)), group_documents(documents(spark))])
     spark.range(1).select(as_text(SpotSigs().fingerprint(F.col("id").cast("string")))).explain()
     assert "Python" not in capsys.readouterr().out
