@@ -19,6 +19,7 @@ from backspool.jobs.defaults import AS_OF, OPEN_HOURS, START, output_folder
 from backspool.model import BOUNDS, EVENTS, LEDGER_KEY, MESSAGES, PASS_KEY
 from backspool.operators.ledger import deployed_intervals
 from backspool.operators.updates import consumer_progress
+from backspool.plans.findings import FindingsTable
 from backspool.processors import FunctionProcessor, Processor, samples
 from backspool.settings import ReplaySettings
 from backspool.sources.store import Store
@@ -76,6 +77,35 @@ def tail_messages(
     )
 
 
+def tail_in_session_order(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: ReplaySettings = ReplaySettings("session-tail", START, data_type="MESSAGES"),
+    as_of: datetime = AS_OF,
+    slice_records: int = SLICE_RECORDS,
+    output: str | None = None,
+) -> DataFrame:
+    """Follow the message store up to the clock, for a processor that remembers each session's history.
+
+    Lists what it emitted for each message that was stored by its interval's deadline: how many of the session it
+    had seen, the time of the one before, and the last sequence that went out.
+    """
+    messages, folder = Store(spark, data_dir).feed("stored_messages"), output_folder(spark, output)
+    history = FindingsTable(f"{folder}/history", samples.SessionHistorian.FINDINGS, MESSAGES.ids)
+    Tail(
+        messages,
+        settings,
+        samples.SessionHistorian("session-history", "1.0", 1),
+        folder,
+        session="session_alias",
+        clock=lambda: as_of,
+        slice_records=slice_records,
+        findings=history,
+    ).catch_up()
+    return history.read(spark).select(*MESSAGES.ids, "interval_start", "n_seen", "previous_ts", "last_out_sequence")
+
+
 def tail_from_stored_ledger(
     spark: SparkSession,
     data_dir: str,

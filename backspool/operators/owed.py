@@ -26,12 +26,16 @@ def is_owed(records: DataFrame, kind: RecordKind) -> Column:
     return ~F.expr(HAS_CURSOR) | comes_after(kind.order, cursor)
 
 
+def is_in_time(kind: RecordKind) -> Column:
+    """For a record joined to its interval: whether it was stored by the ``deadline``, if its kind has one."""
+    return F.col(kind.arrival) <= F.col("deadline") if kind.arrival else F.lit(True)
+
+
 def owed_records(
     records: DataFrame, kind: RecordKind, intervals: DataFrame, extent: Extent | None = None
 ) -> DataFrame:
     """Per interval, its events after the cursor, or all its messages whatever was acked."""
-    owed = join_intervals(records, kind, intervals, extent).where(is_owed(records, kind))
-    return owed.where(F.col(kind.arrival) <= F.col("deadline")) if kind.arrival else owed
+    return join_intervals(records, kind, intervals, extent).where(is_owed(records, kind) & is_in_time(kind))
 
 
 def records_behind_cursor(

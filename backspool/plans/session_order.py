@@ -13,7 +13,7 @@ from contextlib import closing
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -23,6 +23,7 @@ from backspool.functions.time import instant
 from backspool.model import BOUNDS, CONSUMER_KEY, PROCESSOR_KEY, RecordKind
 from backspool.operators.lanes import Lanes
 from backspool.operators.ledger import belongs_to
+from backspool.operators.owed import is_in_time
 from backspool.operators.range_join import Extent, join_intervals
 from backspool.operators.rows import union_all
 from backspool.operators.scans import with_neutral_names
@@ -69,15 +70,16 @@ class SessionReplay(Replay):
         *,
         session: str = "session_alias",
         kind: RecordKind | None = None,
+        deadline: Column | None = None,
         **options: Any,
     ) -> None:
-        super().__init__(spark, settings, processor, folder, kind=kind, deadline=None, **options)
+        super().__init__(spark, settings, processor, folder, kind=kind, deadline=deadline, **options)
         self.session = session
         self.states = KeyedTable(spark, f"{folder}/states", _STATES, [*CONSUMER_KEY, "session"])
 
     def _deliver(self, route: Route, records: DataFrame, as_of: datetime, max_intervals: int | None) -> PassReport:
         scope = Scope.of(self._consumer(route.identity), self.settings, as_of, sweep=False)
-        work = plan_work(self.ledger.read(), [scope], as_of, max_intervals=max_intervals)
+        work = plan_work(self.ledger.read(), [scope], as_of, max_intervals=max_intervals, deadline=self._deadline)
         claim = self.ledger.commit(work, _CLAIM_METRICS)
         extent, settled = Extent.from_metrics(claim.written.metrics), []
         if extent.n_intervals:
@@ -101,7 +103,8 @@ class _SessionPass:
         self.columns = neutral.columns
         session = F.coalesce(neutral[records.columns.index(replay.session)].cast("string"), F.lit(""))
         labelled = neutral.withColumns({"session": session, "n_bytes": row_bytes(neutral)})
-        placed = join_intervals(labelled, self.kind, claim.written.read().select(*BOUNDS), self.extent)
+        intervals = claim.written.read().select(*BOUNDS, *(["deadline"] if self.kind.arrival else []))
+        placed = join_intervals(labelled, self.kind, intervals, self.extent).where(is_in_time(self.kind))
         # Only a pass that broke off leaves states that reach into an unfinished interval.
         self.placed = self._with_cursors(placed) if self.resumed else placed.withColumn("owed", F.lit(True))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import threading
 from collections.abc import Callable
 from dataclasses import replace
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from backspool.functions.time import MINUTE, add_micros, from_micros, instant, micros, slot
 from backspool.model import KINDS, RecordKind
 from backspool.plans.replay import Replay, ReplayFailed, with_call_totals
+from backspool.plans.session_order import SessionReplay
 from backspool.processors import Identity, Processor
 from backspool.settings import ReplaySettings, SettingsError
 from backspool.sources.files import folder_name
@@ -39,6 +41,9 @@ class Tail:
     intervals are resumed by their own bounds, and new ones follow the last end. No deadline lies
     before ``since``, the moment at which a backfill is turned into this tail.
 
+    Given ``session``, the column that names a record's session, order and state are kept per session instead
+    of per interval, as in :class:`SessionReplay`. A record that misses its deadline is left out of its session.
+
     Each processor identity reads the stream with a checkpoint of its own. A tail that is built
     again after the processor has changed therefore starts from the beginning. Further ``options``
     are those of :class:`Replay`.
@@ -52,6 +57,7 @@ class Tail:
         folder: str,
         *,
         kind: RecordKind | None = None,
+        session: str | None = None,
         ledger: DataFrame | None = None,
         since: datetime | None = None,
         clock: Callable[[], datetime] = lambda: datetime.now(UTC),
@@ -64,7 +70,8 @@ class Tail:
         kind = replace(kind or KINDS[settings.data_type], arrival="stored_at")
         self._since = since or settings.start + settings.lag
         self.deadline = F.greatest(add_micros("interval_end", micros(settings.lag)), instant(self._since))
-        self.replay = Replay(spark, settings, processor, folder, kind=kind, deadline=self.deadline, **options)
+        new_replay = functools.partial(SessionReplay, session=session) if session else Replay
+        self.replay = new_replay(spark, settings, processor, folder, kind=kind, deadline=self.deadline, **options)
         if ledger is not None:
             self.replay.ledger.seed(ledger)
         self.identity = self.replay.connect().identity

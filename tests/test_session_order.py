@@ -5,10 +5,10 @@ from dataclasses import replace
 
 import pytest
 
-from backspool import MESSAGES, FindingsTable, ReplayFailed, Response, SessionReplay
+from backspool import MESSAGES, FindingsTable, ReplayFailed, Response, SessionReplay, Tail
 from backspool.functions.time import HOUR, MINUTE
 from backspool.processors import samples
-from tests.builders import EVENING, MESSAGE_SETTINGS, SETTINGS, acknowledging, at, events, table, values
+from tests.builders import EVENING, MESSAGE_SETTINGS, SETTINGS, Inbox, acknowledging, at, events, table, values
 
 SCHEMA = "session_alias STRING, direction STRING, sequence BIGINT, ts TIMESTAMP"
 COLUMNS = "session_alias", "n_seen", "sequence", "previous_ts", "last_out_sequence"
@@ -124,3 +124,15 @@ def test_any_column_can_name_the_sessions_and_empty_intervals_finish(spark, fold
     assert values(replay.run(grouped.limit(0), at("14:00")).ledger(), "processed", "n_events") == [(True, 0)]
     assert values(replay.run(grouped, EVENING).responses(), "first_id", "n_records") == [("e06", 1), ("e07", 1)]
     assert values(replay.states.read(), "session", "cursor.event_id") == [("", "e06"), ("1", "e07")]
+
+
+def test_a_tail_carries_sessions_over_a_restart_and_leaves_out_what_missed_its_deadline(spark, folder, tmp_path):
+    inbox, history = Inbox(spark, tmp_path / "inbox", f"{SCHEMA}, stored_at TIMESTAMP"), Runs(spark, folder).history
+    settings = replace(FIVES, end=None, lag=10 * MINUTE)
+    just_in_time, too_late = ("quiet", "IN", 8, at("13:05")), ("quiet", "OUT", 9, at("13:06"))
+    stored = [*((*row, row[3]) for row in traffic()), (*just_in_time, at("14:10")), (*too_late, at("14:10:01"))]
+    for since, now in ((at("11:00"), at("13:20")), (at("13:20"), at("15:10"))):
+        inbox.add(*(row for row in stored if since < row[4] <= now))
+        options = {"session": "session_alias", "clock": lambda now=now: now, "findings": history}
+        Tail(inbox.stream, settings, historian(), folder, **options).catch_up()
+    assert values(history.read(spark), *COLUMNS) == plain_history([*traffic(), just_in_time])
