@@ -4,6 +4,7 @@ from backspool.model import EVENTS, MESSAGES, Consumer, RecordKind
 from backspool.plans.any_table import replay_table
 from backspool.plans.findings import FindingsTable, Quarantine
 from backspool.plans.replay import Replay, ReplayFailed
+from backspool.plans.retries import QuarantineRetries
 from backspool.plans.session_order import SessionReplay
 from backspool.processors import Batch, FunctionProcessor, Identity, Processor, Response, StateError
 from backspool.settings import ReplaySettings, SettingsError
@@ -21,6 +22,7 @@ __all__ = [
     "Identity",
     "Processor",
     "Quarantine",
+    "QuarantineRetries",
     "RecordKind",
     "Replay",
     "ReplayFailed",

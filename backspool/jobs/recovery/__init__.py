@@ -31,6 +31,7 @@ from backspool.operators.rows import union_all
 from backspool.plans.deployment import DeploymentReport, run_deployment
 from backspool.plans.findings import FindingsTable, Quarantine
 from backspool.plans.replay import Replay, ReplayFailed, RunReport
+from backspool.plans.retries import QuarantineRetries
 from backspool.plans.work import Scope, plan_work
 from backspool.processors import Batch, FunctionProcessor, Processor, Response, samples
 from backspool.processors.shared_folder import SharedFolder
@@ -334,3 +335,26 @@ def quarantine_poison_records(
             quarantine.read(messages, MESSAGES).selectExpr("record_id.*", *place, "'QUARANTINED' AS outcome"),
         ]
     )
+
+
+def retry_quarantined_records(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: ReplaySettings = MESSAGE_BACKFILL,
+    processor: Processor = samples.StrictReader("strict-reader", "1.0"),
+    repaired: Processor = samples.RepairedReader("strict-reader", "1.1"),
+    as_of: datetime = AS_OF,
+    output: str | None = None,
+) -> DataFrame:
+    """Replay with a quarantine, then send only the quarantined messages to a ``repaired`` processor.
+
+    Lists each of them with the version that it was ``released_by``, or else the ``error`` that it still causes.
+    """
+    messages, folder = Store(spark, data_dir).records(MESSAGES), output_folder(spark, output)
+    receipts = FindingsTable(f"{folder}/accepted", samples.StrictReader.FINDINGS, MESSAGES.ids)
+    options = {"findings": receipts, "quarantine": Quarantine(f"{folder}/quarantine")}
+    Replay(spark, settings, processor, folder, **options).run(messages, as_of)
+    retries = QuarantineRetries(Replay(spark, settings, repaired, folder, **options), messages.schema)
+    retries.run(as_of)
+    return retries.status().select("record_id.*", "record.ts", "n_retries", "released_by", "error")

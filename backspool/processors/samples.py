@@ -194,15 +194,26 @@ class StrictReader(Processor):
     def connect(self, job_name: str) -> Identity:
         return self.identity
 
-    def process(self, batch: Batch) -> Response:
-        if not pc.all(pc.ends_with(batch.records["body"], "}"), min_count=0).as_py():
+    def check(self, bodies: pa.ChunkedArray) -> None:
+        if not pc.all(pc.ends_with(bodies, "}"), min_count=0).as_py():
             raise ValueError("a body is cut off")
+
+    def process(self, batch: Batch) -> Response:
+        self.check(batch.records["body"])
         numbers = self._n_accepted + 1 + np.arange(batch.records.num_rows)
         self._n_accepted += batch.records.num_rows
         receipts = batch.records.select(batch.id_columns).append_column("accepted_no", [numbers])
         return Response(batch.id_at(-1), findings=receipts)
 
 
+class RepairedReader(StrictReader):
+    """A :class:`StrictReader` that has learned to take bodies that are cut off, but still no empty ones."""
+
+    def check(self, bodies: pa.ChunkedArray) -> None:
+        if pc.index(bodies, "").as_py() >= 0:
+            raise ValueError("a body is empty")
+
+
 class SessionHistorian(Processor):
     """For a replay in session order: emits every message with what its session had sent before it.
 

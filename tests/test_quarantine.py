@@ -7,6 +7,7 @@ from pyspark.errors import PythonException
 
 from backspool import EVENTS, MESSAGES, FindingsTable, FunctionProcessor, Quarantine, Replay, ReplayFailed, Response
 from backspool.functions.time import HOUR
+from backspool.plans.retries import QuarantineRetries
 from backspool.processors import samples
 from backspool.processors.external import PYTHON, ExternalProcessor
 from tests.builders import EVENING, MESSAGE_SETTINGS, SETTINGS, events, numbered_messages, values
@@ -82,3 +83,25 @@ def test_an_external_program_can_refuse_a_call(spark, folder):
     report = Replay(spark, SETTINGS, program, folder, quarantine=quarantine).run(events(spark), EVENING)
     assert values(quarantine.read(events(spark), EVENTS), "record.event_id", "batch_no") == [("e04", 1)]
     assert values(report.responses().where("acked IS NOT NULL"), "last_id") == ["e02", "e03", "e05", "e07"]
+
+
+def test_retries_release_what_a_repair_accepts_and_resume_after_an_outage(spark, folder):
+    def replay(**errors: Exception) -> Replay:
+        return Replay(spark, SETTINGS, failing_on(**errors), folder, quarantine=Quarantine(f"{folder}/quarantine"))
+
+    def retries(**errors: Exception) -> QuarantineRetries:
+        return QuarantineRetries(replay(**errors), events(spark).schema)
+
+    def status() -> list[tuple]:
+        return values(retries().status(), "record.event_id", "n_retries", "released_by", "error")
+
+    assert retries().run(EVENING) == 0
+    replay(e02=KeyError(), e04=KeyError(), e06=KeyError()).run(events(spark), EVENING)
+    with pytest.raises(ReplayFailed, match="down"):
+        retries(e04=ValueError("still"), e06=ConnectionError("down")).run(EVENING)
+    # The first interval is finished, so neither of its records is sent again, however much later.
+    assert retries(e02=ConnectionError("sent twice")).run(EVENING + 9 * HOUR) == 2
+    assert status() == [("e02", 1, "1.0", None), ("e04", 1, None, "ValueError: still"), ("e06", 1, "1.0", None)]
+    assert retries().run(EVENING, give_up_after=1) == 0
+    assert retries(e02=ConnectionError("sent twice")).run(EVENING) == 1
+    assert status() == [("e02", 1, "1.0", None), ("e04", 2, "1.0", None), ("e06", 1, "1.0", None)]
