@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from backspool.llm.columns import indices, text_or_empty, unwrapped, wrapped
+from backspool.llm.columns import indices, unwrapped, wrapped
 from backspool.llm.workspace import workspace
 from backspool.operators.running import with_preceding
 from backspool.sources.scratch import materialize
 
 # Even a small corpus gets this many buckets, so that the order does not depend on the cluster's size.
 _MIN_BUCKETS = 1024
-# What a record is taken to weigh besides its text.
+# What a record is taken to weigh besides its columns' length as text.
 _ROW_BYTES = 256
 # Copies of one row are numbered in runs of this length, so that no array grows with their number.
 _RUN = 4096
@@ -34,11 +34,13 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, *, seed: int = 0, bucket
     The result depends on the rows and the seed, not on how the input is partitioned. Null ids and
     texts are shuffled like any others, and repeated rows land independently of each other. With
     fewer rows than shards the last shards are empty. Columns named ``shard`` or ``slot`` are replaced.
+    All columns count towards ``bucket_bytes``, so a wide one makes more buckets rather than larger ones.
     """
     if n_shards < 1 or bucket_bytes < 1:
         raise ValueError("n_shards and bucket_bytes must be positive")
-    records = wrapped(docs).withColumn("key", F.xxhash64(F.lit(seed), F.col("row").cast("string")))
-    n_bytes = F.octet_length(text_or_empty("row.text")) + _ROW_BYTES
+    rendered = F.col("row").cast("string")
+    records = wrapped(docs).withColumn("key", F.xxhash64(F.lit(seed), rendered))
+    n_bytes = F.octet_length(rendered) + _ROW_BYTES
     with workspace(docs.sparkSession, "buckets") as keep:
         per_key = records.groupBy("key").agg(F.count("*").alias("n"), F.sum(n_bytes).alias("n_bytes"))
         n_rows, n_keys, total_bytes = per_key.agg(F.sum("n"), F.count("*"), F.sum("n_bytes")).fillna(0).first()

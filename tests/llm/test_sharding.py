@@ -1,5 +1,6 @@
 """The external shuffle."""
 
+import math
 import zlib
 from collections import Counter
 
@@ -29,6 +30,18 @@ def test_shards_are_even_gapless_and_the_same_for_any_partitioning(spark, folder
     assert min(Counter(shard for shard, _, _, text in placed if text == "a much repeated row").values()) > 12
 
 
+def test_the_order_is_that_of_a_plain_shuffle_whose_buckets_allow_for_a_wide_column(spark):
+    docs = spark.range(300).selectExpr("id AS doc_id", "'short' AS text", "repeat('x', 9000) AS html")
+    rows = values(docs.selectExpr("doc_id", "string(struct(*)) AS row"), "xxhash64(3, row)", "doc_id", "length(row)")
+    n_buckets, expected = math.ceil(sum(size + 256 for *_, size in rows) / 2000), []
+    assert n_buckets > 1024
+    for bucket in range(n_buckets):
+        members = [doc_id for key, doc_id, _ in rows if key % n_buckets == bucket]
+        expected += fisher_yates(members, np.random.default_rng([3, bucket]))
+    shuffled = shuffle_into_shards(docs, 4, seed=3, bucket_bytes=2000)
+    assert values(shuffled, "shard", "slot", "doc_id") == [(*divmod(at, 75), n) for at, n in enumerate(expected)]
+
+
 def test_the_order_is_unrelated_to_the_ids_and_to_that_of_another_seed(spark):
     docs = documents(spark, ["same"] * 600)
     shuffles = (shuffle_into_shards(docs, 2, seed=seed) for seed in (0, -1))
