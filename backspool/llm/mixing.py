@@ -78,8 +78,9 @@ def plan_mix(
     whose preference is null or not positive rank last.
 
     Null is a source like any other. A null or empty text has size 0, and a source without words
-    gives nothing. Rows with the same id and text tie, and are sampled together. The same input and
-    seed always give the same mix. Columns with the names of the four new ones are replaced.
+    gives nothing. Rows with the same id and text tie, and a sample that ends among them takes only as many as
+    it needs. The same input and seed always give the same mix. Columns with the names of the four new ones
+    are replaced.
     """
     return unwrapped(_planned(docs, weighting, budget, max_copies, preference, seed), *_ADDED)
 
@@ -121,7 +122,19 @@ def _planned(
         quotas = keep(quotas.join(_cutoffs(ranked, quotas, sizes.n_rows), "origin", "left"))
     sampled = F.coalesce(F.col("rank") < F.col("cutoff"), F.lit(False))
     joined = rows.join(broadcast_if_small(quotas, sizes.n_rows), "origin")
-    return joined.withColumn("copies", F.col("certain") + sampled.cast("int"))
+    planned = joined.withColumn("copies", F.col("certain") + sampled.cast("int"))
+    return planned if quotas.where("n_tied > 0").isEmpty() else _with_tied(planned)
+
+
+def _with_tied(planned: DataFrame) -> DataFrame:
+    """Add to each sample ``n_tied`` of the rows at its cut-off, however many those are."""
+    at_cutoff = F.expr("coalesce(n_tied > 0 AND rank = cutoff, false)")
+    # The id only orders rows that are equal throughout, so it cannot change the result.
+    order = {"lot": F.xxhash64(F.col("row").cast("string")), "id": F.monotonically_increasing_id()}
+    tied = planned.where(at_cutoff).withColumns(order)
+    numbered = number_rows(materialize(tied, "tied").read(), ["origin"], ["origin", *order])
+    taken = numbered.withColumn("copies", F.expr("copies + int(row_no <= n_tied)"))
+    return planned.where(~at_cutoff).unionByName(taken.select(*planned.columns))
 
 
 def pareto_rank(draw: Column, odds: Column) -> Column:
@@ -161,7 +174,10 @@ def _quotas(sources: DataFrame, budget: float, max_copies: int) -> DataFrame:
 
 
 def _cutoffs(ranked: DataFrame, quotas: DataFrame, n_sources: int) -> DataFrame:
-    """Per source that needs a sample, the ``cutoff``: the ranks below it come nearest to the words wanted."""
+    """Per source that needs a sample, the ``cutoff`` and ``n_tied``.
+
+    The rows of lower rank, and so many of the rows of that very rank, come nearest to the words wanted.
+    """
     searching = quotas.where("wanted > 0").select("origin", "wanted", F.lit(0).cast("long").alias("cell"))
     lower_cells = Window.partitionBy("origin").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     found = []
@@ -170,13 +186,13 @@ def _cutoffs(ranked: DataFrame, quotas: DataFrame, n_sources: int) -> DataFrame:
             ranked.join(broadcast_if_small(searching, n_sources), "origin")
             .where(F.shiftright("rank", shift + _DIGIT_BITS) == F.col("cell"))
             .groupBy("origin", "wanted", F.shiftright("rank", shift).alias("cell"))
-            .agg(F.sum("size").alias("words"), F.min("rank").alias("low"), F.max("rank").alias("high"))
+            .agg(*map(F.expr, ["sum(size) AS words", "count(*) AS n_rows", "min(rank) AS low", "max(rank) AS high"]))
             .withColumn("wanted", F.col("wanted") - F.coalesce(F.sum("words").over(lower_cells), F.lit(0)))
             .where("wanted > 0 AND wanted <= words")
         )
         crossing = materialize(cells, "cells", {"n_open": "count_if(low < high)"})
-        cutoff = F.col("low") + (2 * F.col("wanted") >= F.col("words")).cast("long")
-        found.append(crossing.read().where("low = high").select("origin", cutoff.alias("cutoff")))
+        ended = crossing.read().where("low = high").withColumn("n", F.expr("floor(wanted / words * n_rows + 0.5D)"))
+        found.append(ended.selectExpr("origin", "low + n div n_rows AS cutoff", "n % n_rows AS n_tied"))
         if not crossing.metrics["n_open"]:
             break
         searching = crossing.read().where("low < high").select("origin", "wanted", "cell")

@@ -44,6 +44,12 @@ def test_the_mix_repeats_whole_rows_and_leaves_out_unweighted_sources(spark):
     assert values(mixed, "doc_id") == [None] * 3 + [101] * 3 + [104] * 3 + [105] * 6
 
 
+def test_a_sample_that_ends_among_repeated_rows_takes_only_as_many_as_it_needs(spark):
+    rows = [*[(1, "two words", "en", None), (1, "two words", "de", None)] * 50, (2, "x", "en", "other")]
+    planned = plan_mix(documents(spark, more=rows), named_weights({None: 1}), budget=1.3)
+    assert values(planned, "doc_id", "copies") == [*[(1, 1)] * 69, *[(1, 2)] * 31, (2, 0)]
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_a_corpus_without_words_gives_nothing(spark, texts):
     assert values(
