@@ -28,6 +28,8 @@ UNDETERMINED = "und"
 _SLICE_BYTES = 256 << 10
 _GRAMS_AT_ONCE = 1024
 _SPACE = ord(" ")
+# A matrix product may round equal cosines differently, so those this close are tied.
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -149,7 +151,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             profiles = model.space.bundle(batch["text"].to_pylist(), np.arange(n_texts), n_texts, alphabet)
             lengths = np.linalg.norm(profiles, axis=1)
             cosines = profiles @ model.prototypes.T / np.maximum(lengths, 1)[:, None]
-            best = np.where(lengths > 0, cosines.argmax(axis=1) if model.languages else -1, -1)
+            nearest = cosines >= cosines.max(axis=1, initial=-1, keepdims=True) - _ROUNDING
+            best = np.where(lengths > 0, nearest.argmax(axis=1) if model.languages else -1, -1)
             scores = cosines.max(axis=1, initial=0).clip(max=1)
             yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": names[best], "score": scores})
 

@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pytest
 
 from backspool.llm import jobs
 from backspool.llm.language import Hyperspace, fit_languages, identify_languages, unicode_letters
@@ -10,17 +11,32 @@ from tests.builders import values
 from tests.llm.texts import ODD_ROWS, documents
 
 
+def plain_profile(text: str | None, space: Hyperspace) -> np.ndarray | int:
+    def vector(letter: str, turns: int) -> np.ndarray:
+        return np.roll(space.letter_vectors(np.array([ord(letter)]))[0].astype(int), turns)
+
+    letters = "  " + "".join(f"{word} " for word in re.findall(r"[^\W\d]+", (text or "").lower()))
+    return sum(vector(a, 2) * vector(b, 1) * vector(c, 0) for a, b, c in zip(letters, letters[1:], letters[2:]))
+
+
 def test_a_profile_is_the_sum_of_its_bound_trigrams():
     space, texts = Hyperspace(dimensions=128), ["Añá, añá 42 ж!", None, "x", "..."]
+    for text, profile in zip(texts, space.bundle(texts, np.arange(4), 4, unicode_letters())):
+        assert (profile == plain_profile(text, space)).all()
 
-    def vector(letter: str, turns: int) -> np.ndarray:
-        return np.roll(space.letter_vectors(np.array([ord(letter)]))[0].astype(int), turns)
 
-    profiles = space.bundle(texts, np.arange(4), 4, unicode_letters())
-    for text, profile in zip(texts, profiles):
-        letters = "  " + "".join(f"{word} " for word in re.findall(r"[^\W\d]+", (text or "").lower()))
-        grams = zip(letters, letters[1:], letters[2:])
-        assert (profile == sum(vector(a, 2) * vector(b, 1) * vector(c, 0) for a, b, c in grams)).all()
+def test_the_nearest_prototype_by_cosine_wins_and_a_tie_goes_to_the_first_name(spark):
+    def direction(*texts: str) -> np.ndarray:
+        bundled = sum(plain_profile(text, Hyperspace()) for text in texts)
+        return bundled / np.linalg.norm(bundled)
+
+    english = ["the old house", "what a night"]
+    lessons = {"twin": english, "en": english, "de": ["das alte haus", "welch eine nacht", "welch eine nacht"]}
+    rows = [(0, text, lang, None) for lang, texts in lessons.items() for text in texts]
+    texts = {"the night house": "en", "eine alte nacht": "de"}
+    found = identify_languages(documents(spark, texts), fit_languages(documents(spark, more=rows)))
+    best = [max(direction(text) @ direction(*own) for own in lessons.values()) for text in texts]
+    assert values(found) == [(n, lang, pytest.approx(best[n])) for n, lang in enumerate(texts.values())]
 
 
 def test_any_script_is_learned_and_odd_rows_are_undetermined(spark):
