@@ -20,6 +20,7 @@ from backspool.llm.components import connected_components, with_root
 from backspool.llm.hot_keys import KEY_ROWS, join_counted
 from backspool.llm.lexicon import COMMON_WORDS
 from backspool.llm.workspace import workspace
+from backspool.operators.rows import union_all
 from backspool.sources.scratch import lookup_table, materialize
 
 _ROUNDING = 1e-9
@@ -134,7 +135,7 @@ def group_documents(
 
     A class is exactly a connected component of the links of :func:`match_documents`. But each fingerprint is
     first compared only with the leaders of its index lists, which joins a family of near copies in linear time.
-    Only the **strays**, which this leaves outside a leader's class, meet the rest of that list.
+    Only the **strays**, which end up following another set than their list's leader does, meet the rest of it.
 
     Null and empty texts form one class, and a text of any length is read whole. Repeated rows are copies like any
     other. Null ids name a class only if it has no other id. No rows give no rows, and other columns are ignored.
@@ -166,7 +167,7 @@ class _Index:
     """The ``sets`` that may be like another, and as ``entries`` the rarest signatures that they share.
 
     An entry has the set's ``node``, ``length`` and length ``partition``, and the ``place`` of the ``signature``
-    in the set's order of rarity.
+    in the set's order of rarity. Its ``oddness`` is the mean over its signatures of one over their frequency.
     """
 
     sets: DataFrame
@@ -193,34 +194,34 @@ class _Index:
         described = "node", "n_private", "n_needed", "length", "partition"
         sized = hopeful.withColumns({"length": F.size("set"), "partition": length_partition(F.col("set"), threshold)})
         postings = sized.select(*described, F.explode("set").alias("signature"))
+        rarest = F.posexplode(F.slice("by_rarity.signature", 1, "n_needed")).alias("at", "signature")
         entries = (
             join_counted(postings, tallies.where("node IS NULL").drop("node"), "signature", list_rows)
             .groupBy(*described)
-            .agg(F.sort_array(F.collect_list(F.struct("count", "signature"))).alias("by_rarity"))
-            .select(*described, F.posexplode(F.slice("by_rarity.signature", 1, "n_needed")).alias("at", "signature"))
-            .selectExpr("node", "length", "partition", "n_private + at AS place", "signature")
+            .agg(
+                F.expr("sort_array(collect_list(struct(count, signature))) AS by_rarity"),
+                F.expr("(n_private + sum(1 / count)) / length AS oddness"),
+            )
+            .select(*described, "oddness", rarest)
+            .selectExpr("node", "length", "partition", "oddness", "n_private + at AS place", "signature")
         )
         return cls(hopeful.drop("n_private", "n_needed"), materialize(entries, "index").read(), threshold, list_rows)
 
     def components(self) -> DataFrame:
         """The ``root`` of every ``node`` that is linked to a lesser one, however indirectly."""
-        # A list is led by the set with the least that is rarer than its signature: the most typical of a family.
-        leader = F.min(F.struct(F.col("place") / F.col("length"), "node", "partition")).alias("leader")
-        lists = (
-            self.entries.groupBy("signature")
-            .agg(leader, F.count("*").alias("count"))
-            .where("count > 1")
-            .selectExpr("signature", "count", "leader.node AS other_node", "leader.partition AS other_partition")
-        )
+        # The least odd set leads each list, so a family follows its most typical member in all of them.
+        leader = F.min(F.struct("oddness", "node", "partition")).alias("leader")
+        lists = self.entries.groupBy("signature").agg(leader, F.count("*").alias("count")).where("count > 1")
+        lists = lists.withColumn("other_node", F.col("leader.node"))
         led = join_counted(self.entries, lists, "signature", self.list_rows)
-        followers = led.where("node != other_node AND abs(partition - other_partition) <= 1")
-        roots = connected_components(self.verified(followers).select("node", "other_node"))
+        followers = led.where("node != other_node AND abs(partition - leader.partition) <= 1")
+        links = materialize(self.verified(followers.select("node", "other_node", "leader")), "links").read()
+        roots = links.groupBy("node").agg(F.min("leader")["node"].alias("root"))
 
         lists = with_root(lists, roots, "other_node", "leading_root").select("signature", "count", "leading_root")
         marked = join_counted(with_root(self.entries, roots), lists, "signature", self.list_rows)
         strays = self.candidates(marked.selectExpr(*self.entries.columns, "root", "root != leading_root AS stray"))
-        late = materialize(self.verified(strays).select("node", "other_node"), "links")
-        return connected_components(roots.union(late.read())) if late.n_rows else roots
+        return connected_components(union_all([links, self.verified(strays)]).select("node", "other_node"))
 
     def candidates(self, entries: DataFrame) -> DataFrame:
         """Pairs of sets with unequal ``root``, of which ``other_node`` is a ``stray``, that may still be alike.
@@ -263,10 +264,10 @@ class _Index:
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs that are alike, with their class ids and ``likeness``. ``other_node`` may be hot."""
-        pairs = materialize(pairs.select("node", "other_node").distinct(), "pairs").read()
+        pairs = materialize(pairs.distinct(), "pairs").read()
         others = self.sets.toDF("other_node", "other_class_id", "other_set")
         wanted = others.join(pairs.groupBy("other_node").count(), "other_node")
         loaded = join_counted(pairs, wanted, "other_node", self.list_rows).join(self.sets, "node")
         alike = likeness(F.col("set"), F.col("other_set"), self.threshold).alias("likeness")
-        compared = loaded.select("node", "other_node", "class_id", "other_class_id", alike)
+        compared = loaded.select(*pairs.columns, "class_id", "other_class_id", alike)
         return compared.where(F.col("likeness") >= self.threshold - _ROUNDING)
