@@ -24,6 +24,8 @@ from backspool.operators.rows import union_all
 from backspool.sources.scratch import lookup_table, materialize
 
 _ROUNDING = 1e-9
+# A sketch has so many times 64 bits.
+_SKETCH_WORDS = 4
 
 
 @dataclass(frozen=True)
@@ -123,7 +125,7 @@ def match_documents(
     with workspace(docs.sparkSession, "spotsigs") as keep:
         members, sets = _distinct_prints(docs, spotsigs)
         index = _Index.of(sets, threshold, list_rows)
-        links = index.verified(index.candidates(index.entries.selectExpr("*", "node AS root", "true AS stray")))
+        links = index.verified(index.candidates(index.profiles.selectExpr("*", "node AS root")))
         members = join_counted(members, sets.select("key", "class_id", "count"), "key", list_rows)
         return Matches(keep(members.select("doc_id", "class_id")), keep(links.drop("node", "other_node")))
 
@@ -134,8 +136,8 @@ def group_documents(
     """Per row of ``docs``: ``doc_id``, ``class_id`` (the least id in its class) and ``class_size`` in rows.
 
     A class is exactly a connected component of the links of :func:`match_documents`. But each fingerprint is
-    first compared only with the leaders of its index lists, which joins a family of near copies in linear time.
-    Only the **strays**, which end up following another set than their list's leader does, meet the rest of it.
+    first compared only with a few leaders, which joins a family of near copies in linear time. Only the
+    **strays**, which this leaves outside the largest class of an index list, meet the rest of that list.
 
     Null and empty texts form one class, and a text of any length is read whole. Repeated rows are copies like any
     other. Null ids name a class only if it has no other id. No rows give no rows, and other columns are ignored.
@@ -164,14 +166,15 @@ def _distinct_prints(docs: DataFrame, spotsigs: SpotSigs) -> tuple[DataFrame, Da
 
 @dataclass(frozen=True)
 class _Index:
-    """The ``sets`` that may be like another, and as ``entries`` the rarest signatures that they share.
+    """The ``sets`` that may be like another, and their ``profiles``.
 
-    An entry has the set's ``node``, ``length`` and length ``partition``, and the ``place`` of the ``signature``
-    in the set's order of rarity. Its ``oddness`` is the mean over its signatures of one over their frequency.
+    A profile has the set's ``node``, ``length`` and length ``partition``, and its ``shared`` signatures, rarest
+    first; ``n_private`` more are in no other set. Its ``oddness`` is the mean over all of one over their frequency.
+    Each shared signature flips one bit of the ``sketch``, so sets differ at least as much as their sketches do.
     """
 
     sets: DataFrame
-    entries: DataFrame
+    profiles: DataFrame
     threshold: float
     list_rows: int
 
@@ -194,48 +197,66 @@ class _Index:
         described = "node", "n_private", "n_needed", "length", "partition"
         sized = hopeful.withColumns({"length": F.size("set"), "partition": length_partition(F.col("set"), threshold)})
         postings = sized.select(*described, F.explode("set").alias("signature"))
-        rarest = F.posexplode(F.slice("by_rarity.signature", 1, "n_needed")).alias("at", "signature")
-        entries = (
+        word, bit = f"pmod(shiftright(signature, 6), {_SKETCH_WORDS})", "shiftleft(1L, int(signature & 63))"
+        sketch = F.array(*(F.expr(f"bit_xor(if({word} = {at}, {bit}, 0L))") for at in range(_SKETCH_WORDS)))
+        profiles = (
             join_counted(postings, tallies.where("node IS NULL").drop("node"), "signature", list_rows)
             .groupBy(*described)
             .agg(
-                F.expr("sort_array(collect_list(struct(count, signature))) AS by_rarity"),
+                F.expr("sort_array(collect_list(struct(count, signature))).signature AS shared"),
                 F.expr("(n_private + sum(1 / count)) / length AS oddness"),
+                sketch.alias("sketch"),
             )
-            .select(*described, "oddness", rarest)
-            .selectExpr("node", "length", "partition", "oddness", "n_private + at AS place", "signature")
         )
-        return cls(hopeful.drop("n_private", "n_needed"), materialize(entries, "index").read(), threshold, list_rows)
+        return cls(hopeful.drop("n_private", "n_needed"), materialize(profiles, "index").read(), threshold, list_rows)
 
     def components(self) -> DataFrame:
         """The ``root`` of every ``node`` that is linked to a lesser one, however indirectly."""
-        # The least odd set leads each list, so a family follows its most typical member in all of them.
-        leader = F.min(F.struct("oddness", "node", "partition")).alias("leader")
-        lists = self.entries.groupBy("signature").agg(leader, F.count("*").alias("count")).where("count > 1")
-        lists = lists.withColumn("other_node", F.col("leader.node"))
-        led = join_counted(self.entries, lists, "signature", self.list_rows)
-        followers = led.where("node != other_node AND abs(partition - leader.partition) <= 1")
-        links = materialize(self.verified(followers.select("node", "other_node", "leader")), "links").read()
-        roots = links.groupBy("node").agg(F.min("leader")["node"].alias("root"))
-
-        lists = with_root(lists, roots, "other_node", "leading_root").select("signature", "count", "leading_root")
-        marked = join_counted(with_root(self.entries, roots), lists, "signature", self.list_rows)
-        strays = self.candidates(marked.selectExpr(*self.entries.columns, "root", "root != leading_root AS stray"))
-        return connected_components(union_all([links, self.verified(strays)]).select("node", "other_node"))
-
-    def candidates(self, entries: DataFrame) -> DataFrame:
-        """Pairs of sets with unequal ``root``, of which ``other_node`` is a ``stray``, that may still be alike.
-
-        The shorter set of a pair probes its own length partition and the next. The probes of a list are dealt
-        to the rows of a grid and its targets to the columns, so that a join key has few of either.
+        roots = connected_components(self.verified(self.followers()).select("node", "other_node"))
+        strays = self.verified(self.candidates(with_root(self.profiles, roots)))
+        return connected_components(union_all([roots, strays.selectExpr("node", "other_node AS root")]))
+
+    def followers(self) -> DataFrame:
+        """Each ``node`` with the leaders, ``other_node``, of its traits: the least odd set with one, and the shortest.
+
+        A trait is a shared signature together with the next in order of rarity. Near copies have most traits in
+        common, and those that lack the same passage have one of their own, which spans the gap. So a copy that
+        is too far from the middle of its family still meets the ones that are close to it.
+        """
+        trait = "explode(transform(shared, (signature, at) -> xxhash64(signature, get(shared, at + 1)))) AS trait"
+        traits = self.profiles.selectExpr("node", "length", "partition", "oddness", trait)
+        leader = F.struct(F.col("node").alias("other_node"), F.col("partition").alias("other_partition"))
+        ranks = F.struct("oddness", "node"), F.struct("length", "oddness", "node")
+        leaders = F.array(*(F.min_by(leader, rank) for rank in ranks)).alias("leaders")
+        groups = traits.groupBy("trait").agg(leaders, F.count("*").alias("count")).where("count > 1")
+        return (
+            join_counted(traits.select("node", "partition", "trait"), groups, "trait", self.list_rows)
+            .selectExpr("node", "partition", "inline(leaders)")
+            .where("node != other_node AND abs(partition - other_partition) <= 1")
+            .select("node", "other_node")
+        )
+
+    def candidates(self, profiles: DataFrame) -> DataFrame:
+        """Pairs of ``profiles`` with unequal ``root``, of which ``other_node`` is a stray, that may still be alike.
+
+        A set is in the lists of its rarest signatures, with their ``place`` in its order of rarity. The shorter
+        set of a pair probes its own length partition and the next. The probes of a list are dealt to the rows
+        of a grid and its targets to the columns, so that a join key has few of either.
         """
 
         def within_reach(most_common: Column, other_length: Column) -> Column:
             return most_common >= (self.threshold - _ROUNDING) * (F.col("length") + other_length - most_common)
 
-        entries = materialize(entries, "entries").read()
-        sizes = entries.groupBy("signature").agg(F.count("*").alias("n_all"), F.count_if("stray").alias("n_strays"))
-        listed = entries.join(lookup_table(sizes.where("n_all > 1 AND n_strays > 0"), "lists"), "signature")
+        described = "node", "root", "length", "partition", "n_private", "sketch"
+        rarest = profiles.selectExpr(*described, "posexplode(slice(shared, 1, n_needed)) AS (place, signature)")
+        entries = materialize(rarest.withColumn("place", F.expr("n_private + place")), "entries").read()
+        sizes = entries.groupBy("signature", "root").count().groupBy("signature").agg(
+            F.expr("sum(count) AS n_all"),
+            F.expr("sum(count) - max(count) AS n_strays"),
+            F.expr("max(struct(count, root)).root AS leading_root"),
+        )
+        listed = entries.join(lookup_table(sizes.where("n_strays > 0"), "lists"), "signature")
+        listed = listed.withColumn("stray", F.expr("root != leading_root"))
         # A list has two grids: all its sets probe the strays, and the strays probe the others.
         n_rows = F.ceil(F.expr("if(at_strays, n_all, n_strays)") / self.list_rows).cast("int")
         n_columns = F.ceil(F.expr("if(at_strays, n_strays, n_all - n_strays)") / self.list_rows).cast("int")
@@ -253,9 +274,13 @@ class _Index:
             F.explode(indices(n_rows)).alias("row"),
             F.pmod(F.hash("node"), n_columns).alias("column"),
             *(F.col(name).alias(f"other_{name}") for name in ("node", "root", "length", "place")),
+            *(F.col(name).alias(f"other_{name}") for name in ("n_private", "sketch")),
         )
         in_order = F.expr("length < other_length OR (length = other_length AND node < other_node)")
         hopeful = within_reach(F.expr("least(length - place, other_length - other_place)"), F.col("other_length"))
+        flipped = " + ".join(f"bit_count(sketch[{at}] ^ other_sketch[{at}])" for at in range(_SKETCH_WORDS))
+        most_common = F.expr(f"(length - n_private + other_length - other_n_private - ({flipped})) / 2")
+        hopeful &= within_reach(most_common, F.col("other_length"))
         return (
             probes.join(targets, ["signature", "partition", "at_strays", "row", "column"])
             .where(F.expr("root != other_root") & in_order & hopeful)

@@ -1,13 +1,14 @@
 """SpotSigs against plain Python sets."""
 
 import itertools
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from backspool.llm.lexicon import COMMON_WORDS
-from backspool.llm.spotsigs import SpotSigs, as_text, group_documents, likeness, match_documents
+from backspool.llm.spotsigs import SpotSigs, _Index, as_text, group_documents, likeness, match_documents
 from tests.builders import table, values
 from tests.llm.texts import ODD_ROWS, documents, edited, prose
 
@@ -85,6 +86,23 @@ def test_groups_are_the_components_of_all_alike_pairs(spark, as_if_large):
     assert values(grouped) == [(None, None, 1), *expected, *odd]
 
 
+def test_a_family_around_the_threshold_is_grouped_without_listing_its_pairs(spark, monkeypatch):
+    def without_some_words(seed: int) -> str:
+        dice = random.Random(seed)
+        return " ".join(word for word in prose(3, 160).split() if dice.random() > 0.03)
+
+    def counted(index, rows):
+        pairs = candidates(index, rows)
+        n_pairs.append(pairs.count())
+        return pairs
+
+    texts, candidates, n_pairs = list(map(without_some_words, range(900))), _Index.candidates, []
+    monkeypatch.setattr(_Index, "candidates", counted)
+    grouped = group_documents(documents(spark, texts), list_rows=200)
+    assert values(grouped, "doc_id", "class_id") == list(enumerate(plain_classes(list(map(signatures, texts)))))
+    assert sum(n_pairs) < len(texts)
+
+
 def test_an_empty_table_and_no_python_in_the_plan(spark, capsys):
     assert all(rows.isEmpty() for rows in [*match_documents(documents(spark)), group_documents(documents(spark))])
     spark.range(1).select(as_text(SpotSigs().fingerprint(F.col("id").cast("string")))).explain()
