@@ -3,11 +3,29 @@
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# About so many rows are sorted or aggregated by one task, where their number is known beforehand.
+TASK_ROWS = 500_000
+
+
+def fits_one_task(n_rows: float) -> bool:
+    return n_rows <= TASK_ROWS
+
+
+def n_tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """The session's number of shuffle partitions, or more if each would otherwise get too many of the rows."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_rows / TASK_ROWS))
+
+
+def spread_by(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
+    """Prepare about ``n_rows`` rows for a shuffle by ``key``, so that its tasks multiply instead of growing."""
+    return rows if fits_one_task(n_rows) else rows.repartition(n_tasks_for(rows.sparkSession, n_rows), *key)
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name; a column that a frame lacks is null in its rows."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from backspool.model import PASS_KEY, RecordKind
 from backspool.operators.delivery import response_schema
 from backspool.operators.range_join import Extent
+from backspool.operators.rows import spread_by
 from backspool.sources.parquet import append_missing, empty_table, read_if_present
 
 _ORIGIN = ["job_id", *PASS_KEY]
@@ -35,8 +36,11 @@ class FindingsTable:
     def add(self, responses: DataFrame, extent: Extent) -> None:
         """Store the findings of logged ``responses``, whose intervals lie within ``extent``."""
         key = [*_ORIGIN, *self.key]
-        rows = responses.selectExpr(*_ORIGIN, "batch_no", "inline(findings)").dropDuplicates(key)
-        append_missing(rows, self.path, key, extent.may_hold("interval_start"))
+        # One field is enough to count them, and the scan then reads no other.
+        one_field = F.col("findings")[responses.schema["findings"].dataType.elementType.names[-1]]
+        n_findings = responses.select(F.sum(F.array_size(one_field))).first()[0] or 0
+        rows = spread_by(responses.selectExpr(*_ORIGIN, "batch_no", "inline(findings)"), key, n_findings)
+        append_missing(rows.dropDuplicates(key), self.path, key, extent.may_hold("interval_start"))
 
 
 @dataclass(frozen=True)

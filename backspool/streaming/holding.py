@@ -22,6 +22,10 @@ class HoldingTable:
     def add(self, rows: DataFrame, slot: Column) -> None:
         rows.withColumn("held_slot", slot).write.parquet(self._own.path, "append", "held_slot")
 
+    def add_to(self, rows: DataFrame, slot: int) -> None:
+        """Add rows that all belong in one slot, which spares each task the sorting of its rows by slot."""
+        rows.write.parquet(f"{self._own.path}/held_slot={slot}", "append")
+
     def read(self, first_slot: int) -> DataFrame:
         folders = [folder for slot, folder in self._slots() if slot >= first_slot]
         if not folders:

@@ -129,7 +129,11 @@ class Tail:
         # What is overdue will go all at once, and so shares a slot.
         overdue = _slot_of(as_of - settings.lag - settings.length) - 1
         owed = records.where(F.col(time) >= instant(self._owed_from))
-        self._held.add(owed, F.greatest(slot(time, _SLOT), F.lit(overdue)))
+        if overdue >= _slot_of(self._owed_from):
+            is_overdue = F.col(time) < instant((overdue + 1) * micros(_SLOT))
+            self._held.add_to(owed.where(is_overdue), overdue)
+            owed = owed.where(~is_overdue)
+        self._held.add(owed, slot(time, _SLOT))
         try:
             self._deliver(as_of)
         except ReplayFailed as failure:
