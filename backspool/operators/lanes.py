@@ -26,12 +26,14 @@ class Lanes:
 
     A delivery lasts as long as its fullest task, and hashing a few large runs would put some
     of them into the same one. ``placed`` lists the largest runs with their ``count`` and ``lane``.
+    ``load`` is about the number of records in all lanes together.
     """
 
     key: Sequence[str]
     n_lanes: int
     leg_records: int
     largest: int
+    load: int
     placed: pa.Table
 
     @classmethod
@@ -50,7 +52,13 @@ class Lanes:
         n_partitions = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         wanted = max(min(n_partitions, most_load // MIN_LANE_RECORDS), math.ceil(most_load / leg_records))
         n_lanes = max(1, min(wanted, len(legs) + n_hashed), len(legs) if apart else 0)
-        return cls(key, n_lanes, leg_records, max(counts, default=0), _deal(top.select([*key, "count"]), legs, n_lanes))
+        placed = _deal(top.select([*key, "count"]), legs, n_lanes)
+        return cls(key, n_lanes, leg_records, max(counts, default=0), most_load, placed)
+
+    @property
+    def fullest(self) -> float:
+        """The records of the fullest lane, to within a factor of two."""
+        return max(min(self.largest, self.leg_records), self.load / self.n_lanes)
 
     def after(self, n_legs: int, n_runs: int) -> Lanes:
         """The lanes for the ``n_runs`` that go on after so many legs."""
@@ -58,7 +66,8 @@ class Lanes:
         runs = self.placed.select(self.key).append_column("count", left).filter(pc.field("count") > 0)
         n_lanes = min(self.n_lanes, n_runs)
         legs = [min(count, self.leg_records) for count in runs["count"].to_pylist()]
-        return replace(self, n_lanes=n_lanes, placed=_deal(runs, legs, n_lanes))
+        load = sum(legs) + max(n_runs - len(legs), 0) * min(legs, default=self.leg_records)
+        return replace(self, n_lanes=n_lanes, load=load, placed=_deal(runs, legs, n_lanes))
 
     def above(self, sizes: DataFrame, limit: int) -> DataFrame:
         """The runs of ``sizes`` whose count is above ``limit``, without measuring again if all were placed."""

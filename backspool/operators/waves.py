@@ -6,7 +6,8 @@ out one **wave** after another. The processor's state is handed from leg to leg.
 bounded, and a lost executor repeats one leg at most. Light runs all go in the first wave.
 
 While a wave is delivered, the next ones are already read, shuffled and sorted into the executors' disk
-cache. Between two legs only the state has to travel, and every record is shuffled once.
+cache. Between two legs only the state has to travel. Where a task would have too many records to sort,
+they reach it in :mod:`parcels`.
 """
 
 from __future__ import annotations
@@ -24,9 +25,10 @@ from pyspark.sql.types import StructType
 from backspool.functions.time import add_micros
 from backspool.model import RecordKind
 from backspool.operators.lanes import Lanes
+from backspool.operators.parcels import PARCEL, PARCEL_NO, pack, unpacked
 from backspool.operators.range_join import Extent
 from backspool.operators.ranking import number_rows
-from backspool.operators.rows import union_all
+from backspool.operators.rows import fits_one_task, union_all
 from backspool.operators.running import with_preceding
 from backspool.processors.courier import Courier
 from backspool.processors.cutting import HANDOVER, HEADER, OPENER, Leg
@@ -152,10 +154,17 @@ class Waves:
         opener = F.struct(*(name for name in Leg._fields if name in legs.columns and name not in HEADER))
         state = F.col(HANDOVER) if HANDOVER in legs.columns else F.lit(None).cast("binary")
         openers = legs.select(*lanes.key, opener.alias(OPENER), state.alias(HANDOVER))
-        return self._sorted(lanes.shuffle(union_all([openers, records.select(*place, *self.columns)])))
+        records = records.select(*place, *self.columns)
+        if self._in_parcels:
+            records = pack(records, lanes.key, self.order, lanes.load)
+        return self._sorted(lanes.shuffle(union_all([openers, records])))
+
+    @property
+    def _in_parcels(self) -> bool:
+        return not fits_one_task(self.lanes.fullest)
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(*self.lanes.key, *self.order)
+        return rows.sortWithinPartitions(*self.lanes.key, *([PARCEL_NO] if self._in_parcels else self.order))
 
     def _with_states(self, prepared: DataFrame, previous: Written) -> DataFrame:
         """Put the states that the previous wave left into the openers. Only if they are bulky do the records move."""
@@ -169,7 +178,11 @@ class Waves:
         return self._sorted(self.lanes.shuffle(union_all([openers, rows.where(~opens)])))
 
     def _write(self, number: int, rows: DataFrame) -> Written:
-        log = rows.select(*HEADER, *self.columns).mapInArrow(self.courier, self.log_schema)
+        courier, columns = self.courier, [*HEADER, *self.columns]
+        if self._in_parcels:
+            log = rows.select(*columns, PARCEL).mapInArrow(lambda chunks: courier(unpacked(chunks)), self.log_schema)
+        else:
+            log = rows.select(*columns).mapInArrow(courier, self.log_schema)
         options = _COMMIT_EACH_TASK if self.courier.duties.log_is_journal else {}
         return write_measured(log, f"{self.log_folder}/wave={number}", _WAVE_METRICS, **options)
 

@@ -89,7 +89,7 @@ def _pieces(chunks: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterato
     for chunk in chunks:
         opens, starts = _opens(chunk), chunk["interval_start"].cast(pa.timestamp("us", "UTC"))
         records = chunk.drop_columns(HEADER).rename_columns(list(columns))
-        cuts = np.flatnonzero(_differs_from_previous([starts]) | opens | np.roll(opens, 1))
+        cuts = np.flatnonzero(differs_from_previous([starts]) | opens | np.roll(opens, 1))
         for first, end in itertools.pairwise([*cuts, chunk.num_rows]):
             start = starts[first].as_py()
             start = start and start.replace(tzinfo=UTC)
@@ -105,7 +105,7 @@ def _without_copies(chunks: Iterable[pa.RecordBatch], id_positions: Sequence[int
     last_id = None
     for chunk in chunks:
         keys = chunk.select(id_positions)
-        fresh = _differs_from_previous(keys.columns)
+        fresh = differs_from_previous(keys.columns)
         fresh[0] = last_id is None or not keys.slice(0, 1).equals(last_id)
         fresh |= _opens(chunk)
         last_id = keys.slice(keys.num_rows - 1)
@@ -117,7 +117,7 @@ def _opens(chunk: pa.RecordBatch) -> np.ndarray:
     return chunk[OPENER].is_valid().to_numpy(zero_copy_only=False)
 
 
-def _differs_from_previous(columns: Sequence[pa.Array]) -> np.ndarray:
+def differs_from_previous(columns: Sequence[pa.Array]) -> np.ndarray:
     changes = (pc.not_equal(column[1:], column[:-1]) for column in columns)
     differs = np.ones(len(columns[0]), dtype=bool)
     differs[1:] = functools.reduce(pc.or_, changes).fill_null(True).to_numpy(zero_copy_only=False)

@@ -1,17 +1,21 @@
 """A larger load must bring more tasks, not larger ones, and the same results."""
 
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from backspool import FindingsTable
-from backspool.jobs import streams
+from backspool import FindingsTable, Identity, Processor, Replay, Response
+from backspool.jobs import replay, streams
 from backspool.operators import rows
+from backspool.operators.delivery import with_report
 from backspool.operators.range_join import Extent
+from backspool.operators.waves import Waves
 from backspool.sources.scratch import materialize
 from backspool.streaming.holding import HoldingTable
+from tests.builders import EVENING, SETTINGS, at, values
 from tests.expected import assert_job_matches_sql
 
 TASK_ROWS = 200
@@ -49,3 +53,52 @@ def test_a_session_tail_does_not_sort_its_backlog_into_slots(spark, sample_dir,
     monkeypatch.setattr(HoldingTable, "add", counted)
     assert_job_matches_sql(spark, streams.tail_in_session_order, sample_dir)
     assert sum(n_sorted) < spark.read.parquet(f"{sample_dir}/stored_messages.parquet").count() / 10
+
+
+@pytest.fixture
+def lane_rows(small_tasks, monkeypatch) -> list[int]:
+    """Collects the number of rows that each delivering task has to fetch and sort."""
+    write, counts = Waves._write, []
+
+    def counted(waves, number, lined_up):
+        counts.extend(Counter(row[0] for row in lined_up.selectExpr("spark_partition_id()").collect()).values())
+        return write(waves, number, lined_up)
+
+    monkeypatch.setattr(Waves, "_write", counted)
+    return counts
+
+
+@pytest.mark.parametrize("leg_records", [500, 10_000])
+def test_parcels_keep_order_state_and_whole_records_and_drop_copies(spark, folder, lane_rows, set_conf, leg_records):
+    class Listing(Processor):
+        n_seen = 0
+
+        def connect(self, job_name):
+            return Identity("audit", "1.0")
+
+        def process(self, batch):
+            self.n_seen += batch.records.num_rows
+            numbers = [dict(detail["tags"])["n"] for detail in batch.records["parcel"].to_pylist()]
+            return Response(batch.id_at(-1), report={"n_seen": self.n_seen, "numbers": numbers})
+
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    # One crowded microsecond, in which the copies of one event fill several parcels.
+    events = spark.range(1000).selectExpr("if(id < 900, id * 7 % 900, 450) AS n").selectExpr(
+        "format_string('e%03d', n) AS event_id",
+        f"timestamp_seconds({at('12:30').timestamp():.0f}) AS start_ts",
+        "struct(map('n', n) AS tags) AS parcel",
+    )
+    job = Replay(spark, replace(SETTINGS, batch_size=50), Listing(), folder, leg_records=leg_records)
+    calls = with_report(job.run(events, EVENING).responses(), "n_seen INT, numbers ARRAY<INT>")
+    assert values(calls, "n_seen", "numbers") == [(n + 50, list(range(n, n + 50))) for n in range(0, 900, 50)]
+    assert max(lane_rows) <= TASK_ROWS
+
+
+def test_sessions_arrive_in_parcels_too(spark, awkward_dir, lane_rows):
+    assert_job_matches_sql(spark, streams.tail_in_session_order, awkward_dir)
+    assert max(lane_rows) <= TASK_ROWS
+
+
+def test_no_task_sorts_a_whole_interval_of_a_resumed_replay(spark, awkward_dir, lane_rows):
+    assert_job_matches_sql(spark, replay.resume_message_replay, awkward_dir)
+    assert max(lane_rows) <= TASK_ROWS
