@@ -102,3 +102,8 @@ def test_sessions_arrive_in_parcels_too(spark, awkward_dir, lane_rows):
 def test_no_task_sorts_a_whole_interval_of_a_resumed_replay(spark, awkward_dir, lane_rows):
     assert_job_matches_sql(spark, replay.resume_message_replay, awkward_dir)
     assert max(lane_rows) <= TASK_ROWS
+
+
+def test_a_checker_keeps_its_state_across_parcels(spark, awkward_dir, lane_rows):
+    assert_job_matches_sql(spark, replay.collect_processor_findings, awkward_dir)
+    assert max(lane_rows) <= TASK_ROWS
