@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from backspool import FindingsTable, Identity, Processor, Replay, Response
-from backspool.jobs import replay, streams
+from backspool.jobs import batches, replay, streams
 from backspool.operators import rows
 from backspool.operators.delivery import with_report
 from backspool.operators.range_join import Extent
@@ -107,3 +107,8 @@ def test_no_task_sorts_a_whole_interval_of_a_resumed_replay(spark, awkward_dir,
 def test_a_checker_keeps_its_state_across_parcels(spark, awkward_dir, lane_rows):
     assert_job_matches_sql(spark, replay.collect_processor_findings, awkward_dir)
     assert max(lane_rows) <= TASK_ROWS
+
+
+def test_a_handshake_stops_an_interval_that_comes_in_parcels(spark, awkward_dir, lane_rows):
+    assert_job_matches_sql(spark, batches.process_batches, awkward_dir)
+    assert max(lane_rows) <= TASK_ROWS
