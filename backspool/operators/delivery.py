@@ -131,7 +131,7 @@ def deliver(
     heavy = lanes.above(sizes, leg_size.records)
     batch_sizes = ", ".join(f"{job_id}L, {route.batch_size}L" for job_id, route in routes.items())
     batch_size = F.expr(f"map({batch_sizes})[job_id]")
-    cut = cut_legs(owed.join(heavy, WORK_KEY, "left_semi"), WORK_KEY, neutral_kind, batch_size, leg_size, lanes.largest)
+    cut = cut_legs(owed.join(heavy, WORK_KEY, "left_semi"), WORK_KEY, neutral_kind, batch_size, leg_size, lanes)
     # While records are matched to a leg, its bounds are its own stretch of time.
     stretch = {"origin": F.col("interval_start"), **stretch_of_leg(neutral_kind)}
     legs = materialize(cut.join(work, WORK_KEY).withColumns(stretch), "legs").read()

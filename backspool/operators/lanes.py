@@ -60,6 +60,11 @@ class Lanes:
         """The records of the fullest lane, to within a factor of two."""
         return max(min(self.largest, self.leg_records), self.load / self.n_lanes)
 
+    @property
+    def heavy_load(self) -> int:
+        """The records of the placed runs that take more than one leg."""
+        return sum(count for count in self.placed["count"].to_pylist() if count > self.leg_records)
+
     def after(self, n_legs: int, n_runs: int) -> Lanes:
         """The lanes for the ``n_runs`` that go on after so many legs."""
         left = pc.subtract(self.placed["count"], n_legs * self.leg_records)

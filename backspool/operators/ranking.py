@@ -13,12 +13,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from backspool.operators.rows import union_all
+from backspool.operators.rows import fits_one_task, n_tasks_for, union_all
 from backspool.sources.parquet import write_table
 from backspool.sources.scratch import lookup_table, materialize, new_folder
 
 
-def _lay_out(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _lay_out(rows: DataFrame, order: Sequence[str], n_rows: int = 0) -> DataFrame:
     """Add ``_slice`` and ``_place``, the row's position in it from 0.
 
     Slice bounds are sampled anew by every evaluation, so the result must be written before it is
@@ -26,17 +26,19 @@ def _lay_out(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """
     # The low 33 bits of this id count the rows of a partition.
     place = f"monotonically_increasing_id() & {2**33 - 1}"
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    n_slices = [] if fits_one_task(n_rows) else [n_tasks_for(rows.sparkSession, n_rows)]
+    ordered = rows.repartitionByRange(*n_slices, *order).sortWithinPartitions(*order)
     return ordered.selectExpr("*", "spark_partition_id() AS _slice", f"{place} AS _place")
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], n_rows: int = 0) -> DataFrame:
     """Add ``row_no``, from 1 within each group.
 
     ``order`` must identify a row and keep each group's rows together. Leading with the group
     columns always does; where groups are stretches of time, leading with the time does too.
+    Given an estimate of ``n_rows``, slices are added as needed to keep each of them small.
     """
-    placed = write_table(_lay_out(rows, order), new_folder(rows.sparkSession, "sorted"))
+    placed = write_table(_lay_out(rows, order, n_rows), new_folder(rows.sparkSession, "sorted"))
     earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     n_earlier = F.coalesce(F.sum("n_rows").over(earlier), F.lit(0))
     shifts = (

@@ -28,7 +28,7 @@ from backspool.operators.lanes import Lanes
 from backspool.operators.parcels import PARCEL, PARCEL_NO, pack, unpacked
 from backspool.operators.range_join import Extent
 from backspool.operators.ranking import number_rows
-from backspool.operators.rows import fits_one_task, union_all
+from backspool.operators.rows import fits_one_task, spread_by, union_all
 from backspool.operators.running import with_preceding
 from backspool.processors.courier import Courier
 from backspool.processors.cutting import HANDOVER, HEADER, OPENER, Leg
@@ -65,17 +65,18 @@ class LegSize(NamedTuple):
 
 
 def cut_legs(
-    owed: DataFrame, key: Sequence[str], kind: RecordKind, batch_size: Column, leg_size: LegSize, largest: int
+    owed: DataFrame, key: Sequence[str], kind: RecordKind, batch_size: Column, leg_size: LegSize, lanes: Lanes
 ) -> DataFrame:
     """One row per ``key`` and ``leg`` of whole batches, which holds the records from ``first_key`` to ``last_key``.
 
-    No batch spans two intervals. Only the order keys and ``n_bytes`` of the ``owed`` records are shuffled;
-    no run has more than ``largest`` of them.
+    No batch spans two intervals. Only the order keys and ``n_bytes`` of the ``owed`` records are shuffled,
+    to as many tasks as the heavy runs of ``lanes`` need.
     """
     section, order_key = list(dict.fromkeys([*key, "interval_start"])), F.struct(*kind.order)
-    keys = owed.groupBy(*section, *kind.order).agg(F.max("n_bytes").alias("n_bytes"))
+    place = [*section, *kind.order]
+    keys = spread_by(owed, place, lanes.heavy_load).groupBy(*place).agg(F.max("n_bytes").alias("n_bytes"))
     batches = (
-        number_rows(keys, section, [*section, *kind.order])
+        number_rows(keys, section, place, lanes.heavy_load)
         .groupBy(*section, F.call_function("div", F.col("row_no") - 1, batch_size).alias("batch_no"))
         .agg(F.min(order_key).alias("first_key"), F.max(order_key).alias("last_key"), F.sum("n_bytes").alias("n_bytes"))
     )
@@ -84,7 +85,7 @@ def cut_legs(
     taken = F.least(F.greatest(F.ceil(F.col("n_bytes") / leg_size.bytes * places), F.lit(1)), places)
     block = F.shiftright(F.unix_micros(F.col("first_key")[kind.time]), 26)
     placed = with_preceding(
-        batches.withColumn("taken", taken), key, "first_key", block, sums={"before": "taken"}, largest=largest
+        batches.withColumn("taken", taken), key, "first_key", block, sums={"before": "taken"}, largest=lanes.largest
     )
     legs = placed.groupBy(*key, F.call_function("div", F.col("before"), places).alias("leg")).agg(
         F.min("first_key").alias("first_key"),

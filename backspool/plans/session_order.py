@@ -145,7 +145,7 @@ class _SessionPass:
             return waves.send(lambda number: (self._described(light, number), owed))
 
         heavy = owed.join(lanes.above(sizes.read(), leg_size.records), "session", "left_semi")
-        cut = cut_legs(heavy, ["session"], kind, F.lit(route.batch_size), leg_size, lanes.largest)
+        cut = cut_legs(heavy, ["session"], kind, F.lit(route.batch_size), leg_size, lanes)
         legs = materialize(cut, "legs").read()
         extents = Extent.measure_each(legs.withColumns(stretch_of_leg(kind)), "leg")
 

@@ -8,14 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from backspool import FindingsTable, Identity, Processor, Replay, Response
-from backspool.jobs import batches, replay, streams
-from backspool.operators import rows
+from backspool.jobs import batches, recovery, replay, streams
+from backspool.operators import ranking, rows
 from backspool.operators.delivery import with_report
 from backspool.operators.range_join import Extent
 from backspool.operators.waves import Waves
 from backspool.sources.scratch import materialize
 from backspool.streaming.holding import HoldingTable
-from tests.builders import EVENING, SETTINGS, at, values
+from tests.builders import EVENING, SETTINGS, acknowledging, at, values
 from tests.expected import assert_job_matches_sql
 
 TASK_ROWS = 200
@@ -112,3 +112,24 @@ def test_a_checker_keeps_its_state_across_parcels(spark, awkward_dir, lane_rows)
 def test_a_handshake_stops_an_interval_that_comes_in_parcels(spark, awkward_dir, lane_rows):
     assert_job_matches_sql(spark, batches.process_batches, awkward_dir)
     assert max(lane_rows) <= TASK_ROWS
+
+
+def test_the_keys_of_heavy_intervals_are_numbered_in_slices_of_bounded_size(spark, folder, small_tasks, monkeypatch):
+    write_table, slice_rows = ranking.write_table, []
+
+    def counted(laid_out, path):
+        written = write_table(laid_out, path)
+        slice_rows.extend(values(written.groupBy("_slice").count(), "count"))
+        return written
+
+    monkeypatch.setattr(ranking, "write_table", counted)
+    time = f"timestamp_seconds({at('12:30').timestamp():.0f} + id % 60) AS start_ts"
+    events = spark.range(6000).selectExpr("string(id) AS event_id", time)
+    job = Replay(spark, replace(SETTINGS, batch_size=500), acknowledging(), folder, leg_records=4000)
+    assert max(values(job.run(events, EVENING).summary(), "n_events", "n_batches")) == (6000, 12)
+    assert max(slice_rows) < 2 * TASK_ROWS
+
+
+def test_a_deployment_in_parcels_recovers_from_a_crash(spark, awkward_dir, lane_rows):
+    assert_job_matches_sql(spark, recovery.recover_deployment_after_crash, awkward_dir)
+    assert max(lane_rows) <= TASK_ROWS
