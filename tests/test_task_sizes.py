@@ -133,3 +133,8 @@ def test_the_keys_of_heavy_intervals_are_numbered_in_slices_of_bounded_size(spar
 def test_a_deployment_in_parcels_recovers_from_a_crash(spark, awkward_dir, lane_rows):
     assert_job_matches_sql(spark, recovery.recover_deployment_after_crash, awkward_dir)
     assert max(lane_rows) <= TASK_ROWS
+
+
+def test_a_backfill_in_parcels_leaves_the_same_checkpoints(spark, awkward_dir, lane_rows):
+    assert_job_matches_sql(spark, replay.replay_messages_bounded, awkward_dir)
+    assert max(lane_rows) <= TASK_ROWS
