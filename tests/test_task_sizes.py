@@ -138,3 +138,8 @@ def test_a_deployment_in_parcels_recovers_from_a_crash(spark, awkward_dir, lane_
 def test_a_backfill_in_parcels_leaves_the_same_checkpoints(spark, awkward_dir, lane_rows):
     assert_job_matches_sql(spark, replay.replay_messages_bounded, awkward_dir)
     assert max(lane_rows) <= TASK_ROWS
+
+
+def test_an_interrupted_interval_is_sent_again_in_parcels(spark, awkward_dir, lane_rows):
+    assert_job_matches_sql(spark, recovery.retry_messages_after_handshake, awkward_dir)
+    assert max(lane_rows) <= TASK_ROWS
