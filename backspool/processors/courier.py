@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from backspool.processors.cutting import HANDOVER, Leg, Portion, cut_batches, read_legs
+from backspool.processors.entries import Entry, as_chunk
 from backspool.processors.journal import JournalPages
 from backspool.processors.protocol import Batch, Identity, Processor, Response
 from backspool.processors.shared_folder import SharedFolder
@@ -23,9 +24,6 @@ from backspool.processors.state import load_state, save_state
 
 _LOG_ROWS_PER_CHUNK = 256
 
-# One row of the delivery log.
-Entry = dict[str, Any]
-
 
 class Route(NamedTuple):
     """Where one job's batches go."""
@@ -81,7 +79,7 @@ class Courier:
     def __call__(self, chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log = self._deliver(chunks)
         while entries := list(itertools.islice(log, _LOG_ROWS_PER_CHUNK)):
-            yield pa.RecordBatch.from_pylist(entries, self.log_schema)
+            yield as_chunk(entries, self.log_schema)
 
     def _deliver(self, chunks: Iterable[pa.RecordBatch]) -> Iterator[Entry]:
         journal = self.duties.journal and JournalPages(self.duties.journal, self.log_schema)
@@ -149,7 +147,7 @@ class Courier:
         if response.report is not None:
             outcome["report"] = json.dumps(response.report)
         if response.findings:
-            outcome["findings"] = _as_list(response.findings, self.log_schema.field("findings").type)
+            outcome["findings"] = _as_structs(response.findings, self.log_schema.field("findings").type.value_type)
         if response.handshake_required:
             outcome |= _handshake(Identity(*processor.connect(batch.job_name)))
         elif position is not None:
@@ -216,12 +214,13 @@ def _interrupts(entry: Entry) -> bool:
     return entry.get("handshake_required", False) or "error" in entry
 
 
-def _as_list(findings: Sequence | pa.Table, list_type: pa.ListType) -> pa.ListScalar:
+def _as_structs(findings: Sequence | pa.Table, row_type: pa.StructType) -> pa.StructArray:
     if not isinstance(findings, pa.Table):
-        return pa.scalar(findings, list_type)
-    fields = list(list_type.value_type)
-    rows = pa.StructArray.from_arrays([findings[f.name].combine_chunks().cast(f.type) for f in fields], fields=fields)
-    return pa.ListArray.from_arrays([0, len(rows)], rows, list_type)[0]
+        return pa.scalar(findings, pa.list_(row_type)).values
+    fields = list(row_type)
+    columns = (findings.column(field.name).combine_chunks() for field in fields)
+    typed = [column if column.type == field.type else column.cast(field.type) for column, field in zip(columns, fields)]
+    return pa.StructArray.from_arrays(typed, fields=fields)
 
 
 def _position_of(batch: Batch, record_id: Any) -> int | None:

@@ -7,6 +7,7 @@ from collections.abc import Hashable, Iterable
 
 import pyarrow as pa
 
+from backspool.processors.entries import as_chunk
 from backspool.processors.shared_folder import SharedFolder
 
 # The columns of the delivery log that a restart needs. The last two exist only where they are asked for.
@@ -45,7 +46,7 @@ class JournalPages:
         news = {subject: entry for entry in entries if (subject := _subject(entry))}
         if news:
             self._page.update(news)
-            page = pa.Table.from_pylist(list(self._page.values()), self._schema)
+            page = pa.Table.from_batches([as_chunk(list(self._page.values()), self._schema)])
             self._folder.put(self._name, page)
             if page.num_rows >= _PAGE_ENTRIES or page.get_total_buffer_size() >= _PAGE_BYTES:
                 self._turn_page()
