@@ -143,3 +143,8 @@ def test_a_backfill_in_parcels_leaves_the_same_checkpoints(spark, awkward_dir, l
 def test_an_interrupted_interval_is_sent_again_in_parcels(spark, awkward_dir, lane_rows):
     assert_job_matches_sql(spark, recovery.retry_messages_after_handshake, awkward_dir)
     assert max(lane_rows) <= TASK_ROWS
+
+
+def test_the_jobs_of_a_deployment_get_only_their_own_parcels(spark, awkward_dir, lane_rows):
+    assert_job_matches_sql(spark, replay.run_configured_jobs, awkward_dir)
+    assert max(lane_rows) <= TASK_ROWS
