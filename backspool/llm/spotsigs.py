@@ -250,13 +250,14 @@ class _Index:
         described = "node", "root", "length", "partition", "n_private", "sketch"
         rarest = profiles.selectExpr(*described, "posexplode(slice(shared, 1, n_needed)) AS (place, signature)")
         entries = materialize(rarest.withColumn("place", F.expr("n_private + place")), "entries").read()
+        # A single set leads no list, so a pair of single sets comes the same way round in all its lists.
         sizes = entries.groupBy("signature", "root").count().groupBy("signature").agg(
             F.expr("sum(count) AS n_all"),
-            F.expr("sum(count) - max(count) AS n_strays"),
-            F.expr("max(struct(count, root)).root AS leading_root"),
+            F.expr("sum(count) - if(max(count) > 1, max(count), 0) AS n_strays"),
+            F.expr("if(max(count) > 1, max(struct(count, root)).root, NULL) AS leading_root"),
         )
-        listed = entries.join(lookup_table(sizes.where("n_strays > 0"), "lists"), "signature")
-        listed = listed.withColumn("stray", F.expr("root != leading_root"))
+        listed = entries.join(lookup_table(sizes.where("n_all > 1 AND n_strays > 0"), "lists"), "signature")
+        listed = listed.withColumn("stray", F.expr("root IS DISTINCT FROM leading_root"))
         # A list has two grids: all its sets probe the strays, and the strays probe the others.
         n_rows = F.ceil(F.expr("if(at_strays, n_all, n_strays)") / self.list_rows).cast("int")
         n_columns = F.ceil(F.expr("if(at_strays, n_strays, n_all - n_strays)") / self.list_rows).cast("int")
