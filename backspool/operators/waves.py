@@ -34,7 +34,7 @@ from backspool.processors.courier import Courier
 from backspool.processors.cutting import HANDOVER, HEADER, OPENER, Leg
 from backspool.session import SparkThreads
 from backspool.sources.parquet import Written, write_measured
-from backspool.sources.scratch import is_small
+from backspool.sources.scratch import is_small, lookup_table, materialize
 
 # So many waves are prepared ahead of the one that is being delivered.
 WAVES_AHEAD = 2
@@ -75,11 +75,7 @@ def cut_legs(
     section, order_key = list(dict.fromkeys([*key, "interval_start"])), F.struct(*kind.order)
     place = [*section, *kind.order]
     keys = spread_by(owed, place, lanes.heavy_load).groupBy(*place).agg(F.max("n_bytes").alias("n_bytes"))
-    batches = (
-        number_rows(keys, section, place, lanes.heavy_load)
-        .groupBy(*section, F.call_function("div", F.col("row_no") - 1, batch_size).alias("batch_no"))
-        .agg(F.min(order_key).alias("first_key"), F.max(order_key).alias("last_key"), F.sum("n_bytes").alias("n_bytes"))
-    )
+    batches = _batches(number_rows(keys, section, place, lanes.heavy_load), section, order_key, batch_size)
     # A batch takes up one place in a leg, or more if it is bulky, but never more than the whole leg.
     places = F.greatest(F.floor(leg_size.records / batch_size), F.lit(1))
     taken = F.least(F.greatest(F.ceil(F.col("n_bytes") / leg_size.bytes * places), F.lit(1)), places)
@@ -95,6 +91,27 @@ def cut_legs(
     return legs.withColumn("more_legs", F.col("leg") < F.max("leg").over(Window.partitionBy(*key)))
 
 
+def _batches(numbered: DataFrame, section: Sequence[str], order_key: Column, batch_size: Column) -> DataFrame:
+    """One row per ``section`` and ``batch_no``, with the batch's ``first_key``, ``last_key`` and ``n_bytes``.
+
+    To find the least of a struct, a task sorts all the rows that it scans, and a split of narrow keys holds
+    millions. So only the two ends of a batch offer their keys. The bytes are summed apart, which needs no sort.
+    """
+    batch, row_no = [*section, "batch_no"], F.col("row_no")
+    rows = numbered.withColumn("batch_no", F.call_function("div", row_no - 1, batch_size))
+    last_rows = rows.groupBy(*section).agg(F.max(row_no).alias("row_no"), F.lit(True).alias("is_last"))
+    ends = (
+        rows.join(lookup_table(last_rows, "last-rows"), [*section, "row_no"], "left")
+        .where((row_no % batch_size).isin(0, 1) | F.col("is_last"))
+        .select(*batch, order_key.alias("end_key"))
+    )
+    sizes = rows.groupBy(*batch).agg(F.sum("n_bytes").alias("n_bytes"))
+    batches = union_all([ends, sizes]).groupBy(*batch).agg(
+        F.min("end_key").alias("first_key"), F.max("end_key").alias("last_key"), F.sum("n_bytes").alias("n_bytes")
+    )
+    return materialize(batches, "batches").read()
+
+
 def stretch_of_leg(kind: RecordKind) -> dict[str, Column]:
     """The bounds of the time that a leg's records lie in, so that a wave reads no more than that."""
     first, last = (F.col(name)[kind.time] for name in ("first_key", "last_key"))
