@@ -74,7 +74,9 @@ def cut_legs(
     """
     section, order_key = list(dict.fromkeys([*key, "interval_start"])), F.struct(*kind.order)
     place = [*section, *kind.order]
-    keys = spread_by(owed, place, lanes.heavy_load).groupBy(*place).agg(F.max("n_bytes").alias("n_bytes"))
+    # Spark drops a constant, such as a lone job's id, from a grouping, and would shuffle again if spread by it.
+    spread = spread_by(owed.withColumn("key_hash", F.hash(*place)), ["key_hash"], lanes.heavy_load)
+    keys = spread.groupBy("key_hash", *place).agg(F.max("n_bytes").alias("n_bytes")).drop("key_hash")
     batches = _batches(number_rows(keys, section, place, lanes.heavy_load), section, order_key, batch_size)
     # A batch takes up one place in a leg, or more if it is bulky, but never more than the whole leg.
     places = F.greatest(F.floor(leg_size.records / batch_size), F.lit(1))

@@ -4,7 +4,10 @@ from dataclasses import replace
 
 import pytest
 
-from backspool import FindingsTable, Replay
+from backspool import MESSAGES, FindingsTable, FunctionProcessor, Replay
+from backspool.operators import rows, waves
+from backspool.operators.delivery import open_route, process_batches, with_report
+from backspool.operators.intervals import interval_grid
 from backspool.processors import samples
 from backspool.sources import scratch
 from tests.builders import EVENING, MESSAGE_SETTINGS, at, values
@@ -65,3 +68,22 @@ def test_a_checker_remembers_across_legs_cut_from_the_ends_of_batches(spark, fol
         (20, -2000, 1997, 667),
     ]
     assert 0 < max(sorted_rows) <= 4 * N_BATCHES
+
+
+def test_the_keys_of_a_lone_job_stay_spread_over_tasks_of_bounded_size(spark, folder, busy_hour, monkeypatch):
+    number_rows, task_rows = waves.number_rows, []
+
+    def counted(keys, *arguments):
+        task_rows.extend(values(keys.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count"))
+        return number_rows(keys, *arguments)
+
+    monkeypatch.setattr(rows, "TASK_ROWS", 200)
+    monkeypatch.setattr(waves, "number_rows", counted)
+    route = open_route(FunctionProcessor("recon", "1.0", samples.profile_until_restart), "job", SETTINGS.batch_size)
+    intervals = interval_grid(spark, SETTINGS.grid)
+    responses = process_batches(busy_hour, MESSAGES, intervals, route, folder, waves.LegSize(LEG_RECORDS))
+    calls = with_report(responses, "body_bytes INT")
+    assert values(calls, "batch_no", "wave", "ack_id.sequence", "body_bytes", "handshake_required") == [
+        (n, n // 10, 100 * n + 99, 200, n == 17) for n in range(18)
+    ]
+    assert max(task_rows) <= 200
