@@ -87,3 +87,15 @@ def test_the_keys_of_a_lone_job_stay_spread_over_tasks_of_bounded_size(spark, fo
         (n, n // 10, 100 * n + 99, 200, n == 17) for n in range(18)
     ]
     assert max(task_rows) <= 200
+
+
+def test_the_short_last_batch_of_the_last_leg_leaves_its_checkpoint(spark, folder, busy_hour, sorted_rows):
+    processor = FunctionProcessor("recon", "1.0", samples.ack_last_traffic)
+    ledger = Replay(spark, SETTINGS, processor, folder, leg_records=LEG_RECORDS).run(busy_hour, EVENING).ledger()
+    checkpoints = ledger.selectExpr("processed", "n_messages", "inline(last_messages)")
+    assert values(checkpoints, "session_alias", "sequence", "processed", "n_messages") == [
+        ("s0", 2949, True, 2950),
+        ("s1", 2899, True, 2950),
+        ("s2", 2699, True, 2950),
+    ]
+    assert 0 < max(sorted_rows) <= 4 * N_BATCHES
