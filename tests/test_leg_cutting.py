@@ -99,3 +99,16 @@ def test_the_short_last_batch_of_the_last_leg_leaves_its_checkpoint(spark, folde
         ("s2", 2699, True, 2950),
     ]
     assert 0 < max(sorted_rows) <= 4 * N_BATCHES
+
+
+def test_an_interval_interrupted_in_a_later_leg_is_cut_and_sent_again(spark, folder, busy_hour, sorted_rows):
+    processor = FunctionProcessor("recon", "1.0", samples.tally_sessions_and_restart_once)
+    calls = Replay(spark, SETTINGS, processor, folder, leg_records=LEG_RECORDS).run(busy_hour, EVENING).responses()
+    assert values(calls.groupBy("pass_no", "wave").sum("n_records")) == [
+        (1, 0, 1000),
+        (1, 1, 800),
+        (2, 0, 1000),
+        (2, 1, 1000),
+        (2, 2, 950),
+    ]
+    assert 0 < max(sorted_rows) <= 4 * N_BATCHES
